@@ -24,7 +24,9 @@ class CreditNetwork:
 
     @classmethod
     def of(cls, credits: DataFrame) -> "CreditNetwork":
-        edges = materialize(credits.select(TITLE, PERSON).dropna().distinct(), "edges")
+        # With the null checks spelled out, every step scans the edges by the same plan, which Spark can reuse.
+        is_edge = F.col(TITLE).isNotNull() & F.col(PERSON).isNotNull()
+        edges = materialize(credits.select(TITLE, PERSON).where(is_edge).distinct(), "edges").where(is_edge)
         people, titles = run_together(
             edges.sparkSession, [lambda: HotKeys.find(edges, PERSON), lambda: HotKeys.find(edges, TITLE)]
         )

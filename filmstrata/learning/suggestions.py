@@ -6,11 +6,15 @@ circle and once overall, and a director gets the first strangers of the first li
 A list is cut into pages of 64 people, and each title notes as one 64-bit word per page who is on it.
 OR-ing the words of a director's titles gives everyone they have met on that page, without ever
 pairing the people of a title.
+
+A title with a huge cast holds nearly all of the busiest people. Its directors use lists that put the
+members of such crowds last, so they need not read past them to find strangers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.functions.bits import WORD_SIZE, bit, has_bit
 from filmstrata.graph.communities import circle_labels
 from filmstrata.graph.network import PERSON, TITLE, CreditNetwork
 from filmstrata.operators.joins import lookup_join
@@ -18,91 +22,107 @@ from filmstrata.operators.ranking import number_within, top_per_group
 from filmstrata.operators.stacking import stack
 from filmstrata.workspace import ScratchTable, materialize
 
-_PAGE_SIZE = 64
-_FULL_PAGE = -1
 _SEARCH_GROWTH = 32
-_LIST = ["overall", "label"]
+_NO_CROWD = ""
+_LIST = ["overall", "label", "crowds_last"]
 _PAGE = [*_LIST, "page"]
 _SEARCH = [PERSON, *_LIST]
 
 
-def _bit(index: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), index.cast("int"))
-
-
-def _listed(network: CreditNetwork, sweeps: int) -> DataFrame:
-    """Each person's ``place``, from 0, in their circle's list and in the overall list."""
-    entries = circle_labels(network, sweeps).withColumn("overall", F.explode(F.lit([False, True])))
-    entries = entries.select(
-        PERSON,
-        "overall",
-        F.when(F.col("overall"), 0).otherwise(F.col("label")).alias("label"),
-        (-F.col("degree")).alias("busiest_first"),
+def _page_of(place: str) -> Column:
+    return F.floor(F.col(place) / WORD_SIZE)
+
+
+def _listed(network: CreditNetwork, sweeps: int, crowd_size: int) -> DataFrame:
+    """Each person's ``place``, from 0, in each list, and their ``crowd``: their largest title if that is one."""
+    crowds = ScratchTable(network.edges.groupBy(TITLE).count().where(F.col("count") >= crowd_size), "crowds")
+    in_crowds = lookup_join(network.edges, crowds.rows, TITLE, skew=network.hot[TITLE])
+    largest = in_crowds.groupBy(PERSON).agg(F.max(F.struct("count", TITLE)).alias("largest"))
+    entries = (
+        circle_labels(network, sweeps)
+        .join(largest, PERSON, "left")
+        .withColumn("overall", F.explode(F.lit([False, True])))
+        .withColumn("crowds_last", F.explode(F.lit([False, True] if crowds.count else [False])))
+        .select(
+            PERSON,
+            "overall",
+            F.when(F.col("overall"), 0).otherwise(F.col("label")).alias("label"),
+            "crowds_last",
+            F.coalesce(F.col("largest")[TITLE], F.lit(_NO_CROWD)).alias("crowd"),
+            F.when(F.col("crowds_last"), F.col("largest")).alias("smaller_crowds_first"),
+            (-F.col("degree")).alias("busiest_first"),
+        )
+    )
+    numbered = number_within(entries, _LIST, ["smaller_crowds_first", "busiest_first", PERSON], "place")
+    return materialize(numbered.select(*_SEARCH, "crowd", (F.col("place") - 1).alias("place")), "listed")
+
+
+def _searches(listed: DataFrame, directors: DataFrame) -> DataFrame:
+    """The two lists that each director reads, and the ``last_place`` in each that can hold a stranger."""
+    in_crowd = F.col("crowd") != _NO_CROWD
+    runs = listed.groupBy(*_LIST, "crowd").agg(F.min("place").alias("start"), F.max("place").alias("end"))
+    list_end = F.max("end").over(Window.partitionBy(*_LIST))
+    last_place = F.when(in_crowd & (F.col("end") == list_end), F.col("start") - 1).otherwise(list_end)
+    limits = runs.select(*_LIST, "crowd", last_place.alias("last_place"))
+    readers = listed.where(F.col("crowds_last") == in_crowd).join(directors, PERSON, "semi")
+    return lookup_join(readers, limits, [*_LIST, "crowd"], skew=listed).select(*_SEARCH, "last_place")
+
+
+def _strangers(network: CreditNetwork, listed: DataFrame, searches: DataFrame, pages: range) -> DataFrame:
+    """The places of strangers on ``pages`` of each search, as many per page as it still needs."""
+    section = listed.withColumn("page", _page_of("place")).where(F.col("page").between(pages[0], pages[-1]))
+    on_titles = (
+        lookup_join(network.edges, section.drop("crowd"), PERSON, skew=network.hot[PERSON])
+        .groupBy(TITLE, *_PAGE)
+        .agg(F.bit_or(bit(F.col("place"))).alias("met"))
+    )
+    own_titles = lookup_join(network.edges, searches.select(*_SEARCH), PERSON, skew=network.hot[PERSON])
+    met = (
+        lookup_join(own_titles, on_titles, [TITLE, *_LIST], skew=network.hot[TITLE])
+        .groupBy(PERSON, *_PAGE)
+        .agg(F.bit_or("met").alias("met"))
+    )
+    start = F.col("page") * WORD_SIZE
+    places = F.sequence(start, F.least(start + WORD_SIZE - 1, "last_place"))
+    free = F.filter(places, lambda place: ~has_bit(F.col("met"), place))
+    return (
+        searches.withColumn("last_page", F.least(_page_of("last_place"), F.lit(pages[-1])))
+        .withColumn("page", F.explode(F.sequence(F.lit(pages[0]), "last_page")))
+        .join(met, [PERSON, *_PAGE], "left")
+        .fillna(0, "met")
+        .where(F.bit_count("met") < WORD_SIZE)
+        .select(*_SEARCH, F.explode(F.slice(free, 1, F.col("needed"))).alias("place"))
     )
-    numbered = number_within(entries, _LIST, ["busiest_first", PERSON], "place")
-    return materialize(numbered.select(*_SEARCH, (F.col("place") - 1).alias("place")), "listed")
-
-
-def _title_pages(network: CreditNetwork, listed: DataFrame) -> DataFrame:
-    page, index = F.floor(F.col("place") / _PAGE_SIZE), F.col("place") % _PAGE_SIZE
-    placed = lookup_join(network.edges, listed, PERSON, skew=network.hot[PERSON])
-    return materialize(placed.groupBy(TITLE, *_LIST, page.alias("page")).agg(F.bit_or(_bit(index)).alias("met")), "pages")
-
-
-def _first_open_pages(network: CreditNetwork, title_pages: DataFrame) -> DataFrame:
-    """For people on a title so crowded that it fills a list's first pages: the first page it leaves open."""
-    full = title_pages.where(F.col("met") == _FULL_PAGE).drop("met")
-    after_run = full.withColumn("page", F.col("page") + 1).join(full, [TITLE, *_PAGE], "anti")
-    leading = after_run.groupBy(TITLE, *_LIST).agg(F.min("page").alias("page"))
-    leading = leading.join(full.where(F.col("page") == 0).drop("page"), [TITLE, *_LIST], "semi")
-    crowded = lookup_join(network.edges, leading, TITLE, skew=network.hot[TITLE])
-    return crowded.groupBy(*_SEARCH).agg(F.max("page").alias("next_page"))
-
-
-def _strangers(network: CreditNetwork, title_pages: DataFrame, searches: DataFrame, pages: int) -> DataFrame:
-    """Places of strangers on the next ``pages`` pages of each search, as many per page as it still needs."""
-    last_page = F.least(F.col("next_page") + pages - 1, F.floor(F.col("last_place") / _PAGE_SIZE))
-    page = F.explode(F.sequence("next_page", last_page))
-    own_titles = lookup_join(network.edges, searches, PERSON, skew=network.hot[PERSON]).withColumn("page", page)
-    met = lookup_join(own_titles.select(PERSON, TITLE, *_PAGE), title_pages, [TITLE, *_PAGE], skew=network.hot[TITLE])
-    met = met.groupBy(PERSON, *_PAGE).agg(F.bit_or("met").alias("met"))
-
-    start = F.col("page") * _PAGE_SIZE
-    places = F.sequence(start, F.least(start + _PAGE_SIZE - 1, "last_place"))
-    free = F.filter(places, lambda place: F.zeroifnull("met").bitwiseAND(_bit(place - start)) == 0)
-    opened = searches.withColumn("page", page).join(met, [PERSON, *_PAGE], "left")
-    return opened.select(*_SEARCH, F.explode(F.slice(free, 1, F.col("needed"))).alias("place"))
 
 
-def suggest_collaborators(credits: DataFrame, per_director: int = 10, sweeps: int = 3) -> DataFrame:
+def suggest_collaborators(
+    credits: DataFrame, per_director: int = 10, sweeps: int = 3, crowd_size: int = 1000
+) -> DataFrame:
     """For each director, ``per_director`` people who share no title with them, best first.
 
     A director who has met nearly everyone is searched for further down the lists, in growing steps,
     so they get fewer suggestions only if there are no more strangers at all.
     """
     network = CreditNetwork.of(credits)
-    listed = _listed(network, sweeps)
-    title_pages = _title_pages(network, listed)
-
+    listed = _listed(network, sweeps, crowd_size)
     directors = credits.where(F.col("category") == "director").select(PERSON).distinct()
-    lengths = listed.groupBy(*_LIST).agg(F.max("place").alias("last_place"))
-    searches = lookup_join(listed.drop("place").join(directors, PERSON, "semi"), lengths, _LIST, skew=listed)
-    searches = searches.join(_first_open_pages(network, title_pages), _SEARCH, "left").fillna(0, "next_page")
-    searches = searches.withColumn("needed", F.lit(per_director))
-
-    is_open = (F.col("needed") > 0) & (F.col("next_page") * _PAGE_SIZE <= F.col("last_place"))
-    found, pages = [listed.where(F.lit(False))], 1
-    while (waiting := ScratchTable(searches.where(is_open), "searches")).count:
-        found.append(materialize(_strangers(network, title_pages, waiting.rows, pages), "strangers"))
+    searches = _searches(listed, directors).withColumn("needed", F.lit(per_director))
+
+    found, pages = [listed.select(*_SEARCH, "place").where(F.lit(False))], range(1)
+    while True:
+        waiting = ScratchTable(searches.where((F.col("needed") > 0) & (_page_of("last_place") >= pages[0])), "searches")
+        if not waiting.count:
+            break
+        found.append(materialize(_strangers(network, listed, waiting.rows, pages), "strangers"))
         searches = waiting.rows.join(found[-1].groupBy(*_SEARCH).count(), _SEARCH, "left").select(
-            *_SEARCH,
-            "last_place",
-            (F.col("next_page") + pages).alias("next_page"),
-            (F.col("needed") - F.zeroifnull("count")).cast("int").alias("needed"),
+            *_SEARCH, "last_place", (F.col("needed") - F.zeroifnull("count")).cast("int").alias("needed")
         )
-        pages *= _SEARCH_GROWTH
+        pages = range(pages.stop, pages.stop * _SEARCH_GROWTH)
 
-    names = listed.withColumnRenamed(PERSON, "suggested_nconst")
-    offers = lookup_join(stack(found), names, [*_LIST, "place"]).groupBy(PERSON, "suggested_nconst")
-    offers = offers.agg(F.min(F.struct("overall", "place")).alias("preference"))
+    names = listed.select(*_LIST, "place", F.col(PERSON).alias("suggested_nconst"))
+    offers = (
+        lookup_join(stack(found), names, [*_LIST, "place"])
+        .groupBy(PERSON, "suggested_nconst")
+        .agg(F.min(F.struct("overall", "place")).alias("preference"))
+    )
     return top_per_group(offers, [PERSON], ["preference"], per_director).select(PERSON, "rnk", "suggested_nconst")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmstrata.operators.sizing import fits_broadcast
 from filmstrata.session import shuffle_tasks
@@ -27,45 +28,38 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _key(on: Sequence[str]) -> Column:
-    return F.col(on[0]) if len(on) == 1 else F.struct(*on)
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of the columns ``on`` that would overload a task, and how many pieces each is cut into."""
+    """The values of a join key that would overload a task, and how many pieces each is cut into."""
 
-    on: Sequence[str]
+    key: StructType
     pieces: Mapping[tuple, int]
 
     @classmethod
     def find(cls, rows: DataFrame, on: str | Sequence[str]) -> "HotKeys":
         """Keys with more than a quarter of an average task's rows; there are at most four per task."""
-        on = _names(on)
+        keys = rows.select(*_names(on))
         most = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
-        sightings = (
-            rows.select(F.struct(*on).alias("key"))
-            .sample(_PROBE_FRACTION, seed=1)
+        counts = (
+            keys.sample(_PROBE_FRACTION, seed=1)
+            .select(F.struct("*").alias("key"))
             .rollup("key")
             .agg(F.count("*").alias("seen"))
             .where(F.col("seen") >= _MIN_SIGHTINGS)
             .orderBy(F.desc("seen"), "key")
             .take(most + 1)
         )
-        pieces = {tuple(row.key): math.ceil(most * row.seen / sightings[0].seen) for row in sightings[1:]}
-        return cls(on, {key: count for key, count in pieces.items() if count > 1})
+        # The rollup's total sorts first.
+        pieces = {tuple(row.key): math.ceil(most * row.seen / counts[0].seen) for row in counts[1:]}
+        return cls(keys.schema, {key: count for key, count in pieces.items() if count > 1})
 
     def piece_count(self) -> Column:
-        """Into how many pieces a row's key is cut; 1 unless the key is hot."""
-        count = F.lit(1)
-        known = {key: pieces for key, pieces in self.pieces.items() if key != (None,)}
-        if known:
-            keys = [self._literal(key) for key in known]
-            by_key = F.map_from_arrays(F.array(*keys), F.lit(list(known.values())))
-            count = F.when(_key(self.on).isin(keys), by_key[_key(self.on)]).otherwise(count)
-        if (None,) in self.pieces:
-            count = F.when(_key(self.on).isNull(), self.pieces[(None,)]).otherwise(count)
-        return count
+        """Into how many pieces a row's key is cut; 1 unless the key is hot. A null key can be hot too."""
+        if not self.pieces:
+            return F.lit(1)
+        key, hot = F.struct(*self.key.names), [self._literal(values) for values in self.pieces]
+        place = F.array_position(F.array(*hot), key).cast("int")
+        return F.when(key.isin(hot), F.element_at(F.lit(list(self.pieces.values())), place)).otherwise(1)
 
     def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Give each row one piece of its key.
@@ -82,10 +76,8 @@ class HotKeys:
         pieces = F.explode(F.sequence(F.lit(0), self.piece_count() - 1)) if self.pieces else F.lit(0)
         return rows.withColumn(salt, pieces)
 
-    def _literal(self, key: tuple) -> Column:
-        if len(key) == 1:
-            return F.lit(key[0])
-        return F.struct(*(F.lit(value).alias(name) for name, value in zip(self.on, key)))
+    def _literal(self, values: tuple) -> Column:
+        return F.struct(*(F.lit(value).cast(part.dataType).alias(part.name) for part, value in zip(self.key, values)))
 
 
 def lookup_join(

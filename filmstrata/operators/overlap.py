@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.bits import bit, has_bit
 from filmstrata.operators.joins import fan_out_join, lookup_join
 from filmstrata.operators.ranking import number_within, top_per_group
 from filmstrata.workspace import materialize
@@ -26,10 +27,6 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
 
 
-def _signature_bit(item: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(item), F.lit(64)))
-
-
 def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> DataFrame:
     """Pairs of sets with ``at_least`` (two or more) items in common.
 
@@ -46,7 +43,7 @@ def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> Da
     # item, rules out most of a partner's held items without a lookup.
     held = top_per_group(entries, ["set_id"], [F.desc("entry")], at_least - 1)
     held = held.groupBy("set_id").agg(F.sort_array(F.collect_list("entry")).alias("held"))
-    signatures = entries.groupBy("set_id").agg(F.bit_or(_signature_bit(F.col("entry.item"))).alias("signature"))
+    signatures = entries.groupBy("set_id").agg(F.bit_or(bit(F.hash("entry.item"))).alias("signature"))
     prefixes = lookup_join(entries, held.join(signatures, "set_id"), "set_id").where(F.col("entry") < F.col("held")[0])
     prefixes = materialize(prefixes.select("set_id", "entry.item", "entry.value", "held", "signature"), "prefixes")
 
@@ -57,7 +54,7 @@ def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> Da
         return F.when(a_holds_earlier, F.col(if_a)).otherwise(F.col(if_b))
 
     def may_be_shared(entry: Column) -> Column:
-        return either("signature_b", "signature_a").bitwiseAND(_signature_bit(entry["item"])) != 0
+        return has_bit(either("signature_b", "signature_a"), F.hash(entry["item"]))
 
     pair = ["set_id_a", "set_id_b"]
     candidates = materialize(

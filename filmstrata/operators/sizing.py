@@ -7,13 +7,21 @@ def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _settings(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame``, sized from the files it reads, is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(frame._jdf.queryExecution().optimizedPlan()) <= threshold
+    return _bytes(frame._jdf.queryExecution().optimizedPlan()) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
 def input_bytes(frame: DataFrame) -> int:
     """The total size of the sources that ``frame`` reads."""
     sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(_bytes(sources.apply(i)) for i in range(sources.size()))
+
+
+def input_splits(frame: DataFrame) -> int:
+    """How many full scan tasks the sources of ``frame`` fill."""
+    return input_bytes(frame) // _settings(frame).filesMaxPartitionBytes()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata import filesystem
+from filmstrata.operators.sizing import input_splits
 from filmstrata.session import shuffle_tasks
 from filmstrata.workspace import ScratchFolder
 
@@ -21,14 +22,17 @@ def quoted(*names: str) -> str:
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring rows with equal ``columns`` together, in ranges of similar size.
+    """Bring rows with equal ``columns`` together, so that a partition gets one file instead of one per task.
 
-    A partition folder then gets one file instead of one per task. A value that holds very many rows
-    is split over as many tasks as it needs, by the rows' content and where they were read.
+    A value that holds very many rows is still split over several tasks. For a large input adaptive
+    execution does that and sizes the files. A smaller input it would leave to a few tasks, so that is
+    cut into equal ranges, one per shuffle task.
     """
-    tie_break = F.hash(*map(quoted, rows.columns), F.spark_partition_id())
     tasks = shuffle_tasks(rows.sparkSession)
-    return rows.withColumn("_tie", tie_break).repartitionByRange(tasks, *columns, "_tie").drop("_tie")
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true" and input_splits(rows) > tasks:
+        return rows.hint("rebalance", *columns)
+    tie_break = F.hash(*map(quoted, rows.columns), F.spark_partition_id())
+    return rows.withColumn("_tie", tie_break).repartitionByRange(tasks, F.hash(*columns), "_tie").drop("_tie")
 
 
 def save_table(

@@ -17,16 +17,23 @@ _PRECISION = 14
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Present and missing values, the longest value and the estimated distinct values of every text column."""
 
+    def digests(rows: DataFrame) -> DataFrame:
+        # Sketch aggregates run outside generated code, so the work on the text is done before them.
+        return rows.select(
+            *(F.length(present(name)).alias(f"{name}_length") for name in rows.columns),
+            *(F.when(present(name).isNotNull(), F.xxhash64(name)).alias(f"{name}_hash") for name in rows.columns),
+        )
+
     def measures(name: str) -> list[Column]:
-        value = present(name)
+        length, digest = f"{name}_length", f"{name}_hash"
         return [
-            F.count(value).alias("present_values"),
-            (F.count("*") - F.count(value)).alias("missing_values"),
-            F.max(F.length(value)).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, _PRECISION)).alias("distinct_estimate"),
+            F.count(digest).alias("present_values"),
+            (F.count("*") - F.count(length)).alias("missing_values"),
+            F.max(length).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(digest, _PRECISION)).alias("distinct_estimate"),
         ]
 
-    return stack_tables({name: per_column(rows, rows.columns, measures) for name, rows in tables.items()})
+    return stack_tables({name: per_column(digests(rows), rows.columns, measures) for name, rows in tables.items()})
 
 
 def people_sketches(credits: DataFrame, titles: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.values import DECIMAL, INTEGER, LIST, NUMBERS, TEXT, is_bad_number, parse
+from filmstrata.functions.values import DECIMAL, INTEGER, LIST, NUMBERS, TEXT, parse, present
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,16 @@ class Feed:
 
     def typed(self, rows: DataFrame, *, strict: bool = False) -> DataFrame:
         """Delivered rows with their silver types. A bad number becomes null, or fails the job if ``strict``."""
-        return rows.select(*(self._value(name, strict).alias(name) for name in self.columns), *self.envelope)
-
-    def _value(self, name: str, strict: bool) -> Column:
-        kind = self.columns[name]
-        if not strict or kind not in NUMBERS:
-            return parse(name, kind)
-        complaint = F.concat(F.lit(f"{self.table}.{name} is not a number: "), F.col(name))
-        return F.when(is_bad_number(name, kind), F.raise_error(complaint)).otherwise(parse(name, kind))
+        values = self._values | {name: self._strict_number(name) for name in self.numbers if strict}
+        return rows.select(*values.values(), *self.envelope)
+
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        return {name: parse(name, kind).alias(name) for name, kind in self.columns.items()}
+
+    def _strict_number(self, name: str) -> Column:
+        refusal = F.raise_error(F.concat(F.lit(f"{self.table}.{name} is not a number: "), F.col(name)))
+        return F.coalesce(parse(name, self.columns[name]), F.when(present(name).isNotNull(), refusal)).alias(name)
 
 
 TITLE_BASICS = Feed(
