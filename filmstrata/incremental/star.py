@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.values import distinct_items
 from filmstrata.incremental.titles import is_delete, last_changes
 from filmstrata.layers.gold import FACT_PARTITIONS, final_fact, title_dimension, title_fact
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import lookup_join, narrowed
 from filmstrata.operators.ranking import number_rows
 from filmstrata.sinks.partitions import Partition, PartitionedTable
 from filmstrata.sinks.tables import Layer
@@ -19,9 +19,6 @@ def add_new_genres(gold: Layer, changes: DataFrame) -> DataFrame:
     Existing ids never change. New genres get the next ids in order of arrival, noted as ``added_at``.
     """
     stored = gold.read("dim_genres")
-    if "added_at" not in stored.columns:
-        widened = materialize(stored.withColumn("added_at", F.lit(None).cast("timestamp")), "genres")
-        stored = gold.write("dim_genres", widened)
     unseen = (
         changes.where(~is_delete())
         .select(F.explode(distinct_items("genres")).alias("genre"), "landed_at")
@@ -34,21 +31,29 @@ def add_new_genres(gold: Layer, changes: DataFrame) -> DataFrame:
     return gold.append("dim_genres", numbered.withColumn("genre_id", F.col("genre_id").cast("int")))
 
 
-def refresh_fact_partitions(gold: Layer, ratings: DataFrame, changes: DataFrame) -> set[Partition]:
-    """Rebuild the final fact's rows of the changed titles, and return the partitions that were rewritten.
+def rebuild_fact_rows(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratings: DataFrame) -> set[Partition]:
+    """Replace the final fact's rows of ``changed_ids``, and return the partitions that were rewritten.
 
-    Only partitions that held or now hold a changed title are rewritten, and only the changed titles
-    are joined again. A title takes its last row in ``changes``, so pass its newest change.
+    ``titles`` holds the changed titles that still exist, and the genre dimension must know their genres.
+    Only partitions that held or now hold a changed title are rewritten, and only those titles are joined.
     """
     fact = PartitionedTable(gold, "fact_final")
-    changed = materialize(last_changes(changes), "changed_titles")
-    titles, changed_ids = changed.where(~is_delete()), changed.select("tconst")
-    by_genre = title_fact(titles, ratings, add_new_genres(gold, changes))
-    fresh = materialize(final_fact(by_genre, gold.read("fact_people_related"), title_dimension(titles)), "fresh_rows")
-
-    held = fact.rows().select("tconst", *FACT_PARTITIONS).distinct().join(changed_ids, "tconst", "semi")
-    touched = fact.partitions_of(held.unionByName(fresh.select(*held.columns)))
+    by_genre = title_fact(titles, narrowed(ratings, changed_ids, "tconst"), gold.read("dim_genres"))
+    linked = "people_known_for_title"
+    links = narrowed(gold.read("fact_people_related"), changed_ids.toDF(linked), linked)
+    fresh = final_fact(materialize(by_genre, "changed_genres"), links, title_dimension(titles))
+
+    placed = ["tconst", *FACT_PARTITIONS]
+    before = narrowed(fact.rows().select(*placed), changed_ids, "tconst").distinct().join(changed_ids, "tconst", "semi")
+    touched = fact.partitions_of(before.unionByName(titles.where(F.array_size("genres") > 0).select(*placed)))
     if touched:
         kept = lookup_join(fact.rows(touched), changed_ids, "tconst", "anti")
         fact.replace(touched, kept.unionByName(fresh))
     return touched
+
+
+def refresh_fact_partitions(gold: Layer, ratings: DataFrame, changes: DataFrame) -> set[Partition]:
+    """Give each title in ``changes`` its last row there, and return the fact's partitions that were rewritten."""
+    add_new_genres(gold, changes)
+    changed = materialize(last_changes(changes), "changed_titles")
+    return rebuild_fact_rows(gold, changed.select("tconst"), changed.where(~is_delete()), ratings)

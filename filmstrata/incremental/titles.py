@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.values import present
 from filmstrata.operators.dedup import latest_per_key, one_per_id
+from filmstrata.operators.joins import narrowed
 from filmstrata.operators.ranking import SortedGroups
 from filmstrata.operators.stacking import stack
 from filmstrata.sinks.keyed import KeyedTable
@@ -49,7 +50,7 @@ def merge_title_changes(silver: Layer, changes: DataFrame) -> DataFrame:
         store_titles(silver, materialize(silver.read(TITLES), TITLES))
     table = KeyedTable(silver, TITLES)
     deletions = silver.append(DELETIONS, last_changes(changes.where(is_delete()).select("tconst", "op", *CHANGE_ORDER)))
-    deletions = deletions.join(changes.select("tconst").distinct(), "tconst", "semi")
+    deletions = narrowed(deletions, changes, "tconst").join(changes.select("tconst").distinct(), "tconst", "semi")
     table.merge(changes, lambda stored: apply_changes(stored, stack([changes, deletions])))
     return table.rows()
 

@@ -6,14 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from filmstrata import filesystem
+from filmstrata.functions.values import TEXT, present
 from filmstrata.plans.journal import Journal, run_steps
-from filmstrata.sinks.tables import Layer
+from filmstrata.sinks.tables import Descriptor, Layer
 from filmstrata.sources.delimited import read_feed
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import CORE_FEEDS, Feed
 from filmstrata.sources.lines import parse_feed_lines
 
 
+def missing_as_null(rows: DataFrame) -> DataFrame:
+    """``rows`` with the missing values of every text column as null, for feeds that do not come as text files."""
+    return rows.withColumns({name: present(name) for name, data_type in rows.dtypes if data_type == TEXT})
+
+
 def load_bronze(
     raw_folder: str, bronze: Layer, feeds: Sequence[Feed] = CORE_FEEDS, *, journal: Journal | None = None
 ) -> None:
@@ -33,4 +39,4 @@ def load_bronze_from_lines(lines: DataFrame, bronze: Layer, feed: Feed) -> DataF
 def attach_extracts(extracts: Extracts, bronze: Layer, feeds: Sequence[Feed] = CORE_FEEDS) -> None:
     """Use feeds that arrive as Parquet as the bronze tables where they lie, instead of copying them."""
     for feed in feeds:
-        bronze.attach(feed.table, extracts.path(feed.table), extracts.delivered(feed).schema)
+        bronze.attach(feed.table, extracts.path(feed.table), Descriptor(extracts.delivered(feed).schema))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import fan_out_join, lookup_join
@@ -57,37 +57,42 @@ def person_ids(people: DataFrame, credits: DataFrame) -> DataFrame:
     return number_rows(everyone, ["nconst"], "person_id").select("nconst", "person_id", "has_profile")
 
 
-def title_genres(titles: DataFrame) -> DataFrame:
-    return titles.select("tconst", F.explode("genres").alias("genre"))
+def _items(list_column: str, outer: bool) -> Column:
+    return F.explode_outer(list_column) if outer else F.explode(list_column)
 
 
-def profession_titles(people: DataFrame) -> DataFrame:
-    """Each of a person's professions with each title they are known for."""
-    by_profession = people.select("nconst", F.explode("primaryProfession").alias("profession"), "knownForTitles")
-    return by_profession.select("nconst", "profession", F.explode("knownForTitles").alias("people_known_for_title"))
+def title_genres(titles: DataFrame, *, outer: bool = False) -> DataFrame:
+    """A row per title and genre item. With ``outer``, a title without genres has one with a null genre."""
+    return titles.select("tconst", _items("genres", outer).alias("genre"))
 
 
-def title_genre_ids(titles: DataFrame, genres: DataFrame) -> DataFrame:
+def profession_titles(people: DataFrame, *, outer: bool = False) -> DataFrame:
+    """Each of a person's professions with each title they are known for. ``outer`` takes a missing list as a null."""
+    by_profession = people.select("nconst", _items("primaryProfession", outer).alias("profession"), "knownForTitles")
+    return by_profession.select("nconst", "profession", _items("knownForTitles", outer).alias("people_known_for_title"))
+
+
+def title_genre_ids(titles: DataFrame, genres: DataFrame, *, outer: bool = False) -> DataFrame:
     """A row per title and genre item; an empty item has no id."""
-    return lookup_join(title_genres(titles), genres, "genre", "left").select("tconst", "genre_id")
+    return lookup_join(title_genres(titles, outer=outer), genres, "genre", "left").select("tconst", "genre_id")
 
 
-def title_fact(titles: DataFrame, ratings: DataFrame, genres: DataFrame) -> DataFrame:
-    """Titles by genre with their ratings. A title without genres has no row; an unrated one has nulls."""
+def title_fact(titles: DataFrame, ratings: DataFrame, genres: DataFrame, *, outer: bool = False) -> DataFrame:
+    """Titles by genre with their ratings, null if unrated. A title without genres has a row only with ``outer``."""
     ratings = ratings.select("tconst", "averageRating", "numVotes")
-    return fan_out_join(title_genre_ids(titles, genres), ratings, "tconst", "left")
+    return fan_out_join(title_genre_ids(titles, genres, outer=outer), ratings, "tconst", "left", skew=titles)
 
 
-def people_fact(people: DataFrame, professions: DataFrame) -> DataFrame:
-    """The links from people to titles, one per profession. A person lacking either list has no row."""
-    links = lookup_join(profession_titles(people), professions, "profession", "left")
+def people_fact(people: DataFrame, professions: DataFrame, *, outer: bool = False) -> DataFrame:
+    """The links from people to titles, one per profession. A person lacking a list has rows only with ``outer``."""
+    links = lookup_join(profession_titles(people, outer=outer), professions, "profession", "left")
     return links.select("nconst", "people_known_for_title", "profession_id")
 
 
-def with_linked_people(title_rows: DataFrame, links: DataFrame) -> DataFrame:
+def with_linked_people(title_rows: DataFrame, links: DataFrame, *, skew: DataFrame | None = None) -> DataFrame:
     """Each title row once per link to its title, or once with a null person if there is none."""
     links = links.withColumnRenamed("people_known_for_title", "tconst")
-    return fan_out_join(title_rows, links, "tconst", "left")
+    return fan_out_join(title_rows, links, "tconst", "left", skew=skew)
 
 
 def final_fact(by_genre: DataFrame, links: DataFrame, titles: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def final_fact(by_genre: DataFrame, links: DataFrame, titles: DataFrame) -> Data
 
     The title's columns are joined first, so that no join runs on the rows that the links multiply.
     """
-    return with_linked_people(fan_out_join(by_genre, titles, "tconst"), links).select(
+    return with_linked_people(fan_out_join(by_genre, titles, "tconst"), links, skew=by_genre).select(
         "tconst",
         "nconst",
         "profession_id",
@@ -125,37 +130,46 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-# The tables of one wave are built side by side, from the stored tables of the waves before.
-_WAVES = (
-    {
+def _waves(outer: bool = False) -> tuple[dict[str, _Recipe], ...]:
+    """The tables of one wave are built side by side, from the stored tables of the waves before."""
+    dimensions = {
         "dim_genres": _Recipe(genre_dimension, ["title_basics"]),
         "dim_professions": _Recipe(profession_dimension, ["name_basics"]),
         "dim_titles": _Recipe(title_dimension, ["title_basics"]),
         "dim_peoples": _Recipe(people_dimension, ["name_basics"]),
-    },
-    {
-        "fact_title_related": _Recipe(title_fact, ["title_basics", "title_ratings"], ["dim_genres"]),
-        "fact_people_related": _Recipe(people_fact, ["name_basics"], ["dim_professions"]),
-    },
-    {
-        "fact_final": _Recipe(
-            final_fact, gold=["fact_title_related", "fact_people_related", "dim_titles"], partition_by=FACT_PARTITIONS
-        ),
+    }
+    by_genre, links = partial(title_fact, outer=outer), partial(people_fact, outer=outer)
+    narrow_facts = {
+        "fact_title_related": _Recipe(by_genre, ["title_basics", "title_ratings"], ["dim_genres"]),
+        "fact_people_related": _Recipe(links, ["name_basics"], ["dim_professions"]),
+    }
+    wide_tables = {
+        "fact_final": _Recipe(final_fact, gold=[*narrow_facts, "dim_titles"], partition_by=FACT_PARTITIONS),
         "title_akas": _Recipe(_unchanged, ["title_akas"]),
         "title_principals": _Recipe(_unchanged, ["title_principals"]),
-    },
-)
-GOLD_TABLES = tuple(table for wave in _WAVES for table in wave)
+    }
+    return dimensions, narrow_facts, wide_tables
+
+
+GOLD_TABLES = tuple(table for wave in _waves() for table in wave)
 
 
 def load_gold(
-    silver: Tables, gold: Layer, tables: Collection[str] = GOLD_TABLES, *, journal: Journal | None = None
+    silver: Tables,
+    gold: Layer,
+    tables: Collection[str] = GOLD_TABLES,
+    *,
+    outer: bool = False,
+    journal: Journal | None = None,
 ) -> None:
-    """Replace the chosen gold tables and those they are built from, so that facts carry this run's ids."""
+    """Replace the chosen gold tables and those they are built from, so that facts carry this run's ids.
+
+    With ``outer``, titles and people whose lists are missing stay in the facts, with nulls.
+    """
     if unknown := sorted(set(tables) - set(GOLD_TABLES)):
         raise ValueError(f"unknown gold tables {unknown}")
-    needed = set(tables)
-    for wave in reversed(_WAVES):
+    waves, needed = _waves(outer), set(tables)
+    for wave in reversed(waves):
         needed.update(source for table in needed & set(wave) for source in wave[table].gold)
 
     def build(table: str, recipe: _Recipe) -> None:
@@ -164,7 +178,7 @@ def load_gold(
             rows = clustered(rows, recipe.partition_by)
         gold.write(table, rows, partition_by=recipe.partition_by)
 
-    for wave in _WAVES:
+    for wave in waves:
         steps = {f"gold.{table}": partial(build, table, recipe) for table, recipe in wave.items() if table in needed}
         run_steps(gold.spark, steps, journal)
 

@@ -107,6 +107,16 @@ def silver_title_akas(spark: SparkSession, folder: str) -> DataFrame:
     return _published_table(spark, folder, feeds.TITLE_AKAS)
 
 
+def silver_title_episode(spark: SparkSession, folder: str) -> DataFrame:
+    """The episodes with integer season and episode numbers."""
+    return _silver_table(spark, folder, feeds.TITLE_EPISODE)
+
+
+def silver_title_crew(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's lists of directors and writers."""
+    return _silver_table(spark, folder, feeds.TITLE_CREW)
+
+
 def silver_credit_characters(spark: SparkSession, folder: str) -> DataFrame:
     """Who played which character, from the JSON lists in the credits."""
     return credit_characters(Extracts(spark, folder).credits)
@@ -119,6 +129,16 @@ def gold_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.row_counts(layer, gold.GOLD_TABLES)
 
 
+def gold_title_akas(spark: SparkSession, folder: str) -> DataFrame:
+    """The alternate titles, which gold publishes unchanged."""
+    return _gold_table(spark, folder, "title_akas")
+
+
+def gold_title_principals(spark: SparkSession, folder: str) -> DataFrame:
+    """The credits, which gold publishes unchanged."""
+    return _gold_table(spark, folder, "title_principals")
+
+
 def gold_dim_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The title dimension."""
     return _gold_table(spark, folder, "dim_titles")

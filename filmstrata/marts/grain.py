@@ -7,6 +7,9 @@ from filmstrata.functions.ratings import is_rated
 from filmstrata.functions.values import distinct_items
 from filmstrata.operators.dedup import one_per_id
 
+# Each role of the crew feed, and the column that lists its people.
+CREW_ROLES = {"director": "directors", "writer": "writers"}
+
 
 def rated_only(ratings: DataFrame) -> DataFrame:
     """The rating and votes of each rated title."""
@@ -24,3 +27,10 @@ def each_genre() -> Column:
 
 def each_profession() -> Column:
     return F.explode(distinct_items("primaryProfession")).alias("profession")
+
+
+def crew_jobs(crew: DataFrame) -> DataFrame:
+    """Each row of ``crew`` once per ``crew_role`` and ``nconst`` that it lists, in place of the lists."""
+    lists = list(CREW_ROLES.values())
+    by_role = F.explode(F.map_from_arrays(F.lit(list(CREW_ROLES)), F.array(*lists))).alias("crew_role", "people")
+    return crew.select("*", by_role).withColumn("nconst", F.explode(distinct_items("people"))).drop("people", *lists)

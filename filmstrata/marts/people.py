@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.ratings import total_votes, weighted_rating
 from filmstrata.functions.values import distinct_items
-from filmstrata.marts.grain import each_genre, each_profession, rated_only, titles_with_ratings
+from filmstrata.marts.grain import crew_jobs, each_genre, each_profession, rated_only, titles_with_ratings
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.overlap import overlapping_sets
@@ -120,17 +120,12 @@ def crew_track_record(crew: DataFrame, titles: DataFrame, ratings: DataFrame) ->
 
     The running figures are taken over one row per year, so a prolific person costs no more than any other.
     """
-    roles = F.create_map(F.lit("director"), "directors", F.lit("writer"), "writers")
-    jobs = materialize(
+    dated = (
         one_per_id(crew, "tconst", "directors", "writers")
         .join(one_per_id(titles.dropna(subset="startYear"), "tconst", "startYear"), "tconst")
         .join(one_per_id(ratings, "tconst", "averageRating"), "tconst", "left")
-        .select("tconst", "startYear", "averageRating", F.explode(roles).alias("crew_role", "people"))
-        .select(
-            "tconst", "crew_role", F.explode(distinct_items("people")).alias("nconst"), "startYear", "averageRating"
-        ),
-        "crew_jobs",
     )
+    jobs = materialize(crew_jobs(dated).select("tconst", "crew_role", "nconst", "startYear", "averageRating"), "jobs")
     career_year = ["nconst", "crew_role", "startYear"]
     earlier = Window.partitionBy("nconst", "crew_role").orderBy("startYear").rowsBetween(Window.unboundedPreceding, -1)
     record = (

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.layers.reports import row_counts
 from filmstrata.marts import genres, people, regions, series, titles
+from filmstrata.marts.load import MARTS, load_marts
+from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import TITLE_RATINGS
 
@@ -72,6 +75,12 @@ def mart_season_summary(spark: SparkSession, folder: str) -> DataFrame:
     return series.season_summary(extracts.episodes, extracts.ratings)
 
 
+def mart_series_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How the rating of each series moved from season to season."""
+    extracts = Extracts(spark, folder)
+    return series.series_trends(extracts.episodes, extracts.ratings)
+
+
 def mart_title_cast(spark: SparkSession, folder: str) -> DataFrame:
     """Titles with their credits and the credited people."""
     extracts = Extracts(spark, folder)
@@ -117,3 +126,10 @@ def mart_frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of people who worked together on at least three titles."""
     extracts = Extracts(spark, folder)
     return people.frequent_collaborators(extracts.credits, extracts.titles)
+
+
+def mart_layer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all marts in one run that shuffles the title and people tables once, and count their rows."""
+    marts = Layer.scratch(spark, "marts")
+    load_marts(Extracts(spark, folder), marts)
+    return row_counts(marts, MARTS)

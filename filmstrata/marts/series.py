@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.ratings import is_rated, weighted_rating
-from filmstrata.marts.grain import titles_with_ratings
+from filmstrata.marts.grain import rated_only, titles_with_ratings
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ranking import SortedGroups
@@ -57,3 +57,25 @@ def season_summary(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
             F.min(F.when(is_rated(), best_first))["tconst"].alias("best_tconst"),
         )
     )
+
+
+def series_trends(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Whether each series got better or worse: the line that best fits its seasons' vote-weighted ratings.
+
+    Only numbered seasons with a rated episode count, and a series needs two of them.
+    """
+    season, rating = F.col("seasonNumber"), F.col("rating")
+    return (
+        one_per_id(episodes.dropna(subset=["parentTconst", "seasonNumber"]), "tconst", "parentTconst", "seasonNumber")
+        .join(rated_only(ratings), "tconst")
+        .groupBy("parentTconst", season)
+        .agg(weighted_rating().alias("rating"))
+        .groupBy("parentTconst")
+        .agg(
+            F.count("*").alias("rated_seasons"),
+            F.min_by(rating, season).alias("first_rating"),
+            F.max_by(rating, season).alias("last_rating"),
+            F.regr_slope(rating, season).alias("change_per_season"),
+        )
+        .where(F.col("rated_seasons") > 1)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.ratings import total_votes
-from filmstrata.functions.values import distinct_items, or_empty, plain_decimal, plain_integer
+from filmstrata.functions.values import TEXT, distinct_items, or_empty, plain_decimal, plain_integer
 from filmstrata.marts.grain import titles_with_ratings
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
@@ -49,18 +49,26 @@ def _units(rating: Column) -> Column:
     return (whole * _UNITS_PER_POINT + (fraction * _UNITS_PER_POINT).cast("long")).cast("decimal(27,0)")
 
 
-def weighted_rating_chart(titles: DataFrame, delivered_ratings: DataFrame, prior_votes: int = 1000) -> DataFrame:
+def _exact_ratings(ratings: DataFrame) -> DataFrame:
+    """Each ``rating`` as the decimal that was written: the text itself, or the shortest one that gives the float."""
+    if dict(ratings.dtypes)["averageRating"] == TEXT:
+        ratings = ratings.where(plain_decimal("averageRating").isNotNull())
+    written = F.col("averageRating").cast(TEXT)
+    too_large = F.raise_error(F.concat(F.lit("a rating is too large to rank: "), written))
+    return ratings.where(written.isNotNull()).select(
+        "tconst",
+        F.coalesce(written.try_cast(_EXACT_RATING), too_large).alias("rating"),
+        plain_integer(F.col("numVotes").cast(TEXT)).alias("votes"),
+    )
+
+
+def weighted_rating_chart(titles: DataFrame, ratings: DataFrame, prior_votes: int = 1000) -> DataFrame:
     """Rank the rated titles of each type by a score that adds ``prior_votes`` votes at the type's mean rating.
 
-    Scores are compared as exact fractions, so the ratings are taken as text, before any float has
-    changed them. Titles with the same rating and votes are counted first and ranked as one.
+    Scores are compared as exact fractions. ``ratings`` may therefore also be passed as delivered, which
+    keeps more digits than a float holds. Titles with the same rating and votes are ranked as one.
     """
-    too_large = F.raise_error(F.concat(F.lit("a rating is too large to rank: "), "averageRating"))
-    votes = delivered_ratings.where(plain_decimal("averageRating").isNotNull()).select(
-        "tconst",
-        F.coalesce(F.col("averageRating").try_cast(_EXACT_RATING), too_large).alias("rating"),
-        plain_integer("numVotes").alias("votes"),
-    )
+    votes = _exact_ratings(ratings)
     # The empty text never occurs as a type, so it can stand for a missing one in the joins.
     charts = one_per_id(titles, "tconst", "titleType").fillna("", "titleType")
     entries = materialize(charts.join(one_per_id(votes.where(F.col("votes") > 0), "tconst"), "tconst"), "chart")

@@ -9,11 +9,13 @@ always that of the plain join.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmstrata.concurrency import run_together
 from filmstrata.operators.sizing import fits_broadcast
 from filmstrata.session import shuffle_tasks
 
@@ -80,6 +82,22 @@ class HotKeys:
         return F.struct(*(F.lit(value).cast(part.dataType).alias(part.name) for part, value in zip(self.key, values)))
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str], skew: HotKeys | DataFrame | None) -> HotKeys:
+    return skew if isinstance(skew, HotKeys) else HotKeys.find(rows if skew is None else skew, on)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose key is in ``wanted``, to be joined with it next.
+
+    While the keys are few, all other rows are dropped as they are read, so a small batch never makes
+    a large table shuffle.
+    """
+    keys = wanted.select(*_names(on))
+    if fits_broadcast(keys) and not fits_broadcast(rows):
+        return rows.join(F.broadcast(keys.distinct()), on, "semi").select(*rows.columns)
+    return rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -97,28 +115,37 @@ def lookup_join(
     on = _names(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot = skew if isinstance(skew, HotKeys) else HotKeys.find(rows if skew is None else skew, on)
+    hot = _hot_keys(rows, on, skew)
     if not hot.pieces:
         return rows.join(lookup, on, how)
     return hot.scatter(rows).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which either side may hold very many rows of one key."""
+def fan_out_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    skew: HotKeys | DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which either side may hold very many rows of one key. ``skew`` is that of ``left``."""
     if how not in ("inner", "left"):
         raise ValueError(f"a fan-out cannot be joined as {how!r}")
     on = _names(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on, how)
     right = right.dropna(subset=on)
-    hot_left, hot_right = HotKeys.find(left, on), HotKeys.find(right, on)
+    probes = [partial(_hot_keys, left, on, skew), partial(HotKeys.find, right, on)]
+    hot_left, hot_right = run_together(left.sparkSession, probes)
     salts = []
     if hot_left.pieces:
         salts.append("_left_salt")
         left, right = hot_left.scatter(left, salts[-1]), hot_left.replicate(right, salts[-1])
-    if hot_right.pieces:
-        salts.append("_right_salt")
-        left, right = hot_right.replicate(left, salts[-1]), hot_right.scatter(right, salts[-1])
+    if not hot_right.pieces:
+        return left.join(right, [*on, *salts], how).drop(*salts)
+    salts.append("_right_salt")
+    left, right = hot_right.replicate(left, salts[-1]), hot_right.scatter(right, salts[-1])
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *salts], how)
     # A key that is hot on the right has matches, so a piece of it that found none adds no row.
     return joined.where(F.col("_matched") | (hot_right.piece_count() == 1)).drop("_matched", *salts)

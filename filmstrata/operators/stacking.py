@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.values import LIST, distinct_items
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -21,3 +23,14 @@ def per_column(rows: DataFrame, columns: Iterable[str], measures: Callable[[str]
     """A row of aggregate ``measures`` for each of ``columns``, all from one pass over ``rows``."""
     records = (F.struct(F.lit(name).alias("column_name"), *measures(name)) for name in columns)
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``source_rows`` hold each ``value`` of a text column, or each non-empty item of a list column."""
+
+    def values(table: str, column: str, data_type: str) -> DataFrame:
+        value = F.explode_outer(distinct_items(column)) if data_type == LIST else F.col(column)
+        return tables[table].select(F.lit(table), F.lit(column), value).toDF("table_name", "column_name", "value")
+
+    mentions = stack(values(table, *column) for table, rows in tables.items() for column in rows.dtypes).dropna()
+    return mentions.groupBy(*mentions.columns).agg(F.count("*").alias("source_rows"))

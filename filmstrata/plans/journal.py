@@ -1,5 +1,7 @@
 """A lasting record of the steps of a run that are finished."""
 
+import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 from filmstrata import filesystem
 from filmstrata.concurrency import run_together
 
+_log = logging.getLogger(__name__)
+
 _SUFFIX = ".done"
 
 
@@ -20,20 +24,35 @@ class Journal:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, root: str, run_id: str) -> "Journal":
+        """The journal of a named run, kept beside the layers of the lakehouse at ``root``."""
+        return cls(spark, filesystem.join(root, "_runs", run_id))
+
     def finished(self) -> set[str]:
         names = filesystem.child_names(self.spark, self.folder)
         return {name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)}
 
-    def run_once(self, step: str, work: Callable[[], object]) -> None:
-        marker = filesystem.join(self.folder, step + _SUFFIX)
-        if not filesystem.exists(self.spark, marker):
-            work()
-            filesystem.write_marker(self.spark, marker, {"finished_at": datetime.now(UTC).isoformat()})
+    def record(self, step: str, seconds: float) -> None:
+        entry = {"finished_at": datetime.now(UTC).isoformat(), "seconds": round(seconds, 3)}
+        filesystem.write_marker(self.spark, filesystem.join(self.folder, step + _SUFFIX), entry)
 
 
 def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], object]], journal: Journal | None) -> None:
     """Run independent steps side by side, skipping those that the journal records as finished."""
-    if journal is None:
-        run_together(spark, steps.values())
-    else:
-        run_together(spark, [partial(journal.run_once, step, work) for step, work in steps.items()])
+
+    def run(step: str) -> None:
+        spark.sparkContext.setJobDescription(step)
+        started = time.monotonic()
+        try:
+            steps[step]()
+        except Exception:
+            _log.error("%s failed", step)
+            raise
+        seconds = time.monotonic() - started
+        _log.info("%s finished in %.1f s", step, seconds)
+        if journal:
+            journal.record(step, seconds)
+
+    finished = journal.finished() if journal else set()
+    run_together(spark, [partial(run, step) for step in steps if step not in finished])

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.layers.bronze import attach_extracts
+from filmstrata.layers.gold import load_gold
+from filmstrata.layers.queries import stored_silver
+from filmstrata.layers.serving import resolved_fact
 from filmstrata.layers.silver import load_silver
+from filmstrata.plans.catch_up import catch_up
 from filmstrata.plans.refresh import Lakehouse, refresh
+from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
+from filmstrata.sources.feeds import NAME_BASICS, TITLE_BASICS, TITLE_RATINGS
 
 
 def gold_to_serving_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +21,12 @@ def gold_to_serving_run(spark: SparkSession, folder: str) -> DataFrame:
     load_silver(house.bronze, house.silver)
     refresh(house, stages=("gold", "serving"))
     return house.serving.read("fact_final")
+
+
+def lakehouse_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge both update feeds into silver and on into the final fact, and return that with its names."""
+    extracts, gold = Extracts(spark, folder), Layer.scratch(spark, "gold")
+    silver = stored_silver(spark, folder, [TITLE_BASICS, TITLE_RATINGS, NAME_BASICS])
+    load_gold(silver, gold, ["fact_final"])
+    catch_up(silver, gold, extracts.rating_updates, extracts.title_updates)
+    return resolved_fact(gold)

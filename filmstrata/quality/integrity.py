@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.values import LIST, distinct_items, plain_integer
+from filmstrata.functions.values import plain_integer
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
-from filmstrata.operators.stacking import stack, stack_tables
+from filmstrata.operators.stacking import stack, value_counts
 from filmstrata.sinks.tables import Tables
 
 # For each table of ids: the tables and columns that point to it.
@@ -54,13 +54,6 @@ def rule_violations(titles: DataFrame, ratings: DataFrame, people: DataFrame, cr
     return stack(violations).distinct()
 
 
-def _mentions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def ids(name: str) -> Column:
-        return F.explode_outer(distinct_items(name)) if dict(rows.dtypes)[name] == LIST else F.col(name)
-
-    return stack(rows.select(F.lit(name).alias("column_name"), ids(name).alias("orphan_id")) for name in columns)
-
-
 def orphan_ids(silver: Tables) -> DataFrame:
     """Title and person ids that have no row, by the table and column that hold them.
 
@@ -68,10 +61,9 @@ def orphan_ids(silver: Tables) -> DataFrame:
     """
 
     def orphans(table: str, key: str, pointing: Mapping[str, Sequence[str]]) -> DataFrame:
-        mentions = stack_tables({name: _mentions(silver.read(name), columns) for name, columns in pointing.items()})
-        counted = mentions.dropna().groupBy(*mentions.columns).agg(F.count("*").alias("source_rows"))
-        known = silver.read(table).select(F.col(key).alias("orphan_id")).distinct()
-        return counted.join(known, "orphan_id", "anti").select(*counted.columns)
+        counted = value_counts({name: silver.read(name).select(*columns) for name, columns in pointing.items()})
+        known = silver.read(table).select(F.col(key).alias("value")).distinct()
+        return counted.join(known, "value", "anti").select(*counted.columns).withColumnRenamed("value", "orphan_id")
 
     return stack(orphans(table, key, pointing) for (table, key), pointing in _FOREIGN_KEYS.items())
 

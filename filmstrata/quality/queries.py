@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.layers.bronze import attach_extracts
 from filmstrata.layers.gold import final_fact
 from filmstrata.layers.queries import stored_gold
+from filmstrata.layers.serving import SERVED_TABLES, load_serving
 from filmstrata.operators.dedup import count_copies
-from filmstrata.quality import duplicates, files, integrity, records
+from filmstrata.quality import consistency, duplicates, files, integrity, records, timeliness
 from filmstrata.sinks.tables import Layer
+from filmstrata.sinks.targets import ParquetTarget
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import TITLE_BASICS
 
@@ -76,3 +78,27 @@ def dq_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     extracts, parts = Extracts(spark, folder), ("fact_title_related", "fact_people_related", "dim_titles")
     fact = final_fact(*map(stored_gold(spark, folder, *parts).read, parts))
     return integrity.reconcile_fact(fact, extracts.titles, extracts.ratings)
+
+
+def dq_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres, professions, regions and other words that also come in a commoner spelling."""
+    return consistency.spelling_variants(Extracts(spark, folder))
+
+
+def dq_crew_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors and writers on whom the crew feed and the credits disagree."""
+    extracts = Extracts(spark, folder)
+    return consistency.crew_mismatches(extracts.crew, extracts.credits)
+
+
+def dq_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Late and repeated deliveries of each update feed, per day of arrival."""
+    extracts = Extracts(spark, folder)
+    return timeliness.delivery_delays(extracts.rating_updates, extracts.title_updates)
+
+
+def dq_serving_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Load gold and serving, then compare every served table with its source by count and checksum."""
+    gold, target = stored_gold(spark, folder, *SERVED_TABLES), ParquetTarget(Layer.scratch(spark, "serving"))
+    load_serving(gold, target)
+    return consistency.serving_parity(gold, target)

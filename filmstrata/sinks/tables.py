@@ -1,7 +1,9 @@
 """Catalog tables stored as Snappy Parquet, and the layers that group them."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from filmstrata.workspace import ScratchFolder
 
 _DESCRIPTOR = "_table.json"
 
+# Jobs that run side by side may be the first to read the same table.
+_reopening = threading.Lock()
+
 
 def quoted(*names: str) -> str:
     """A dotted SQL name in which every part is quoted."""
@@ -61,11 +66,37 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Descriptor:
-    """What a finished table holds. It is the last file written to the table's folder."""
+    """What a finished table holds and how it is laid out. It is the last file written to the table's folder."""
 
     schema: StructType
-    partition_by: Sequence[str]
-    properties: Mapping[str, Any]
+    partition_by: Sequence[str] = ()
+    properties: Mapping[str, Any] = field(default_factory=dict)
+    bucket_by: str | None = None
+    buckets: int = 0
+
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> "Descriptor":
+        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+
+    def to_json(self) -> dict[str, Any]:
+        return vars(self) | {"schema": self.schema.toNullable().jsonValue()}
+
+    def ddl(self) -> str:
+        """What follows the table's name in ``CREATE TABLE``."""
+        clauses = [
+            f"({self.schema.toNullable().toDDL()})",
+            "USING parquet OPTIONS (compression 'snappy', partitionOverwriteMode 'static')",
+        ]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
+        if self.bucket_by:
+            key = quoted(self.bucket_by)
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
+        return " ".join(clauses)
+
+
+def _partitions_last(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    return StructType([schema[name] for name in [*(n for n in schema.names if n not in partition_by), *partition_by]])
 
 
 @dataclass(frozen=True)
@@ -96,11 +127,16 @@ class Layer:
         location = filesystem.qualified(self.spark, self.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION ?", [location])
 
+    def use(self) -> None:
+        """Make this the session's current database, so that SQL finds its tables by their plain names."""
+        self.create_database()
+        for table in self.tables():
+            self.read(table)
+        self.spark.sql(f"USE {quoted(self.database)}")
+
     def descriptor(self, table: str) -> Descriptor | None:
         stored = filesystem.read_marker(self.spark, self.path(table, _DESCRIPTOR))
-        if stored is None:
-            return None
-        return Descriptor(StructType.fromJson(stored["schema"]), stored["partition_by"], stored["properties"])
+        return None if stored is None else Descriptor.from_json(stored)
 
     def partition_columns(self, table: str) -> list[str]:
         descriptor = self.descriptor(table)
@@ -115,8 +151,10 @@ class Layer:
 
     def read(self, table: str) -> DataFrame:
         name = self.sql_name(table)
-        if not self.spark.catalog.tableExists(name) and (stored := self.descriptor(table)):
-            self.attach(table, self.path(table), stored.schema, stored.partition_by)
+        if not self.spark.catalog.tableExists(name):
+            with _reopening:
+                if not self.spark.catalog.tableExists(name) and (stored := self.descriptor(table)):
+                    self.attach(table, self.path(table), stored)
         return self.spark.table(name)
 
     def refresh(self, table: str) -> None:
@@ -124,11 +162,11 @@ class Layer:
         if self.spark.catalog.tableExists(self.sql_name(table)):
             self.spark.catalog.refreshTable(self.sql_name(table))
 
-    def attach(self, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def attach(self, table: str, path: str, descriptor: Descriptor) -> None:
         """Register Parquet files that already exist as a table of this layer, without copying them."""
-        self._declare(table, path, schema, partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        with self._declaring(table, path, descriptor) as draft:
+            if descriptor.partition_by:
+                self.spark.catalog.recoverPartitions(draft)
 
     def write(
         self,
@@ -139,41 +177,54 @@ class Layer:
         properties: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Replace the table's schema and rows, and return the stored rows (partition columns last)."""
-        rows = rows.select(*(quoted(name) for name in rows.columns if name not in partition_by), *partition_by)
-        loading = f"{table}__loading"
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
-        # Inserting into a declared table registers the partitions as they are written, which saves
-        # listing all of them afterwards.
-        self._declare(loading, self.path(table), rows.schema, partition_by)
-        rows.write.insertInto(self.sql_name(loading), overwrite=True)
-        self.spark.sql(f"ALTER TABLE {self.sql_name(loading)} RENAME TO {self.sql_name(table)}")
-        self._describe(table, Descriptor(rows.schema, partition_by, properties or {}))
-        return self.spark.table(self.sql_name(table))
+        schema = _partitions_last(rows.schema, partition_by)
+        return self._store(table, rows, Descriptor(schema, partition_by, properties or {}))
+
+    def write_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``write``, for rows with distinct keys. Tables with the same ``buckets`` join without a shuffle."""
+        descriptor = Descriptor(rows.schema, bucket_by=key, buckets=buckets)
+        return self._store(table, rows.repartition(buckets, key), descriptor)
 
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Start a new table without rows."""
-        fields = [field for field in schema if field.name not in partition_by]
-        schema = StructType(fields + [schema[name] for name in partition_by])
-        self._describe(table, Descriptor(schema, partition_by, {}))
-        self._declare(table, self.path(table), schema, partition_by)
+        descriptor = Descriptor(_partitions_last(schema, partition_by), partition_by)
+        with self._declaring(table, self.path(table), descriptor):
+            self._describe(table, descriptor)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table by column name, creating it if there is none, and return all stored rows."""
+        """Add rows to a table by column name, creating it if there is none, and return all stored rows.
+
+        Columns that the table lacks are added to it. They are null in the earlier rows, whose files stay.
+        """
         if not self.has(table):
             return self.write(table, rows)
-        rows.select(*self.read(table).columns).write.insertInto(self.sql_name(table))
+        known = self.read(table).schema
+        if added := [column for column in rows.schema.toNullable() if column.name not in known.names]:
+            descriptor = self.descriptor(table)
+            widened = _partitions_last(StructType([*known, *added]), descriptor.partition_by)
+            self._describe(table, replace(descriptor, schema=widened))
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({StructType(added).toDDL()})")
+        rows.select(*map(quoted, self.read(table).columns)).write.insertInto(self.sql_name(table))
         return self.read(table)
 
+    def _store(self, table: str, rows: DataFrame, descriptor: Descriptor) -> DataFrame:
+        # Inserting into a declared table registers the partitions as they are written, which saves
+        # listing all of them afterwards.
+        with self._declaring(table, self.path(table), descriptor) as draft:
+            rows.select(*map(quoted, descriptor.schema.names)).write.insertInto(draft, overwrite=True)
+            self._describe(table, descriptor)
+        return self.spark.table(self.sql_name(table))
+
     def _describe(self, table: str, descriptor: Descriptor) -> None:
-        stored = vars(descriptor) | {"schema": descriptor.schema.toNullable().jsonValue()}
-        filesystem.write_marker(self.spark, self.path(table, _DESCRIPTOR), stored)
+        filesystem.write_marker(self.spark, self.path(table, _DESCRIPTOR), descriptor.to_json())
 
-    def _declare(self, table: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    @contextmanager
+    def _declaring(self, table: str, path: str, descriptor: Descriptor) -> Iterator[str]:
+        """Declare the table under a draft name, and give it its own once the block has succeeded."""
+        name, draft = self.sql_name(table), self.sql_name(f"{table}__loading")
         self.create_database()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (compression 'snappy', partitionOverwriteMode 'static') {partitioning} LOCATION ?",
-            [filesystem.qualified(self.spark, path)],
-        )
+        for earlier in (name, draft):
+            self.spark.sql(f"DROP TABLE IF EXISTS {earlier}")
+        self.spark.sql(f"CREATE TABLE {draft} {descriptor.ddl()} LOCATION ?", [filesystem.qualified(self.spark, path)])
+        yield draft
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -87,6 +87,13 @@ class ParquetTarget:
             self._turn_view(table, served)
         return self.layer.spark.table(view)
 
+    def use(self) -> None:
+        """Make this the session's current database, so that SQL finds the served tables by their plain names."""
+        for name in filesystem.child_names(self.layer.spark, self.layer.path("_served")):
+            if name.endswith(".json"):
+                self.read(name.removesuffix(".json"))
+        self.layer.spark.sql(f"USE {quoted(self.layer.database)}")
+
     def _marker(self, table: str) -> str:
         return self.layer.path("_served", f"{table}.json")
 

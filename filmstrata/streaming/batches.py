@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmstrata.functions.times import period_number
+from filmstrata.operators.joins import narrowed
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer, clustered
 
@@ -60,25 +61,40 @@ class LoggedBatch:
 
 @dataclass(frozen=True)
 class EventLog:
-    """A table with each event of a stream once, partitioned by its week and the batch that brought it."""
+    """A table with each event of a stream once, partitioned by its week and the batch that brought it.
+
+    Every ``fold_every`` batches, the small partitions since the last fold are folded into one per week,
+    so a job that runs for years does not bury the table in folders.
+    """
 
     layer: Layer
     table: str
     id_column: str
     time_column: str
+    fold_every: int = 100
 
     def add(self, batch: DataFrame, batch_id: int) -> LoggedBatch:
-        """Store the events that no earlier batch brought. Adding a batch again changes nothing."""
+        """Store the events that no earlier batch brought. Adding the last batch again changes nothing."""
         events = batch.withColumns({WEEK: week_of(self.time_column), BATCH: F.lit(batch_id).cast("long")})
         log = PartitionedTable.open_or_create(self.layer, self.table, events, [WEEK, BATCH])
+        if batch_id and batch_id % self.fold_every == 0:
+            _fold_before(log, batch_id)
         weeks = [week for week, _ in log.partitions_of(events)]
         written = set()
         if weeks:
             # A redelivered event has the time of the original, so only its own week can hold that.
-            seen = log.rows().where(F.col(WEEK).isin(weeks) & (F.col(BATCH) < batch_id))
-            unseen = events.dropDuplicates([self.id_column]).join(seen, self.id_column, "anti")
+            seen = log.rows().where(F.col(WEEK).isin(weeks) & (F.col(BATCH) < batch_id)).select(self.id_column)
+            repeated = narrowed(seen, events, self.id_column)
+            unseen = events.dropDuplicates([self.id_column]).join(repeated, self.id_column, "anti")
             written = log.put(clustered(unseen, [WEEK]))
         return LoggedBatch(log.rows(), batch_id, frozenset(week for week, _ in written))
 
     def rows(self) -> DataFrame:
         return self.layer.read(self.table).drop(WEEK, BATCH)
+
+
+def _fold_before(log: PartitionedTable, batch_id: int) -> None:
+    """Folded events get a negative batch number, which counts as earlier than any batch and is not folded again."""
+    loose = log.rows().where(F.col(BATCH).between(0, batch_id - 1))
+    if partitions := log.partitions_of(loose):
+        log.replace(partitions, loose.withColumn(BATCH, F.lit(-batch_id)))
