@@ -14,6 +14,7 @@ from filmstrata.workspace import ScratchFolder
 
 Partition = tuple
 _LAST_REWRITE = "_rewrite.json"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
@@ -76,7 +77,9 @@ class PartitionedTable:
         writer.options(partitionOverwriteMode="dynamic", compression="snappy").parquet(self.layer.path(self.name))
         partitions = {tuple(row) for row in filled.get["partitions"] or ()}
         if partitions:
-            self._sql("ALTER TABLE {table} ADD IF NOT EXISTS {partitions}", partitions)
+            clauses, values = self._clauses(partitions)
+            table = self.layer.sql_name(self.name)
+            self.layer.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}", values)
         self.layer.refresh(self.name)
         return partitions
 
@@ -101,15 +104,28 @@ class PartitionedTable:
     def _publish(self) -> None:
         staged = self.layer.spark.read.schema(self.schema).parquet(self._last["staged_in"])
         self.put(clustered(staged, self.partition_by))
-        for partition in self._last["emptied"]:
-            self._clear(partition)
-        self.layer.refresh(self.name)
+        if self._last["emptied"]:
+            self._remove(self._last["emptied"])
         self._record({"batch_id": self._last["batch_id"]})
 
-    def _clear(self, partition: Partition) -> None:
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
-        self._sql(f"INSERT OVERWRITE {{table}} {{partitions}} SELECT {nulls} WHERE false", [partition])
-        self._sql("ALTER TABLE {table} DROP IF EXISTS {partitions}", [partition])
+    def _remove(self, partitions: Collection[Partition]) -> None:
+        """Overwrite the partitions with no rows, which makes Spark remove their folders, and unregister them.
+
+        An overwrite cannot name a null number. It therefore goes through a twin of the table whose
+        partition columns are text, where null can be spelled as it is in the folder's name.
+        """
+        spark, twin = self.layer.spark, self.layer.sql_name(f"{self.name}__folders")
+        as_text = ", ".join(f"{quoted(column)} string" for column in self.partition_by)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {twin} (_unused int) USING parquet PARTITIONED BY ({as_text}) LOCATION ?",
+            [self.layer.path(self.name)],
+        )
+        for partition in partitions:
+            (clause,), values = self._clauses([[_NULL_FOLDER if value is None else value for value in partition]])
+            spark.sql(f"INSERT OVERWRITE {twin} {clause} SELECT 0 WHERE false", values)
+        spark.sql(f"DROP TABLE {twin}")
+        clauses, values = self._clauses(partitions)
+        spark.sql(f"ALTER TABLE {self.layer.sql_name(self.name)} DROP IF EXISTS {', '.join(clauses)}", values)
 
     def _watching(self, rows: DataFrame, filled: Observation) -> DataFrame:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -119,12 +135,7 @@ class PartitionedTable:
         filesystem.write_marker(self.layer.spark, self._marker, rewrite)
         self._last = rewrite
 
-    def _sql(self, statement: str, partitions: Collection[Partition]) -> None:
-        clauses, values = [], {}
-        for number, partition in enumerate(partitions):
-            markers = [f"value_{number}_{place}" for place in range(len(partition))]
-            values.update(zip(markers, partition))
-            pairs = (f"{quoted(column)} = :{marker}" for column, marker in zip(self.partition_by, markers))
-            clauses.append(f"PARTITION ({', '.join(pairs)})")
-        text = statement.format(table=self.layer.sql_name(self.name), partitions=" ".join(clauses))
-        self.layer.spark.sql(text, values)
+    def _clauses(self, partitions: Collection[Sequence]) -> tuple[list[str], list]:
+        """A ``PARTITION`` clause for each partition, and the values of their parameters."""
+        columns = ", ".join(f"{quoted(column)} = ?" for column in self.partition_by)
+        return [f"PARTITION ({columns})"] * len(partitions), [value for partition in partitions for value in partition]

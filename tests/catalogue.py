@@ -15,13 +15,13 @@ START = datetime(2026, 1, 28, 23, 0, tzinfo=UTC)
 _MISSING = [None, "", "\\N"]
 _TEXTS = [
     *["Plain", "plain!", " Pla in ", '"Quoted"', '"Unbalanced', "back\\slash\\", "\\n", "NA", "null", "a\\Nb", "#1"],
-    *["Café", "Café", "\U0001f3ac", "映画", "tab\there", "line\nfeed\r", "long " * 300],
+    *["Cafe\N{COMBINING ACUTE ACCENT}", "Café", "\U0001f3ac", "映画", "tab\there", "line\nfeed\r", "long " * 300],
 ]
 _BAD_NUMBERS = ["19??", "1,204", "2004.0", "90 min", "99999999999", "1e3", " ", "١٢"]
 _YEARS = ["2010", "2010", "2011", " 2012 ", "+2019", "02010", "-5"]
 _TYPES = ["movie"] * 8 + ["tvEpisode", "tvEpisode", "Movie", "tv/odd=1 %"]
 # The last two sort one way by code point and the other way in UTF-16.
-_GENRES = ["Drama"] * 5 + ["Comedy"] * 3 + ["Crime", "DRAMA", " Drama", "", "～", "\U0001f3ac"]
+_GENRES = ["Drama"] * 5 + ["Comedy"] * 3 + ["Crime", "DRAMA", " Drama", "", "\N{FULLWIDTH TILDE}", "\U0001f3ac"]
 _PROFESSIONS = ["actor"] * 4 + ["writer", "director", "ACTOR", " actor", ""]
 _CATEGORIES = ["actor", "actor", "actress", "self", "director", "writer", "Actor", " self"]
 _RATINGS = ["7.5", "7.50", "8.3", "8.3", " 6.1 ", "+9", "10.0", "1.0", "11.0", "0.5"]
@@ -70,7 +70,7 @@ def _landing_lines() -> list[tuple]:
     ratings = ["tconst\taverageRating\tnumVotes", "tt000000001\t7.5\t10"]
     files = {
         "a/title.basics.tsv": [header, row, row, "", header, "tt2\tshort", row + "\textra", "\t" * 8],
-        "b c/title.basics.tsv": [f"﻿{header}\r", f"{row}\r", "\r", f"{header}\r", f"{row}\r\r"],
+        "b c/title.basics.tsv": [f"\N{BOM}{header}\r", f"{row}\r", "\r", f"{header}\r", f"{row}\r\r"],
         "d%20/title.basics.tsv": ["genres\ttconst\tTitleType\ttconst\t", "Drama\ttt3\tmovie\ttt4\t\U0001f3ac"],
         "title.akas.tsv": ["\t".join(feeds.TITLE_AKAS.columns)],
         "a/name.basics.tsv": ["", "nm1"],

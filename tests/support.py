@@ -1,6 +1,6 @@
 """Small helpers that several test modules share."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmstrata.operators import joins
+from filmstrata.sources.extracts import Extracts
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -26,6 +27,27 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
+def genres_of(extracts: Extracts) -> dict[str, set[str]]:
+    return {row.tconst: set(row.genres or ()) - {""} for row in extracts.titles.collect()}
+
+
+class Network:
+    """Credits as plain Python sets."""
+
+    def __init__(self, credits: DataFrame):
+        self.titles_of, self.people_of = defaultdict(set), defaultdict(set)
+        for tconst, nconst in credits.select("tconst", "nconst").dropna().collect():
+            self.titles_of[nconst].add(tconst)
+            self.people_of[tconst].add(nconst)
+
+    def colleagues(self, person: str) -> set[str]:
+        """Everyone on the person's titles, the person included."""
+        return set().union(*(self.people_of[tconst] for tconst in self.titles_of.get(person, ())))
+
+    def busiest_first(self, person: str) -> tuple:
+        return -len(self.titles_of[person]), person
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
