@@ -9,15 +9,8 @@ from filmstrata.workspace import ScratchTable, materialize
 
 
 def _distinct_links(links: DataFrame) -> ScratchTable:
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ScratchTable(ordered.distinct(), "links")
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in a pseudo-random order."""
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return materialize(ends.groupBy("node").agg(F.min("first")["id"].alias("label")), "leaders")
+    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    return ScratchTable(ordered.toDF("a", "b").distinct(), "links")
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -26,11 +19,24 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame, stored: DataFra
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node picks the best of itself and its neighbours, and takes that one's pick as its label.
+
+    Nodes with twice the links or more are better, and a pseudo-random draw decides among the rest.
+    """
+    arcs = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
+    standing = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(seed), "node"), "node")
+    own = arcs.groupBy("node").agg(standing.alias("standing"))
+    offers = own.union(lookup_join(arcs, own, "node").select("other", "standing"))
+    picks = materialize(offers.groupBy("node").agg(F.max("standing")["node"].alias("label")), "picks")
+    return materialize(_relabelled(picks, "label", picks), "leaders")
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """(node, label) for the nodes that the links (a, b) join to another; connected nodes share a label.
 
-    Each pass merges every node into a leader nearby, which shrinks any graph, a long chain too, by a
-    constant factor. The passes are therefore logarithmic in number, and each costs less than the last.
+    Each pass merges every node into a leader nearby. Hubs swallow a network of credits in about four
+    passes, and the draw shrinks even a long chain to less than half in each.
     """
     passes = []
     remaining = _distinct_links(links)

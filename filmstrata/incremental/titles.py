@@ -63,18 +63,21 @@ def title_history(
     ``valid_from`` is null for the state that the feed began with, ``valid_to`` for a period still open.
     """
     state = F.col("state")
-    moments = stack([titles, changes]).select(
-        "tconst", *CHANGE_ORDER, F.when(~is_delete(), F.struct(*tracked)).alias("state")
-    )
-    moments = latest_per_key(moments, ["tconst", "changed_at"], ["change_id"]).drop("change_id")
+    edited = changes.select("tconst", F.lit(True).alias("edited")).distinct()
+    first_states = titles.select("tconst", F.struct(*tracked).alias("state"))
+    first_states = materialize(one_per_id(first_states, "tconst").join(edited, "tconst", "left"), "first_states")
+    later_states = changes.select("tconst", *CHANGE_ORDER, F.when(~is_delete(), F.struct(*tracked)).alias("state"))
+    later_states = latest_per_key(later_states, ["tconst", "changed_at"], ["change_id"]).drop("change_id")
     periods = (
-        SortedGroups.of(moments, ["tconst"], ["changed_at"])
+        SortedGroups.of(stack([first_states.where("edited").drop("edited"), later_states]), ["tconst"], ["changed_at"])
         .with_columns(previous={"state_before": state})
         .where(~state.eqNullSafe(F.col("state_before")))
         .with_columns(following={"valid_to": F.col("changed_at")}, running={"version": state.isNotNull().cast("int")})
         .where(state.isNotNull())
     )
-    return periods.rows.select(
+    # Most titles are never edited. They have one open period and need no sorting.
+    unedited = first_states.where(F.col("edited").isNull()).withColumn("version", F.lit(1))
+    return stack([periods.rows, unedited]).select(
         "tconst",
         F.col("version").cast("int").alias("version_no"),
         "state.*",

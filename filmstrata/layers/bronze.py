@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from filmstrata import filesystem
-from filmstrata.functions.values import TEXT, present
+from filmstrata.functions.values import MISSING_MARKER
 from filmstrata.plans.journal import Journal, run_steps
 from filmstrata.sinks.tables import Descriptor, Layer
 from filmstrata.sources.delimited import read_feed
@@ -17,7 +17,7 @@ from filmstrata.sources.lines import parse_feed_lines
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
     """``rows`` with the missing values of every text column as null, for feeds that do not come as text files."""
-    return rows.withColumns({name: present(name) for name, data_type in rows.dtypes if data_type == TEXT})
+    return rows.replace(["", MISSING_MARKER], None)
 
 
 def load_bronze(

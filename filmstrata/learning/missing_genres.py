@@ -30,8 +30,8 @@ def predict_genres(titles: DataFrame, credits: DataFrame, smoothing: float = 20.
     never seen with a trait then adds the same to every score, so only observed pairs need a row.
     """
     examples = materialize(_examples(titles), "examples")
-    labelled, team = examples.drop("traits"), credits.select("tconst", "nconst").dropna().distinct()
-    by_person = lookup_join(team, labelled, "tconst", skew=credits).withColumn("trait", trait("person", "nconst"))
+    labelled, team = examples.drop("traits"), credits.select("tconst", "nconst").dropna()
+    by_person = lookup_join(team, labelled, "tconst").distinct().withColumn("trait", trait("person", "nconst"))
     by_description = examples.withColumn("trait", F.explode("traits"))
     columns = [*labelled.columns, F.xxhash64("trait").alias("trait")]
     traits = materialize(by_description.select(*columns).union(by_person.select(*columns)), "traits")

@@ -17,9 +17,10 @@ def genre_profiles(credits: DataFrame, titles: DataFrame, min_titles: int) -> Da
     """For people with ``min_titles`` titles that have genres: each genre's share, in an array by genre id."""
     genres = genre_dimension(titles)
     labelled = titles.select("tconst", distinct_items("genres").alias("genres")).where(F.array_size("genres") > 0)
-    work = credits.select("nconst", "tconst").dropna().distinct()
+    work = credits.select("nconst", "tconst").dropna()
     counts = (
-        lookup_join(work, one_per_id(labelled, "tconst"), "tconst", skew=credits)
+        lookup_join(work, one_per_id(labelled, "tconst"), "tconst")
+        .distinct()
         .select("nconst", F.posexplode("genres").alias("place", "genre"))
         .groupBy("nconst", "genre")
         .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("titles"))

@@ -85,33 +85,33 @@ def _longest_run(ascending_years: Column) -> Column:
 
 def person_careers(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
     """Each credited person's titles, main category, active years and longest run of consecutive years."""
-    credits = credits.dropna(subset="nconst")
-    main_categories = (
-        credits.dropna(subset="category")
+    credits = credits.dropna(subset="nconst").select("tconst", "nconst", "category")
+    by_category = (
+        lookup_join(credits, one_per_id(titles, "tconst", "startYear"), "tconst", "left")
+        .groupBy("tconst", "nconst", "startYear")
+        .agg(F.collect_set("category").alias("categories"))
+        .select("nconst", "startYear", F.posexplode_outer("categories").alias("place", "category"))
         .groupBy("nconst", "category")
-        .agg((-F.count_distinct("tconst")).alias("most_first"))
-        .groupBy("nconst")
-        .agg(F.min(F.struct("most_first", "category"))["category"].alias("main_category"))
+        .agg(
+            (-F.count("category")).alias("most_first"),
+            F.count_if(F.zeroifnull("place") == 0).alias("titles"),
+            F.collect_set("startYear").alias("years"),
+        )
     )
-    work = credits.select("nconst", "tconst").distinct()
-    careers = (
-        lookup_join(work, one_per_id(titles, "tconst", "startYear"), "tconst", "left", skew=credits)
-        .groupBy("nconst")
-        .agg(F.count("*").alias("titles"), F.sort_array(F.collect_set("startYear")).alias("years"))
+    careers = by_category.groupBy("nconst").agg(
+        F.sum("titles").alias("titles"),
+        F.min(F.struct("most_first", "category"))["category"].alias("main_category"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("years")))).alias("years"),
     )
-    return (
-        careers.join(main_categories, "nconst", "left")
-        .join(one_per_id(people, "nconst", "primaryName"), "nconst", "left")
-        .select(
-            "nconst",
-            "primaryName",
-            "titles",
-            "main_category",
-            F.array_min("years").alias("first_year"),
-            F.array_max("years").alias("last_year"),
-            F.array_size("years").cast("long").alias("active_years"),
-            _longest_run(F.col("years")).alias("longest_run"),
-        )
+    return careers.join(one_per_id(people, "nconst", "primaryName"), "nconst", "left").select(
+        "nconst",
+        "primaryName",
+        "titles",
+        "main_category",
+        F.array_min("years").alias("first_year"),
+        F.array_max("years").alias("last_year"),
+        F.array_size("years").cast("long").alias("active_years"),
+        _longest_run(F.col("years")).alias("longest_run"),
     )
 
 

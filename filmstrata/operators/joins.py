@@ -7,9 +7,10 @@ always that of the plain join.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,16 +53,20 @@ class HotKeys:
             .take(most + 1)
         )
         # The rollup's total sorts first.
-        pieces = {tuple(row.key): math.ceil(most * row.seen / counts[0].seen) for row in counts[1:]}
-        return cls(keys.schema, {key: count for key, count in pieces.items() if count > 1})
+        needed = {tuple(row.key): most * row.seen / counts[0].seen for row in counts[1:]}
+        return cls(keys.schema, {key: 2 ** math.ceil(math.log2(count)) for key, count in needed.items() if count > 1})
 
+    @cached_property
     def piece_count(self) -> Column:
-        """Into how many pieces a row's key is cut; 1 unless the key is hot. A null key can be hot too."""
-        if not self.pieces:
-            return F.lit(1)
-        key, hot = F.struct(*self.key.names), [self._literal(values) for values in self.pieces]
-        place = F.array_position(F.array(*hot), key).cast("int")
-        return F.when(key.isin(hot), F.element_at(F.lit(list(self.pieces.values())), place)).otherwise(1)
+        """Into how many pieces a row's key is cut; 1 unless the key is hot. A null key can be hot too.
+
+        The counts are powers of two, so a few set lookups find it even among thousands of hot keys.
+        """
+        cut_into = defaultdict(list)
+        for values, pieces in self.pieces.items():
+            cut_into[pieces].append(self._literal(values))
+        key = F.struct(*self.key.names)
+        return F.coalesce(*(F.when(key.isin(hot), pieces) for pieces, hot in cut_into.items()), F.lit(1))
 
     def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Give each row one piece of its key.
@@ -69,13 +74,13 @@ class HotKeys:
         The piece depends on the row and its input partition, not on row order, so a retried task
         chooses the same one while copies of a row still spread out.
         """
-        count = self.piece_count()
+        count = self.piece_count
         piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)
         return rows.withColumn(salt, F.when(count > 1, piece).otherwise(0))
 
     def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Repeat each row once for every piece of its key."""
-        pieces = F.explode(F.sequence(F.lit(0), self.piece_count() - 1)) if self.pieces else F.lit(0)
+        pieces = F.explode(F.sequence(F.lit(0), self.piece_count - 1)) if self.pieces else F.lit(0)
         return rows.withColumn(salt, pieces)
 
     def _literal(self, values: tuple) -> Column:
@@ -148,4 +153,4 @@ def fan_out_join(
     left, right = hot_right.replicate(left, salts[-1]), hot_right.scatter(right, salts[-1])
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *salts], how)
     # A key that is hot on the right has matches, so a piece of it that found none adds no row.
-    return joined.where(F.col("_matched") | (hot_right.piece_count() == 1)).drop("_matched", *salts)
+    return joined.where(F.col("_matched") | (hot_right.piece_count == 1)).drop("_matched", *salts)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from filmstrata import filesystem
 from filmstrata.concurrency import run_together
+from filmstrata.workspace import scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +46,8 @@ def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], object]], jo
         spark.sparkContext.setJobDescription(step)
         started = time.monotonic()
         try:
-            steps[step]()
+            with scratch_scope():
+                steps[step]()
         except Exception:
             _log.error("%s failed", step)
             raise

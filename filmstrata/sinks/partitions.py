@@ -135,7 +135,12 @@ class PartitionedTable:
         filesystem.write_marker(self.layer.spark, self._marker, rewrite)
         self._last = rewrite
 
-    def _clauses(self, partitions: Collection[Sequence]) -> tuple[list[str], list]:
-        """A ``PARTITION`` clause for each partition, and the values of their parameters."""
-        columns = ", ".join(f"{quoted(column)} = ?" for column in self.partition_by)
-        return [f"PARTITION ({columns})"] * len(partitions), [value for partition in partitions for value in partition]
+    def _clauses(self, partitions: Collection[Sequence]) -> tuple[list[str], dict]:
+        """A ``PARTITION`` clause for each partition, and the values of their named parameters."""
+        clauses, values = [], {}
+        for number, partition in enumerate(partitions):
+            markers = [f"value_{number}_{place}" for place in range(len(partition))]
+            values.update(zip(markers, partition))
+            pairs = (f"{quoted(column)} = :{marker}" for column, marker in zip(self.partition_by, markers))
+            clauses.append(f"PARTITION ({', '.join(pairs)})")
+        return clauses, values

@@ -16,6 +16,7 @@ from filmstrata.session import shuffle_tasks
 from filmstrata.workspace import ScratchFolder
 
 _DESCRIPTOR = "_table.json"
+_SMALL_INPUT_TASKS = 8
 
 # Jobs that run side by side may be the first to read the same table.
 _reopening = threading.Lock()
@@ -30,12 +31,13 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring rows with equal ``columns`` together, so that a partition gets one file instead of one per task.
 
     A value that holds very many rows is still split over several tasks. For a large input adaptive
-    execution does that and sizes the files. A smaller input it would leave to a few tasks, so that is
-    cut into equal ranges, one per shuffle task.
+    execution does that and sizes the files. A small one it would leave to a single task, however many
+    files that means, so a small input is cut into a few equal ranges.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true" and input_splits(rows) > tasks:
+    is_large = input_splits(rows) > 0
+    if is_large and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", *columns)
+    tasks = shuffle_tasks(rows.sparkSession) if is_large else _SMALL_INPUT_TASKS
     tie_break = F.hash(*map(quoted, rows.columns), F.spark_partition_id())
     return rows.withColumn("_tie", tie_break).repartitionByRange(tasks, F.hash(*columns), "_tie").drop("_tie")
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.values import distinct_items, present
+from filmstrata.functions.values import distinct_items
+from filmstrata.layers.bronze import missing_as_null
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.stacking import per_column, stack_tables
@@ -19,18 +20,17 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def digests(rows: DataFrame) -> DataFrame:
         # Sketch aggregates run outside generated code, so the work on the text is done before them.
-        return rows.select(
-            *(F.length(present(name)).alias(f"{name}_length") for name in rows.columns),
-            *(F.when(present(name).isNotNull(), F.xxhash64(name)).alias(f"{name}_hash") for name in rows.columns),
+        return missing_as_null(rows).selectExpr(
+            *(f"length(`{name}`) AS `{name}_length`" for name in rows.columns),
+            *(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}_hash`" for name in rows.columns),
         )
 
     def measures(name: str) -> list[Column]:
-        length, digest = f"{name}_length", f"{name}_hash"
         return [
-            F.count(digest).alias("present_values"),
-            (F.count("*") - F.count(length)).alias("missing_values"),
-            F.max(length).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(digest, _PRECISION)).alias("distinct_estimate"),
+            F.expr(f"count(`{name}_length`) AS present_values"),
+            F.expr(f"count(*) - count(`{name}_length`) AS missing_values"),
+            F.expr(f"max(`{name}_length`) AS max_length"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg(`{name}_hash`, {_PRECISION})) AS distinct_estimate"),
         ]
 
     return stack_tables({name: per_column(digests(rows), rows.columns, measures) for name, rows in tables.items()})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.values import present
 from filmstrata.operators.joins import lookup_join
 from filmstrata.sources.feeds import Feed
+from filmstrata.workspace import materialize
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 FEED_SUFFIX = ".tsv"
@@ -36,9 +37,13 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def body_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
-    """The lines after each header, with the header's columns and the line as ``text`` without its ending."""
+    """The lines after each header, with the header's columns and the line as ``text`` without its ending.
+
+    The headers are stored first. That gives their true size, so the lines are shuffled only if the files
+    are too many to broadcast.
+    """
     return (
-        lookup_join(lines, file_headers, "file_path")
+        lookup_join(lines, materialize(file_headers, "headers"), "file_path")
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("text", _without_carriage_return(F.col("line_text")))
     )

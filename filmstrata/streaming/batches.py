@@ -17,6 +17,7 @@ from filmstrata.functions.times import period_number
 from filmstrata.operators.joins import narrowed
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer, clustered
+from filmstrata.workspace import scratch_scope
 
 WEEK = "week"
 BATCH = "batch_id"
@@ -40,7 +41,12 @@ def start_batches(
     stream: DataFrame, layer: Layer, job: str, process: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
     """Start a job whose ``process`` may be given its last batch again after a stop."""
-    return resumable(stream, layer, job, interval).foreachBatch(process).start()
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            process(batch, batch_id)
+
+    return resumable(stream, layer, job, interval).foreachBatch(process_and_tidy).start()
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,9 @@ survives the loss of any executor, and Spark plans the next step from its true s
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from filmstrata import filesystem
 
 _choosing_folder = threading.Lock()
+_made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
 class ScratchFolder:
     """A new, empty folder with a unique name; the only kind of folder that the library ever removes.
 
-    It is made in the shared folder and goes when the application ends. Made in ``keep_in`` instead,
-    it stays until it is discarded, so that a later run can finish what this one began.
+    It is made in the shared folder and goes when its ``scratch_scope`` or the application ends. Made in
+    ``keep_in`` instead, it stays until it is discarded, so that a later run can finish what this one began.
     """
 
     def __init__(self, spark: SparkSession, label: str, *, keep_in: str | None = None):
@@ -43,6 +47,7 @@ class ScratchFolder:
         self._system.mkdirs(self._location)
         if keep_in is None:
             self._system.deleteOnExit(self._location)
+            _made_in_scope.get([]).append(self)
 
     def child(self, *names: str) -> str:
         return filesystem.join(self.path, *names)
@@ -52,6 +57,19 @@ class ScratchFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders that are made inside the block when it ends, for work that stores its result."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 class ScratchTable:
     """``frame`` computed once: ``rows`` reads it back and ``count`` was taken while writing."""
 

@@ -5,7 +5,7 @@ import pytest
 from filmstrata import filesystem
 from filmstrata.concurrency import run_together
 from filmstrata.session import ObjectStore
-from filmstrata.workspace import ScratchTable, shared_folder
+from filmstrata.workspace import ScratchFolder, ScratchTable, scratch_scope, shared_folder
 from tests.support import local_path
 
 
@@ -28,6 +28,16 @@ def test_a_scratch_table_lies_in_the_shared_folder_and_removes_only_itself(spark
     assert (kept.count, kept.rows.count(), discarded.count) == (5, 5, 7)
 
 
+def test_a_scope_discards_only_the_scratch_folders_made_inside_it(spark, tmp_path):
+    earlier = ScratchFolder(spark, "earlier")
+    with scratch_scope():
+        inside = ScratchFolder(spark, "inside")
+        (in_a_thread,) = run_together(spark, [lambda: ScratchFolder(spark, "job")])
+        kept = ScratchFolder(spark, "kept", keep_in=str(tmp_path))
+    folders = earlier, inside, in_a_thread, kept
+    assert [local_path(folder.path).exists() for folder in folders] == [True, False, False, True]
+
+
 def test_a_marker_is_replaced_whole(spark, tmp_path):
     path = str(tmp_path / "new folder" / "marker.json")
     assert filesystem.read_marker(spark, path) is None

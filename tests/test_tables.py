@@ -72,7 +72,8 @@ def test_save_table_takes_a_mode_and_a_format(spark, layer):
 
 def test_clustering_gives_few_files_and_still_splits_a_hot_partition(spark, layer):
     rows = spark.range(30_000).withColumn("year", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 40))
-    layer.write("things", clustered(rows, ["year"]), partition_by=["year"])
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        layer.write("things", clustered(rows, ["year"]), partition_by=["year"])
     files = data_files(layer.path("things"))
     assert len(files) < 21 + 8
     assert sum(name.startswith("year=0/") for name in files) >= 4
@@ -99,6 +100,14 @@ def test_a_rewrite_removes_emptied_partitions_and_leaves_others_alone(spark, lay
     assert untouched and untouched.items() < data_files(layer.path("things")).items()
 
 
+def test_many_partitions_are_added_and_removed_at_once(spark, things):
+    added = [(number, f"kind {number % 3}", number) for number in range(12)]
+    partitions = things.put(frame(spark, SCHEMA, added))
+    assert bag(things.rows()) == bag(ROWS + added)
+    things.replace(partitions, frame(spark, SCHEMA, added[:6]))
+    assert bag(things.rows()) == bag(ROWS + added[:6])
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(layer, things):
     with pytest.raises(Exception, match="broken"):
         things.replace({("movie", 2010)}, things.rows().withColumn("id", F.raise_error("broken")))
