@@ -14,11 +14,15 @@ from filmstrata.marts.load import MARTS, load_marts
 from filmstrata.plans.catch_up import catch_up
 from filmstrata.plans.journal import Journal
 from filmstrata.plans.refresh import STAGES, Lakehouse, layer_under, refresh
+from filmstrata.quality.audit import CHECKS, FILE_CHECKS, audit
 from filmstrata.session import ObjectStore, build_session
 from filmstrata.sinks.targets import CatalogTarget
 from filmstrata.sources.feeds import BY_TABLE, CORE_FEEDS, RATING_UPDATES, TITLE_UPDATES, Feed
+from filmstrata.sources.lines import read_lines
 from filmstrata.streaming.live import STREAM_JOBS, start_stream_job
 
+_LAYERS = ("bronze", "silver", "gold", "marts", "quality")
+
 
 def _session(args: Namespace) -> SparkSession:
     return build_session(
@@ -82,6 +86,19 @@ def _marts(args: Namespace) -> None:
     load_marts(house.silver, marts, args.only, journal=_journal(house.spark, args))
 
 
+def _check(args: Namespace) -> None:
+    """Check the raw files and the silver tables, and store the findings."""
+    house = _house(args)
+    checks = dict.fromkeys([*args.only, *args.fail_on])
+    lines = read_lines(house.spark, house.raw_folder) if FILE_CHECKS.keys() & checks else None
+    counts = audit(lines, house.silver, layer_under(house.spark, args.root, args.prefix, "quality"), checks)
+    findings = dict(counts.take(len(checks)))
+    for name, count in findings.items():
+        print(f"{name:32}{count}")
+    if failed := [name for name in args.fail_on if findings[name]]:
+        raise SystemExit(f"failed checks: {', '.join(failed)}")
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current from the update files that land in a folder."""
     house = _house(args)
@@ -91,8 +108,7 @@ def _stream(args: Namespace) -> None:
 def _inventory(args: Namespace) -> None:
     """List the columns and row counts of all stored tables."""
     spark = _session(args)
-    names = ("bronze", "silver", "gold", "marts")
-    _deliver(catalog_inventory({name: layer_under(spark, args.root, args.prefix, name) for name in names}), args)
+    _deliver(catalog_inventory({name: layer_under(spark, args.root, args.prefix, name) for name in _LAYERS}), args)
 
 
 def _sql(args: Namespace) -> None:
@@ -167,6 +183,10 @@ def _parser() -> ArgumentParser:
     option = command("marts", _marts, house, resumable)
     option("--only", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="any of: %(choices)s")
 
+    option = command("check", _check, house)
+    option("--only", nargs="+", choices=CHECKS, default=CHECKS, metavar="CHECK", help="any of: %(choices)s")
+    option("--fail-on", nargs="+", choices=CHECKS, default=[], metavar="CHECK", help="fail if these find anything")
+
     option = command("stream", _stream, house)
     option("job", choices=STREAM_JOBS)
     option("--landing", required=True, help="folder with the subfolders rating_updates and title_updates")
@@ -176,7 +196,7 @@ def _parser() -> ArgumentParser:
 
     option = command("sql", _sql, house, result)
     option("statement")
-    option("--layer", choices=[*STAGES[1:], "marts"], default="serving")
+    option("--layer", choices=[*_LAYERS, "serving"], default="serving")
 
     option = command("run", _run, cluster, result)
     option("job", choices=find_jobs(), metavar="JOB", help="a name from the jobs command")

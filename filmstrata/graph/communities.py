@@ -18,9 +18,12 @@ def _adopt(network: CreditNetwork, labels: DataFrame, side: str) -> DataFrame:
     """The nodes opposite ``side`` take the label with most votes among their neighbours."""
     vote = (_VOTE * _FULL_VOTES / F.greatest("degree", F.lit(_FULL_VOTES))).cast("long")
     target = other_side(side)
+    votes = network.send(labels.select(side, "label", vote.alias("vote")), side)
+    if not network.hot[target].pieces:
+        # No node has enough votes to overload a task, so both groupings can share one shuffle.
+        votes = votes.repartition(target)
     return (
-        network.send(labels.select(side, "label", vote.alias("vote")), side)
-        .groupBy(target, "label")
+        votes.groupBy(target, "label")
         .agg(F.sum("vote").alias("votes"), F.count("*").alias("agreeing"))
         .groupBy(target)
         .agg(F.max(F.struct("votes", "label", "agreeing")).alias("winner"), F.sum("agreeing").alias("degree"))

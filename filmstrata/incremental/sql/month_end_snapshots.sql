@@ -1,4 +1,6 @@
-WITH months AS (SELECT DISTINCT date_trunc('month', make_timestamp(epoch_us(exported_at)))::DATE AS month_start FROM updates),
+WITH months AS (
+    SELECT DISTINCT date_trunc('month', make_timestamp(epoch_us(exported_at)))::DATE AS month_start FROM updates
+),
 states AS (
     SELECT *, date_trunc('month', make_timestamp(epoch_us(exported_at)))::DATE AS since FROM valid_updates
     UNION ALL BY NAME SELECT *, '-infinity'::DATE AS since FROM distinct_ratings

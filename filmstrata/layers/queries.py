@@ -16,6 +16,7 @@ from filmstrata.sinks.targets import CatalogTarget, ParquetTarget
 from filmstrata.sources import feeds
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import Feed
+from filmstrata.sources.lines import read_lines
 from filmstrata.workspace import ScratchFolder
 
 SERVING_CATALOG = "serving"
@@ -36,6 +37,12 @@ def stored_gold(spark: SparkSession, folder: str, *tables: str) -> Layer:
     return layer
 
 
+def _raw_folder(spark: SparkSession, folder: str) -> str:
+    raw_folder = ScratchFolder(spark, "landing").child("raw")
+    raw.land_lines(Extracts(spark, folder).lines, raw_folder)
+    return raw_folder
+
+
 def _silver_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return stored_silver(spark, folder, [feed]).read(feed.table)
 
@@ -67,9 +74,12 @@ def raw_landing_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_feed_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Land the delivered files, then count the files and bytes of each feed in the raw folder."""
-    raw_folder = ScratchFolder(spark, "landing").child("raw")
-    raw.land_lines(Extracts(spark, folder).lines, raw_folder)
-    return raw.feed_inventory(spark, raw_folder)
+    return raw.feed_inventory(spark, _raw_folder(spark, folder))
+
+
+def raw_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the delivered files, then read them back as the numbered lines that the file checks take."""
+    return read_lines(spark, _raw_folder(spark, folder))
 
 
 def bronze_landed_title_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,18 @@
 WITH cells AS (
-    SELECT 'title_basics' AS table_name, * FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM titles)
+    SELECT 'title_basics' AS table_name, *
+    FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM titles)
         UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'title_ratings', * FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM ratings)
+    UNION ALL SELECT 'title_ratings', *
+    FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM ratings)
         UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'name_basics', * FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM people)
+    UNION ALL SELECT 'name_basics', *
+    FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM people)
         UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'title_principals', * FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM credits)
+    UNION ALL SELECT 'title_principals', *
+    FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM credits)
         UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'title_akas', * FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM akas)
+    UNION ALL SELECT 'title_akas', *
+    FROM (SELECT {kind: typeof(COLUMNS(*)), value: to_json(COLUMNS(*))} FROM akas)
         UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name,

@@ -33,7 +33,8 @@ def predict_ratings(titles: DataFrame, ratings: DataFrame, prior_titles: int = 2
     examples = materialize(
         one_per_id(titles, "tconst")
         .join(one_per_id(labels, "tconst", "averageRating"), "tconst", "left")
-        .select("tconst", subset.alias("subset"), F.col("averageRating").alias("actual_rating"), traits.alias("traits")),
+        .select("tconst", subset, "averageRating", traits)
+        .toDF("tconst", "subset", "actual_rating", "traits"),
         "examples",
     )
     training = examples.where(F.col("subset") == "train")

@@ -71,7 +71,9 @@ def type_decade_genre_cube(titles: DataFrame, ratings: DataFrame) -> DataFrame:
             total_votes().alias("votes"),
             F.try_divide(F.sum("points"), F.sum("numVotes")).alias("weighted_rating"),
         )
-        .select("by_type", "by_decade", "by_genre", "titleType", "decade", "genre", "titles", "votes", "weighted_rating")
+        .select(
+            "by_type", "by_decade", "by_genre", "titleType", "decade", "genre", "titles", "votes", "weighted_rating"
+        )
     )
 
 

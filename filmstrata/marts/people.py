@@ -131,7 +131,9 @@ def crew_track_record(crew: DataFrame, titles: DataFrame, ratings: DataFrame) ->
     record = (
         jobs.groupBy(*career_year)
         .agg(
-            F.count("*").alias("titles"), F.count("averageRating").alias("rated"), F.sum("averageRating").alias("points")
+            F.count("*").alias("titles"),
+            F.count("averageRating").alias("rated"),
+            F.sum("averageRating").alias("points"),
         )
         .select(
             *career_year,

@@ -7,7 +7,8 @@ WITH main AS (
 ),
 years AS (
     SELECT *, startYear - row_number() OVER (PARTITION BY nconst ORDER BY startYear) AS run
-    FROM (SELECT DISTINCT nconst, startYear FROM worked_on JOIN distinct_titles USING (tconst) WHERE startYear IS NOT NULL)
+    FROM (SELECT DISTINCT nconst, startYear FROM worked_on JOIN distinct_titles USING (tconst))
+    WHERE startYear IS NOT NULL
 ),
 spans AS (
     SELECT nconst, min(startYear) AS first_year, max(startYear) AS last_year, count(*) AS active, max(length) AS longest

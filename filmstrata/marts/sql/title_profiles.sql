@@ -14,7 +14,8 @@ directed AS (
     SELECT DISTINCT tconst, list_sort(list_distinct(list_filter(directors, lambda id: id <> ''))) AS directors FROM crew
 ),
 shown AS (
-    SELECT titleId AS tconst, list_sort(list(DISTINCT region)) AS regions FROM akas WHERE region IS NOT NULL GROUP BY ALL
+    SELECT titleId AS tconst, list_sort(list(DISTINCT region)) AS regions
+    FROM akas WHERE region IS NOT NULL GROUP BY ALL
 )
 SELECT tconst, primaryTitle, coalesce(directors, []) AS directors, coalesce(cast_size, 0) AS cast_size,
        coalesce(top_cast, []) AS top_cast, coalesce(regions, []) AS regions

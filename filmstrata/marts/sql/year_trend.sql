@@ -8,5 +8,6 @@ SELECT years.*,
        sum(earlier.titles * (earlier.startYear = years.startYear::BIGINT - 1)::INTEGER)::BIGINT AS previous_year_titles,
        sum(earlier.titles)::BIGINT AS titles_to_date
 FROM years
-LEFT JOIN years earlier ON earlier.titleType IS NOT DISTINCT FROM years.titleType AND earlier.startYear <= years.startYear
+LEFT JOIN years earlier ON earlier.titleType IS NOT DISTINCT FROM years.titleType
+    AND earlier.startYear <= years.startYear
 GROUP BY ALL

@@ -1,4 +1,7 @@
-"""Checks on the structure of delivered files, made before any of their values are trusted."""
+"""Checks on the structure of delivered files, made before any of their values are trusted.
+
+With ``parts``, each file in a ``.tsv`` folder is checked as a file of the feed that the folder names.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +12,7 @@ from filmstrata.sources.feeds import CORE_FEEDS, Feed
 from filmstrata.sources.lines import body_lines, fields, file_name, headers, is_feed_file
 
 
-def check_headers(lines: DataFrame, feeds: Sequence[Feed] = CORE_FEEDS) -> DataFrame:
+def check_headers(lines: DataFrame, feeds: Sequence[Feed] = CORE_FEEDS, *, parts: bool = False) -> DataFrame:
     """Compare the header of each feed file with its feed's declared columns.
 
     A declared column is ``ok``, ``reordered`` or ``missing``. Any other header field, a second use
@@ -17,8 +20,8 @@ def check_headers(lines: DataFrame, feeds: Sequence[Feed] = CORE_FEEDS) -> DataF
     """
     file_names = [feed.file_name for feed in feeds]
     declarations = F.map_from_arrays(F.lit(file_names), F.array(*(F.lit(list(feed.columns)) for feed in feeds)))
-    files = headers(lines.where(file_name().isin(file_names))).select(
-        "file_path", declarations[file_name()].alias("declared"), fields("header").alias("found")
+    files = headers(lines.where(file_name(parts=parts).isin(file_names))).select(
+        "file_path", declarations[file_name(parts=parts)].alias("declared"), fields("header").alias("found")
     )
 
     def finding(name: Column, expected: Column, found: Column) -> Column:
@@ -48,9 +51,9 @@ def check_headers(lines: DataFrame, feeds: Sequence[Feed] = CORE_FEEDS) -> DataF
     )
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def malformed_lines(lines: DataFrame, *, parts: bool = False) -> DataFrame:
     """The lines of feed files that are empty, repeat the header, or differ from it in their number of fields."""
-    lines = lines.where(is_feed_file())
+    lines = lines.where(is_feed_file(parts=parts))
     file_headers = headers(lines).withColumn("expected_fields", F.array_size(fields("header")))
     reason = (
         F.when(F.col("text") == "", "empty_line")

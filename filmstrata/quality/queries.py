@@ -8,6 +8,7 @@ from filmstrata.layers.queries import stored_gold
 from filmstrata.layers.serving import SERVED_TABLES, load_serving
 from filmstrata.operators.dedup import count_copies
 from filmstrata.quality import consistency, duplicates, files, integrity, records, timeliness
+from filmstrata.quality.audit import audit
 from filmstrata.sinks.tables import Layer
 from filmstrata.sinks.targets import ParquetTarget
 from filmstrata.sources.extracts import Extracts
@@ -102,3 +103,9 @@ def dq_serving_parity(spark: SparkSession, folder: str) -> DataFrame:
     gold, target = stored_gold(spark, folder, *SERVED_TABLES), ParquetTarget(Layer.scratch(spark, "serving"))
     load_serving(gold, target)
     return consistency.serving_parity(gold, target)
+
+
+def dq_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the findings of all checks on files and silver tables, and count them per check."""
+    extracts = Extracts(spark, folder)
+    return audit(extracts.lines, extracts, Layer.scratch(spark, "quality"))

@@ -1,6 +1,6 @@
 SELECT tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear,
        try_cast(runtimeMinutes AS INTEGER) AS runtimeMinutes,
-       nullif(list_filter(genres, lambda genre, place: genre <> '' AND list_position(genres, genre) = place), []) AS genres
+       nullif(list_filter(genres, lambda item, place: item <> '' AND list_position(genres, item) = place), []) AS genres
 FROM distinct_titles
 WHERE tconst NOT IN (
     SELECT tconst

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.parquet.compression.codec": "snappy",
     # A run generates more classes than the hundred that Spark keeps, and would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # By default, listing the final fact would start a task for each of its hundreds of partitions.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 

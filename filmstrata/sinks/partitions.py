@@ -77,9 +77,7 @@ class PartitionedTable:
         writer.options(partitionOverwriteMode="dynamic", compression="snappy").parquet(self.layer.path(self.name))
         partitions = {tuple(row) for row in filled.get["partitions"] or ()}
         if partitions:
-            clauses, values = self._clauses(partitions)
-            table = self.layer.sql_name(self.name)
-            self.layer.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}", values)
+            self._alter("ADD IF NOT EXISTS", partitions)
         self.layer.refresh(self.name)
         return partitions
 
@@ -111,21 +109,26 @@ class PartitionedTable:
     def _remove(self, partitions: Collection[Partition]) -> None:
         """Overwrite the partitions with no rows, which makes Spark remove their folders, and unregister them.
 
-        An overwrite cannot name a null number. It therefore goes through a twin of the table whose
-        partition columns are text, where null can be spelled as it is in the folder's name.
+        An overwrite cannot name a null number, and makes a fully named partition's folder again. It
+        therefore goes through a twin of the table, partitioned by text and one level deeper.
         """
         spark, twin = self.layer.spark, self.layer.sql_name(f"{self.name}__folders")
         as_text = ", ".join(f"{quoted(column)} string" for column in self.partition_by)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {twin} (_unused int) USING parquet PARTITIONED BY ({as_text}) LOCATION ?",
+            f"CREATE TABLE IF NOT EXISTS {twin} (_unused int) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"PARTITIONED BY ({as_text}, _deeper int) LOCATION ?",
             [self.layer.path(self.name)],
         )
         for partition in partitions:
-            (clause,), values = self._clauses([[_NULL_FOLDER if value is None else value for value in partition]])
-            spark.sql(f"INSERT OVERWRITE {twin} {clause} SELECT 0 WHERE false", values)
+            (spec,), values = self._specs([[_NULL_FOLDER if value is None else value for value in partition]])
+            spark.sql(f"INSERT OVERWRITE {twin} PARTITION ({spec}, _deeper) SELECT 0, 0 WHERE false", values)
         spark.sql(f"DROP TABLE {twin}")
-        clauses, values = self._clauses(partitions)
-        spark.sql(f"ALTER TABLE {self.layer.sql_name(self.name)} DROP IF EXISTS {', '.join(clauses)}", values)
+        self._alter("DROP IF EXISTS", partitions, separator=", ")
+
+    def _alter(self, action: str, partitions: Collection[Partition], separator: str = " ") -> None:
+        specs, values = self._specs(partitions)
+        clauses = separator.join(f"PARTITION ({spec})" for spec in specs)
+        self.layer.spark.sql(f"ALTER TABLE {self.layer.sql_name(self.name)} {action} {clauses}", values)
 
     def _watching(self, rows: DataFrame, filled: Observation) -> DataFrame:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -135,12 +138,11 @@ class PartitionedTable:
         filesystem.write_marker(self.layer.spark, self._marker, rewrite)
         self._last = rewrite
 
-    def _clauses(self, partitions: Collection[Sequence]) -> tuple[list[str], dict]:
-        """A ``PARTITION`` clause for each partition, and the values of their named parameters."""
-        clauses, values = [], {}
+    def _specs(self, partitions: Collection[Sequence]) -> tuple[list[str], dict]:
+        """Each partition as ``column = :parameter`` pairs, and the values of all parameters."""
+        specs, values = [], {}
         for number, partition in enumerate(partitions):
-            markers = [f"value_{number}_{place}" for place in range(len(partition))]
-            values.update(zip(markers, partition))
-            pairs = (f"{quoted(column)} = :{marker}" for column, marker in zip(self.partition_by, markers))
-            clauses.append(f"PARTITION ({', '.join(pairs)})")
-        return clauses, values
+            names = [f"value_{number}_{place}" for place in range(len(partition))]
+            values.update(zip(names, partition))
+            specs.append(", ".join(f"{quoted(column)} = :{name}" for column, name in zip(self.partition_by, names)))
+        return specs, values

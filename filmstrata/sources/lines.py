@@ -1,8 +1,9 @@
 """Delivered files held as a table with a row per line, where every file has a header of its own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmstrata import filesystem
 from filmstrata.functions.values import present
 from filmstrata.operators.joins import lookup_join
 from filmstrata.sources.feeds import Feed
@@ -12,12 +13,41 @@ LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 FEED_SUFFIX = ".tsv"
 
 
-def file_name(path: Column | str = "file_path") -> Column:
-    return F.substring_index(path, "/", -1)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` as lines, numbered from 1 in each file. A byte order mark is dropped.
+
+    Large files are read in blocks by many tasks. A first pass counts the lines of each block, so that
+    the second can number them without a shuffle.
+    """
+    root = filesystem.qualified(spark, folder)
+    block = ["file_path", "file_block_start"]
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in block), F.monotonically_increasing_id().alias("place"), "value"
+    )
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+        .select(*block, path_below(path, root).alias("path"), (lines_so_far - F.col("last")).alias("shift"))
+    )
+    numbered = lookup_join(lines, materialize(blocks, "blocks"), block)
+    return numbered.select("path", F.col("place") + F.col("shift"), "value").toDF("file_path", "line_no", "line_text")
+
+
+def path_below(path: Column | str, folder: str) -> Column:
+    return F.substr(path, F.lit(len(folder) + 2))
+
+
+def file_name(*, parts: bool = False) -> Column:
+    """The name of a line's file. With ``parts``, a file in a ``.tsv`` folder goes by that folder's name."""
+    own, folder = F.substring_index("file_path", "/", -1), F.split_part("file_path", F.lit("/"), F.lit(-2))
+    return F.when(folder.endswith(FEED_SUFFIX), folder).otherwise(own) if parts else own
 
 
-def is_feed_file() -> Column:
-    return F.col("file_path").endswith(FEED_SUFFIX)
+def is_feed_file(*, parts: bool = False) -> Column:
+    return (file_name(parts=True) if parts else F.col("file_path")).endswith(FEED_SUFFIX)
 
 
 def fields(text: Column | str) -> Column:

@@ -40,7 +40,7 @@ class _Dice(Random):
     def items(self, usual: Sequence[str]) -> str | None:
         return self.sometimes([",".join(self.choices(usual, k=self.randint(1, 4)))])
 
-    def reference(self, ids: Sequence[str], hot_share: float = 1 / 3) -> str:
+    def some_id(self, ids: Sequence[str], hot_share: float = 1 / 3) -> str:
         """Often the first id, and now and then one that has no row."""
         return self.sometimes([*ids, ids[1].upper(), " " + ids[2], ids[3] + "9"], ids[:1], hot_share)
 
@@ -88,7 +88,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     def person(nconst: str) -> tuple:
         years = dice.number(["1950", "2011"]), dice.number(["1949", "2020"])
-        titles = [dice.reference(_TITLE_IDS) for _ in range(6)]
+        titles = [dice.some_id(_TITLE_IDS) for _ in range(6)]
         return nconst, dice.sometimes(_TEXTS), *years, dice.items(_PROFESSIONS), dice.items([*titles, ""])
 
     def credit(tconst: str, nconst: str | None) -> tuple:
@@ -103,15 +103,15 @@ def odd_tables() -> dict[str, list[tuple]]:
         return tconst, dice.number(small_numbers), dice.sometimes(_TEXTS), *place, *lists, dice.number(["0", "1"])
 
     def episode(tconst: str) -> tuple:
-        parent = dice.sometimes([dice.reference(_TITLE_IDS[:5])])
+        parent = dice.sometimes([dice.some_id(_TITLE_IDS[:5])])
         return tconst, parent, dice.number(["1", "2", "10"]), dice.number(small_numbers)
 
     def change(change_id: int) -> tuple:
-        tconst, op = dice.reference(_TITLE_IDS[::3]), dice.choice(["upsert", "upsert", "upsert", "delete", "DELETE"])
+        tconst, op = dice.some_id(_TITLE_IDS[::3]), dice.choice(["upsert", "upsert", "upsert", "delete", "DELETE"])
         row = (tconst, *[None] * 8) if op == "delete" else (*dice.title(tconst)[:-1], dice.items([*_GENRES, *"ZYX"]))
         return *row, change_id, op, *dice.times()
 
-    linked = [(dice.reference(_TITLE_IDS[:100], 0.1), dice.sometimes([dice.reference(_PERSON_IDS)])) for _ in range(700)]
+    linked = [(dice.some_id(_TITLE_IDS[:100], 0.1), dice.sometimes([dice.some_id(_PERSON_IDS)])) for _ in range(700)]
     sequels = [(tconst, nconst) for tconst in _TITLE_IDS[100:] for nconst in dice.sample(_PERSON_IDS[:6], 4)]
     chain = [(f"tt9{step:08d}", f"nm9{step + end:08d}") for step in range(4) for end in (0, 1)]
     tables = {
@@ -119,10 +119,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         "title_ratings": [dice.rating(tconst) for tconst in [*_TITLE_IDS[:95], "tt999999999"]],
         "name_basics": [person(nconst) for nconst in _PERSON_IDS],
         "title_principals": [credit(*pair) for pair in [*linked, *sequels, *chain, ("tt888888888", "tt888888888")]],
-        "title_akas": [aka(dice.reference(_TITLE_IDS)) for _ in range(400)],
+        "title_akas": [aka(dice.some_id(_TITLE_IDS)) for _ in range(400)],
         "title_episode": [episode(tconst) for tconst in [*_TITLE_IDS[5:], "tt999999999"]],
         "title_crew": [(tconst, dice.items(_PERSON_IDS[:4]), dice.items([*_PERSON_IDS, ""])) for tconst in _TITLE_IDS],
-        "rating_updates": [(*dice.rating(dice.reference(_TITLE_IDS[::2])), n, *dice.times()) for n in range(300)],
+        "rating_updates": [(*dice.rating(dice.some_id(_TITLE_IDS[::2])), n, *dice.times()) for n in range(300)],
         "title_updates": [change(number) for number in range(150)],
     }
     return {table: dice.with_copies(rows) for table, rows in tables.items()} | {"landing_lines": _landing_lines()}

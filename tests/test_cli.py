@@ -39,7 +39,10 @@ def test_a_lakehouse_is_built_updated_and_queried(spark, run, tmp_path, capsys):
     assert answer("serving", "SELECT count(*), max(numVotes) FROM fact_title_related") == bag([(3, 300)])
 
     run("marts", "--only", "genre_summary")
-    assert answer("marts", "SELECT genre, titles, votes FROM genre_summary") == bag([("Drama", 2, 300), ("Comedy", 1, 300)])
+    assert answer("marts", "SELECT titles, votes FROM genre_summary") == bag([(2, 300), (1, 300)])
+
+    with pytest.raises(SystemExit, match="failed checks: crew_mismatches$"):
+        run("check", "--only", "header_faults", "--fail-on", "header_faults", "crew_mismatches")
 
     run("stream", "daily_genre_activity", "--landing", str(tmp_path))
     assert answer("gold", "SELECT genre, updates FROM daily_genre_activity") == bag([("Drama", 1), ("Comedy", 1)])

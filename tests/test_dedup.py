@@ -3,8 +3,8 @@ from tests.support import bag, frame
 
 
 def test_the_latest_row_wins_whole_even_with_nulls(spark):
-    rows = [("a", None, None, "first"), ("a", 2, 1, "tied"), ("a", 2, 5, None), ("a", 1, 9, "late"), ("b", None, None, "x")]
-    rows = frame(spark, "key string, time int, id int, value string", rows)
+    rows = [("a", None, None, "first"), ("a", 2, 1, "tied"), ("a", 2, 5, None), ("a", 1, 9, "late")]
+    rows = frame(spark, "key string, time int, id int, value string", [*rows, ("b", None, None, "x")])
     assert bag(latest_per_key(rows, ["key"], ["time", "id"])) == bag([("a", 2, 5, None), ("b", None, None, "x")])
 
 

@@ -7,7 +7,7 @@ import pytest
 from filmstrata.layers.raw import NoFeedFiles, feed_inventory, land_folder, land_lines
 from filmstrata.sources.delimited import HeaderError, read_delimited, read_feed
 from filmstrata.sources.feeds import TITLE_RATINGS
-from filmstrata.sources.lines import LINES_SCHEMA
+from filmstrata.sources.lines import LINES_SCHEMA, read_lines
 from tests.catalogue import odd_tables
 from tests.support import bag, configured, frame
 
@@ -65,8 +65,20 @@ def test_a_delivery_without_feed_files_is_an_error(spark, tmp_path):
         land_lines(frame(spark, LINES_SCHEMA, [("a.TSV", 1, "x")]), str(tmp_path / "raw"))
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
+    files = {"a+b c%20/long.tsv": [f"line {number}\r" * (number % 3) for number in range(3000)], "short": ["", "x"]}
+    folder = written(tmp_path, {name: "\n".join([*lines, ""]).encode() for name, lines in files.items()})
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2kb"}):
+        found = read_lines(spark, folder)
+        assert found.rdd.getNumPartitions() > 10
+        assert bag(found) == bag(expected)
+        assert bag(found.where("file_path = 'short' AND line_text = 'x'")) == bag([("short", 2, "x")])
+
+
 def test_fields_are_read_exactly_as_written(spark, tmp_path):
-    values = ['"open', 'close"', '"both"', '""', "#note", " padded ", "back\\", "a\\Nb", "\\n", "\0nul", "\U0001f3ac" * 9000]
+    values = ['"open', 'close"', '"both"', '""', "#note", " padded ", "back\\", "a\\Nb", "\\n", "\0nul"]
+    values.append("\U0001f3ac" * 9000)
     lines = ["a\tb", *(f"{value}\t{value}" for value in values), "\\N\t", "short", "one\ttoo\tmany"]
     found = read_delimited(spark, written(tmp_path, {"feed.tsv": "\n".join(lines).encode()}))
     assert found.dtypes == [("a", "string"), ("b", "string")]
@@ -80,8 +92,8 @@ def test_separator_quotes_and_types_can_be_chosen(spark, tmp_path):
 
 
 def test_a_feed_may_reorder_and_add_columns_but_not_lack_one(spark, tmp_path):
-    files = {"good": "\N{BOM}numVotes\tnote\ttconst\taverageRating\r\n5\tx\ttt1\t7.5\r\n".encode(), "bad": b"tconst\tVotes\n"}
-    folder = written(tmp_path, files)
+    good = "\N{BOM}numVotes\tnote\ttconst\taverageRating\r\n5\tx\ttt1\t7.5\r\n"
+    folder = written(tmp_path, {"good": good.encode(), "bad": b"tconst\tVotes\n"})
     assert bag(TITLE_RATINGS.typed(read_feed(spark, f"{folder}/good", TITLE_RATINGS))) == bag([("tt1", 7.5, 5)])
     with pytest.raises(HeaderError, match="numVotes"):
         read_feed(spark, f"{folder}/bad", TITLE_RATINGS)

@@ -22,7 +22,7 @@ def lookup(spark):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = bag(rows.select(F.spark_partition_id())).values()
     return max(sizes) / sum(sizes)
 
 

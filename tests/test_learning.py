@@ -26,9 +26,9 @@ def test_predicted_ratings_beat_the_mean(spark, sample):
 def test_held_out_ratings_do_not_change_a_prediction(odd):
     labels = {row.tconst: row.averageRating for row in odd.ratings.where("averageRating BETWEEN 1 AND 10").collect()}
     found = predict_ratings(odd.titles, odd.ratings).orderBy("tconst").collect()
+    subsets = {tconst: "test" if tconst[-1] in "01" else "train" for tconst in labels}
     assert [row[:3] for row in found] == [
-        (tconst, "unlabelled" if tconst not in labels else "test" if tconst[-1] in "01" else "train", labels.get(tconst))
-        for tconst in sorted(genres_of(odd))
+        (tconst, subsets.get(tconst, "unlabelled"), labels.get(tconst)) for tconst in sorted(genres_of(odd))
     ]
     altered = odd.ratings.withColumn("averageRating", F.when(is_held_out(), 1).otherwise(F.col("averageRating")))
     again = predict_ratings(odd.titles, altered).orderBy("tconst").collect()
@@ -61,14 +61,15 @@ def test_held_out_genres_do_not_change_a_suggestion(odd, large):
 
 
 def test_no_genre_is_suggested_when_nothing_trains(odd):
-    assert {row.predicted_genre for row in predict_genres(odd.titles.where(is_held_out()), odd.credits).collect()} == {None}
+    found = predict_genres(odd.titles.where(is_held_out()), odd.credits).collect()
+    assert {row.predicted_genre for row in found} == {None}
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample"])
 def test_segments_are_tight_and_their_distances_true(request, spark, tables):
     extracts = request.getfixturevalue(tables)
-    genres = genres_of(extracts)
-    careers = {p: [genres[t] for t in titles if genres.get(t)] for p, titles in Network(extracts.credits).titles_of.items()}
+    genres, network = genres_of(extracts), Network(extracts.credits)
+    careers = {p: [genres[t] for t in titles if genres.get(t)] for p, titles in network.titles_of.items()}
     found = queries.learn_people_segments(spark, extracts.folder).toPandas()
     assert bag(zip(found.nconst, found.titles)) == bag((p, len(work)) for p, work in careers.items() if len(work) >= 3)
 

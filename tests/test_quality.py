@@ -1,11 +1,16 @@
 """What the quality jobs store. Their reports are compared with SQL elsewhere."""
 
+from filmstrata.definitions import definition
 from filmstrata.layers.bronze import attach_extracts
+from filmstrata.quality.audit import FILE_CHECKS, audit
+from filmstrata.quality.queries import dq_audit
 from filmstrata.quality.records import QUARANTINE, gated_silver_load, split_valid
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import CORE_FEEDS
+from filmstrata.sources.lines import LINES_SCHEMA
 from tests.catalogue import DELIVERY, odd_tables, write_extracts
+from tests.comparison import connect
 from tests.support import bag, frame
 
 
@@ -20,7 +25,7 @@ def test_every_row_is_either_valid_or_quarantined_whole(odd, layer):
     quarantine, delivered = layer.read(QUARANTINE).collect(), odd_tables()
     assert max(len(row.faults) for row in quarantine) > 1
     for feed in CORE_FEEDS:
-        set_aside = bag([row.record[name] for name in feed.columns] for row in quarantine if row.table_name == feed.table)
+        set_aside = bag(map(row.record.get, feed.columns) for row in quarantine if row.table_name == feed.table)
         assert set_aside and set_aside <= bag(delivered[feed.table])
         assert set_aside.total() + layer.read(feed.table).count() == len(delivered[feed.table])
 
@@ -33,3 +38,24 @@ def test_a_refused_feed_keeps_its_earlier_silver_table(spark, layer, tmp_path):
     assert {row.table_name for row in report.collect() if not row.table_passes} == {"title_ratings"}
     assert bag(layer.read("title_ratings")) == bag(earlier)
     assert bag(layer.read("title_basics")) == bag(extracts.titles)
+
+
+def test_the_audit_counts_the_findings_of_each_check(spark, odd):
+    def rows(name: str, condition: str = "true") -> int:
+        return len(connect(odd.folder).sql(definition("quality", name)).filter(condition).fetchall())
+
+    whole = ["malformed_lines", "rule_violations", "orphan_ids", "duplicate_title_candidates", "spelling_variants"]
+    assert dict(dq_audit(spark, odd.folder).collect()) == {name: rows(name) for name in whole} | {
+        "crew_mismatches": rows("crew_mismatches"),
+        "header_faults": rows("header_findings", "status <> 'ok'"),
+        "repeated_credits": rows("credit_copies", "copies > 1"),
+        "conflicting_akas": rows("one_aka_per_key", "versions > 1"),
+    }
+
+
+def test_the_audit_checks_each_part_of_a_feed_that_came_as_a_folder(spark, odd, layer):
+    parts = {"part-0": ["tconst\tdirectors\twriters", "tt1\tnm1"], "part-1": ["tconst\tdirectors", "tt1\tnm1"]}
+    lines = [(f"title.crew.tsv/{name}", *line) for name, part in parts.items() for line in enumerate(part, 1)]
+    audit(frame(spark, LINES_SCHEMA, lines), odd, layer, FILE_CHECKS)
+    assert bag(layer.read("header_faults")) == bag([("title.crew.tsv/part-1", "writers", 3, None, "missing")])
+    assert bag(layer.read("malformed_lines").select("file_path", "line_no")) == bag([("title.crew.tsv/part-0", 2)])

@@ -10,7 +10,8 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_rows_are_numbered_in_code_point_order_across_tasks(spark):
-    words = [f"{first}{number}" for first in ["a", "B", " ", "\N{FULLWIDTH TILDE}", "\U0001f3ac"] for number in range(200)]
+    initials = ["a", "B", " ", "\N{FULLWIDTH TILDE}", "\U0001f3ac"]
+    words = [f"{initial}{number}" for initial in initials for number in range(200)]
     Random(1).shuffle(words)
     with configured(spark, MANY_TASKS):
         numbered = number_rows(frame(spark, "word string", zip(words)), ["word"], "id", first=10)

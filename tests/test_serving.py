@@ -61,7 +61,8 @@ def test_a_reader_that_began_before_the_switch_finishes_on_the_old_rows(spark, l
 
 def test_served_files_are_sorted_by_the_declared_key(spark, layer):
     target = ParquetTarget(layer)
-    target.replace(GENRES, genres(spark, *map(str, range(500))).repartition(3, "genre").sortWithinPartitions("genre"), 500)
+    by_name = genres(spark, *map(str, range(500))).repartition(3, "genre").sortWithinPartitions("genre")
+    target.replace(GENRES, by_name, 500)
     for path in target.read(GENRES.name).inputFiles():
         ids = pq.read_table(local_path(path))["genre_id"].to_pylist()
         assert ids == sorted(ids)

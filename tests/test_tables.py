@@ -23,7 +23,7 @@ def reopened(layer: Layer) -> Layer:
 def test_a_table_is_external_snappy_parquet_in_its_own_folder(spark, layer):
     stored = layer.write("things", frame(spark, SCHEMA, ROWS).select("year", "kind", "id"), partition_by=LAYOUT)
     assert bag(stored) == bag(ROWS)
-    assert [(table.name, table.tableType) for table in spark.catalog.listTables(layer.database)] == [("things", "EXTERNAL")]
+    assert {table.name: table.tableType for table in spark.catalog.listTables(layer.database)} == {"things": "EXTERNAL"}
     assert [name.endswith(".snappy.parquet") for name in data_files(layer.path("things"))] == [True] * 4
     assert bag(reopened(layer).read("things")) == bag(ROWS)
 
@@ -47,7 +47,8 @@ def test_a_half_written_table_cannot_be_read(spark, layer):
 def test_appending_matches_names_and_adds_new_columns_without_a_rewrite(spark, layer):
     layer.write("things", frame(spark, SCHEMA, ROWS[:1]), partition_by=LAYOUT)
     before = data_files(layer.path("things"))
-    stored = layer.append("things", frame(spark, "year int, note string, kind string, id int", [(1999, "new", "tv", 9)]))
+    added = frame(spark, "year int, note string, kind string, id int", [(1999, "new", "tv", 9)])
+    stored = layer.append("things", added)
     expected = bag([(1, None, "movie", 2010), (9, "new", "tv", 1999)])
     assert bag(stored) == bag(reopened(layer).read("things")) == expected
     assert before.items() < data_files(layer.path("things")).items()
