@@ -1,9 +1,13 @@
-"""Circles of people who mostly work with each other, by label propagation (Raghavan et al. 2007)."""
+"""Circles of people who mostly work with each other.
+
+Label propagation (Raghavan et al. 2007) finds small teams. Between its sweeps, teams that share more
+titles than chance would give them are merged, which raises the modularity (Blondel et al. 2008).
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.graph.network import PERSON, TITLE, CreditNetwork, other_side
+from filmstrata.graph.network import PERSON, TITLE, CreditNetwork, other_side, relabelled
 from filmstrata.operators.joins import lookup_join
 from filmstrata.workspace import materialize
 
@@ -13,43 +17,70 @@ from filmstrata.workspace import materialize
 _VOTE = 1_000_000
 _FULL_VOTES = 50
 
+# In a large network a single credit is already more than chance, so a merge needs this share of a circle's ties.
+_MIN_SURPLUS = 0.02
+
 
-def _adopt(network: CreditNetwork, labels: DataFrame, side: str) -> DataFrame:
-    """The nodes opposite ``side`` take the label with most votes among their neighbours."""
+def _tally(network: CreditNetwork, labels: DataFrame, side: str) -> DataFrame:
+    """For each node opposite ``side`` and each label among its neighbours: their votes and their number."""
     vote = (_VOTE * _FULL_VOTES / F.greatest("degree", F.lit(_FULL_VOTES))).cast("long")
     target = other_side(side)
     votes = network.send(labels.select(side, "label", vote.alias("vote")), side)
     if not network.hot[target].pieces:
-        # No node has enough votes to overload a task, so both groupings can share one shuffle.
+        # No node has enough votes to overload a task, so counting and choosing can share one shuffle.
         votes = votes.repartition(target)
-    return (
-        votes.groupBy(target, "label")
-        .agg(F.sum("vote").alias("votes"), F.count("*").alias("agreeing"))
-        .groupBy(target)
-        .agg(F.max(F.struct("votes", "label", "agreeing")).alias("winner"), F.sum("agreeing").alias("degree"))
-        .select(target, "winner.label", "winner.agreeing", "degree")
-    )
+    return votes.groupBy(target, "label").agg(F.sum("vote").alias("votes"), F.count("*").alias("agreeing"))
 
 
-def circle_labels(network: CreditNetwork, sweeps: int) -> DataFrame:
-    """Each person's ``label``, ``degree``, and the number of their titles ``agreeing`` with the label.
+def _winners(tally: DataFrame, side: str) -> DataFrame:
+    best = F.max(F.struct("votes", "label", "agreeing")).alias("best")
+    chosen = tally.groupBy(side).agg(best, F.sum("agreeing").alias("degree"))
+    return chosen.select(side, "best.label", "best.agreeing", "degree")
 
-    In a sweep the titles adopt labels from their people and then the people from their titles. Taking
-    turns keeps the labels from swinging back and forth, as they would if all nodes changed at once.
+
+def _sweep(network: CreditNetwork, people: DataFrame) -> DataFrame:
+    """The titles adopt labels from their people, and the people tally those of their titles.
+
+    Taking turns keeps the labels from swinging back and forth, as they would if all changed at once.
     """
-    if sweeps < 1:
-        raise ValueError("label propagation needs at least one sweep")
-    labels = network.edges.groupBy(PERSON).agg(F.xxhash64(PERSON).alias("label"), F.count("*").alias("degree"))
-    for sweeps_left in reversed(range(sweeps)):
-        labels = _adopt(network, _adopt(network, labels, PERSON), TITLE)
-        if sweeps_left % 2 == 0:
-            labels = materialize(labels, "circles")
-    return labels
+    return _tally(network, _winners(_tally(network, people, PERSON), TITLE), TITLE)
+
+
+def _mergers(tally: DataFrame, people: DataFrame) -> DataFrame:
+    """For each circle that should join a larger one: the one to which its ties most exceed chance."""
+    credits = lookup_join(tally.withColumnRenamed("label", "other"), people.select(PERSON, "label"), PERSON)
+    ends = F.array("label", "other")
+    both_ways = credits.select("agreeing", F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("label", "other"))
+    ties = materialize(both_ways.groupBy("label", "other").agg(F.sum("agreeing").alias("ties")), "ties")
+
+    sizes = ties.groupBy("label").agg(F.sum("ties"))
+    sized = lookup_join(ties, sizes.toDF("label", "size"), "label")
+    sized = lookup_join(sized, sizes.toDF("other", "other_size"), "other", skew=ties)
+    by_chance = F.col("size") / ties.agg(F.sum("ties")).scalar() * F.col("other_size")
+    return (
+        sized.where(F.array("other_size", "other") > F.array("size", "label"))
+        .withColumn("surplus", F.col("ties") - by_chance)
+        .where(F.col("surplus") > _MIN_SURPLUS * F.col("size"))
+        .groupBy("label")
+        .agg(F.max(F.struct("surplus", "other"))["other"].alias("other"))
+    )
+
+
+def circle_labels(network: CreditNetwork, merges: int) -> DataFrame:
+    """Each person's ``label``, ``degree``, and the number of their titles ``agreeing`` with the label."""
+    people = network.edges.groupBy(PERSON).agg(F.xxhash64(PERSON).alias("label"), F.count("*").alias("degree"))
+    for _ in range(merges):
+        tally = materialize(_sweep(network, people), "tally")
+        unmerged = materialize(_winners(tally, PERSON), "circles")
+        mergers = materialize(_mergers(tally, unmerged), "mergers")
+        # The circle that one joins may itself have joined another.
+        people = relabelled(relabelled(unmerged, "label", mergers), "label", mergers, skew=unmerged)
+    return materialize(_winners(_sweep(network, people), PERSON), "circles")
 
 
-def people_communities(credits: DataFrame, sweeps: int = 4) -> DataFrame:
+def people_communities(credits: DataFrame, merges: int = 2) -> DataFrame:
     """Each person's circle, named by its smallest person id, and how many of their titles belong to it."""
-    members = circle_labels(CreditNetwork.of(credits), sweeps)
+    members = circle_labels(CreditNetwork.of(credits), merges)
     circles = members.groupBy("label").agg(F.min(PERSON).alias("community_id"), F.count("*").alias("people"))
     return lookup_join(members, circles, "label").select(
         PERSON, "community_id", "people", F.col("degree").alias("titles"), F.col("agreeing").alias("titles_inside")

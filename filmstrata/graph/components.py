@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.graph.network import PERSON, TITLE, CreditNetwork
+from filmstrata.graph.network import PERSON, TITLE, CreditNetwork, relabelled
 from filmstrata.operators.joins import lookup_join
 from filmstrata.workspace import ScratchTable, materialize
 
@@ -13,12 +13,6 @@ def _distinct_links(links: DataFrame) -> ScratchTable:
     return ScratchTable(ordered.toDF("a", "b").distinct(), "links")
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``rows`` with the nodes in ``column`` replaced by their labels, where they have one."""
-    joined = lookup_join(rows, labels.toDF(column, "_label"), column, "left", skew=stored)
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node picks the best of itself and its neighbours, and takes that one's pick as its label.
 
@@ -29,7 +23,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     own = arcs.groupBy("node").agg(standing.alias("standing"))
     offers = own.union(lookup_join(arcs, own, "node").select("other", "standing"))
     picks = materialize(offers.groupBy("node").agg(F.max("standing")["node"].alias("label")), "picks")
-    return materialize(_relabelled(picks, "label", picks), "leaders")
+    return materialize(relabelled(picks, "label", picks), "leaders")
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -43,12 +37,13 @@ def component_labels(links: DataFrame) -> DataFrame:
     while remaining.count:
         leaders = _leaders(remaining.rows, seed=len(passes))
         passes.append(leaders)
-        merged = _distinct_links(_relabelled(_relabelled(remaining.rows, "a", leaders), "b", leaders, remaining.rows))
+        one_end = relabelled(remaining.rows, "a", leaders)
+        merged = _distinct_links(relabelled(one_end, "b", leaders, skew=remaining.rows))
         remaining.discard()
         remaining = merged
     labels = passes.pop() if passes else remaining.rows.toDF("node", "label")
     for earlier in reversed(passes):
-        labels = materialize(_relabelled(earlier, "label", labels), "labels")
+        labels = materialize(relabelled(earlier, "label", labels), "labels")
     return labels
 
 
@@ -66,7 +61,7 @@ def people_components(credits: DataFrame) -> DataFrame:
         .groupBy(PERSON)
         .agg(F.sum("anchored").alias("anchored"))
     )
-    members = materialize(_relabelled(people.withColumn("label", F.col(PERSON)), "label", labels), "members")
+    members = materialize(relabelled(people.withColumn("label", F.col(PERSON)), "label", labels), "members")
     components = members.groupBy("label").agg(
         F.min(PERSON).alias("component_id"), F.count("*").alias("people"), F.sum("anchored").alias("titles")
     )

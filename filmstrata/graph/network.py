@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import run_together
-from filmstrata.operators.joins import SALT, HotKeys
+from filmstrata.operators.joins import SALT, HotKeys, lookup_join
 from filmstrata.workspace import materialize
 
 PERSON, TITLE = "nconst", "tconst"
@@ -45,3 +45,9 @@ class CreditNetwork:
 
 def other_side(side: str) -> str:
     return TITLE if side == PERSON else PERSON
+
+
+def relabelled(rows: DataFrame, column: str, labels: DataFrame, *, skew: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the values of ``column`` replaced by the (old, new) pairs of ``labels``, where there is one."""
+    joined = lookup_join(rows, labels.toDF(column, "_label"), column, "left", skew=skew)
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -33,13 +33,13 @@ def _page_of(place: str) -> Column:
     return F.floor(F.col(place) / WORD_SIZE)
 
 
-def _listed(network: CreditNetwork, sweeps: int, crowd_size: int) -> DataFrame:
+def _listed(network: CreditNetwork, merges: int, crowd_size: int) -> DataFrame:
     """Each person's ``place``, from 0, in each list, and their ``crowd``: their largest title if that is one."""
     crowds = ScratchTable(network.edges.groupBy(TITLE).count().where(F.col("count") >= crowd_size), "crowds")
     in_crowds = lookup_join(network.edges, crowds.rows, TITLE, skew=network.hot[TITLE])
     largest = in_crowds.groupBy(PERSON).agg(F.max(F.struct("count", TITLE)).alias("largest"))
     entries = (
-        circle_labels(network, sweeps)
+        circle_labels(network, merges)
         .join(largest, PERSON, "left")
         .withColumn("overall", F.explode(F.lit([False, True])))
         .withColumn("crowds_last", F.explode(F.lit([False, True] if crowds.count else [False])))
@@ -96,7 +96,7 @@ def _strangers(network: CreditNetwork, listed: DataFrame, searches: DataFrame, p
 
 
 def suggest_collaborators(
-    credits: DataFrame, per_director: int = 10, sweeps: int = 3, crowd_size: int = 1000
+    credits: DataFrame, per_director: int = 10, merges: int = 1, crowd_size: int = 1000
 ) -> DataFrame:
     """For each director, ``per_director`` people who share no title with them, best first.
 
@@ -104,7 +104,7 @@ def suggest_collaborators(
     so they get fewer suggestions only if there are no more strangers at all.
     """
     network = CreditNetwork.of(credits)
-    listed = _listed(network, sweeps, crowd_size)
+    listed = _listed(network, merges, crowd_size)
     directors = credits.where(F.col("category") == "director").select(PERSON).distinct()
     searches = _searches(listed, directors).withColumn("needed", F.lit(per_director))
 

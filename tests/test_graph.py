@@ -1,6 +1,6 @@
 """The network analyses against plain Python on the same credits."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import count
 from random import Random
 
@@ -95,6 +95,18 @@ def test_circles_are_found_although_one_host_appears_everywhere(spark):
     assert all(name == people[0] for name, people in members.items())
 
 
+def test_most_of_the_work_in_the_sample_happens_inside_the_circles(sample):
+    circle_of = {row.nconst: row.community_id for row in people_communities(sample.credits).collect()}
+    inside, credits = 0, Counter()
+    for team in Network(sample.credits).people_of.values():
+        if len(team) > 1:
+            members = Counter(circle_of[person] for person in team)
+            inside += sum(size * (size - 1) for size in members.values()) / (len(team) - 1)
+            credits += members
+    by_chance = sum((size / credits.total()) ** 2 for size in credits.values())
+    assert inside / credits.total() - by_chance > 0.65
+
+
 @pytest.mark.parametrize("analysis", [people_components, distances, influence_scores, people_communities])
 def test_no_credits_give_no_rows(empty, analysis):
     assert analysis(empty.credits).collect() == []
