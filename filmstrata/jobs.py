@@ -22,11 +22,15 @@ _MODULES = (
 )
 
 
+def _is_job(function: Callable) -> bool:
+    return not function.__name__.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "folder"]
+
+
 def find_jobs() -> dict[str, Job]:
-    """A job is a public function of one of the modules above that takes just ``spark`` and ``folder``."""
+    """A job is a public function that one of the modules above defines, and that takes ``spark`` and ``folder``."""
     return {
         name: function
-        for module in _MODULES
-        for name, function in inspect.getmembers(import_module(f"filmstrata.{module}"), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "folder"]
+        for module in (import_module(f"filmstrata.{name}") for name in _MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
     }

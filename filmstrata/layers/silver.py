@@ -20,10 +20,16 @@ def load_silver(
     strict: bool = False,
     journal: Journal | None = None,
 ) -> None:
-    """Replace the silver table of each feed. A bad number becomes null, or stops the job if ``strict``."""
+    """Replace the silver table of each feed. A bad number becomes null.
+
+    If ``strict``, a bad number fails the job instead, before the feed's earlier table is touched.
+    """
 
     def load(feed: Feed) -> None:
-        silver.write(feed.table, feed.typed(bronze.read(feed.table), strict=strict))
+        rows = bronze.read(feed.table)
+        if strict:
+            feed.check_numbers(rows)
+        silver.write(feed.table, feed.typed(rows))
 
     run_steps(silver.spark, {f"silver.{feed.table}": partial(load, feed) for feed in feeds}, journal)
 

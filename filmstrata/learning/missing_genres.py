@@ -15,11 +15,13 @@ def _examples(titles: DataFrame) -> DataFrame:
     genres = or_empty(distinct_items("genres"))
     subset = F.when(F.array_size(genres) == 0, "unlabelled").when(is_held_out(), "test").otherwise("train")
     words = distinct_items(F.split(F.lower(F.concat_ws(" ", "primaryTitle", "originalTitle")), r"[^\p{L}\p{M}\p{N}]+"))
+    # Type, decade and length depend on each other, so they count as one trait.
+    description = trait("description", *description_traits())
     return one_per_id(titles, "tconst").select(
         "tconst",
         subset.alias("subset"),
         F.when(subset == "train", genres).alias("genres"),
-        F.concat(F.array(*description_traits()), words).alias("traits"),
+        F.concat(F.array(description), words).alias("traits"),
     )
 
 
@@ -31,7 +33,7 @@ def predict_genres(titles: DataFrame, credits: DataFrame, smoothing: float = 20.
     """
     examples = materialize(_examples(titles), "examples")
     labelled, team = examples.drop("traits"), credits.select("tconst", "nconst").dropna()
-    by_person = lookup_join(team, labelled, "tconst").distinct().withColumn("trait", trait("person", "nconst"))
+    by_person = lookup_join(team, labelled, "tconst", distinct=True).withColumn("trait", trait("person", "nconst"))
     by_description = examples.withColumn("trait", F.explode("traits"))
     columns = [*labelled.columns, F.xxhash64("trait").alias("trait")]
     traits = materialize(by_description.select(*columns).union(by_person.select(*columns)), "traits")

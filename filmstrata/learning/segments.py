@@ -19,8 +19,7 @@ def genre_profiles(credits: DataFrame, titles: DataFrame, min_titles: int) -> Da
     labelled = titles.select("tconst", distinct_items("genres").alias("genres")).where(F.array_size("genres") > 0)
     work = credits.select("nconst", "tconst").dropna()
     counts = (
-        lookup_join(work, one_per_id(labelled, "tconst"), "tconst")
-        .distinct()
+        lookup_join(work, one_per_id(labelled, "tconst"), "tconst", distinct=True)
         .select("nconst", F.posexplode("genres").alias("place", "genre"))
         .groupBy("nconst", "genre")
         .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("titles"))

@@ -104,8 +104,7 @@ def weighted_rating_chart(titles: DataFrame, ratings: DataFrame, prior_votes: in
 def title_cast(titles: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """The distinct credits of known people on known titles, with the names of both."""
     cast = credits.select("tconst", "ordering", "nconst", "category")
-    # The join has brought a title's credits together, so dropping copies after it needs no shuffle of its own.
-    cast = lookup_join(cast, one_per_id(titles, "tconst", "primaryTitle"), "tconst").distinct()
+    cast = lookup_join(cast, one_per_id(titles, "tconst", "primaryTitle"), "tconst", distinct=True)
     cast = lookup_join(cast, one_per_id(people, "nconst", "primaryName"), "nconst", skew=credits)
     return cast.select("tconst", "primaryTitle", "ordering", "nconst", "primaryName", "category")
 

@@ -110,20 +110,23 @@ def lookup_join(
     how: str = "inner",
     *,
     skew: HotKeys | DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key (inner, left, semi or anti).
 
     ``skew`` saves computing ``rows`` twice: pass its hot keys, or a cheaper frame with the same skew.
+    ``distinct`` drops the copies among ``rows``, within the join's own shuffle unless a key is hot.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     on = _names(on)
+    left = rows.distinct() if distinct else rows
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
+        return left.join(F.broadcast(lookup), on, how)
     hot = _hot_keys(rows, on, skew)
-    if not hot.pieces:
-        return rows.join(lookup, on, how)
-    return hot.scatter(rows).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)
+    if hot.pieces:
+        return hot.scatter(left).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)
+    return (rows.repartition(*on).distinct() if distinct else rows).join(lookup, on, how)
 
 
 def fan_out_join(

@@ -7,10 +7,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.workspace import materialize
+from filmstrata.session import shuffle_tasks
+from filmstrata.workspace import ScratchTable
 
 # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits.
 _PLACE_BITS = 33
+_SLICES_PER_TASK = 16
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -22,14 +24,18 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rnk", rank).where(F.col("rnk") <= k)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows by ``order`` without gaps.
+def _placed(rows: DataFrame, order: Sequence[str], name: str) -> ScratchTable:
+    """The rows sorted by many tasks, each with its range of the order and its place in it as one number.
 
-    Each range of the order is sorted and numbered by its own task, then shifted by the size of the
-    ranges before it. The ranges are stored first, because Spark draws new bounds for every action.
+    The ranges are stored, because Spark draws new bounds for every action.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    return ScratchTable(ranges.withColumn(name, F.monotonically_increasing_id()), "sorted")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows by ``order`` without gaps: each range is shifted by the size of the ranges before it."""
+    placed = _placed(rows, order, name).rows
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=first))
@@ -40,22 +46,28 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
 class SortedGroups:
     """Window functions over groups of any size.
 
-    The rows are cut into slices of similar size along (group, order). A window runs within each
+    The rows are cut into slices of equal size along (group, order). A window runs within each
     slice, and the few groups that cross a cut get what they need from the slices next to it. The
     ``order`` columns ascend with nulls first and must tell the rows of a group apart.
+
+    Only a group that begins a slice can cross a cut. These ``openers`` are a fixed number per shuffle
+    task, whatever the size of the table, so they and what they carry can be broadcast.
     """
 
     sliced: DataFrame
-    order: Sequence[str]
+    openers: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "SortedGroups":
-        sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced, "sliced").withColumn("_group", F.struct(*group)), order)
+        placed, place = _placed(rows, [*group, *order], "_place"), F.col("_place")
+        length = 1 + placed.count // (_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
+        first_place = place - place % (1 << _PLACE_BITS) % length
+        sliced = placed.rows.withColumns({"_slice": first_place, "_group": F.struct(*group)})
+        return cls(sliced, sliced.where(place == F.col("_slice")).select("_group"))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice", "_group")
+        return self.sliced.drop("_place", "_slice", "_group")
 
     def where(self, condition: Column) -> "SortedGroups":
         return replace(self, sliced=self.sliced.where(condition))
@@ -69,7 +81,7 @@ class SortedGroups:
     ) -> "SortedGroups":
         """Add sums up to and including each row, and values of the row before and the row after it."""
         running, previous, following = running or {}, previous or {}, following or {}
-        in_slice = Window.partitionBy("_slice", "_group").orderBy(*self.order)
+        in_slice = Window.partitionBy("_slice", "_group").orderBy("_place")
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         # Neighbours travel inside a struct, which tells a null value from a missing neighbour.
         local = self.sliced.withColumns(
@@ -87,11 +99,11 @@ class SortedGroups:
     def _carried(
         self, running: Mapping[str, Column], previous: Mapping[str, Column], following: Mapping[str, Column]
     ) -> DataFrame:
-        place = F.struct(*self.order)
-        pieces = self.sliced.groupBy("_slice", "_group").agg(
+        near_cuts = self.sliced.join(F.broadcast(self.openers), "_group", "semi")
+        pieces = near_cuts.groupBy("_slice", "_group").agg(
             *(F.sum(value).alias(name) for name, value in running.items()),
-            *(F.max_by(_boxed(value), place).alias(name) for name, value in previous.items()),
-            *(F.min_by(_boxed(value), place).alias(name) for name, value in following.items()),
+            *(F.max_by(_boxed(value), "_place").alias(name) for name, value in previous.items()),
+            *(F.min_by(_boxed(value), "_place").alias(name) for name, value in following.items()),
         )
         across = Window.partitionBy("_group").orderBy("_slice")
         before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -100,10 +112,7 @@ class SortedGroups:
             *(F.lag(name).over(across).alias(name) for name in previous),
             *(F.lead(name).over(across).alias(name) for name in following),
         )
-        is_cut = F.coalesce(F.lag("_slice").over(across), F.lead("_slice").over(across)).isNotNull()
-        cut = pieces.select("_slice", "_group", carried.alias("_carried"), is_cut.alias("_cut")).where("_cut")
-        # Only the first and the last group of a slice can cross a cut: at most two rows per slice.
-        return F.broadcast(cut.drop("_cut"))
+        return F.broadcast(pieces.select("_slice", "_group", carried.alias("_carried")))
 
 
 def _boxed(value: Column) -> Column:

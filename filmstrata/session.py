@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which would hide a hot partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run generates more classes than the hundred that Spark keeps, and would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # By default, listing the final fact would start a task for each of its hundreds of partitions.

@@ -7,7 +7,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.values import DECIMAL, INTEGER, LIST, NUMBERS, TEXT, parse, present
+from filmstrata.functions.values import DECIMAL, INTEGER, LIST, NUMBERS, TEXT, is_bad_number, parse
+
+
+class BadNumber(ValueError):
+    """A numeric column holds a value that is neither missing nor a number."""
 
 
 @dataclass(frozen=True)
@@ -38,18 +42,22 @@ class Feed:
     def with_types(self, **types: str) -> "Feed":
         return replace(self, columns={**self.columns, **types})
 
-    def typed(self, rows: DataFrame, *, strict: bool = False) -> DataFrame:
-        """Delivered rows with their silver types. A bad number becomes null, or fails the job if ``strict``."""
-        values = self._values | {name: self._strict_number(name) for name in self.numbers if strict}
-        return rows.select(*values.values(), *self.envelope)
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Delivered rows with their silver types. A value that is no number becomes null."""
+        return rows.select(*self._values, *self.envelope)
 
-    @cached_property
-    def _values(self) -> dict[str, Column]:
-        return {name: parse(name, kind).alias(name) for name, kind in self.columns.items()}
+    def check_numbers(self, rows: DataFrame) -> None:
+        """Raise ``BadNumber`` if typing would turn a present value into null. Reads only the numeric columns."""
+        faults = [
+            F.when(is_bad_number(name, kind), F.concat(F.lit(f"{self.table}.{name} is not a number: "), name))
+            for name, kind in self.numbers.items()
+        ]
+        if faults and (found := rows.select(F.coalesce(*faults).alias("fault")).dropna().first()):
+            raise BadNumber(found.fault)
 
-    def _strict_number(self, name: str) -> Column:
-        refusal = F.raise_error(F.concat(F.lit(f"{self.table}.{name} is not a number: "), F.col(name)))
-        return F.coalesce(parse(name, self.columns[name]), F.when(present(name).isNotNull(), refusal)).alias(name)
+    @cached_property
+    def _values(self) -> list[Column]:
+        return [parse(name, kind).alias(name) for name, kind in self.columns.items()]
 
 
 TITLE_BASICS = Feed(

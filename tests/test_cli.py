@@ -64,7 +64,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(find_jobs())
     assert listed["gold_dim_titles"] == "The title dimension."
-    assert "stored_gold" not in listed
+    assert not {"stored_gold", "read_lines"} & set(listed)
 
 
 @pytest.mark.parametrize("arguments", [["refresh"], ["run", "unknown", "--extracts", "x"], ["sql", "1", "--conf", "x"]])

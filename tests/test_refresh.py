@@ -9,6 +9,7 @@ from filmstrata.layers.reports import catalog_inventory, text_columns
 from filmstrata.layers.serving import resolved_fact
 from filmstrata.plans.journal import Journal
 from filmstrata.plans.refresh import Lakehouse, refresh
+from filmstrata.sources.feeds import BadNumber
 from tests.catalogue import DELIVERY, write_delivery
 from tests.support import bag, data_files
 
@@ -64,12 +65,12 @@ def test_a_wrong_header_stops_the_later_stages(house, tmp_path):
     assert house.silver.tables() == []
 
 
-def test_a_bad_number_stops_only_a_strict_run(house, tmp_path):
+def test_a_bad_number_stops_only_a_strict_run_which_keeps_the_earlier_table(house, tmp_path):
     deliveries = write_delivery(tmp_path, DELIVERY | {"title_ratings": [("tt1", "7,5", "200")]})
-    with pytest.raises(Exception, match="title_ratings.averageRating is not a number: 7,5"):
-        refresh(house, deliveries, strict=True)
+    refresh(house, deliveries, stages=["raw", "bronze", "silver"])
+    with pytest.raises(BadNumber, match="title_ratings.averageRating is not a number: 7,5"):
+        refresh(house, stages=["silver", "gold"], strict=True)
     assert house.gold.tables() == []
-    refresh(house, stages=["silver"])
     assert bag(house.silver.read("title_ratings")) == bag([("tt1", None, 200)])
 
 
