@@ -35,7 +35,8 @@ def _session(args: Namespace) -> SparkSession:
 
 
 def _house(args: Namespace) -> Lakehouse:
-    return Lakehouse.under(_session(args), args.root, args.prefix)
+    house = Lakehouse.under(_session(args), args.root, args.prefix)
+    return replace(house, raw_folder=args.raw_folder or house.raw_folder)
 
 
 def _journal(spark: SparkSession, args: Namespace) -> Journal | None:
@@ -149,6 +150,7 @@ def _parser() -> ArgumentParser:
     house = ArgumentParser(add_help=False, parents=[cluster])
     house.add_argument("--root", required=True, help="folder of the lakehouse")
     house.add_argument("--prefix", default="catalogue", help="start of the database names")
+    house.add_argument("--raw-folder", help="folder of the raw files, if not <root>/raw")
 
     resumable = ArgumentParser(add_help=False)
     resumable.add_argument("--run-id", help="name of this run; give it again to resume the run")

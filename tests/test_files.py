@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from filmstrata.layers.raw import NoFeedFiles, feed_inventory, land_folder, land_lines
+from filmstrata.layers.raw import LeftoverParts, NoFeedFiles, feed_inventory, land_folder, land_lines
 from filmstrata.sources.delimited import HeaderError, read_delimited, read_feed
 from filmstrata.sources.feeds import TITLE_RATINGS
 from filmstrata.sources.lines import LINES_SCHEMA, read_lines
@@ -58,6 +58,16 @@ def test_a_folder_is_landed_without_its_stray_files(spark, tmp_path):
     assert bag(feed_inventory(spark, str(tmp_path / "raw"))) == bag([("one", 1, 4), ("two", 2, 6)])
 
 
+def test_parts_of_two_deliveries_are_never_mixed(spark, tmp_path):
+    earlier = {"one.tsv": b"a\n", "two.tsv/part-0": b"a\n", "two.tsv/part-1": b"a\n"}
+    raw_folder = written(tmp_path / "raw", earlier)
+    with pytest.raises(LeftoverParts, match="two.tsv/part-1"):
+        land_folder(spark, written(tmp_path / "in", {"two.tsv/part-0": b"b\n"}), raw_folder)
+    assert contents(tmp_path / "raw") == earlier
+    land_folder(spark, written(tmp_path / "in", {"two.tsv/part-1": b"b\n"}), raw_folder)
+    assert contents(tmp_path / "raw") == earlier | contents(tmp_path / "in")
+
+
 def test_a_delivery_without_feed_files_is_an_error(spark, tmp_path):
     with pytest.raises(NoFeedFiles):
         land_folder(spark, written(tmp_path / "in", {"notes.txt": b"x"}), str(tmp_path / "raw"))
