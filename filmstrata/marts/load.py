@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from filmstrata.marts import genres, people, regions, series, titles
 from filmstrata.operators.dedup import one_per_id
+from filmstrata.operators.sizing import bucket_count
 from filmstrata.plans.journal import Journal, run_steps
-from filmstrata.session import shuffle_tasks
 from filmstrata.sinks.tables import Layer, Tables
 from filmstrata.sources.feeds import (
     NAME_BASICS,
@@ -65,10 +65,11 @@ def load_marts(
     if unknown := sorted(set(names) - set(MARTS)):
         raise ValueError(f"unknown marts {unknown}")
     bucketed = [feed for feed in _ONE_ROW_PER_ID if any(feed in MARTS[name][1] for name in names)]
+    buckets = max((bucket_count(silver.read(feed.table)) for feed in bucketed), default=0)
 
     def store_by_id(feed: Feed) -> None:
         rows = one_per_id(silver.read(feed.table), *feed.columns)
-        marts.write_bucketed(bucketed_name(feed), rows, feed.id_column, shuffle_tasks(marts.spark))
+        marts.write_bucketed(bucketed_name(feed), rows, feed.id_column, buckets)
 
     def source(feed: Feed) -> DataFrame:
         return marts.read(bucketed_name(feed)) if feed in bucketed else silver.read(feed.table)

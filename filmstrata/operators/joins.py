@@ -17,20 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.concurrency import run_together
-from filmstrata.operators.sizing import fits_broadcast
+from filmstrata.operators.sizing import fits_broadcast, input_bytes
 from filmstrata.session import shuffle_tasks
 
 SALT = "_salt"
 
-_PROBE_FRACTION = 0.01
-_MIN_SIGHTINGS = 20
 _PIECES_PER_TASK = 4
+_PROBE_BYTES_PER_PIECE = 32 << 10
+_BLIND_PROBE_FRACTION = 0.01
+_MIN_SIGHTINGS = 20
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _probe_fraction(rows: DataFrame, pieces: int) -> float:
+    """A fraction that gives about a thousand rows per piece, however large the input is."""
+    size = input_bytes(rows)
+    return _BLIND_PROBE_FRACTION if size is None else min(1.0, pieces * _PROBE_BYTES_PER_PIECE / max(size, 1))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a join key that would overload a task, and how many pieces each is cut into."""
@@ -44,7 +51,7 @@ class HotKeys:
         keys = rows.select(*_names(on))
         most = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
         counts = (
-            keys.sample(_PROBE_FRACTION, seed=1)
+            keys.sample(_probe_fraction(keys, most), seed=1)
             .select(F.struct("*").alias("key"))
             .rollup("key")
             .agg(F.count("*").alias("seen"))
@@ -53,8 +60,10 @@ class HotKeys:
             .take(most + 1)
         )
         # The rollup's total sorts first.
-        needed = {tuple(row.key): most * row.seen / counts[0].seen for row in counts[1:]}
-        return cls(keys.schema, {key: 2 ** math.ceil(math.log2(count)) for key, count in needed.items() if count > 1})
+        total = counts[0].seen if counts else 0
+        piece = max(total / most, _MIN_SIGHTINGS)
+        hot = {tuple(key): 2 ** math.ceil(math.log2(seen / piece)) for key, seen in counts[1:] if seen > piece}
+        return cls(keys.schema, hot)
 
     @cached_property
     def piece_count(self) -> Column:
@@ -64,7 +73,7 @@ class HotKeys:
         """
         cut_into = defaultdict(list)
         for values, pieces in self.pieces.items():
-            cut_into[pieces].append(self._literal(values))
+            cut_into[pieces].append(F.struct(*map(F.lit, values)).cast(self.key))
         key = F.struct(*self.key.names)
         return F.coalesce(*(F.when(key.isin(hot), pieces) for pieces, hot in cut_into.items()), F.lit(1))
 
@@ -83,9 +92,6 @@ class HotKeys:
         pieces = F.explode(F.sequence(F.lit(0), self.piece_count - 1)) if self.pieces else F.lit(0)
         return rows.withColumn(salt, pieces)
 
-    def _literal(self, values: tuple) -> Column:
-        return F.struct(*(F.lit(value).cast(part.dataType).alias(part.name) for part, value in zip(self.key, values)))
-
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], skew: HotKeys | DataFrame | None) -> HotKeys:
     return skew if isinstance(skew, HotKeys) else HotKeys.find(rows if skew is None else skew, on)

@@ -1,7 +1,15 @@
 """Size checks that read Spark's plan statistics and run no job."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+from filmstrata.session import shuffle_tasks
+
+_BUCKET_BYTES = 256 << 20
+_MIN_BUCKETS = 4
+_MAX_BUCKETS = 16384
+
 
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -16,12 +24,22 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _bytes(frame._jdf.queryExecution().optimizedPlan()) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The total size of the sources that ``frame`` reads."""
+def input_bytes(frame: DataFrame) -> int | None:
+    """The total size of the sources that ``frame`` reads, or ``None`` if Spark does not know it."""
     sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_bytes(sources.apply(i)) for i in range(sources.size()))
+    size = sum(_bytes(sources.apply(i)) for i in range(sources.size()))
+    return size if size < _settings(frame).defaultSizeInBytes() else None
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether the sources of ``frame`` are known to hold no more than one scan task may read."""
+    size = input_bytes(frame)
+    return size is not None and size <= _settings(frame).filesMaxPartitionBytes()
 
 
-def input_splits(frame: DataFrame) -> int:
-    """How many full scan tasks the sources of ``frame`` fill."""
-    return input_bytes(frame) // _settings(frame).filesMaxPartitionBytes()
+def bucket_count(frame: DataFrame) -> int:
+    """About one bucket per 256 MB that ``frame`` is read from, or one per shuffle task if that is unknown."""
+    size = input_bytes(frame)
+    if size is None:
+        return shuffle_tasks(frame.sparkSession)
+    return min(max(math.ceil(size / _BUCKET_BYTES), _MIN_BUCKETS), _MAX_BUCKETS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata import filesystem
-from filmstrata.operators.sizing import input_splits
+from filmstrata.operators.sizing import fits_one_task
 from filmstrata.session import shuffle_tasks
 from filmstrata.workspace import ScratchFolder
 
@@ -34,7 +34,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     execution does that and sizes the files. A small one it would leave to a single task, however many
     files that means, so a small input is cut into a few equal ranges.
     """
-    is_large = input_splits(rows) > 0
+    is_large = not fits_one_task(rows)
     if is_large and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", *columns)
     tasks = shuffle_tasks(rows.sparkSession) if is_large else _SMALL_INPUT_TASKS

@@ -2,16 +2,14 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
-from unittest import mock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmstrata.operators import joins
 from filmstrata.sources.extracts import Extracts
 
 
@@ -74,9 +72,6 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
-@contextmanager
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and common keys are salted."""
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with mock.patch.object(joins, "_PROBE_FRACTION", 1.0):
-            yield
+def as_if_large(spark: SparkSession) -> AbstractContextManager:
+    """Make small tables take the paths of large ones: no table is broadcast, so common keys are salted."""
+    return configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
