@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.learning.evaluation import genre_hit_rate, rating_error
 from filmstrata.learning.features import is_held_out
 from filmstrata.learning.missing_genres import predict_genres
 from filmstrata.learning.segments import people_segments
@@ -22,6 +23,12 @@ def learn_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
     return predict_genres(extracts.titles, extracts.credits)
 
 
+def learn_held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the predicted ratings and suggested genres can be trusted, measured on held-out titles."""
+    ratings = rating_error(learn_title_rating(spark, folder))
+    return ratings.unionByName(genre_hit_rate(learn_missing_genres(spark, folder), Extracts(spark, folder).titles))
+
+
 def learn_people_segments(spark: SparkSession, folder: str) -> DataFrame:
     """People in eight segments by the mix of genres they work in."""
     extracts = Extracts(spark, folder)

@@ -207,6 +207,8 @@ class Layer:
             self._describe(table, replace(descriptor, schema=widened))
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({StructType(added).toDDL()})")
         rows.select(*map(quoted, self.read(table).columns)).write.insertInto(self.sql_name(table))
+        # The rows of a stream's batch belong to a copy of the session, and the insert tells only that one.
+        self.refresh(table)
         return self.read(table)
 
     def _store(self, table: str, rows: DataFrame, descriptor: Descriptor) -> DataFrame:

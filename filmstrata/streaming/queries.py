@@ -31,9 +31,9 @@ def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_title_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fact of titles by genre with the newest rating that the stream brought."""
     extracts, gold = Extracts(spark, folder), stored_gold(spark, folder, "dim_genres")
-    fact = ratings.store_live_fact(gold, extracts.titles, extracts.ratings, gold.read("dim_genres"))
+    ratings.store_live_fact(gold, extracts.titles, extracts.ratings, gold.read("dim_genres"))
     _run(spark, folder, partial(ratings.start_fact_upsert, gold=gold), RATING_UPDATES)
-    return fact.rows().drop("exported_at")
+    return ratings.live_fact(gold).drop("exported_at")
 
 
 def stream_daily_genre_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,19 @@ from filmstrata.learning.title_rating import predict_ratings
 from tests.support import Network, bag, frame, genres_of
 
 
-def test_predicted_ratings_beat_the_mean(spark, sample):
+@pytest.fixture(scope="module")
+def reported(spark, sample) -> dict[str, tuple]:
+    return {row.measure: row[1:] for row in queries.learn_held_out_scores(spark, sample.folder).collect()}
+
+
+def test_predicted_ratings_beat_the_mean(spark, sample, reported):
     found = queries.learn_title_rating(spark, sample.folder).toPandas()
     train, test = found[found.subset == "train"], found[found.subset == "test"]
-    error = np.linalg.norm(test.actual_rating - test.predicted_rating)
+    guesses = test.predicted_rating, train.actual_rating.mean()
+    error, obvious_error = (np.sqrt(np.mean((test.actual_rating - guess) ** 2)) for guess in guesses)
     assert len(test) >= 200 and found.predicted_rating.between(1, 10).all()
-    assert error <= 0.92 * np.linalg.norm(test.actual_rating - train.actual_rating.mean())
+    assert error <= 0.92 * obvious_error
+    assert reported["rating_error"] == pytest.approx((len(test), error, obvious_error))
 
 
 def test_held_out_ratings_do_not_change_a_prediction(odd):
@@ -41,13 +48,14 @@ def test_one_training_rating_is_predicted_for_all_and_none_for_none(spark, odd,
         assert {row.predicted_rating for row in predict_ratings(odd.titles, ratings).collect()} == {expected}
 
 
-def test_suggested_genres_beat_the_commonest_genre(spark, sample):
+def test_suggested_genres_beat_the_commonest_genre(spark, sample, reported):
     genres = genres_of(sample)
     training = Counter(genre for tconst, own in genres.items() if tconst[-1] not in "01" for genre in own)
     test = queries.learn_missing_genres(spark, sample.folder).where("subset = 'test'").collect()
     hits = np.mean([row.predicted_genre in genres[row.tconst] for row in test])
-    assert len(test) >= 300
-    assert hits >= 0.10 + np.mean([max(training, key=training.get) in genres[row.tconst] for row in test])
+    obvious_hits = np.mean([max(training, key=training.get) in genres[row.tconst] for row in test])
+    assert len(test) >= 300 and hits >= 0.10 + obvious_hits
+    assert reported["genre_hit_rate"] == pytest.approx((len(test), hits, obvious_hits))
 
 
 def test_held_out_genres_do_not_change_a_suggestion(odd, large):

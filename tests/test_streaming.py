@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from filmstrata.layers.gold import load_gold
+from filmstrata.layers.gold import genre_dimension, load_gold
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import RATING_UPDATES, TITLE_EPISODE, TITLE_UPDATES
@@ -82,6 +82,21 @@ def test_an_older_update_never_overwrites_a_newer_one(deliver, layer):
     assert bag(fact.select("tconst", "genre_id", "numVotes", "update_id")) == bag(expected)
 
 
+def test_few_updates_are_visible_at_once_but_rewrite_the_fact_only_when_they_add_up(spark, layer, tmp_path):
+    extracts, landing = Extracts(spark, write_extracts(tmp_path, DELIVERY)), str(tmp_path / "landing")
+    fact = ratings.store_live_fact(layer, extracts.titles, extracts.ratings, genre_dimension(extracts.titles))
+
+    def live_and_written_votes(row: tuple) -> list:
+        frame(spark, RATING_UPDATES.delivered_schema, [row]).write.mode("append").parquet(landing)
+        updates = spark.readStream.schema(RATING_UPDATES.delivered_schema).parquet(landing)
+        ratings.start_fact_upsert(updates, layer, rewrite_at=0.5).awaitTermination()
+        return [rows.where("tconst = 'tt1'").first().numVotes for rows in (ratings.live_fact(layer), fact.rows())]
+
+    assert live_and_written_votes(update(1, 30, "300")) == [300, 200]
+    assert live_and_written_votes(update(2, 0, "250")) == [300, 300]
+    assert layer.read(ratings.WAITING).isEmpty()
+
+
 def test_a_late_update_counts_on_its_own_day_and_its_title_once(deliver):
     deliver(ratings.DAILY_ACTIVITY, [update(1, 0, tconst="tt2"), update(2, 60, tconst="tt9")])
     days = deliver(ratings.DAILY_ACTIVITY, [update(1, 0, tconst="tt2"), update(3, 59, tconst="tt2", rating="6")])
