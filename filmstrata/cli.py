@@ -19,6 +19,7 @@ from filmstrata.session import ObjectStore, build_session
 from filmstrata.sinks.targets import CatalogTarget
 from filmstrata.sources.feeds import BY_TABLE, CORE_FEEDS, RATING_UPDATES, TITLE_UPDATES, Feed
 from filmstrata.sources.lines import read_lines
+from filmstrata.streaming.feed_files import ingest_landed_files
 from filmstrata.streaming.live import STREAM_JOBS, start_stream_job
 
 _LAYERS = ("bronze", "silver", "gold", "marts", "quality")
@@ -55,8 +56,15 @@ def _refresh(args: Namespace) -> None:
     house = _house(args)
     if args.serve_to:
         catalog, _, namespace = args.serve_to.partition(".")
-        properties = dict(args.table_property)
-        target = CatalogTarget(house.spark, catalog, namespace or args.prefix, args.provider, properties)
+        target = CatalogTarget(
+            house.spark,
+            catalog,
+            namespace or args.prefix,
+            provider=args.provider,
+            table_properties=dict(args.table_property),
+            partitioned=args.partitioned,
+            upper_case=args.upper_case,
+        )
         house = replace(house, serving=target)
     refresh(
         house,
@@ -100,6 +108,12 @@ def _check(args: Namespace) -> None:
         raise SystemExit(f"failed checks: {', '.join(failed)}")
 
 
+def _ingest(args: Namespace) -> None:
+    """Append the files of one feed that landed since the last call to bronze and silver."""
+    house = _house(args)
+    ingest_landed_files(args.landing, BY_TABLE[args.feed], house.bronze, house.silver)
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current from the update files that land in a folder."""
     house = _house(args)
@@ -177,6 +191,8 @@ def _parser() -> ArgumentParser:
     option("--serve-to", metavar="CATALOG.NAMESPACE", help="serve from this external database")
     option("--provider", help="table provider of the external database's connector")
     option("--table-property", **settings, help="for the connector; may use {sort_by} and {partition_by}")
+    option("--partitioned", action="store_true", help="the connector takes PARTITIONED BY")
+    option("--upper-case", action="store_true", help="the database folds table names to capitals")
 
     option = command("catch-up", _catch_up, house)
     option("--rating-updates", nargs="+", default=[], metavar="PARQUET")
@@ -189,6 +205,10 @@ def _parser() -> ArgumentParser:
     option("--only", nargs="+", choices=CHECKS, default=CHECKS, metavar="CHECK", help="any of: %(choices)s")
     option("--fail-on", nargs="+", choices=CHECKS, default=[], metavar="CHECK", help="fail if these find anything")
 
+    option = command("ingest", _ingest, house)
+    option("feed", choices=BY_TABLE)
+    option("--landing", required=True, help="folder in which the feed's .tsv files land")
+
     option = command("stream", _stream, house)
     option("job", choices=STREAM_JOBS)
     option("--landing", required=True, help="folder with the subfolders rating_updates and title_updates")

@@ -187,9 +187,9 @@ class Layer:
         descriptor = Descriptor(rows.schema, bucket_by=key, buckets=buckets)
         return self._store(table, rows.repartition(buckets, key), descriptor)
 
-    def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: Any) -> None:
         """Start a new table without rows."""
-        descriptor = Descriptor(_partitions_last(schema, partition_by), partition_by)
+        descriptor = Descriptor(_partitions_last(schema, partition_by), partition_by, properties)
         with self._declaring(table, self.path(table), descriptor):
             self._describe(table, descriptor)
 

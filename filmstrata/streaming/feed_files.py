@@ -11,7 +11,11 @@ from filmstrata.streaming.batches import resumable
 
 def _append(stream: DataFrame, layer: Layer, table: str, interval: str | None) -> StreamingQuery:
     if not layer.has(table):
-        layer.create(table, stream.schema)
+        layer.create(table, stream.schema, streamed=True)
+    stored = layer.descriptor(table)
+    # Readers of a streamed folder see only the files that the stream wrote.
+    if stored is None or "streamed" not in stored.properties:
+        raise ValueError(f"{layer.sql_name(table)} was loaded in a batch; streaming into it would hide its rows")
     writer = resumable(stream, layer, table, interval).format("parquet").option("compression", "snappy")
     return writer.start(layer.path(table))
 

@@ -4,6 +4,7 @@ import pytest
 
 from filmstrata.cli import main
 from filmstrata.jobs import find_jobs
+from filmstrata.sinks.targets import CatalogTarget
 from filmstrata.sources.feeds import RATING_UPDATES
 from tests.catalogue import START, write_delivery
 from tests.support import bag, frame
@@ -51,6 +52,21 @@ def test_a_lakehouse_is_built_updated_and_queried(spark, run, tmp_path, capsys):
     assert "people_known_for_title" in capsys.readouterr().out
 
 
+def test_the_star_is_served_from_an_external_database(spark, run, tmp_path):
+    database = CatalogTarget.embedded(spark)
+    serve_to = ["--serve-to", f"{database.catalog}.{database.namespace}", "--upper-case"]
+    run("refresh", "--deliveries", write_delivery(tmp_path / "in"), "--outer", *serve_to)
+    assert bag(database.read("fact_final").select("tconst")) == {("tt1",): 4, ("tt2",): 1, ("tt3",): 1}
+
+
+def test_feed_files_are_ingested_once_across_sessions(spark, run, tmp_path):
+    for drop in ("first", "second"):
+        write_delivery(tmp_path / "in" / drop, {"title_ratings": [(drop, "7.5", "10")]})
+        run("ingest", "title_ratings", "--landing", str(tmp_path / "in"))
+    run("sql", "SELECT * FROM title_ratings", "--layer", "silver", "--output", str(tmp_path / "out"))
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([("first", 7.5, 10), ("second", 7.5, 10)])
+
+
 def test_a_job_runs_on_extracts_and_never_overwrites_its_output(spark, odd, tmp_path):
     arguments = ["run", "genre_names", "--extracts", odd.folder, "--output", str(tmp_path / "genres")]
     main(arguments)

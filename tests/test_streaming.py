@@ -147,3 +147,9 @@ def test_each_landed_file_reaches_bronze_and_silver_once(spark, layer, tmp_path)
         stored = ingest_landed_files(str(tmp_path), TITLE_EPISODE, layer, silver)
     assert bag(stored) == {("tt2", '"tt1', 1, None): 3, ("tt3", None, None, 2): 1}
     assert bag(layer.read(TITLE_EPISODE.table)) == {first: 3, ("tt3", None, None, "2"): 1}
+
+
+def test_a_table_from_a_batch_load_is_not_streamed_into(odd, layer, tmp_path):
+    layer.write(TITLE_EPISODE.table, odd.delivered(TITLE_EPISODE))
+    with pytest.raises(ValueError, match="would hide its rows"):
+        ingest_landed_files(str(tmp_path), TITLE_EPISODE, layer, layer)
