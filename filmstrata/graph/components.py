@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.graph.network import PERSON, TITLE, CreditNetwork, relabelled
-from filmstrata.operators.joins import lookup_join
+from filmstrata.graph.network import PERSON, TITLE, relabelled
+from filmstrata.operators.joins import distinct_with_totals, lookup_join
 from filmstrata.workspace import ScratchTable, materialize
 
 
@@ -49,18 +49,12 @@ def component_labels(links: DataFrame) -> DataFrame:
 
 def people_components(credits: DataFrame) -> DataFrame:
     """Each person's component, named by its smallest person id, with its numbers of people and titles."""
-    network = CreditNetwork.of(credits)
     # Linking a title's people to one of them connects them all with one link each.
-    anchors = materialize(network.edges.groupBy(TITLE).agg(F.min(PERSON).alias("anchor")), "anchors")
-    anchored = lookup_join(network.edges, anchors, TITLE, skew=network.hot[TITLE])
-    labels = component_labels(anchored.select(PERSON, "anchor").toDF("a", "b"))
+    anchored = distinct_with_totals(credits.select(TITLE, PERSON).dropna(), TITLE, anchor=F.min(PERSON))
+    anchored = materialize(anchored.select(PERSON, "anchor"), "anchored")
+    labels = component_labels(anchored.toDF("a", "b"))
 
-    people = (
-        network.edges.select(PERSON, F.lit(0).alias("anchored"))
-        .union(anchors.select("anchor", F.lit(1)))
-        .groupBy(PERSON)
-        .agg(F.sum("anchored").alias("anchored"))
-    )
+    people = anchored.groupBy(PERSON).agg(F.count_if(F.col(PERSON) == F.col("anchor")).alias("anchored"))
     members = materialize(relabelled(people.withColumn("label", F.col(PERSON)), "label", labels), "members")
     components = members.groupBy("label").agg(
         F.min(PERSON).alias("component_id"), F.count("*").alias("people"), F.sum("anchored").alias("titles")

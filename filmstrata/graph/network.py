@@ -5,6 +5,7 @@ other, and a step costs the same for one title with a million credits as for a m
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,12 @@ class CreditNetwork:
     def of(cls, credits: DataFrame) -> "CreditNetwork":
         # With the null checks spelled out, every step scans the edges by the same plan, which Spark can reuse.
         is_edge = F.col(TITLE).isNotNull() & F.col(PERSON).isNotNull()
-        edges = materialize(credits.select(TITLE, PERSON).where(is_edge).distinct(), "edges").where(is_edge)
-        people, titles = run_together(
-            edges.sparkSession, [lambda: HotKeys.find(edges, PERSON), lambda: HotKeys.find(edges, TITLE)]
-        )
-        return cls(edges, {PERSON: people, TITLE: titles})
+        pairs, sides = credits.select(TITLE, PERSON).where(is_edge), (PERSON, TITLE)
+        hot = dict(zip(sides, run_together(pairs.sparkSession, [partial(HotKeys.find, pairs, side) for side in sides])))
+        if not hot[TITLE].pieces:
+            # With the edges of a title in one file, whatever is gathered per title shrinks before it is shuffled.
+            pairs = pairs.repartition(TITLE)
+        return cls(materialize(pairs.distinct(), "edges").where(is_edge), hot)
 
     def send(self, values: DataFrame, side: str) -> DataFrame:
         """Each edge with the ``values`` of its node on ``side``.

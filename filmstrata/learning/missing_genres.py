@@ -7,8 +7,17 @@ from filmstrata.functions.values import distinct_items, or_empty
 from filmstrata.learning.features import description_traits, is_held_out, trait
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.ranking import number_rows
 from filmstrata.workspace import materialize
 
+# A row of the model holds the weights of a block of genres. The usual genres all fit in the first block.
+_BLOCK_SIZE = 32
+_SLOTS = [f"weight_{slot}" for slot in range(_BLOCK_SIZE)]
+# Weights are whole numbers, so their sums do not depend on the order of the rows.
+_WEIGHT_UNITS = 1_000_000
+# The trait that every title has. Its weights are the priors.
+_ANY_TITLE = 0
+
 
 def _examples(titles: DataFrame) -> DataFrame:
     """Each title with its ``subset`` and own ``traits``. Only training titles keep their ``genres``."""
@@ -25,38 +34,54 @@ def _examples(titles: DataFrame) -> DataFrame:
     )
 
 
+def _traits(examples: DataFrame, credits: DataFrame) -> DataFrame:
+    """A row for each word, description and person of a title, with the hash of that ``trait``."""
+    labelled, team = examples.drop("traits"), credits.select("tconst", "nconst").dropna()
+    by_person = lookup_join(team, labelled, "tconst", distinct=True).withColumn("trait", trait("person", "nconst"))
+    by_description = examples.withColumn("trait", F.explode("traits"))
+    columns = [*labelled.columns, F.xxhash64("trait").alias("trait")]
+    return by_description.select(*columns).union(by_person.select(*columns))
+
+
+def _genres(examples: DataFrame) -> DataFrame:
+    """The training genres with their ``prior``, numbered from 0 with the commonest first."""
+    sizes = examples.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    prior = F.col("count") / examples.agg(F.sum(F.array_size("genres"))).scalar()
+    priors = sizes.select("genre", prior.alias("prior"), (-F.col("count")).alias("rarity"))
+    return number_rows(priors, ["rarity", "genre"], "genre_no", first=0).drop("rarity")
+
+
+def _model(training: DataFrame, genres: DataFrame, smoothing: float) -> DataFrame:
+    """For each trait and ``block`` of genres, what the trait adds to their scores; null where it adds nothing."""
+    seen = training.select("trait", F.explode("genres").alias("genre"))
+    counts = lookup_join(seen.groupBy("trait", "genre").count(), genres, "genre", skew=seen)
+    weights = counts.select("trait", "genre_no", F.log1p(F.col("count") / (smoothing * F.col("prior"))).alias("weight"))
+    weights = weights.union(genres.select(F.lit(_ANY_TITLE), "genre_no", F.log("prior")))
+    number, units = F.col("genre_no"), (F.col("weight") * _WEIGHT_UNITS).cast("long")
+    return weights.groupBy("trait", F.floor(number / _BLOCK_SIZE).alias("block")).agg(
+        *(F.max(F.when(number % _BLOCK_SIZE == slot, units)).alias(name) for slot, name in enumerate(_SLOTS))
+    )
+
+
 def predict_genres(titles: DataFrame, credits: DataFrame, smoothing: float = 20.0) -> DataFrame:
     """The likeliest genre of each held-out title (``test``) and each title without genres (``unlabelled``).
 
     Each trait's genre counts are padded with ``smoothing`` titles of the average genre mix. A genre
-    never seen with a trait then adds the same to every score, so only observed pairs need a row.
+    never seen with a trait then adds the same to every score, so only observed pairs need a weight.
     """
     examples = materialize(_examples(titles), "examples")
-    labelled, team = examples.drop("traits"), credits.select("tconst", "nconst").dropna()
-    by_person = lookup_join(team, labelled, "tconst", distinct=True).withColumn("trait", trait("person", "nconst"))
-    by_description = examples.withColumn("trait", F.explode("traits"))
-    columns = [*labelled.columns, F.xxhash64("trait").alias("trait")]
-    traits = materialize(by_description.select(*columns).union(by_person.select(*columns)), "traits")
+    traits, genres = materialize(_traits(examples, credits), "traits"), _genres(examples)
+    is_training, title = F.col("subset") == "train", ["tconst", "subset"]
+    model = _model(traits.where(is_training), genres, smoothing)
 
-    genre, is_training = F.explode("genres").alias("genre"), F.col("subset") == "train"
-    sizes = examples.select(genre).groupBy("genre").count()
-    priors = materialize(
-        sizes.select("genre", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")), "priors"
-    )
-    seen = traits.where(is_training).select("trait", genre)
-    weights = lookup_join(seen.groupBy("trait", "genre").count(), priors, "genre", skew=seen).select(
-        "trait", "genre", F.log1p(F.col("count") / (smoothing * F.col("prior"))).alias("weight"), "prior"
-    )
+    asked = traits.select(*title, "trait").union(examples.select(*title, F.lit(_ANY_TITLE))).where(~is_training)
+    top_score = F.array_max("scores")
+    top_genre = F.col("block") * _BLOCK_SIZE + F.array_position("scores", top_score) - 1
     best = (
-        lookup_join(traits.where(~is_training).select("tconst", "trait"), weights, "trait")
-        .groupBy("tconst", "genre")
-        .agg(F.round(F.log(F.max("prior")) + F.sum("weight"), 9).alias("score"))
-        .groupBy("tconst")
-        .agg(F.max(F.struct("score", "genre"))["genre"].alias("genre"))
-    )
-    commonest = priors.agg(F.max(F.struct("prior", "genre"))["genre"]).scalar()
-    return (
-        labelled.where(~is_training)
-        .join(best, "tconst", "left")
-        .select("tconst", "subset", F.coalesce("genre", commonest).alias("predicted_genre"))
+        lookup_join(asked, model, "trait", "left")
+        .groupBy(*title, "block")
+        .agg(F.array(*map(F.sum, _SLOTS)).alias("scores"))
+        .groupBy(*title)
+        .agg(F.max_by(top_genre, F.struct(top_score, -top_genre)).alias("genre_no"))
     )
+    return lookup_join(best, genres, "genre_no", "left").select(*title, F.col("genre").alias("predicted_genre"))

@@ -12,13 +12,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.concurrency import run_together
 from filmstrata.operators.sizing import fits_broadcast, input_bytes
 from filmstrata.session import shuffle_tasks
+from filmstrata.workspace import materialize
 
 SALT = "_salt"
 
@@ -135,6 +136,22 @@ def lookup_join(
     return (rows.repartition(*on).distinct() if distinct else rows).join(lookup, on, how)
 
 
+def distinct_with_totals(rows: DataFrame, on: str | Sequence[str], **totals: Column) -> DataFrame:
+    """Each distinct row that has a key, with aggregates over the distinct rows of that key.
+
+    Unless a key is hot, one shuffle both drops the copies and brings each key's rows together.
+    """
+    on = _names(on)
+    rows = rows.dropna(subset=on)
+    hot = HotKeys.find(rows, on)
+    if hot.pieces:
+        rows = materialize(rows.distinct(), "distinct")
+        per_key = rows.groupBy(*on).agg(*(total.alias(name) for name, total in totals.items()))
+        return lookup_join(rows, per_key, on, skew=hot).select(*rows.columns, *totals)
+    of_key = Window.partitionBy(*on)
+    return rows.repartition(*on).distinct().withColumns({name: total.over(of_key) for name, total in totals.items()})
+
+
 def fan_out_join(
     left: DataFrame,
     right: DataFrame,

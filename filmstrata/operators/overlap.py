@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.bits import bit, has_bit
-from filmstrata.operators.joins import fan_out_join, lookup_join
+from filmstrata.operators.joins import distinct_with_totals, fan_out_join, lookup_join
 from filmstrata.operators.ranking import number_within, top_per_group
 from filmstrata.workspace import materialize
 
@@ -35,8 +35,9 @@ def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> Da
     """
     if at_least < 2:
         raise ValueError("one shared item would pair all sets that hold it; ask for at least two")
-    members = materialize(members.select(*_MEMBER).dropna().distinct(), "members")
-    entries = lookup_join(members, _frequencies(members).join(values, "item", "left"), "item")
+    members = members.select(*_MEMBER).dropna()
+    shareable = distinct_with_totals(members, "item", frequency=F.count("*")).where(F.col("frequency") > 1)
+    entries = lookup_join(shareable, values, "item", "left", skew=members)
     entries = materialize(entries.select("set_id", F.struct("frequency", "item", "value").alias("entry")), "entries")
 
     # A set holds back its commonest items, one fewer than a pair needs. Its signature, one bit per
@@ -69,7 +70,8 @@ def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> Da
         .where(F.col("shared") + F.array_size("open") >= at_least),
         "candidates",
     )
-    confirmed = lookup_join(candidates.select(*pair, "set_id", F.inline("open")), members, _MEMBER, "semi")
+    unconfirmed = candidates.select(*pair, "set_id", F.inline("open"))
+    confirmed = lookup_join(unconfirmed, entries.select("set_id", "entry.item"), _MEMBER, "semi")
     return (
         candidates.select(*pair, "shared", "lowest", "highest")
         .union(confirmed.select(*pair, F.lit(1), "value", "value"))

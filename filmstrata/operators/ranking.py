@@ -37,9 +37,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     """Number all rows by ``order`` without gaps: each range is shifted by the size of the ranges before it."""
     placed = _placed(rows, order, name).rows
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    is_one_range = len(placed.inputFiles()) == 1
+    sizes = {} if is_one_range else dict(placed.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=first))
-    return placed.withColumn(name, F.get(F.lit(starts), range_no) + F.col(name) % (1 << _PLACE_BITS))
+    start = F.lit(first) if is_one_range else F.get(F.lit(starts), range_no)
+    return placed.withColumn(name, start + F.col(name) % (1 << _PLACE_BITS))
 
 
 @dataclass(frozen=True)

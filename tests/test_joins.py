@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import HotKeys, fan_out_join, lookup_join, narrowed
+from filmstrata.operators.joins import HotKeys, distinct_with_totals, fan_out_join, lookup_join, narrowed
 from filmstrata.workspace import materialize
 from tests.support import bag, configured, plan_of
 
@@ -67,6 +67,17 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, lookup):
         assert largest_task_share(fan_out_join(lookup, rows, "key", "left")) < 0.25
 
 
+@pytest.mark.parametrize("is_skewed", [False, True])
+def test_totals_count_copies_once_and_gather_only_small_keys(spark, is_skewed):
+    rows = skewed(spark, 1, "row") if is_skewed else spark.range(ROWS).selectExpr("id % 1000 AS key", "id AS row")
+    totals = rows.groupBy("key").agg(F.count("*"), F.min("row"))
+    with configured(spark, SHUFFLED):
+        found = distinct_with_totals(rows.union(rows), "key", size=F.count("*"), first=F.min("row"))
+        assert bag(found) == bag(rows.join(totals, "key"))
+        assert largest_task_share(found.where("size > 0")) < 0.25
+        assert ("Window" in plan_of(found)) != is_skewed
+
+
 def test_a_lookup_is_broadcast_only_below_the_session_threshold(spark, lookup):
     rows = skewed(spark, 1, "row")
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup, "key", "left"))
