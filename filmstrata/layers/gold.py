@@ -130,28 +130,25 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _waves(outer: bool = False) -> tuple[dict[str, _Recipe], ...]:
-    """The tables of one wave are built side by side, from the stored tables of the waves before."""
-    dimensions = {
+def _recipes(outer: bool = False) -> dict[str, _Recipe]:
+    """Each table is listed after the gold tables that it is built from."""
+    by_genre, links = partial(title_fact, outer=outer), partial(people_fact, outer=outer)
+    return {
         "dim_genres": _Recipe(genre_dimension, ["title_basics"]),
         "dim_professions": _Recipe(profession_dimension, ["name_basics"]),
         "dim_titles": _Recipe(title_dimension, ["title_basics"]),
         "dim_peoples": _Recipe(people_dimension, ["name_basics"]),
-    }
-    by_genre, links = partial(title_fact, outer=outer), partial(people_fact, outer=outer)
-    narrow_facts = {
         "fact_title_related": _Recipe(by_genre, ["title_basics", "title_ratings"], ["dim_genres"]),
         "fact_people_related": _Recipe(links, ["name_basics"], ["dim_professions"]),
-    }
-    wide_tables = {
-        "fact_final": _Recipe(final_fact, gold=[*narrow_facts, "dim_titles"], partition_by=FACT_PARTITIONS),
+        "fact_final": _Recipe(
+            final_fact, gold=["fact_title_related", "fact_people_related", "dim_titles"], partition_by=FACT_PARTITIONS
+        ),
         "title_akas": _Recipe(_unchanged, ["title_akas"]),
         "title_principals": _Recipe(_unchanged, ["title_principals"]),
     }
-    return dimensions, narrow_facts, wide_tables
 
 
-GOLD_TABLES = tuple(table for wave in _waves() for table in wave)
+GOLD_TABLES = tuple(_recipes())
 
 
 def load_gold(
@@ -168,9 +165,10 @@ def load_gold(
     """
     if unknown := sorted(set(tables) - set(GOLD_TABLES)):
         raise ValueError(f"unknown gold tables {unknown}")
-    waves, needed = _waves(outer), set(tables)
-    for wave in reversed(waves):
-        needed.update(source for table in needed & set(wave) for source in wave[table].gold)
+    recipes, needed = _recipes(outer), set(tables)
+    for table, recipe in reversed(recipes.items()):
+        if table in needed:
+            needed.update(recipe.gold)
 
     def build(table: str, recipe: _Recipe) -> None:
         rows = recipe.build(*map(silver.read, recipe.silver), *map(gold.read, recipe.gold))
@@ -178,9 +176,9 @@ def load_gold(
             rows = clustered(rows, recipe.partition_by)
         gold.write(table, rows, partition_by=recipe.partition_by)
 
-    for wave in waves:
-        steps = {f"gold.{table}": partial(build, table, recipe) for table, recipe in wave.items() if table in needed}
-        run_steps(gold.spark, steps, journal)
+    steps = {f"gold.{table}": partial(build, table, recipe) for table, recipe in recipes.items() if table in needed}
+    needs = {f"gold.{table}": [f"gold.{source}" for source in recipe.gold] for table, recipe in recipes.items()}
+    run_steps(gold.spark, steps, journal, needs)
 
 
 def read_fact_slice(gold: Tables, title_type: str, first_year: int, last_year: int, min_votes: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -39,22 +40,41 @@ class Journal:
         filesystem.write_marker(self.spark, filesystem.join(self.folder, step + _SUFFIX), entry)
 
 
-def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], object]], journal: Journal | None) -> None:
-    """Run independent steps side by side, skipping those that the journal records as finished."""
+def _run_step(spark: SparkSession, step: str, work: Callable[[], object], journal: Journal | None) -> None:
+    spark.sparkContext.setJobDescription(step)
+    started = time.monotonic()
+    try:
+        with scratch_scope():
+            work()
+    except Exception:
+        _log.error("%s failed", step)
+        raise
+    seconds = time.monotonic() - started
+    _log.info("%s finished in %.1f s", step, seconds)
+    if journal:
+        journal.record(step, seconds)
 
-    def run(step: str) -> None:
-        spark.sparkContext.setJobDescription(step)
-        started = time.monotonic()
-        try:
-            with scratch_scope():
-                steps[step]()
-        except Exception:
-            _log.error("%s failed", step)
-            raise
-        seconds = time.monotonic() - started
-        _log.info("%s finished in %.1f s", step, seconds)
-        if journal:
-            journal.record(step, seconds)
 
+def run_steps(
+    spark: SparkSession,
+    steps: Mapping[str, Callable[[], object]],
+    journal: Journal | None,
+    needs: Mapping[str, Collection[str]] | None = None,
+) -> None:
+    """Run steps side by side, skipping those that the journal records as finished.
+
+    A step starts once the steps that it ``needs``, which must be listed before it, have succeeded.
+    """
     finished = journal.finished() if journal else set()
-    run_together(spark, [partial(run, step) for step in steps if step not in finished])
+    outcomes: dict[str, Future[bool]] = {step: Future() for step in steps if step not in finished}
+
+    def run_in_turn(step: str) -> None:
+        succeeded = False
+        try:
+            if all(outcomes[earlier].result() for earlier in (needs or {}).get(step, ()) if earlier not in finished):
+                _run_step(spark, step, steps[step], journal)
+                succeeded = True
+        finally:
+            outcomes[step].set_result(succeeded)
+
+    run_together(spark, [partial(run_in_turn, step) for step in outcomes])

@@ -13,10 +13,14 @@ _DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run generates more classes than the hundred that Spark keeps, and would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # By default, listing the final fact would start a task for each of its hundreds of partitions.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A stream runs in a copy of the session. With a class loader of its own, each would compile everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -67,3 +71,9 @@ def build_session(
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List a table's folders with a task per core, not one per folder, unless the session has chosen a number."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))

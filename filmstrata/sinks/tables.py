@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from filmstrata import filesystem
 from filmstrata.operators.sizing import fits_one_task
-from filmstrata.session import shuffle_tasks
+from filmstrata.session import limit_listing_tasks, shuffle_tasks
 from filmstrata.workspace import ScratchFolder
 
 _DESCRIPTOR = "_table.json"
@@ -113,6 +113,9 @@ class Layer:
     database: str
     folder: str
 
+    def __post_init__(self) -> None:
+        limit_listing_tasks(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Layer":
         """A new layer for one run, in the shared scratch folder."""

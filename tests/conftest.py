@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The jobs of a test end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("filmstrata tests", master="local[*]", settings=settings)

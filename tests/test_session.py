@@ -1,9 +1,11 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from filmstrata import filesystem
 from filmstrata.concurrency import run_together
+from filmstrata.plans.journal import Journal, run_steps
 from filmstrata.session import ObjectStore
 from filmstrata.workspace import ScratchFolder, ScratchTable, scratch_scope, shared_folder
 from tests.support import local_path
@@ -54,6 +56,17 @@ def test_a_failure_among_parallel_jobs_is_raised_after_the_others_end(spark):
     assert ended == [10]
 
 
+def test_a_failed_step_holds_back_only_the_steps_that_need_it(spark, tmp_path):
+    ran, journal = [], Journal(spark, str(tmp_path))
+    steps = {step: partial(ran.append, step) for step in ("first", "second", "third", "apart")}
+    needs = {"second": ["first"], "third": ["second"]}
+    with pytest.raises(ZeroDivisionError):
+        run_steps(spark, steps | {"second": lambda: 1 / 0}, journal, needs)
+    assert set(ran) == journal.finished() == {"first", "apart"}
+    run_steps(spark, steps, journal, needs)
+    assert ran[2:] == ["second", "third"]
+
+
 def test_object_store_settings_come_from_the_caller_and_hide_the_secret():
     # The address and keys are made up for the test.
     store = ObjectStore("http://store.example:9000", "made-up-key", "made-up-secret")
