@@ -1,13 +1,17 @@
 """Title changes carried into the stored star between two full gold loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import run_together
 from filmstrata.functions.values import distinct_items
 from filmstrata.incremental.titles import is_delete, last_changes
 from filmstrata.layers.gold import FACT_PARTITIONS, final_fact, title_dimension, title_fact
 from filmstrata.operators.joins import lookup_join, narrowed
 from filmstrata.operators.ranking import number_rows
+from filmstrata.sinks.keyed import KeyedTable
 from filmstrata.sinks.partitions import Partition, PartitionedTable
 from filmstrata.sinks.tables import Layer
 from filmstrata.workspace import materialize
@@ -31,17 +35,17 @@ def add_new_genres(gold: Layer, changes: DataFrame) -> DataFrame:
     return gold.append("dim_genres", numbered.withColumn("genre_id", F.col("genre_id").cast("int")))
 
 
-def rebuild_fact_rows(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratings: DataFrame) -> set[Partition]:
-    """Replace the final fact's rows of ``changed_ids``, and return the partitions that were rewritten.
+def _changed_title_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    by_genre = title_fact(titles, narrowed(ratings, changed_ids, "tconst"), gold.read("dim_genres"))
+    return materialize(by_genre, "changed_genres")
 
-    ``titles`` holds the changed titles that still exist, and the genre dimension must know their genres.
-    Only partitions that held or now hold a changed title are rewritten, and only those titles are joined.
-    """
+
+def _replace_final_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame, by_genre: DataFrame) -> set[Partition]:
+    """Only partitions that held or now hold a changed title are rewritten, and only those titles are joined."""
     fact = PartitionedTable(gold, "fact_final")
-    by_genre = title_fact(titles, narrowed(ratings, changed_ids, "tconst"), gold.read("dim_genres"))
     linked = "people_known_for_title"
     links = narrowed(gold.read("fact_people_related"), changed_ids.toDF(linked), linked)
-    fresh = final_fact(materialize(by_genre, "changed_genres"), links, title_dimension(titles))
+    fresh = final_fact(by_genre, links, title_dimension(titles))
 
     placed = ["tconst", *FACT_PARTITIONS]
     before = narrowed(fact.rows().select(*placed), changed_ids, "tconst").distinct().join(changed_ids, "tconst", "semi")
@@ -52,8 +56,32 @@ def rebuild_fact_rows(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ra
     return touched
 
 
+def replace_titles(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratings: DataFrame) -> set[Partition]:
+    """Replace the rows of ``changed_ids`` in the title dimension and both facts of titles.
+
+    ``titles`` holds the changed titles that still exist, and the genre dimension must know their genres.
+    Returns the partitions of the final fact that were rewritten.
+    """
+    by_genre = _changed_title_fact(gold, changed_ids, titles, ratings)
+
+    def replace_in(table: str, rows: DataFrame) -> None:
+        KeyedTable.open_or_convert(gold, table, "tconst").replace(changed_ids, rows)
+
+    rewritten, *_ = run_together(
+        gold.spark,
+        [
+            partial(_replace_final_fact, gold, changed_ids, titles, by_genre),
+            partial(replace_in, "dim_titles", title_dimension(titles)),
+            partial(replace_in, "fact_title_related", by_genre),
+        ],
+    )
+    return rewritten
+
+
 def refresh_fact_partitions(gold: Layer, ratings: DataFrame, changes: DataFrame) -> set[Partition]:
     """Give each title in ``changes`` its last row there, and return the fact's partitions that were rewritten."""
-    add_new_genres(gold, changes)
-    changed = materialize(last_changes(changes), "changed_titles")
-    return rebuild_fact_rows(gold, changed.select("tconst"), changed.where(~is_delete()), ratings)
+    _, changed = run_together(
+        gold.spark, [partial(add_new_genres, gold, changes), partial(materialize, last_changes(changes), "changes")]
+    )
+    changed_ids, titles = changed.select("tconst"), changed.where(~is_delete())
+    return _replace_final_fact(gold, changed_ids, titles, _changed_title_fact(gold, changed_ids, titles, ratings))

@@ -34,10 +34,14 @@ def apply_changes(titles: DataFrame, changes: DataFrame) -> DataFrame:
     return last_changes(stack([titles, changes]).select(*columns, "op")).where(~is_delete()).drop("op")
 
 
+def _first_states(titles: DataFrame) -> DataFrame:
+    unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
+    return one_per_id(titles, "tconst").withColumns(unchanged)
+
+
 def store_titles(silver: Layer, titles: DataFrame, buckets: int | None = None) -> KeyedTable:
     """Store ``titles`` as the silver table, one row per title and laid out for merges."""
-    unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
-    return KeyedTable.create(silver, TITLES, one_per_id(titles, "tconst").withColumns(unchanged), "tconst", buckets)
+    return KeyedTable.create(silver, TITLES, _first_states(titles), "tconst", buckets)
 
 
 def merge_title_changes(silver: Layer, changes: DataFrame) -> DataFrame:
@@ -46,9 +50,7 @@ def merge_title_changes(silver: Layer, changes: DataFrame) -> DataFrame:
     Deletions are remembered in a table of their own, so an older edit that arrives in a later
     delivery does not bring a title back.
     """
-    if not KeyedTable.exists(silver, TITLES):
-        store_titles(silver, materialize(silver.read(TITLES), TITLES))
-    table = KeyedTable(silver, TITLES)
+    table = KeyedTable.open_or_convert(silver, TITLES, "tconst", _first_states)
     deletions = silver.append(DELETIONS, last_changes(changes.where(is_delete()).select("tconst", "op", *CHANGE_ORDER)))
     deletions = narrowed(deletions, changes, "tconst").join(changes.select("tconst").distinct(), "tconst", "semi")
     table.merge(changes, lambda stored: apply_changes(stored, stack([changes, deletions])))

@@ -1,10 +1,10 @@
-"""The run between two full refreshes: merge later deliveries into silver and carry them into the final fact."""
+"""The run between two full refreshes: merge later deliveries into silver and carry them into the star."""
 
 from pyspark.sql import DataFrame
 
 from filmstrata.concurrency import run_together
 from filmstrata.incremental.ratings import merge_rating_updates, usable_updates
-from filmstrata.incremental.star import add_new_genres, rebuild_fact_rows
+from filmstrata.incremental.star import add_new_genres, replace_titles
 from filmstrata.incremental.titles import merge_title_changes
 from filmstrata.sinks.partitions import Partition
 from filmstrata.sinks.tables import Layer
@@ -14,9 +14,9 @@ from filmstrata.workspace import materialize
 def catch_up(silver: Layer, gold: Layer, rating_updates: DataFrame, title_changes: DataFrame) -> set[Partition]:
     """Apply typed updates and changes, and return the partitions of the final fact that were rewritten.
 
-    The fact takes its values from the merged silver tables, not from the delivery. Deliveries can
-    therefore come in any order, and a run that stopped is simply made again. The other facts and the
-    title dimension follow with the next gold load.
+    Gold takes its values from the merged silver tables, not from the delivery. Deliveries can therefore
+    come in any order, and a run that stopped is simply made again. Afterwards all dimensions and facts
+    agree with each other, so the serving stage can publish them.
     """
     ratings, titles, _, changed_ids = run_together(
         silver.spark,
@@ -28,7 +28,7 @@ def catch_up(silver: Layer, gold: Layer, rating_updates: DataFrame, title_change
         ],
     )
     changed = materialize(titles.join(changed_ids, "tconst", "semi"), "changed_titles")
-    return rebuild_fact_rows(gold, changed_ids, changed, ratings)
+    return replace_titles(gold, changed_ids, changed, ratings)
 
 
 def _changed_ids(rating_updates: DataFrame, title_changes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from filmstrata.sinks.tables import Layer, clustered, quoted
 from filmstrata.workspace import ScratchFolder
 
 Partition = tuple
+STAGING = "_staging"
 _LAST_REWRITE = "_rewrite.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -87,7 +88,7 @@ class PartitionedTable:
         Any other partition that ``rows`` fall into is replaced too. A stream passes its ``batch_id``
         and asks ``has_applied`` before it works on a batch again.
         """
-        staging = ScratchFolder(self.layer.spark, self.name, keep_in=self.layer.path("_staging"))
+        staging = ScratchFolder(self.layer.spark, self.name, keep_in=self.layer.path(STAGING))
         filled = Observation()
         try:
             self._watching(rows, filled).write.mode("append").parquet(staging.path)

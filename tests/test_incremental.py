@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.definitions import definition
 from filmstrata.incremental.star import add_new_genres, refresh_fact_partitions
-from filmstrata.layers.gold import load_gold
+from filmstrata.layers.gold import final_fact, load_gold, title_dimension
 from filmstrata.layers.queries import stored_gold, stored_silver
 from filmstrata.layers.serving import resolved_fact
 from filmstrata.plans.catch_up import catch_up
@@ -34,6 +34,10 @@ def test_catching_up_in_overlapping_deliveries_of_any_order(spark, odd, layer):
     assert_matches_sql(titles.drop("changed_at", "bucket"), definition("incremental", "merged_titles"), odd.folder)
     assert_matches_sql(resolved_fact(layer), definition("plans", "caught_up_fact"), odd.folder)
 
+    by_genre, links, dimension = map(layer.read, ["fact_title_related", "fact_people_related", "dim_titles"])
+    assert bag(final_fact(by_genre, links, dimension)) == bag(layer.read("fact_final"))
+    assert bag(title_dimension(dimension).distinct()) == bag(title_dimension(titles))
+
 
 def test_only_partitions_of_changed_titles_are_rewritten(spark, tmp_path):
     changes = [upsert(1, "tt2", "video", "Action"), delete(2, "tt3"), delete(3, "tt8")]

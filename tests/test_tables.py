@@ -130,3 +130,17 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, layer):
     table.merge(spark.range(5, 6), lambda stored: stored.withColumn("value", (F.col("id") == 5).cast("int")))
     assert bag(table.rows()) == bag((number, int(number == 5)) for number in range(200))
     assert len({name.split("/")[0] for name, _ in before.items() ^ data_files(layer.path("things")).items()}) == 1
+
+
+def test_a_conversion_that_stops_after_the_old_files_are_gone_is_finished_by_the_next(spark, layer):
+    layer.write("things", spark.range(200))
+
+    def break_off(layer, name, rows, key):
+        layer.write(name, rows.where("if(id < 199, true, raise_error('stopped'))"))
+
+    with mock.patch.object(KeyedTable, "create", break_off), pytest.raises(Exception, match="stopped"):
+        KeyedTable.open_or_convert(layer, "things", "id")
+    assert not layer.has("things")
+    assert bag(KeyedTable.open_or_convert(reopened(layer), "things", "id").rows()) == bag(spark.range(200))
+    with pytest.raises(ValueError, match="no table"):
+        KeyedTable.open_or_convert(layer, "others", "id")
