@@ -10,7 +10,7 @@ from filmstrata.layers.gold import FACT_PARTITIONS
 from filmstrata.operators.joins import lookup_join
 from filmstrata.plans.journal import Journal, run_steps
 from filmstrata.sinks.tables import Layer, Tables, clustered
-from filmstrata.sinks.targets import ServedTable, ServingTarget
+from filmstrata.sinks.targets import LoadRejected, ServedTable, ServingTarget
 
 _log = logging.getLogger(__name__)
 
@@ -76,21 +76,32 @@ def load_serving(
     target: ServingTarget,
     tables: Collection[str] = tuple(SERVED_TABLES),
     *,
+    max_shrink: float | None = None,
     journal: Journal | None = None,
 ) -> None:
-    """Replace the chosen served tables from gold. A table whose load fails keeps serving its old rows."""
+    """Replace the chosen served tables from gold.
+
+    None is published until all are loaded and verified: gold numbers its dimensions afresh, so a new
+    dimension beside an old fact would give wrong names. With ``max_shrink``, a table may lose no more
+    than that share of its served rows, which keeps a truncated delivery from reaching the readers.
+    """
 
     def load(table: ServedTable) -> None:
         source = gold.read(table.name)
         _log.info("serving %s from %s", table.name, source.schema.simpleString())
-        rows = table.conform(source)
+        rows, row_count = table.conform(source), source.count()
+        if max_shrink is not None and target.serves(table.name):
+            served_rows = target.read(table.name).count()
+            if served_rows - row_count > max_shrink * served_rows:
+                raise LoadRejected(f"{table.name}: would shrink from {served_rows} to {row_count} rows")
         # Rows that gold already stores in the same partitions need no shuffle.
         if table.partition_by and gold.partition_columns(table.name) != list(table.partition_by):
             rows = clustered(rows, table.partition_by)
-        target.replace(table, rows, source.count())
+        target.load(table, rows, row_count)
 
     target.create_database()
     run_steps(gold.spark, {f"serving.{name}": partial(load, SERVED_TABLES[name]) for name in tables}, journal)
+    run_steps(gold.spark, {f"published.{name}": partial(target.publish, name) for name in tables}, journal)
 
 
 def resolved_fact(star: Tables) -> DataFrame:

@@ -1,8 +1,8 @@
 """Where served tables live: Parquet behind catalog views, or an external database behind its connector."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from filmstrata.session import catalog_settings
 from filmstrata.sinks.tables import Layer, quoted
 from filmstrata.workspace import ScratchFolder
 
+# The folders whose markers name each table's last verified copy, and the copy that is served.
+_LOADED, _SERVED = "_loaded", "_served"
+
 
 class LoadRejected(RuntimeError):
     """New rows do not match what was declared or expected, so they were not published."""
@@ -45,22 +48,40 @@ class ServedTable:
             raise LoadRejected(f"{self.name}: loaded {loaded_rows} rows, expected {expected_rows}")
 
 
-class ServingTarget(Protocol):
+class ServingTarget(ABC):
+    """Loading and publishing are separate, so that tables that belong together can all be loaded first."""
+
+    @abstractmethod
     def create_database(self) -> None:
         """Create the database of the served tables if there is none."""
 
-    def replace(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
-        """Load ``rows`` apart from the served ones, verify them, and only then serve them."""
+    @abstractmethod
+    def load(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
+        """Store ``rows`` apart from the served ones, and verify them."""
+
+    @abstractmethod
+    def publish(self, table: str) -> None:
+        """Serve the table's last load, if that was verified. Publishing again changes nothing."""
 
+    @abstractmethod
+    def serves(self, table: str) -> bool:
+        """Whether a load of the table has been published."""
+
+    @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The rows that are being served."""
 
+    def replace(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
+        """Load and publish a single table."""
+        self.load(table, rows, expected_rows)
+        self.publish(table.name)
+
 
 @dataclass(frozen=True)
-class ParquetTarget:
+class ParquetTarget(ServingTarget):
     """Serves each table as a view over one of two stored copies.
 
-    A load fills the idle copy and then turns the view to it. Readers see all old or all new rows,
+    A load fills the idle copy, and publishing turns the view to it. Readers see all old or all new rows,
     and a query that began before the switch can finish on the old copy.
     """
 
@@ -69,36 +90,43 @@ class ParquetTarget:
     def create_database(self) -> None:
         self.layer.create_database()
 
-    def replace(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
-        served = self._served(table.name)
+    def load(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
+        served = self._recorded(_SERVED, table.name)
         if served:
-            # An earlier load may have stopped between recording its copy and turning the view.
+            # An earlier run may have stopped between recording its copy and turning the view.
             self._turn_view(table.name, served)
         idle = f"{table.name}__b" if served and served["copy"].endswith("__a") else f"{table.name}__a"
         in_order = rows.sortWithinPartitions(*dict.fromkeys([*table.partition_by, *table.sort_by]))
+        self._record(_LOADED, table.name, {})
         table.verify(self.layer.write(idle, in_order, partition_by=table.partition_by), expected_rows)
-        served = {"copy": idle, "columns": list(table.columns)}
-        filesystem.write_marker(self.layer.spark, self._marker(table.name), served)
-        self._turn_view(table.name, served)
+        self._record(_LOADED, table.name, {"copy": idle, "columns": list(table.columns)})
+
+    def publish(self, table: str) -> None:
+        if loaded := self._recorded(_LOADED, table):
+            self._record(_SERVED, table, loaded)
+            self._turn_view(table, loaded)
+
+    def serves(self, table: str) -> bool:
+        return bool(self._recorded(_SERVED, table))
 
     def read(self, table: str) -> DataFrame:
         view = self.layer.sql_name(table)
-        if not self.layer.spark.catalog.tableExists(view) and (served := self._served(table)):
+        if not self.layer.spark.catalog.tableExists(view) and (served := self._recorded(_SERVED, table)):
             self._turn_view(table, served)
         return self.layer.spark.table(view)
 
     def use(self) -> None:
         """Make this the session's current database, so that SQL finds the served tables by their plain names."""
-        for name in filesystem.child_names(self.layer.spark, self.layer.path("_served")):
+        for name in filesystem.child_names(self.layer.spark, self.layer.path(_SERVED)):
             if name.endswith(".json"):
                 self.read(name.removesuffix(".json"))
         self.layer.spark.sql(f"USE {quoted(self.layer.database)}")
 
-    def _marker(self, table: str) -> str:
-        return self.layer.path("_served", f"{table}.json")
+    def _recorded(self, state: str, table: str) -> dict | None:
+        return filesystem.read_marker(self.layer.spark, self.layer.path(state, f"{table}.json"))
 
-    def _served(self, table: str) -> dict | None:
-        return filesystem.read_marker(self.layer.spark, self._marker(table))
+    def _record(self, state: str, table: str, copy: dict) -> None:
+        filesystem.write_marker(self.layer.spark, self.layer.path(state, f"{table}.json"), copy)
 
     def _turn_view(self, table: str, served: dict) -> None:
         spark, view = self.layer.spark, self.layer.sql_name(table)
@@ -109,7 +137,7 @@ class ParquetTarget:
 
 
 @dataclass(frozen=True)
-class CatalogTarget:
+class CatalogTarget(ServingTarget):
     """Serves tables from an external database, which every task writes to through its catalog connector.
 
     ``table_properties`` are handed to the connector. Their values may hold ``{sort_by}`` and
@@ -139,14 +167,22 @@ class CatalogTarget:
             spark.conf.set(key, value)
         return cls(spark, folder.name, "serving", upper_case=True)
 
-    def replace(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
-        loading = f"{table.name}__loading"
+    def load(self, table: ServedTable, rows: DataFrame, expected_rows: int) -> None:
+        loading, loaded = f"{table.name}__loading", f"{table.name}__loaded"
+        self._drop(loaded)
         self.spark.sql(self.create_statement(table, loading))
         rows.writeTo(self._sql_name(loading)).append()
         table.verify(self.read(loading), expected_rows)
-        new_name = quoted(self.namespace, self._cased(table.name))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name(table.name)}")
-        self.spark.sql(f"ALTER TABLE {self._sql_name(loading)} RENAME TO {new_name}")
+        self._rename(loading, loaded)
+
+    def publish(self, table: str) -> None:
+        loaded = f"{table}__loaded"
+        if self.spark.catalog.tableExists(self._sql_name(loaded)):
+            self._drop(table)
+            self._rename(loaded, table)
+
+    def serves(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._sql_name(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._sql_name(table))
@@ -167,6 +203,12 @@ class CatalogTarget:
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         return " ".join(clauses)
 
+    def _drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name(table)}")
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._sql_name(table)} RENAME TO {quoted(self.namespace, self._cased(new_name))}")
+
     def _cased(self, table: str) -> str:
         return table.upper() if self.upper_case else table
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.layers.serving import SERVED_TABLES, load_serving
+from filmstrata.plans.journal import Journal
 from filmstrata.quality.consistency import serving_parity
 from filmstrata.sinks.tables import Layer
 from filmstrata.sinks.targets import CatalogTarget, LoadRejected, ParquetTarget, ServedTable
@@ -44,6 +45,38 @@ def test_failed_loads_leave_the_old_rows_served_and_nothing_in_the_next(spark, t
     assert bag(target.read(GENRES.name)) == bag(new)
 
 
+def test_no_table_is_published_until_all_are_loaded(spark, target, tmp_path):
+    gold, tables = Layer.scratch(spark, "gold"), ["dim_genres", "dim_professions"]
+    journal = Journal(spark, str(tmp_path))
+    target.replace(GENRES, genres(spark, "old"), 1)
+    for table in tables:
+        gold.write(table, genres(spark, "new"))
+    with pytest.raises(LoadRejected, match="profession"):
+        load_serving(gold, target, tables, journal=journal)
+    assert journal.finished() == {"serving.dim_genres"}
+    assert bag(target.read("dim_genres")) == bag([("old", 1)]) and not target.serves("dim_professions")
+
+    gold.write("dim_professions", genres(spark, "new").toDF("profession", "profession_id"))
+    load_serving(gold, target, tables, journal=journal)
+    for table in tables:
+        target.publish(table)
+        assert bag(target.read(table)) == bag([("new", 1)])
+
+
+def test_a_table_may_shrink_only_by_the_allowed_share(spark, target):
+    gold = Layer.scratch(spark, "gold")
+
+    def serve(*names: str) -> None:
+        gold.write(GENRES.name, genres(spark, *names))
+        load_serving(gold, target, [GENRES.name], max_shrink=0.25)
+
+    serve(*"abcd")
+    with pytest.raises(LoadRejected, match="from 4 to 2 rows"):
+        serve(*"ab")
+    serve(*"abc")
+    assert target.read(GENRES.name).count() == 3
+
+
 def test_undeclared_columns_are_not_published(spark, layer):
     with pytest.raises(LoadRejected, match="declared"):
         ParquetTarget(layer).replace(GENRES, genres(spark, "a").withColumn("genre_id", F.lit("one")), 1)
