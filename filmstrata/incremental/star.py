@@ -9,7 +9,7 @@ from filmstrata.concurrency import run_together
 from filmstrata.functions.values import distinct_items
 from filmstrata.incremental.titles import is_delete, last_changes
 from filmstrata.layers.gold import FACT_PARTITIONS, final_fact, title_dimension, title_fact
-from filmstrata.operators.joins import lookup_join, narrowed
+from filmstrata.operators.joins import narrowed
 from filmstrata.operators.ranking import number_rows
 from filmstrata.sinks.keyed import KeyedTable
 from filmstrata.sinks.partitions import Partition, PartitionedTable
@@ -51,8 +51,7 @@ def _replace_final_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame,
     before = narrowed(fact.rows().select(*placed), changed_ids, "tconst").distinct().join(changed_ids, "tconst", "semi")
     touched = fact.partitions_of(before.unionByName(titles.where(F.array_size("genres") > 0).select(*placed)))
     if touched:
-        kept = lookup_join(fact.rows(touched), changed_ids, "tconst", "anti")
-        fact.replace(touched, kept.unionByName(fresh))
+        fact.replace_keys(touched, changed_ids, fresh)
     return touched
 
 

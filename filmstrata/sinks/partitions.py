@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filmstrata import filesystem
+from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.sizing import fits_broadcast
 from filmstrata.sinks.tables import Layer, clustered, quoted
 from filmstrata.workspace import ScratchFolder
 
@@ -16,6 +18,7 @@ Partition = tuple
 STAGING = "_staging"
 _LAST_REWRITE = "_rewrite.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MAX_UNCOMPACTED = 7
 
 
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
@@ -88,6 +91,25 @@ class PartitionedTable:
         Any other partition that ``rows`` fall into is replaced too. A stream passes its ``batch_id``
         and asks ``has_applied`` before it works on a batch again.
         """
+        self._rewrite(partitions, rows, batch_id, uncompacted=0)
+
+    def replace_keys(self, partitions: Collection[Partition], keys: DataFrame, rows: DataFrame) -> None:
+        """Within ``partitions``, replace the rows of the distinct ``keys`` by ``rows``, which must fall into them.
+
+        While the keys can be broadcast, the other rows are copied without a shuffle and the new ones get
+        files of their own. After a few such rewrites, one shuffles all rows and so compacts those files.
+        """
+        kept = lookup_join(self.rows(partitions), keys, keys.columns, "anti")
+        uncompacted = self._last.get("uncompacted", 0) + 1
+        if fits_broadcast(keys) and uncompacted <= _MAX_UNCOMPACTED:
+            self._rewrite(partitions, kept.unionByName(clustered(rows, self.partition_by)), None, uncompacted)
+        else:
+            self.replace(partitions, kept.unionByName(rows))
+
+    def _rewrite(
+        self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None, uncompacted: int
+    ) -> None:
+        """``uncompacted`` counts the rewrites since rows were last clustered; at 0, they are clustered now."""
         staging = ScratchFolder(self.layer.spark, self.name, keep_in=self.layer.path(STAGING))
         filled = Observation()
         try:
@@ -95,17 +117,18 @@ class PartitionedTable:
         except Exception:
             staging.discard()
             raise
-        emptied = set(partitions) - {tuple(row) for row in filled.get["partitions"] or ()}
-        self._record({"batch_id": batch_id, "staged_in": staging.path, "emptied": list(emptied)})
+        emptied = list(set(partitions) - {tuple(row) for row in filled.get["partitions"] or ()})
+        self._record({"batch_id": batch_id, "uncompacted": uncompacted, "staged_in": staging.path, "emptied": emptied})
         self._publish()
         staging.discard()
 
     def _publish(self) -> None:
-        staged = self.layer.spark.read.schema(self.schema).parquet(self._last["staged_in"])
-        self.put(clustered(staged, self.partition_by))
-        if self._last["emptied"]:
-            self._remove(self._last["emptied"])
-        self._record({"batch_id": self._last["batch_id"]})
+        rewrite = dict(self._last)
+        staged = self.layer.spark.read.schema(self.schema).parquet(rewrite.pop("staged_in"))
+        self.put(staged if rewrite.get("uncompacted") else clustered(staged, self.partition_by))
+        if emptied := rewrite.pop("emptied"):
+            self._remove(emptied)
+        self._record(rewrite)
 
     def _remove(self, partitions: Collection[Partition]) -> None:
         """Overwrite the partitions with no rows, which makes Spark remove their folders, and unregister them.

@@ -144,3 +144,16 @@ def test_a_conversion_that_stops_after_the_old_files_are_gone_is_finished_by_the
     assert bag(KeyedTable.open_or_convert(reopened(layer), "things", "id").rows()) == bag(spark.range(200))
     with pytest.raises(ValueError, match="no table"):
         KeyedTable.open_or_convert(layer, "others", "id")
+
+
+def test_small_merges_add_files_until_one_compacts_them(spark, layer, monkeypatch):
+    monkeypatch.setattr("filmstrata.sinks.partitions._MAX_UNCOMPACTED", 1)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1kb"}):
+        table = KeyedTable.create(layer, "things", spark.range(500).withColumn("value", F.lit(0)), "id", buckets=1)
+        file_counts = []
+        for key in (1, 2):
+            keys = spark.range(key, key + 1)
+            table.replace(keys, keys.withColumn("value", F.lit(1)))
+            file_counts.append(len(data_files(layer.path("things"))))
+    assert file_counts == [2, 1]
+    assert bag(table.rows()) == bag((number, int(number in (1, 2))) for number in range(500))
