@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.jobs import find_jobs
 from filmstrata.layers.reports import catalog_inventory
 from filmstrata.marts.load import MARTS, load_marts
+from filmstrata.plans.analyses import ANALYSES, load_analyses
 from filmstrata.plans.catch_up import catch_up
 from filmstrata.plans.journal import Journal
 from filmstrata.plans.refresh import STAGES, Lakehouse, layer_under, refresh
@@ -22,7 +23,7 @@ from filmstrata.sources.lines import read_lines
 from filmstrata.streaming.feed_files import ingest_landed_files
 from filmstrata.streaming.live import STREAM_JOBS, start_stream_job
 
-_LAYERS = ("bronze", "silver", "gold", "marts", "quality")
+_LAYERS = ("bronze", "silver", "gold", "marts", "analyses", "quality")
 
 
 def _session(args: Namespace) -> SparkSession:
@@ -72,13 +73,15 @@ def _refresh(args: Namespace) -> None:
         stages=args.stages,
         feeds=[BY_TABLE[table] for table in args.feeds],
         strict=args.strict,
+        clean=args.clean,
         outer=args.outer,
+        max_shrink=args.max_shrink,
         journal=_journal(house.spark, args),
     )
 
 
 def _catch_up(args: Namespace) -> None:
-    """Merge later deliveries into silver and the final fact."""
+    """Merge later deliveries into silver and gold."""
     house = _house(args)
 
     def delivery(feed: Feed, paths: Sequence[str]) -> DataFrame:
@@ -95,6 +98,13 @@ def _marts(args: Namespace) -> None:
     load_marts(house.silver, marts, args.only, journal=_journal(house.spark, args))
 
 
+def _analyses(args: Namespace) -> None:
+    """Store the network analyses, estimates and predictions from the silver tables."""
+    house = _house(args)
+    analyses = layer_under(house.spark, args.root, args.prefix, "analyses")
+    load_analyses(house.silver, analyses, args.only, journal=_journal(house.spark, args))
+
+
 def _check(args: Namespace) -> None:
     """Check the raw files and the silver tables, and store the findings."""
     house = _house(args)
@@ -117,7 +127,8 @@ def _ingest(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Keep a table current from the update files that land in a folder."""
     house = _house(args)
-    start_stream_job(args.job, args.landing, house.silver, house.gold, args.interval).awaitTermination()
+    job = start_stream_job(args.job, args.landing, house.silver, house.gold, args.interval, args.max_batch_bytes)
+    job.awaitTermination()
 
 
 def _inventory(args: Namespace) -> None:
@@ -152,6 +163,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise ArgumentTypeError(f"{text} is not between 0 and 1")
+    return float(text)
+
+
 def _parser() -> ArgumentParser:
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 
@@ -187,7 +204,9 @@ def _parser() -> ArgumentParser:
     option("--feeds", nargs="+", choices=BY_TABLE, default=[feed.table for feed in CORE_FEEDS])
     option("--all-feeds", dest="feeds", action="store_const", const=list(BY_TABLE), help="also episodes and crew")
     option("--strict", action="store_true", help="stop at a value that is no number")
+    option("--clean", action="store_true", help="quarantine invalid rows and drop duplicates in silver")
     option("--outer", action="store_true", help="keep titles and people with missing lists in the facts")
+    option("--max-shrink", type=_share, metavar="SHARE", help="serve nothing if a table would lose more of its rows")
     option("--serve-to", metavar="CATALOG.NAMESPACE", help="serve from this external database")
     option("--provider", help="table provider of the external database's connector")
     option("--table-property", **settings, help="for the connector; may use {sort_by} and {partition_by}")
@@ -201,6 +220,9 @@ def _parser() -> ArgumentParser:
     option = command("marts", _marts, house, resumable)
     option("--only", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="any of: %(choices)s")
 
+    option = command("analyses", _analyses, house, resumable)
+    option("--only", nargs="+", choices=ANALYSES, default=ANALYSES, metavar="ANALYSIS", help="any of: %(choices)s")
+
     option = command("check", _check, house)
     option("--only", nargs="+", choices=CHECKS, default=CHECKS, metavar="CHECK", help="any of: %(choices)s")
     option("--fail-on", nargs="+", choices=CHECKS, default=[], metavar="CHECK", help="fail if these find anything")
@@ -213,6 +235,7 @@ def _parser() -> ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("--landing", required=True, help="folder with the subfolders rating_updates and title_updates")
     option("--interval", help='such as "5 minutes"; without it the job stops when it has caught up')
+    option("--max-batch-bytes", type=int, metavar="BYTES", help="work off a backlog in batches of about this size")
 
     command("inventory", _inventory, house, result)
 

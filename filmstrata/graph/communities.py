@@ -78,7 +78,7 @@ def circle_labels(network: CreditNetwork, merges: int) -> DataFrame:
     return materialize(_winners(_sweep(network, people), PERSON), "circles")
 
 
-def people_communities(credits: DataFrame, merges: int = 2) -> DataFrame:
+def people_communities(credits: DataFrame | CreditNetwork, merges: int = 2) -> DataFrame:
     """Each person's circle, named by its smallest person id, and how many of their titles belong to it."""
     members = circle_labels(CreditNetwork.of(credits), merges)
     circles = members.groupBy("label").agg(F.min(PERSON).alias("community_id"), F.count("*").alias("people"))

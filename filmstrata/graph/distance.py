@@ -9,7 +9,7 @@ from filmstrata.operators.stacking import stack
 from filmstrata.workspace import ScratchTable, materialize
 
 
-def distances(credits: DataFrame, source: str | None = None) -> DataFrame:
+def distances(credits: DataFrame | CreditNetwork, source: str | None = None) -> DataFrame:
     """Each person's fewest links from ``source``, and the smallest id through which they are that near.
 
     The default source is the person with the most titles. People whom no chain reaches have nulls.

@@ -9,7 +9,7 @@ from filmstrata.workspace import materialize
 _STEPS_PER_JOB = 5
 
 
-def influence_scores(credits: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def influence_scores(credits: DataFrame | CreditNetwork, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each person's number of titles and score after ``iterations`` steps from a score of 1.
 
     People have only titles as neighbours, so their last scores depend on the titles' scores one step

@@ -25,7 +25,10 @@ class CreditNetwork:
     hot: dict[str, HotKeys]
 
     @classmethod
-    def of(cls, credits: DataFrame) -> "CreditNetwork":
+    def of(cls, credits: "DataFrame | CreditNetwork") -> "CreditNetwork":
+        """The network of ``credits``. Several analyses can share one by being given it in their place."""
+        if isinstance(credits, CreditNetwork):
+            return credits
         # With the null checks spelled out, every step scans the edges by the same plan, which Spark can reuse.
         is_edge = F.col(TITLE).isNotNull() & F.col(PERSON).isNotNull()
         pairs, sides = credits.select(TITLE, PERSON).where(is_edge), (PERSON, TITLE)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmstrata.incremental import ratings, star, titles
 from filmstrata.layers.gold import FACT_PARTITIONS
 from filmstrata.layers.queries import stored_gold
+from filmstrata.operators.dedup import one_per_id
 from filmstrata.sinks.partitions import in_partitions
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
@@ -38,6 +39,12 @@ def dim_titles_history(spark: SparkSession, folder: str) -> DataFrame:
     return Layer.scratch(spark, "gold").write("dim_titles_history", history)
 
 
+def ratings_by_title_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating update with the type, name and year that its title had when it was exported."""
+    updates = one_per_id(ratings.usable_updates(Extracts(spark, folder).rating_updates), "update_id")
+    return titles.with_title_versions(updates, dim_titles_history(spark, folder), *ratings.UPDATE_ORDER)
+
+
 def dim_genres_stable_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The genre dimension extended by newly delivered genres, with the earlier ids unchanged."""
     return star.add_new_genres(stored_gold(spark, folder, "dim_genres"), Extracts(spark, folder).title_updates)

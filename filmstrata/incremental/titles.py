@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.values import present
 from filmstrata.operators.dedup import latest_per_key, one_per_id
-from filmstrata.operators.joins import narrowed
+from filmstrata.operators.joins import lookup_join, narrowed
 from filmstrata.operators.ranking import SortedGroups
 from filmstrata.operators.stacking import stack
 from filmstrata.sinks.keyed import KeyedTable
@@ -89,6 +89,27 @@ def title_history(
     )
 
 
+def with_title_versions(events: DataFrame, history: DataFrame, moment: str, event_id: str) -> DataFrame:
+    """Each event with the version of its title that was valid at its ``moment``; nulls if there was none.
+
+    A range join would pair all events of a busy title with all its versions. Instead, the periods join
+    the events on one timeline, adding their number when they begin and taking it off when they end. The
+    running sum at an event is then the number of its version.
+    """
+    version = F.col("version_no")
+    begins = history.select("tconst", "valid_from", version)
+    ends = history.dropna(subset="valid_to").select("tconst", "valid_to", -version)
+    steps = begins.union(ends).toDF("tconst", moment, "step")
+    # A step has no event id, so it comes before the events of the same moment.
+    timeline = SortedGroups.of(stack([events, steps]), ["tconst"], [moment, event_id])
+    numbered = (
+        timeline.with_columns(running={"version_no": F.zeroifnull("step")})
+        .rows.where(F.col("step").isNull())
+        .select(*events.columns, F.nullifzero(version).cast("int").alias("version_no"))
+    )
+    return lookup_join(numbered, history.drop("valid_from", "valid_to", "is_current"), ["tconst", "version_no"], "left")
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, feed: Feed = TITLE_BASICS) -> DataFrame:
     """The ids added, removed or changed between two full deliveries of a feed, compared as text."""
     key, *columns = feed.columns

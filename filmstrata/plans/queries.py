@@ -23,8 +23,16 @@ def gold_to_serving_run(spark: SparkSession, folder: str) -> DataFrame:
     return house.serving.read("fact_final")
 
 
+def lakehouse_clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star from valid rows without duplicates, and return the final fact with its names."""
+    house = Lakehouse.scratch(spark)
+    attach_extracts(Extracts(spark, folder), house.bronze)
+    refresh(house, stages=("silver", "gold"), clean=True)
+    return resolved_fact(house.gold)
+
+
 def lakehouse_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge both update feeds into silver and on into the final fact, and return that with its names."""
+    """Merge both update feeds into silver and on into the star, and return the final fact with its names."""
     extracts, gold = Extracts(spark, folder), Layer.scratch(spark, "gold")
     silver = stored_silver(spark, folder, [TITLE_BASICS, TITLE_RATINGS, NAME_BASICS])
     load_gold(silver, gold, ["fact_final"])

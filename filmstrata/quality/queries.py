@@ -7,7 +7,7 @@ from filmstrata.layers.gold import final_fact
 from filmstrata.layers.queries import stored_gold
 from filmstrata.layers.serving import SERVED_TABLES, load_serving
 from filmstrata.operators.dedup import count_copies
-from filmstrata.quality import consistency, duplicates, files, integrity, records, timeliness
+from filmstrata.quality import cleaning, consistency, duplicates, files, integrity, records, timeliness
 from filmstrata.quality.audit import audit
 from filmstrata.sinks.tables import Layer
 from filmstrata.sinks.targets import ParquetTarget
@@ -42,6 +42,13 @@ def dq_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return records.split_valid(_bronze(spark, folder), Layer.scratch(spark, "silver"))
 
 
+def dq_clean_silver_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver with only the valid rows, each once, and account for every delivered row."""
+    bronze, silver = _bronze(spark, folder), Layer.scratch(spark, "silver")
+    cleaning.load_clean_silver(bronze, silver)
+    return cleaning.cleaning_report(bronze, silver)
+
+
 def dq_valid_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned title table, stored in silver: typed, valid and without duplicates."""
     titles = records.valid_titles(Extracts(spark, folder).delivered(TITLE_BASICS))

@@ -23,6 +23,10 @@ WEEK = "week"
 BATCH = "batch_id"
 WEEK_LENGTH = timedelta(weeks=1)
 
+_FOLD_EVERY = 100
+# A task may write a file for each of this many weeks; the next fold compacts them.
+_MAX_UNCLUSTERED_WEEKS = 12
+
 
 def week_of(moment: Column | str) -> Column:
     return period_number(moment, WEEK_LENGTH).cast("int")
@@ -67,40 +71,41 @@ class LoggedBatch:
 
 @dataclass(frozen=True)
 class EventLog:
-    """A table with each event of a stream once, partitioned by its week and the batch that brought it.
-
-    Every ``fold_every`` batches, the small partitions since the last fold are folded into one per week,
-    so a job that runs for years does not bury the table in folders.
-    """
+    """A table with each event of a stream once, partitioned by its week and the batch that brought it."""
 
     layer: Layer
     table: str
     id_column: str
     time_column: str
-    fold_every: int = 100
+    fold_every: int = _FOLD_EVERY
 
     def add(self, batch: DataFrame, batch_id: int) -> LoggedBatch:
         """Store the events that no earlier batch brought. Adding the last batch again changes nothing."""
         events = batch.withColumns({WEEK: week_of(self.time_column), BATCH: F.lit(batch_id).cast("long")})
         log = PartitionedTable.open_or_create(self.layer, self.table, events, [WEEK, BATCH])
-        if batch_id and batch_id % self.fold_every == 0:
-            _fold_before(log, batch_id)
+        fold_batches(log, batch_id, self.fold_every)
         weeks = [week for week, _ in log.partitions_of(events)]
         written = set()
         if weeks:
-            # A redelivered event has the time of the original, so only its own week can hold that.
-            seen = log.rows().where(F.col(WEEK).isin(weeks) & (F.col(BATCH) < batch_id)).select(self.id_column)
-            repeated = narrowed(seen, events, self.id_column)
-            unseen = events.dropDuplicates([self.id_column]).join(repeated, self.id_column, "anti")
-            written = log.put(clustered(unseen, [WEEK]))
+            unseen = events.dropDuplicates([self.id_column])
+            if batch_id:
+                # A redelivered event has the time of the original, so only its own week can hold that.
+                seen = log.rows().where(F.col(WEEK).isin(weeks) & (F.col(BATCH) < batch_id)).select(self.id_column)
+                unseen = unseen.join(narrowed(seen, events, self.id_column), self.id_column, "anti")
+            written = log.put(clustered(unseen, [WEEK]) if len(weeks) > _MAX_UNCLUSTERED_WEEKS else unseen)
         return LoggedBatch(log.rows(), batch_id, frozenset(week for week, _ in written))
 
     def rows(self) -> DataFrame:
         return self.layer.read(self.table).drop(WEEK, BATCH)
 
 
-def _fold_before(log: PartitionedTable, batch_id: int) -> None:
-    """Folded events get a negative batch number, which counts as earlier than any batch and is not folded again."""
-    loose = log.rows().where(F.col(BATCH).between(0, batch_id - 1))
-    if partitions := log.partitions_of(loose):
-        log.replace(partitions, loose.withColumn(BATCH, F.lit(-batch_id)))
+def fold_batches(table: PartitionedTable, batch_id: int, every: int = _FOLD_EVERY) -> None:
+    """Once in ``every`` batches, join the partitions of those before, so that years of them do not bury the table.
+
+    Folded rows get a negative batch number, which counts as earlier than any batch and is not folded again.
+    """
+    if not batch_id or batch_id % every:
+        return
+    loose = table.rows().where(F.col(BATCH).between(0, batch_id - 1))
+    if partitions := table.partitions_of(loose):
+        table.replace(partitions, loose.withColumn(BATCH, F.lit(-batch_id)))

@@ -16,7 +16,7 @@ from filmstrata.operators.stacking import stack
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.feeds import RATING_UPDATES
-from filmstrata.streaming.batches import BATCH, WEEK, WEEK_LENGTH, EventLog, start_batches, week_of
+from filmstrata.streaming.batches import BATCH, WEEK, WEEK_LENGTH, EventLog, fold_batches, start_batches, week_of
 from filmstrata.streaming.ratings import update_log
 
 SESSIONS = "title_edit_sessions"
@@ -114,7 +114,9 @@ def start_ratings_after_edits(
             .select("change_id", "update_id", "tconst", "op", "changed_at", "exported_at", "numVotes")
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
         )
-        PartitionedTable.open_or_create(gold, RATINGS_AFTER_EDITS, pairs, [BATCH]).put(pairs)
+        table = PartitionedTable.open_or_create(gold, RATINGS_AFTER_EDITS, pairs, [BATCH])
+        fold_batches(table, batch_id)
+        table.put(pairs)
 
     both = stack([changes.select(*_CHANGE), RATING_UPDATES.typed(updates).select(*_UPDATE)])
     return start_batches(both, gold, RATINGS_AFTER_EDITS, process, interval)

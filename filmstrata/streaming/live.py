@@ -20,11 +20,18 @@ STREAM_JOBS = (
 )
 
 
-def start_stream_job(job: str, landing: str, silver: Layer, gold: Layer, interval: str | None = None) -> StreamingQuery:
-    """Start one of ``STREAM_JOBS``, or resume it from its saved progress."""
+def start_stream_job(
+    job: str, landing: str, silver: Layer, gold: Layer, interval: str | None = None, max_batch_bytes: int | None = None
+) -> StreamingQuery:
+    """Start one of ``STREAM_JOBS``, or resume it from its saved progress.
+
+    With ``max_batch_bytes``, a backlog is worked off in batches of about that size per feed instead of in one.
+    """
+    limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
 
     def stream(feed: Feed) -> DataFrame:
-        return gold.spark.readStream.schema(feed.delivered_schema).parquet(filesystem.join(landing, feed.table))
+        reader = gold.spark.readStream.schema(feed.delivered_schema).options(**limits)
+        return reader.parquet(filesystem.join(landing, feed.table))
 
     match job:
         case ratings.UPDATE_LOG:

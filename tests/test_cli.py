@@ -42,6 +42,9 @@ def test_a_lakehouse_is_built_updated_and_queried(spark, run, tmp_path, capsys):
     run("marts", "--only", "genre_summary")
     assert answer("marts", "SELECT titles, votes FROM genre_summary") == bag([(2, 300), (1, 300)])
 
+    run("analyses", "--only", "vote_quantiles")
+    assert answer("analyses", "SELECT DISTINCT titleType, votes_estimate FROM vote_quantiles") == bag([("movie", 300)])
+
     with pytest.raises(SystemExit, match="failed checks: crew_mismatches$"):
         run("check", "--only", "header_faults", "--fail-on", "header_faults", "crew_mismatches")
 

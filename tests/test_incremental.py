@@ -1,8 +1,11 @@
 """Deliveries that come twice or out of order must end in the same tables as one that holds them all."""
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from filmstrata.definitions import definition
+from filmstrata.incremental.queries import ratings_by_title_version
 from filmstrata.incremental.star import add_new_genres, refresh_fact_partitions
 from filmstrata.layers.gold import final_fact, load_gold, title_dimension
 from filmstrata.layers.queries import stored_gold, stored_silver
@@ -60,3 +63,13 @@ def test_later_genres_never_change_an_id(spark, tmp_path):
     for last_change in (1, 2, 2):
         genres = add_new_genres(gold, extracts.title_updates.where(F.col("change_id") <= last_change))
     assert bag(genres.drop("added_at")) == bag(zip(["Comedy", "Drama", "Noir", "Western", "Action"], range(1, 6)))
+
+
+def test_an_update_at_the_moment_of_a_change_sees_the_new_version(spark, tmp_path):
+    just_before = START - timedelta(microseconds=1)
+    moments = [(tconst, moment) for tconst in ("tt1", "tt2", "tt8") for moment in (just_before, START)]
+    updates = [(tconst, "7.0", "10", update_id, moment, START) for update_id, (tconst, moment) in enumerate(moments)]
+    changes = [upsert(1, "tt1", "video", "Drama"), delete(2, "tt2"), upsert(3, "tt8", "tvMovie", "Drama")]
+    folder = write_extracts(tmp_path, DELIVERY | {"title_updates": changes, "rating_updates": updates * 2})
+    found = ratings_by_title_version(spark, folder).orderBy("update_id").select("version_no", "titleType").collect()
+    assert found == [(1, "movie"), (2, "video"), (1, "short"), (None, None), (None, None), (1, "tvMovie")]

@@ -74,6 +74,19 @@ def test_a_bad_number_stops_only_a_strict_run_which_keeps_the_earlier_table(hous
     assert bag(house.silver.read("title_ratings")) == bag([("tt1", None, 200)])
 
 
+def test_a_clean_run_builds_the_star_without_copies_and_invalid_rows(house, tmp_path):
+    doubled = {table: rows * 2 for table, rows in DELIVERY.items()}
+    # A deliberately corrupted rating, made up for the test.
+    doubled["title_ratings"].append(("tt2", "7,5", "200"))
+    refresh(house, write_delivery(tmp_path, doubled), clean=True)
+    assert bag(resolved_fact(house.serving).where("tconst = 'tt1'")) == bag(r for r in SERVED_FACT if r[0] == "tt1")
+    assert house.silver.read("title_ratings").where("tconst = 'tt2'").isEmpty()
+    quarantined = house.silver.read("title_ratings_quarantine").select("record_id", F.inline("faults"))
+    assert bag(quarantined) == bag([("tt2", "averageRating", "7,5", "bad_number")])
+    with pytest.raises(ValueError, match="either"):
+        refresh(house, stages=["silver"], strict=True, clean=True)
+
+
 def test_unknown_stages_and_a_raw_stage_without_deliveries_are_refused(house):
     with pytest.raises(ValueError, match="platinum"):
         refresh(house, stages=["platinum"])

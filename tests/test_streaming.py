@@ -130,6 +130,14 @@ def test_an_edit_and_an_update_are_paired_whichever_comes_first(deliver):
     assert bag(pairs.select("change_id", "update_id")) == bag([(1, 3), (2, 1), (2, 4)])
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, layer, tmp_path):
+    for update_id in (1, 2):
+        delivery = frame(spark, RATING_UPDATES.delivered_schema, [update(update_id, 0)]).coalesce(1)
+        delivery.write.mode("append").parquet(str(tmp_path / RATING_UPDATES.table))
+    start_stream_job(ratings.UPDATE_LOG, str(tmp_path), layer, layer, max_batch_bytes=1).awaitTermination()
+    assert bag(layer.read(ratings.UPDATE_LOG).select("update_id", batches.BATCH)) == bag([(1, 0), (2, 1)])
+
+
 def test_folding_a_log_keeps_its_events_and_still_stops_redeliveries(spark, layer):
     log = EventLog(layer, "log", "update_id", "exported_at", fold_every=3)
     for batch_id in [0, 1, 2, 3, 3]:
