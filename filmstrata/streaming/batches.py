@@ -5,7 +5,7 @@ Without them Spark's state store would grow for ever, so the jobs keep their sta
 partitioned by the week of the event. A batch reads and rewrites only the weeks it touches.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmstrata.functions.times import period_number
+from filmstrata.operators.dedup import latest_per_key
 from filmstrata.operators.joins import narrowed
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer, clustered
-from filmstrata.workspace import scratch_scope
+from filmstrata.workspace import materialize, scratch_scope
 
 WEEK = "week"
 BATCH = "batch_id"
@@ -99,12 +100,54 @@ class EventLog:
         return self.layer.read(self.table).drop(WEEK, BATCH)
 
 
+@dataclass(frozen=True)
+class SettledEvents:
+    """A table of each key's last event before a horizon, which spares a job the old weeks of its log.
+
+    Once in ``renew_every`` batches, the horizon moves up to ``open_weeks`` before the batch. An event
+    from before the horizon still counts: its batch reads the whole log and builds the table again.
+    """
+
+    layer: Layer
+    table: str
+    key: Sequence[str]
+    order: Sequence[str]
+    open_weeks: int = 4
+    renew_every: int = _FOLD_EVERY
+
+    def history(self, logged: LoggedBatch) -> DataFrame:
+        """All events from the batch's first week on, and at least each key's last one before that."""
+        stored = self.layer.descriptor(self.table)
+        horizon = stored.properties["horizon"] if stored else None
+        if logged.weeks:
+            first_week = min(logged.weeks)
+            new_horizon = first_week - self.open_weeks
+            is_outdated = horizon is not None and first_week < horizon
+            is_due = _is_turn(logged.batch_id, self.renew_every) and (horizon is None or horizon < new_horizon)
+            if is_outdated or is_due:
+                earlier = self._events(logged, None if is_outdated else horizon).where(F.col(WEEK) < new_horizon)
+                settled = materialize(latest_per_key(earlier, self.key, self.order), "settled")
+                self.layer.write(self.table, settled, properties={"horizon": new_horizon})
+                horizon = new_horizon
+        return self._events(logged, horizon)
+
+    def _events(self, logged: LoggedBatch, horizon: int | None) -> DataFrame:
+        events = logged.events.drop(BATCH)
+        if horizon is None:
+            return events
+        return events.where(F.col(WEEK) >= horizon).unionByName(self.layer.read(self.table))
+
+
+def _is_turn(batch_id: int, every: int) -> bool:
+    return batch_id > 0 and batch_id % every == 0
+
+
 def fold_batches(table: PartitionedTable, batch_id: int, every: int = _FOLD_EVERY) -> None:
     """Once in ``every`` batches, join the partitions of those before, so that years of them do not bury the table.
 
     Folded rows get a negative batch number, which counts as earlier than any batch and is not folded again.
     """
-    if not batch_id or batch_id % every:
+    if not _is_turn(batch_id, every):
         return
     loose = table.rows().where(F.col(BATCH).between(0, batch_id - 1))
     if partitions := table.partitions_of(loose):

@@ -13,7 +13,7 @@ from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import RATING_UPDATES, TITLE_EPISODE, TITLE_UPDATES
 from filmstrata.streaming import batches, edits, ratings
-from filmstrata.streaming.batches import EventLog
+from filmstrata.streaming.batches import EventLog, SettledEvents
 from filmstrata.streaming.feed_files import ingest_landed_files
 from filmstrata.streaming.live import start_stream_job
 from tests.catalogue import DELIVERY, START, write_delivery, write_extracts
@@ -104,6 +104,14 @@ def test_a_late_update_counts_on_its_own_day_and_its_title_once(deliver):
     assert bag(days.select("activity_date", "genre", "updates", "titles", "mean_rating")) == bag(expected)
 
 
+def test_a_surge_is_measured_against_a_settled_update(deliver, layer, monkeypatch):
+    monkeypatch.setattr(ratings, "SettledEvents", partial(SettledEvents, renew_every=1))
+    deliver(ratings.SURGES, [update(1, 0, "100"), update(2, DAY, "500")])
+    surges = deliver(ratings.SURGES, [update(3, 100 * DAY, "700")])
+    assert bag(surges.select("update_id", "previous_votes")) == bag([(2, 100), (3, 500)])
+    assert bag(layer.read(f"{ratings.SURGES}_settled").select("update_id")) == bag([(2,)])
+
+
 def test_a_late_update_can_withdraw_one_surge_and_add_another(deliver):
     def surges_after(*updates):
         return bag(deliver(ratings.SURGES, updates).select("update_id", "previous_votes"))
@@ -147,6 +155,20 @@ def test_folding_a_log_keeps_its_events_and_still_stops_redeliveries(spark, laye
     assert {Path(name).parent.name for name in data_files(layer.path("log"))} == {"batch_id=-3", "batch_id=3"}
 
 
+def test_old_weeks_shrink_to_their_last_event_until_one_arrives_among_them(spark, layer):
+    log = EventLog(layer, "log", "update_id", "exported_at")
+    settled = SettledEvents(layer, "settled", ["tconst"], ["exported_at"], open_weeks=1, renew_every=1)
+
+    def history_after(batch_id: int, *days: int) -> list[int]:
+        batch = frame(spark, RATING_UPDATES.delivered_schema, [update(day, day * DAY) for day in days])
+        return sorted(row.update_id for row in settled.history(log.add(batch, batch_id)).collect())
+
+    assert history_after(0, 1, 30, 60) == [1, 30, 60]
+    assert history_after(1, 200) == [60, 200]
+    assert history_after(2, 300) == history_after(2, 300) == history_after(3, 300) == [200, 300]
+    assert history_after(4, 55) == [30, 55, 60, 200, 300]
+
+
 def test_each_landed_file_reaches_bronze_and_silver_once(spark, layer, tmp_path):
     silver, first = Layer.scratch(spark, "silver"), ("tt2", '"tt1', " 01", "3.0")
     for number, rows in enumerate([[first, first], [], [first, ("tt3", "\\N", "", "2")]]):
