@@ -83,12 +83,13 @@ class Descriptor:
     def to_json(self) -> dict[str, Any]:
         return vars(self) | {"schema": self.schema.toNullable().jsonValue()}
 
-    def ddl(self) -> str:
-        """What follows the table's name in ``CREATE TABLE``."""
-        clauses = [
-            f"({self.schema.toNullable().toDDL()})",
-            "USING parquet OPTIONS (compression 'snappy', partitionOverwriteMode 'static')",
-        ]
+    def ddl(self, *, replacing: bool = False) -> str:
+        """What follows the table's name in ``CREATE TABLE``; ``replacing`` if its folder is about to be overwritten."""
+        options = ["compression 'snappy'", "partitionOverwriteMode 'static'"]
+        if replacing and not self.partition_by:
+            # Otherwise Spark would give the table the partition columns of the one that it replaces.
+            options.append("recursiveFileLookup 'true'")
+        clauses = [f"({self.schema.toNullable().toDDL()})", f"USING parquet OPTIONS ({', '.join(options)})"]
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
         if self.bucket_by:
@@ -169,7 +170,7 @@ class Layer:
 
     def attach(self, table: str, path: str, descriptor: Descriptor) -> None:
         """Register Parquet files that already exist as a table of this layer, without copying them."""
-        with self._declaring(table, path, descriptor) as draft:
+        with self._declaring(table, path, descriptor.ddl()) as draft:
             if descriptor.partition_by:
                 self.spark.catalog.recoverPartitions(draft)
 
@@ -193,7 +194,7 @@ class Layer:
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: Any) -> None:
         """Start a new table without rows."""
         descriptor = Descriptor(_partitions_last(schema, partition_by), partition_by, properties)
-        with self._declaring(table, self.path(table), descriptor):
+        with self._declaring(table, self.path(table), descriptor.ddl()):
             self._describe(table, descriptor)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -217,7 +218,7 @@ class Layer:
     def _store(self, table: str, rows: DataFrame, descriptor: Descriptor) -> DataFrame:
         # Inserting into a declared table registers the partitions as they are written, which saves
         # listing all of them afterwards.
-        with self._declaring(table, self.path(table), descriptor) as draft:
+        with self._declaring(table, self.path(table), descriptor.ddl(replacing=True)) as draft:
             rows.select(*map(quoted, descriptor.schema.names)).write.insertInto(draft, overwrite=True)
             self._describe(table, descriptor)
         return self.spark.table(self.sql_name(table))
@@ -226,12 +227,12 @@ class Layer:
         filesystem.write_marker(self.spark, self.path(table, _DESCRIPTOR), descriptor.to_json())
 
     @contextmanager
-    def _declaring(self, table: str, path: str, descriptor: Descriptor) -> Iterator[str]:
+    def _declaring(self, table: str, path: str, ddl: str) -> Iterator[str]:
         """Declare the table under a draft name, and give it its own once the block has succeeded."""
         name, draft = self.sql_name(table), self.sql_name(f"{table}__loading")
         self.create_database()
         for earlier in (name, draft):
             self.spark.sql(f"DROP TABLE IF EXISTS {earlier}")
-        self.spark.sql(f"CREATE TABLE {draft} {descriptor.ddl()} LOCATION ?", [filesystem.qualified(self.spark, path)])
+        self.spark.sql(f"CREATE TABLE {draft} {ddl} LOCATION ?", [filesystem.qualified(self.spark, path)])
         yield draft
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -36,6 +36,9 @@ def test_a_lakehouse_is_built_updated_and_queried(spark, run, tmp_path, capsys):
     run("catch-up", "--rating-updates", updates)
     assert answer("gold", "SELECT count(*), max(numVotes) FROM fact_final") == bag([(5, 300)])
 
+    run("refresh", "--stages", "serving", "--max-shrink", "0")
+    assert answer("serving", "SELECT count(*), max(numVotes) FROM fact_title_related") == bag([(3, 300)])
+
     run("refresh", "--stages", "gold", "serving")
     assert answer("serving", "SELECT count(*), max(numVotes) FROM fact_title_related") == bag([(3, 300)])
 
@@ -54,6 +57,9 @@ def test_a_lakehouse_is_built_updated_and_queried(spark, run, tmp_path, capsys):
     run("inventory", "--rows", "500")
     assert "people_known_for_title" in capsys.readouterr().out
 
+    run("refresh", "--stages", "silver")
+    assert answer("silver", "SELECT * FROM title_ratings WHERE tconst = 'tt1'") == bag([("tt1", 7.5, 200)])
+
 
 def test_the_star_is_served_from_an_external_database(spark, run, tmp_path):
     database = CatalogTarget.embedded(spark)

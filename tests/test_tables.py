@@ -35,6 +35,12 @@ def test_a_write_replaces_all_partitions_whatever_the_session_says(spark, layer)
             assert len(data_files(layer.path("things"))) == len(rows)
 
 
+def test_a_write_inherits_no_partition_columns_from_the_table_it_replaces(spark, layer):
+    for partition_by in ([], ["year"]):
+        KeyedTable.create(layer, "things", spark.range(9), "id")
+        assert bag(layer.write("things", frame(spark, SCHEMA, ROWS), partition_by=partition_by)) == bag(ROWS)
+
+
 def test_a_half_written_table_cannot_be_read(spark, layer):
     layer.write("things", spark.range(3))
     with pytest.raises(Exception, match="broken"):
