@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.concurrency import run_together
 from filmstrata.functions.values import distinct_items
 from filmstrata.incremental.titles import is_delete, last_changes
-from filmstrata.layers.gold import FACT_PARTITIONS, final_fact, title_dimension, title_fact
+from filmstrata.layers.gold import FACT_PARTITIONS, final_fact, is_outer, title_dimension, title_fact
 from filmstrata.operators.joins import narrowed
 from filmstrata.operators.ranking import number_rows
 from filmstrata.sinks.keyed import KeyedTable
@@ -36,8 +36,8 @@ def add_new_genres(gold: Layer, changes: DataFrame) -> DataFrame:
 
 
 def _changed_title_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    by_genre = title_fact(titles, narrowed(ratings, changed_ids, "tconst"), gold.read("dim_genres"))
-    return materialize(by_genre, "changed_genres")
+    ratings = narrowed(ratings, changed_ids, "tconst")
+    return materialize(title_fact(titles, ratings, gold.read("dim_genres"), outer=is_outer(gold)), "changed_genres")
 
 
 def _replace_final_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame, by_genre: DataFrame) -> set[Partition]:
@@ -49,7 +49,8 @@ def _replace_final_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame,
 
     placed = ["tconst", *FACT_PARTITIONS]
     before = narrowed(fact.rows().select(*placed), changed_ids, "tconst").distinct().join(changed_ids, "tconst", "semi")
-    touched = fact.partitions_of(before.unionByName(titles.where(F.array_size("genres") > 0).select(*placed)))
+    after = titles if is_outer(gold) else titles.where(F.array_size("genres") > 0)
+    touched = fact.partitions_of(before.unionByName(after.select(*placed)))
     if touched:
         fact.replace_keys(touched, changed_ids, fresh)
     return touched

@@ -174,13 +174,18 @@ def load_gold(
         rows = recipe.build(*map(silver.read, recipe.silver), *map(gold.read, recipe.gold))
         if recipe.partition_by:
             rows = clustered(rows, recipe.partition_by)
-        gold.write(table, rows, partition_by=recipe.partition_by)
+        gold.write(table, rows, partition_by=recipe.partition_by, properties={"outer": outer})
 
     steps = {f"gold.{table}": partial(build, table, recipe) for table, recipe in recipes.items() if table in needed}
     needs = {f"gold.{table}": [f"gold.{source}" for source in recipe.gold] for table, recipe in recipes.items()}
     run_steps(gold.spark, steps, journal, needs)
 
 
+def is_outer(gold: Layer) -> bool:
+    """Whether the stored star was loaded with ``outer``."""
+    return gold.descriptor("fact_final").properties.get("outer", False)
+
+
 def read_fact_slice(gold: Tables, title_type: str, first_year: int, last_year: int, min_votes: int) -> DataFrame:
     """Well-voted rows of one type and span of years; only those partitions and columns are read."""
     in_slice = (F.col("titleType") == title_type) & F.col("startYear").between(first_year, last_year)

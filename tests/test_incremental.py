@@ -56,6 +56,16 @@ def test_only_partitions_of_changed_titles_are_rewritten(spark, tmp_path):
     assert bag(moved) == bag([(3, "video", 2020)])
 
 
+def test_an_outer_star_keeps_a_changed_title_without_genres(spark, layer, tmp_path):
+    changes = [upsert(1, "tt2", "video", "")]
+    extracts = Extracts(spark, write_extracts(tmp_path, DELIVERY | {"title_updates": changes}))
+    load_gold(extracts, layer, ["fact_final"], outer=True)
+    rewritten = refresh_fact_partitions(layer, extracts.ratings, extracts.title_updates)
+    assert rewritten == {("short", None), ("video", 2020)}
+    moved = layer.read("fact_final").where("tconst = 'tt2'").select("genre_id", "titleType")
+    assert bag(moved) == bag([(None, "video")])
+
+
 def test_later_genres_never_change_an_id(spark, tmp_path):
     changes = [upsert(1, "tt2", "short", "Western,Drama,,Noir"), upsert(2, "tt2", "short", "Action,Western")]
     extracts = Extracts(spark, write_extracts(tmp_path, DELIVERY | {"title_updates": changes}))
