@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmstrata import filesystem
 from filmstrata.operators.joins import lookup_join
-from filmstrata.operators.sizing import fits_broadcast
+from filmstrata.operators.sizing import fits_broadcast, fits_one_task
 from filmstrata.sinks.tables import Layer, clustered, quoted
 from filmstrata.workspace import ScratchFolder
 
@@ -96,12 +96,13 @@ class PartitionedTable:
     def replace_keys(self, partitions: Collection[Partition], keys: DataFrame, rows: DataFrame) -> None:
         """Within ``partitions``, replace the rows of the distinct ``keys`` by ``rows``, which must fall into them.
 
-        While the keys can be broadcast, the other rows are copied without a shuffle and the new ones get
-        files of their own. After a few such rewrites, one shuffles all rows and so compacts those files.
+        While the keys can be broadcast, the other rows of large partitions are copied without a shuffle, and
+        the new ones get files of their own. After a few such rewrites, one shuffles all rows to compact those.
         """
-        kept = lookup_join(self.rows(partitions), keys, keys.columns, "anti")
+        stored = self.rows(partitions)
+        kept = lookup_join(stored, keys, keys.columns, "anti")
         uncompacted = self._last.get("uncompacted", 0) + 1
-        if fits_broadcast(keys) and uncompacted <= _MAX_UNCOMPACTED:
+        if fits_broadcast(keys) and not fits_one_task(stored) and uncompacted <= _MAX_UNCOMPACTED:
             self._rewrite(partitions, kept.unionByName(clustered(rows, self.partition_by)), None, uncompacted)
         else:
             self.replace(partitions, kept.unionByName(rows))
