@@ -1,15 +1,38 @@
 """The corpus operators with their production settings, each on a folder of ``<table>.parquet`` extracts."""
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmstrata.llm import exact_dedup, language, mixing, pieces
+from filmstrata.llm import chat, exact_dedup, language, mixing, near_dedup, personal_data, pieces, search
+from filmstrata.llm.frames import WORD
+from filmstrata.llm.pitman_yor import fit_language_model
+from filmstrata.llm.substring_dedup import remove_repeats
 from filmstrata.llm.vocabulary import Vocabulary
 from filmstrata.sources.extracts import Extracts
 
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_epochs": 2}
 COPIES = {"keep": "largest", "fold_case": True}
 
+_CONVERSATION_DIGEST = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "in_order": pa.bool_(),
+        "complete": pa.bool_(),
+    }
+)
+_DIGESTS_PER_BATCH = 4096
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(Extracts(spark, folder).path(table))
@@ -37,6 +60,25 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data by kind, all spans that were hidden, and its sanitised text."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span.kind == kind)
+
+    def listed(*kinds: str) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return personal_data.sanitise(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(*personal_data.KINDS), 256).alias("base_sha256"),
+        listed(*personal_data.KINDS, personal_data.TERM_KIND).alias("spans"),
+        F.col("text").alias("sanitised"),
+    )
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and language spans, from a model that has not seen a quarter of them."""
     documents = read_table(spark, folder, "documents").withColumn("held_out", _is_held_out(4))
@@ -44,8 +86,78 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identifier.identify(documents).select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability and perplexity, under a model that has not seen a seventh of them."""
+    documents = read_table(spark, folder, "documents").withColumn("held_out", _is_held_out(7))
+    model = fit_language_model(documents.where("NOT held_out"))
+    train_tokens = F.lit(model.constants.tokens).cast("long").alias("train_tokens")
+    return model.score(documents, carry=["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of copies, ignoring the case of A to Z; the largest id stays."""
     documents = read_table(spark, folder, "documents")
     marked = exact_dedup.mark_copies(documents, digest=lambda text: F.sha2(text, 256), **COPIES)
     return marked.withColumnRenamed("digest", "text_sha256")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked at 85% of their five-word shingles."""
+    return near_dedup.group_near_copies(read_table(spark, folder, "documents"), similarity=0.85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to earlier passages of 20 words, and a checksum of the words that it keeps."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"), window=20)
+    kept = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, at 256 steps per unit."""
+    vector = search.quantised(F.col("embedding"), 256)
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector.alias("vector"))
+    return search.top_matches(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    digest = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "in_order": True}
+    for part in parts:
+        turns.update(part["turns"])
+        loss.update(part["loss"])
+        digest |= {name: digest[name] + part[name] for name in ("n_turns", "loss_chars", "formatted_chars")}
+        digest |= {"in_order": digest["in_order"] and part["in_order"], "complete": part["completes"]}
+    return digest | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def _digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    digests = (_digest(*conversation) for conversation in groupby(parts, lambda part: part["conv_id"]))
+    while some := list(islice(digests, _DIGESTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _CONVERSATION_DIGEST)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and give checksums of each one's turns and of its text under the mask.
+
+    SHA-256 cannot be split, so the parts of a conversation are streamed through it in order.
+    """
+    parts = chat.read_back(chat.render(chat.format_turns(turns)))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    loss = F.array_join("loss_texts", "")
+    parts = parts.select(
+        F.col("conv_id").cast("long"),
+        "start",
+        F.array_join(lines, "").cast("binary").alias("turns"),
+        loss.cast("binary").alias("loss"),
+        F.size("turns").alias("n_turns"),
+        F.length(loss).alias("loss_chars"),
+        F.length("text").alias("formatted_chars"),
+        "in_order",
+        "completes",
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "start")
+    return in_order.mapInArrow(_digest_all, from_arrow_schema(_CONVERSATION_DIGEST))
