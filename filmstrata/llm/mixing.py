@@ -20,6 +20,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _SYMBOLS = r"[!#$%&*+<=>@^_|~]+"
 _LEAST_QUALITY = 1e-9
 _UNIFORM_BITS = 52
+_NAMED, _UNNAMED = "+", "-"
 
 
 def word_count(text: Column | str) -> Column:
@@ -34,15 +35,14 @@ def prose_quality(text: Column | str) -> Column:
 
 def _source_key() -> Column:
     """A source as a key that is never null and sorts by code point, with the null source last."""
-    return F.struct(F.col("source").isNull().alias("unnamed"), F.col("source").alias("name"))
+    return F.coalesce(F.concat(F.lit(_NAMED), "source"), F.lit(_UNNAMED))
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = {name: float(weight) for name, weight in weights.items() if name is not None}
-        table = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]).cast("array<double>"))
-        weight = F.when(F.col("origin.unnamed"), float(weights.get(None, 0))).otherwise(table[F.col("origin.name")])
-        return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
+        origins = [_UNNAMED if name is None else _NAMED + name for name in weights]
+        table = F.map_from_arrays(F.lit(origins), F.lit([*map(float, weights.values())]))
+        return sources.withColumn("weight", F.coalesce(table[F.col("origin")], F.lit(0.0)))
     turn = (F.col("place") % len(weights)).cast("int")
     numbered = number_rows(sources, ["origin"], "place", first=0)
     return numbered.withColumn("weight", F.get(F.lit([*map(float, weights)]), turn)).drop("place")
@@ -95,7 +95,7 @@ class Mix:
             "target",
             (F.col("copies") * F.col("size")).alias("taken"),
             "copies",
-            F.col("origin.name").alias("source"),
+            F.when(F.col("origin") != _UNNAMED, F.substr("origin", F.lit(2))).alias("source"),
         )
 
     def documents(self) -> DataFrame:
