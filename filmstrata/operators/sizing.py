@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from filmstrata.session import shuffle_tasks
 
+# How many tasks share the work on an input that one task could scan.
+SMALL_INPUT_TASKS = 8
+
 _BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 4
 _MAX_BUCKETS = 16384

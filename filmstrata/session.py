@@ -65,15 +65,13 @@ def build_session(
         builder = builder.config("spark.hadoop.hive.metastore.uris", metastore_uri).enableHiveSupport()
     if object_store:
         builder = builder.config(map=object_store.settings())
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # By default Spark lists a table's folders with a task for each.
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """List a table's folders with a task per core, not one per folder, unless the session has chosen a number."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))

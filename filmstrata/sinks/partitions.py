@@ -1,8 +1,9 @@
 """Rewrites of single partitions of a stored table that leave all other files untouched."""
 
 import operator
+import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,10 +13,11 @@ from filmstrata import filesystem
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.sizing import fits_broadcast, fits_one_task
 from filmstrata.sinks.tables import Layer, clustered, quoted
-from filmstrata.workspace import ScratchFolder
+from filmstrata.workspace import ScratchFolder, materialize
 
 Partition = tuple
-STAGING = "_staging"
+_STAGING = "_staging"
+_SPARK_STAGING = ".spark-staging-"
 _LAST_REWRITE = "_rewrite.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_UNCOMPACTED = 7
@@ -38,8 +40,10 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
 class PartitionedTable:
     """A partitioned table of a layer, opened by its only writer.
 
-    Parquet folders have no transactions, so a rewrite first stores the new rows apart and records
-    its intent. Opening the table finishes a rewrite that was interrupted after that point.
+    Parquet folders have no transactions. ``overwrite`` writes its rows once and switches partition by
+    partition, which suits merges, as they can simply be made again. ``replace`` is for changes that must
+    happen exactly once: it first stores the new rows apart and records its intent. Opening the table
+    finishes what either had written in full before it was interrupted.
     """
 
     def __init__(self, layer: Layer, name: str):
@@ -48,11 +52,14 @@ class PartitionedTable:
             raise ValueError(f"{layer.sql_name(name)} is not a stored, partitioned table")
         self.layer, self.name = layer, name
         self.partition_by, self.schema = descriptor.partition_by, descriptor.schema
-        self._marker = layer.path(name, _LAST_REWRITE)
+        self._folder = layer.path(name, descriptor.copy)
+        self._marker = filesystem.join(self._folder, _LAST_REWRITE)
         self._last = filesystem.read_marker(layer.spark, self._marker) or {}
         layer.read(name)
         if "staged_in" in self._last:
             self._publish()
+        elif "writing" in self._last:
+            self._resume_switch()
 
     @classmethod
     def open_or_create(
@@ -75,26 +82,23 @@ class PartitionedTable:
         return self._last.get("batch_id") == batch_id
 
     def put(self, rows: DataFrame) -> set[Partition]:
-        """Make ``rows`` the content of the partitions they fall into. They must not be read from those."""
+        """Make ``rows`` the content of the partitions they fall into."""
         filled = Observation()
         writer = self._watching(rows, filled).write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", compression="snappy").parquet(self.layer.path(self.name))
+        writer = writer.option("mapreduce.output.basename", self._last.get("writing", "part"))
+        writer.options(partitionOverwriteMode="dynamic", compression="snappy").parquet(self._folder)
         partitions = {tuple(row) for row in filled.get["partitions"] or ()}
         if partitions:
             self._alter("ADD IF NOT EXISTS", partitions)
         self.layer.refresh(self.name)
         return partitions
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace ``partitions`` by ``rows``, which may be derived from them; those left empty are removed.
-
-        Any other partition that ``rows`` fall into is replaced too. A stream passes its ``batch_id``
-        and asks ``has_applied`` before it works on a batch again.
-        """
-        self._rewrite(partitions, rows, batch_id, uncompacted=0)
+    def overwrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Replace ``partitions`` by ``rows``, which may be derived from them; those left empty are removed."""
+        self._overwrite(partitions, clustered(rows, self.partition_by), uncompacted=0)
 
     def replace_keys(self, partitions: Collection[Partition], keys: DataFrame, rows: DataFrame) -> None:
-        """Within ``partitions``, replace the rows of the distinct ``keys`` by ``rows``, which must fall into them.
+        """Within ``partitions``, overwrite the rows of the distinct ``keys`` by ``rows``, which must fall into them.
 
         While the keys can be broadcast, the other rows of large partitions are copied without a shuffle, and
         the new ones get files of their own. After a few such rewrites, one shuffles all rows to compact those.
@@ -103,15 +107,17 @@ class PartitionedTable:
         kept = lookup_join(stored, keys, keys.columns, "anti")
         uncompacted = self._last.get("uncompacted", 0) + 1
         if fits_broadcast(keys) and not fits_one_task(stored) and uncompacted <= _MAX_UNCOMPACTED:
-            self._rewrite(partitions, kept.unionByName(clustered(rows, self.partition_by)), None, uncompacted)
+            self._overwrite(partitions, kept.unionByName(clustered(rows, self.partition_by)), uncompacted)
         else:
-            self.replace(partitions, kept.unionByName(rows))
+            self.overwrite(partitions, kept.unionByName(rows))
+
+    def replace(self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Like ``overwrite``, but after a stop either all partitions have changed or none.
 
-    def _rewrite(
-        self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None, uncompacted: int
-    ) -> None:
-        """``uncompacted`` counts the rewrites since rows were last clustered; at 0, they are clustered now."""
-        staging = ScratchFolder(self.layer.spark, self.name, keep_in=self.layer.path(STAGING))
+        Any other partition that ``rows`` fall into is replaced too. A stream passes its ``batch_id``
+        and asks ``has_applied`` before it works on a batch again.
+        """
+        staging = ScratchFolder(self.layer.spark, self.name, keep_in=self.layer.path(_STAGING))
         filled = Observation()
         try:
             self._watching(rows, filled).write.mode("append").parquet(staging.path)
@@ -119,19 +125,45 @@ class PartitionedTable:
             staging.discard()
             raise
         emptied = list(set(partitions) - {tuple(row) for row in filled.get["partitions"] or ()})
-        self._record({"batch_id": batch_id, "uncompacted": uncompacted, "staged_in": staging.path, "emptied": emptied})
+        self._record({"batch_id": batch_id, "staged_in": staging.path, "emptied": emptied})
         self._publish()
         staging.discard()
 
+    def revise(self, old: DataFrame, new: DataFrame, key: Sequence[str], batch_id: int) -> None:
+        """Replace the stored rows ``old`` by ``new``. Partitions in which the two agree keep their files."""
+        signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+        balance = signed.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
+        differences = materialize(balance.where("_sign != 0"), "differences")
+        if partitions := self.partitions_of(differences):
+            kept = self.rows(partitions).join(differences.select(*key), list(key), "anti")
+            self.replace(partitions, kept.unionByName(differences.where("_sign > 0").drop("_sign")), batch_id)
+
+    def _overwrite(self, partitions: Collection[Partition], rows: DataFrame, uncompacted: int) -> None:
+        """``uncompacted`` counts the rewrites since all rows were last clustered."""
+        self._record({"writing": f"part-{uuid.uuid4().hex[:8]}"})
+        if emptied := set(partitions) - self.put(rows):
+            self._remove(emptied)
+        self._record({"uncompacted": uncompacted})
+
+    def _resume_switch(self) -> None:
+        """Spark deletes a partition and then moves its new files in. A stop in between leaves them in its staging."""
+        spark = self.layer.spark
+        for name in filesystem.child_names(spark, self._folder):
+            staging = filesystem.join(self._folder, name)
+            if name.startswith(_SPARK_STAGING) and not filesystem.exists(spark, filesystem.join(staging, "_temporary")):
+                self.put(spark.read.schema(self.schema).parquet(staging, pathGlobFilter=f"{self._last['writing']}-*"))
+        spark.catalog.recoverPartitions(self.layer.sql_name(self.name))
+        self._record({})
+
     def _publish(self) -> None:
         rewrite = dict(self._last)
         staged = self.layer.spark.read.schema(self.schema).parquet(rewrite.pop("staged_in"))
-        self.put(staged if rewrite.get("uncompacted") else clustered(staged, self.partition_by))
+        self.put(clustered(staged, self.partition_by))
         if emptied := rewrite.pop("emptied"):
             self._remove(emptied)
         self._record(rewrite)
 
-    def _remove(self, partitions: Collection[Partition]) -> None:
+    def _remove(self, partitions: Collection[Sequence]) -> None:
         """Overwrite the partitions with no rows, which makes Spark remove their folders, and unregister them.
 
         An overwrite cannot name a null number, and makes a fully named partition's folder again. It
@@ -139,17 +171,29 @@ class PartitionedTable:
         """
         spark, twin = self.layer.spark, self.layer.sql_name(f"{self.name}__folders")
         as_text = ", ".join(f"{quoted(column)} string" for column in self.partition_by)
+        spark.sql(f"DROP TABLE IF EXISTS {twin}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {twin} (_unused int) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"CREATE TABLE {twin} (_unused int) USING parquet OPTIONS (partitionOverwriteMode 'static') "
             f"PARTITIONED BY ({as_text}, _deeper int) LOCATION ?",
-            [self.layer.path(self.name)],
+            [self._folder],
         )
-        for partition in partitions:
-            (spec,), values = self._specs([[_NULL_FOLDER if value is None else value for value in partition]])
-            spark.sql(f"INSERT OVERWRITE {twin} PARTITION ({spec}, _deeper) SELECT 0, 0 WHERE false", values)
+        for branch in self._branches(partitions):
+            (spec,), values = self._specs([[_NULL_FOLDER if value is None else value for value in branch]])
+            below = [*map(quoted, self.partition_by[len(branch) :]), "_deeper"]
+            no_rows = f"SELECT NULL{', NULL' * len(below)} WHERE false"
+            spark.sql(f"INSERT OVERWRITE {twin} PARTITION ({spec}, {', '.join(below)}) {no_rows}", values)
         spark.sql(f"DROP TABLE {twin}")
         self._alter("DROP IF EXISTS", partitions, separator=", ")
 
+    def _branches(self, partitions: Collection[Sequence]) -> Iterator[Sequence]:
+        """``partitions``, or just their first value where they are all that the table has under it."""
+        under = defaultdict(list)
+        for partition in partitions:
+            under[partition[0]].append(partition)
+        for value, listed in under.items():
+            beside = F.col(self.partition_by[0]).eqNullSafe(value) & ~in_partitions(self.partition_by, listed)
+            yield from [[value]] if len(listed) > 1 and self.rows().where(beside).isEmpty() else listed
+
     def _alter(self, action: str, partitions: Collection[Partition], separator: str = " ") -> None:
         specs, values = self._specs(partitions)
         clauses = separator.join(f"PARTITION ({spec})" for spec in specs)

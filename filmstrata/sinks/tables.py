@@ -1,6 +1,7 @@
 """Catalog tables stored as Snappy Parquet, and the layers that group them."""
 
 import threading
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata import filesystem
-from filmstrata.operators.sizing import fits_one_task
-from filmstrata.session import limit_listing_tasks, shuffle_tasks
+from filmstrata.operators.sizing import SMALL_INPUT_TASKS, fits_one_task
+from filmstrata.session import shuffle_tasks
 from filmstrata.workspace import ScratchFolder
 
 _DESCRIPTOR = "_table.json"
-_SMALL_INPUT_TASKS = 8
+_COPIES = ("a", "b")
 
 # Jobs that run side by side may be the first to read the same table.
 _reopening = threading.Lock()
@@ -37,7 +38,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_large = not fits_one_task(rows)
     if is_large and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", *columns)
-    tasks = shuffle_tasks(rows.sparkSession) if is_large else _SMALL_INPUT_TASKS
+    tasks = shuffle_tasks(rows.sparkSession) if is_large else SMALL_INPUT_TASKS
     tie_break = F.hash(*map(quoted, rows.columns), F.spark_partition_id())
     return rows.withColumn("_tie", tie_break).repartitionByRange(tasks, F.hash(*columns), "_tie").drop("_tie")
 
@@ -68,13 +69,15 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Descriptor:
-    """What a finished table holds and how it is laid out. It is the last file written to the table's folder."""
+    """What a finished table holds, how it is laid out, which of its two copies is current, and which load made it."""
 
     schema: StructType
     partition_by: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
     bucket_by: str | None = None
     buckets: int = 0
+    copy: str = _COPIES[0]
+    load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def from_json(cls, stored: Mapping[str, Any]) -> "Descriptor":
@@ -106,17 +109,15 @@ def _partitions_last(schema: StructType, partition_by: Sequence[str]) -> StructT
 class Layer:
     """A catalog database whose tables each have a folder of their own under ``folder``.
 
-    A table enters the catalog only when it is complete. Its folder also describes it, so a new
-    session without a lasting metastore finds the tables that an earlier one finished.
+    A table is written beside its current copy and switched to when it is complete, so a failed write
+    leaves the last good rows in place. Its folder also describes it, so a new session without a lasting
+    metastore finds the tables that an earlier one finished.
     """
 
     spark: SparkSession
     database: str
     folder: str
 
-    def __post_init__(self) -> None:
-        limit_listing_tasks(self.spark)
-
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Layer":
         """A new layer for one run, in the shared scratch folder."""
@@ -129,6 +130,10 @@ class Layer:
     def path(self, table: str, *names: str) -> str:
         return filesystem.join(filesystem.qualified(self.spark, self.folder), table, *names)
 
+    def location(self, table: str, *names: str) -> str:
+        """The folder with the stored table's current files, or a path below it."""
+        return self.path(table, self.descriptor(table).copy, *names)
+
     def create_database(self) -> None:
         location = filesystem.qualified(self.spark, self.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION ?", [location])
@@ -160,7 +165,7 @@ class Layer:
         if not self.spark.catalog.tableExists(name):
             with _reopening:
                 if not self.spark.catalog.tableExists(name) and (stored := self.descriptor(table)):
-                    self.attach(table, self.path(table), stored)
+                    self.attach(table, self.path(table, stored.copy), stored)
         return self.spark.table(name)
 
     def refresh(self, table: str) -> None:
@@ -182,7 +187,7 @@ class Layer:
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Replace the table's schema and rows, and return the stored rows (partition columns last)."""
+        """Replace the table by ``rows``, which may be read from it, and return them (partition columns last)."""
         schema = _partitions_last(rows.schema, partition_by)
         return self._store(table, rows, Descriptor(schema, partition_by, properties or {}))
 
@@ -194,7 +199,7 @@ class Layer:
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: Any) -> None:
         """Start a new table without rows."""
         descriptor = Descriptor(_partitions_last(schema, partition_by), partition_by, properties)
-        with self._declaring(table, self.path(table), descriptor.ddl()):
+        with self._declaring(table, self.path(table, descriptor.copy), descriptor.ddl()):
             self._describe(table, descriptor)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -215,10 +220,17 @@ class Layer:
         self.refresh(table)
         return self.read(table)
 
+    def note(self, table: str, **properties: Any) -> None:
+        """Add properties to a stored table. They last until it is replaced."""
+        descriptor = self.descriptor(table)
+        self._describe(table, replace(descriptor, properties={**descriptor.properties, **properties}))
+
     def _store(self, table: str, rows: DataFrame, descriptor: Descriptor) -> DataFrame:
+        if current := self.descriptor(table):
+            descriptor = replace(descriptor, copy=next(copy for copy in _COPIES if copy != current.copy))
         # Inserting into a declared table registers the partitions as they are written, which saves
         # listing all of them afterwards.
-        with self._declaring(table, self.path(table), descriptor.ddl(replacing=True)) as draft:
+        with self._declaring(table, self.path(table, descriptor.copy), descriptor.ddl(replacing=True)) as draft:
             rows.select(*map(quoted, descriptor.schema.names)).write.insertInto(draft, overwrite=True)
             self._describe(table, descriptor)
         return self.spark.table(self.sql_name(table))
@@ -231,8 +243,8 @@ class Layer:
         """Declare the table under a draft name, and give it its own once the block has succeeded."""
         name, draft = self.sql_name(table), self.sql_name(f"{table}__loading")
         self.create_database()
-        for earlier in (name, draft):
-            self.spark.sql(f"DROP TABLE IF EXISTS {earlier}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
         self.spark.sql(f"CREATE TABLE {draft} {ddl} LOCATION ?", [filesystem.qualified(self.spark, path)])
         yield draft
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

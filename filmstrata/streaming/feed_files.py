@@ -17,7 +17,7 @@ def _append(stream: DataFrame, layer: Layer, table: str, interval: str | None) -
     if stored is None or "streamed" not in stored.properties:
         raise ValueError(f"{layer.sql_name(table)} was loaded in a batch; streaming into it would hide its rows")
     writer = resumable(stream, layer, table, interval).format("parquet").option("compression", "snappy")
-    return writer.start(layer.path(table))
+    return writer.start(layer.location(table))
 
 
 def start_bronze_ingest(landing: str, feed: Feed, bronze: Layer, interval: str | None = None) -> StreamingQuery:
@@ -27,7 +27,7 @@ def start_bronze_ingest(landing: str, feed: Feed, bronze: Layer, interval: str |
 
 def start_silver_ingest(feed: Feed, bronze: Layer, silver: Layer, interval: str | None = None) -> StreamingQuery:
     """Append the rows that the bronze ingest has committed to the feed's silver table, typed."""
-    arrivals = bronze.spark.readStream.schema(feed.delivered_schema).parquet(bronze.path(feed.table))
+    arrivals = bronze.spark.readStream.schema(feed.delivered_schema).parquet(bronze.location(feed.table))
     return _append(feed.typed(arrivals), silver, feed.table, interval)
 
 

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from unittest import mock
 
@@ -8,7 +9,7 @@ from filmstrata.sinks.keyed import KeyedTable
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer, clustered, save_table
 from filmstrata.workspace import materialize
-from tests.support import bag, configured, data_files, frame, plan_of
+from tests.support import bag, configured, data_files, frame, local_path, plan_of, rows_written
 
 SCHEMA = "id int, kind string, year int"
 ROWS = [(1, "movie", 2010), (2, "movie", None), (3, None, 2010), (4, "it's a/b=c %", -5)]
@@ -24,7 +25,7 @@ def test_a_table_is_external_snappy_parquet_in_its_own_folder(spark, layer):
     stored = layer.write("things", frame(spark, SCHEMA, ROWS).select("year", "kind", "id"), partition_by=LAYOUT)
     assert bag(stored) == bag(ROWS)
     assert {table.name: table.tableType for table in spark.catalog.listTables(layer.database)} == {"things": "EXTERNAL"}
-    assert [name.endswith(".snappy.parquet") for name in data_files(layer.path("things"))] == [True] * 4
+    assert [name.endswith(".snappy.parquet") for name in data_files(layer.location("things"))] == [True] * 4
     assert bag(reopened(layer).read("things")) == bag(ROWS)
 
 
@@ -32,7 +33,7 @@ def test_a_write_replaces_all_partitions_whatever_the_session_says(spark, layer)
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for rows in (ROWS, ROWS[:1], []):
             assert bag(layer.write("things", frame(spark, SCHEMA, rows), partition_by=LAYOUT)) == bag(rows)
-            assert len(data_files(layer.path("things"))) == len(rows)
+            assert len(data_files(layer.location("things"))) == len(rows)
 
 
 def test_a_write_inherits_no_partition_columns_from_the_table_it_replaces(spark, layer):
@@ -41,23 +42,28 @@ def test_a_write_inherits_no_partition_columns_from_the_table_it_replaces(spark,
         assert bag(layer.write("things", frame(spark, SCHEMA, ROWS), partition_by=partition_by)) == bag(ROWS)
 
 
-def test_a_half_written_table_cannot_be_read(spark, layer):
-    layer.write("things", spark.range(3))
-    with pytest.raises(Exception, match="broken"):
-        layer.write("things", spark.range(99).where("if(id < 98, true, raise_error('broken'))"))
-    assert not layer.has("things")
-    assert layer.tables() == []
-    assert layer.write("things", spark.range(2)).count() == 2
+def test_a_failed_write_leaves_the_last_good_table_or_none(spark, layer):
+    def break_off():
+        with pytest.raises(Exception, match="broken"):
+            layer.write("things", spark.range(99).where("if(id < 98, true, raise_error('broken'))"))
+
+    break_off()
+    assert not layer.has("things") and layer.tables() == []
+    for size in (3, 2):
+        layer.write("things", spark.range(size))
+        break_off()
+        assert layer.read("things").count() == size
+    assert reopened(layer).read("things").count() == 2
 
 
 def test_appending_matches_names_and_adds_new_columns_without_a_rewrite(spark, layer):
     layer.write("things", frame(spark, SCHEMA, ROWS[:1]), partition_by=LAYOUT)
-    before = data_files(layer.path("things"))
+    before = data_files(layer.location("things"))
     added = frame(spark, "year int, note string, kind string, id int", [(1999, "new", "tv", 9)])
     stored = layer.append("things", added)
     expected = bag([(1, None, "movie", 2010), (9, "new", "tv", 1999)])
     assert bag(stored) == bag(reopened(layer).read("things")) == expected
-    assert before.items() < data_files(layer.path("things")).items()
+    assert before.items() < data_files(layer.location("things")).items()
 
 
 def test_bucketed_tables_join_without_a_shuffle_in_a_later_session(spark, layer, large):
@@ -66,7 +72,7 @@ def test_bucketed_tables_join_without_a_shuffle_in_a_later_session(spark, layer,
     joined = reopened(layer).read("left").join(reopened(layer).read("right"), "id")
     assert "Exchange" not in plan_of(joined)
     assert bag(joined) == bag((number, -number, -number) for number in range(100))
-    assert len(data_files(layer.path("left"))) == 4
+    assert len(data_files(layer.location("left"))) == 4
 
 
 def test_save_table_takes_a_mode_and_a_format(spark, layer):
@@ -81,7 +87,7 @@ def test_clustering_gives_few_files_and_still_splits_a_hot_partition(spark, laye
     rows = spark.range(30_000).withColumn("year", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 40))
     with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
         layer.write("things", clustered(rows, ["year"]), partition_by=["year"])
-    files = data_files(layer.path("things"))
+    files = data_files(layer.location("things"))
     assert len(files) < 21 + 8
     assert sum(name.startswith("year=0/") for name in files) >= 4
 
@@ -99,12 +105,12 @@ def things(spark, layer) -> PartitionedTable:
 
 
 def test_a_rewrite_removes_emptied_partitions_and_leaves_others_alone(spark, layer, things):
-    untouched = {name: time for name, time in data_files(layer.path("things")).items() if "movie/year=2010" in name}
+    untouched = {name: time for name, time in data_files(layer.location("things")).items() if "movie/year=2010" in name}
     chosen = {row[1:] for row in ROWS[1:]}
     things.replace(chosen, things.rows(chosen).where("id = 3").withColumn("id", F.lit(30)))
     assert bag(things.rows()) == bag(reopened(layer).read("things")) == bag([ROWS[0], (30, None, 2010)])
     assert spark.sql(f"SHOW PARTITIONS {layer.sql_name('things')}").count() == 2
-    assert untouched and untouched.items() < data_files(layer.path("things")).items()
+    assert untouched and untouched.items() < data_files(layer.location("things")).items()
 
 
 def test_many_partitions_are_added_and_removed_at_once(spark, things):
@@ -132,13 +138,28 @@ def test_a_rewrite_that_stops_while_publishing_is_finished_on_opening(layer, thi
 
 def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, layer):
     table = KeyedTable.create(layer, "things", spark.range(200).withColumn("value", F.lit(0)), "id", buckets=8)
-    before = data_files(layer.path("things"))
+    before = data_files(layer.location("things"))
     table.merge(spark.range(5, 6), lambda stored: stored.withColumn("value", (F.col("id") == 5).cast("int")))
     assert bag(table.rows()) == bag((number, int(number == 5)) for number in range(200))
-    assert len({name.split("/")[0] for name, _ in before.items() ^ data_files(layer.path("things")).items()}) == 1
+    assert len({name.split("/")[0] for name, _ in before.items() ^ data_files(layer.location("things")).items()}) == 1
+
+
+def test_a_merge_writes_each_row_of_its_buckets_once(spark, layer):
+    table = KeyedTable.create(layer, "things", spark.range(200), "id", buckets=4)
+    assert rows_written(spark, lambda: table.merge(spark.range(100), lambda stored: stored)) == 200
+
+
+def test_a_merge_that_stops_between_two_partitions_loses_none(spark, layer):
+    table = KeyedTable.create(layer, "things", spark.range(200).withColumn("value", F.lit(0)), "id", buckets=4)
+    with mock.patch.object(PartitionedTable, "_alter", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        table.merge(spark.range(200), lambda stored: stored.withColumn("value", F.lit(1)))
+    # This is what Spark leaves if it stops after deleting a partition and before moving the new one in.
+    folder = local_path(layer.location("things"))
+    shutil.move(folder / "bucket=2", folder / ".spark-staging-stopped" / "bucket=2")
+    assert bag(KeyedTable(reopened(layer), "things").rows()) == bag((number, 1) for number in range(200))
 
 
-def test_a_conversion_that_stops_after_the_old_files_are_gone_is_finished_by_the_next(spark, layer):
+def test_a_conversion_that_stops_leaves_the_table_for_the_next(spark, layer):
     layer.write("things", spark.range(200))
 
     def break_off(layer, name, rows, key):
@@ -146,7 +167,7 @@ def test_a_conversion_that_stops_after_the_old_files_are_gone_is_finished_by_the
 
     with mock.patch.object(KeyedTable, "create", break_off), pytest.raises(Exception, match="stopped"):
         KeyedTable.open_or_convert(layer, "things", "id")
-    assert not layer.has("things")
+    assert bag(layer.read("things")) == bag(spark.range(200))
     assert bag(KeyedTable.open_or_convert(reopened(layer), "things", "id").rows()) == bag(spark.range(200))
     with pytest.raises(ValueError, match="no table"):
         KeyedTable.open_or_convert(layer, "others", "id")
@@ -160,6 +181,6 @@ def test_small_merges_add_files_until_one_compacts_them(spark, layer, monkeypatc
         for key in (1, 2):
             keys = spark.range(key, key + 1)
             table.replace(keys, keys.withColumn("value", F.lit(1)))
-            file_counts.append(len(data_files(layer.path("things"))))
+            file_counts.append(len(data_files(layer.location("things"))))
     assert file_counts == [2, 1]
     assert bag(table.rows()) == bag((number, int(number in (1, 2))) for number in range(500))
