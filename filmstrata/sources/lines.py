@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 from filmstrata import filesystem
 from filmstrata.functions.values import present
 from filmstrata.operators.joins import lookup_join
+from filmstrata.sinks.files import copy_files, list_files
 from filmstrata.sources.feeds import Feed
-from filmstrata.workspace import materialize
+from filmstrata.workspace import ScratchFolder, materialize
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 FEED_SUFFIX = ".tsv"
 
+# The paths that Spark's readers pass over.
+_HIDDEN = r"(?:\A|/)[._]"
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as lines, numbered from 1 in each file. A byte order mark is dropped.
 
-    Large files are read in blocks by many tasks. A first pass counts the lines of each block, so that
-    the second can number them without a shuffle.
+def _numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Large files are read in blocks by many tasks, and each block is shifted by the lines before it.
+
+    The lines are stored with their block, because another scan might cut the files elsewhere.
     """
-    root = filesystem.qualified(spark, folder)
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).select(
+    scanned = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).select(
         *(f"_metadata.{name}" for name in block), F.monotonically_increasing_id().alias("place"), "value"
     )
+    lines = materialize(scanned, "lines")
     # Spark gives the path as a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
@@ -36,6 +39,22 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("path", F.col("place") + F.col("shift"), "value").toDF("file_path", "line_no", "line_text")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` as lines, numbered from 1 in each file. A byte order mark is dropped.
+
+    Feed files that Spark would pass over for a leading ``_`` or ``.`` are read from copies under other names.
+    """
+    root = filesystem.qualified(spark, folder)
+    lines = _numbered_lines(spark, root)
+    hidden = list_files(spark, root).where(is_feed_file(parts=True) & F.col("file_path").rlike(_HIDDEN))
+    if hidden.isEmpty():
+        return lines
+    copies = ScratchFolder(spark, "hidden_files").path
+    copy_files(hidden, root, F.concat(F.lit(f"{copies}/x"), F.regexp_replace("file_path", "/", "/x")))
+    original = F.regexp_replace("file_path", r"(\A|/)x", "$1")
+    return lines.union(_numbered_lines(spark, copies).withColumn("file_path", original))
+
+
 def path_below(path: Column | str, folder: str) -> Column:
     return F.substr(path, F.lit(len(folder) + 2))
 
@@ -47,7 +66,10 @@ def file_name(*, parts: bool = False) -> Column:
 
 
 def is_feed_file(*, parts: bool = False) -> Column:
-    return (file_name(parts=True) if parts else F.col("file_path")).endswith(FEED_SUFFIX)
+    """A ``.tsv`` file of any name. With ``parts``, also a file in a ``.tsv`` folder, but no marker or checksum."""
+    is_whole = F.col("file_path").endswith(FEED_SUFFIX)
+    is_part = file_name(parts=True).endswith(FEED_SUFFIX) & ~file_name().rlike(_HIDDEN)
+    return is_whole | is_part if parts else is_whole
 
 
 def fields(text: Column | str) -> Column:

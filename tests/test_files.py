@@ -4,12 +4,13 @@ import gzip
 
 import pytest
 
-from filmstrata.layers.raw import LeftoverParts, NoFeedFiles, feed_inventory, land_folder, land_lines
+from filmstrata.layers.raw import EmptyFeed, LeftoverParts, NoFeedFiles, feed_inventory, land_folder, land_lines
+from filmstrata.plans.refresh import Lakehouse, refresh
 from filmstrata.sources.delimited import HeaderError, read_delimited, read_feed
 from filmstrata.sources.feeds import TITLE_RATINGS
 from filmstrata.sources.lines import LINES_SCHEMA, read_lines
-from tests.catalogue import odd_tables
-from tests.support import bag, configured, frame
+from tests.catalogue import odd_tables, write_delivery
+from tests.support import bag, configured, data_files, frame
 
 
 def contents(folder) -> dict[str, bytes]:
@@ -58,6 +59,26 @@ def test_a_folder_is_landed_without_its_stray_files(spark, tmp_path):
     assert bag(feed_inventory(spark, str(tmp_path / "raw"))) == bag([("one", 1, 4), ("two", 2, 6)])
 
 
+def test_empty_and_hidden_files_are_landed_listed_and_read(spark, tmp_path):
+    feeds = {"_x.tsv": b"a\n", "_late/a.tsv": b"b\nc\n", "x/.y.tsv": b"d\n", "empty.tsv": b"", "p.tsv/part-0": b"e\n"}
+    raw_folder = written(tmp_path / "raw", {"empty.tsv": b"the rows of the last delivery"})
+    land_folder(spark, written(tmp_path / "in", feeds | {"p.tsv/_SUCCESS": b""}), raw_folder)
+    assert contents(tmp_path / "raw") == feeds
+    inventory = [("_x", 1, 2), ("a", 1, 4), (".y", 1, 2), ("empty", 1, 0), ("p", 1, 2)]
+    assert bag(feed_inventory(spark, raw_folder)) == bag(inventory)
+    lines = [(name, *line) for name, text in feeds.items() for line in enumerate(text.decode().split(), 1)]
+    assert bag(read_lines(spark, raw_folder)) == bag(lines)
+
+
+def test_an_empty_feed_stops_the_refresh_before_bronze_changes(spark, tmp_path):
+    house, delivery = Lakehouse.scratch(spark), write_delivery(tmp_path)
+    refresh(house, delivery, stages=["raw", "bronze"])
+    before = data_files(house.bronze.folder)
+    with pytest.raises(EmptyFeed, match="title.ratings.tsv"):
+        refresh(house, written(tmp_path, {"title.ratings.tsv": b""}))
+    assert data_files(house.bronze.folder) == before
+
+
 def test_parts_of_two_deliveries_are_never_mixed(spark, tmp_path):
     earlier = {"one.tsv": b"a\n", "two.tsv/part-0": b"a\n", "two.tsv/part-1": b"a\n"}
     raw_folder = written(tmp_path / "raw", earlier)
@@ -81,9 +102,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2kb"}):
         found = read_lines(spark, folder)
-        assert found.rdd.getNumPartitions() > 10
-        assert bag(found) == bag(expected)
-        assert bag(found.where("file_path = 'short' AND line_text = 'x'")) == bag([("short", 2, "x")])
+        assert len(found.inputFiles()) > 10
+    # A new scan would now cut the files elsewhere, as it does when executors come or go.
+    assert bag(found) == bag(expected)
+    assert bag(found.where("file_path = 'short' AND line_text = 'x'")) == bag([("short", 2, "x")])
 
 
 def test_fields_are_read_exactly_as_written(spark, tmp_path):

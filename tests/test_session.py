@@ -1,12 +1,16 @@
 from functools import partial
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from filmstrata import filesystem
 from filmstrata.concurrency import run_together
 from filmstrata.plans.journal import Journal, run_steps
-from filmstrata.session import ObjectStore
+from filmstrata.session import ObjectStore, build_session
+from filmstrata.sinks.files import Storage
+from filmstrata.sinks.tables import Layer
 from filmstrata.workspace import ScratchFolder, ScratchTable, scratch_scope, shared_folder
 from tests.support import local_path
 
@@ -74,3 +78,32 @@ def test_object_store_settings_come_from_the_caller_and_hide_the_secret():
     assert store.settings()["spark.hadoop.fs.s3a.secret.key"] == "made-up-secret"
     assert "made-up-secret" not in repr(store)
     assert not any("key" in name for name in ObjectStore("https://store.example").settings())
+
+
+def test_a_metastore_address_selects_the_hive_catalog():
+    with mock.patch.object(SparkSession.Builder, "getOrCreate", autospec=True) as start:
+        build_session(metastore_uri="thrift://metastore.example:9083")
+    settings = start.call_args.args[0]._options
+    assert settings["spark.hadoop.hive.metastore.uris"] == "thrift://metastore.example:9083"
+    assert settings["spark.sql.catalogImplementation"] == "hive"
+
+
+def test_tasks_reach_an_object_store_with_the_settings_of_the_session():
+    # The keys are made up for the test.
+    settings = ObjectStore("http://store.example", "some-key", "some-secret").settings()
+    hadoop = SimpleNamespace(
+        get=lambda name: settings.get(f"spark.hadoop.{name}"),
+        getBoolean=lambda name, default: settings[f"spark.hadoop.{name}"] == "true",
+    )
+    storage = Storage.of(SimpleNamespace(_jsc=SimpleNamespace(hadoopConfiguration=lambda: hadoop)))
+    with mock.patch("pyarrow.fs.S3FileSystem") as store:
+        assert storage.locate("s3a://lake/raw/a b.tsv") == (store.return_value, "lake/raw/a b.tsv")
+    keys = {"access_key": "some-key", "secret_key": "some-secret"}
+    store.assert_called_once_with(endpoint_override="http://store.example", scheme="http", **keys)
+    assert "some-secret" not in repr(storage)
+
+
+def test_a_layer_leaves_the_session_alone():
+    session = mock.Mock()
+    Layer(session, "database", "folder")
+    assert not session.mock_calls
