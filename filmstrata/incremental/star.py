@@ -17,22 +17,25 @@ from filmstrata.sinks.tables import Layer
 from filmstrata.workspace import materialize
 
 
-def add_new_genres(gold: Layer, changes: DataFrame) -> DataFrame:
-    """Append the genres that ``changes`` introduce to the stored dimension, and return all its rows.
+def add_new_items(gold: Layer, table: str, changes: DataFrame, list_column: str, name: str) -> DataFrame:
+    """Append the items that ``changes`` introduce to the stored dimension of a list, and return all its rows.
 
-    Existing ids never change. New genres get the next ids in order of arrival, noted as ``added_at``.
+    Existing ids never change. New items get the next ids in order of arrival, noted as ``added_at``.
     """
-    stored = gold.read("dim_genres")
+    stored, item_id = gold.read(table), f"{name}_id"
     unseen = (
-        changes.where(~is_delete())
-        .select(F.explode(distinct_items("genres")).alias("genre"), "landed_at")
-        .groupBy("genre")
+        changes.select(F.explode(distinct_items(list_column)).alias(name), "landed_at")
+        .groupBy(name)
         .agg(F.min("landed_at").alias("added_at"))
-        .join(stored, "genre", "anti")
+        .join(stored, name, "anti")
     )
-    last_id = stored.agg(F.max("genre_id")).first()[0] or 0
-    numbered = number_rows(unseen, ["added_at", "genre"], "genre_id", first=last_id + 1)
-    return gold.append("dim_genres", numbered.withColumn("genre_id", F.col("genre_id").cast("int")))
+    last_id = stored.agg(F.max(item_id)).first()[0] or 0
+    numbered = number_rows(unseen, ["added_at", name], item_id, first=last_id + 1)
+    return gold.append(table, numbered.withColumn(item_id, F.col(item_id).cast("int")))
+
+
+def add_new_genres(gold: Layer, changes: DataFrame) -> DataFrame:
+    return add_new_items(gold, "dim_genres", changes.where(~is_delete()), "genres", "genre")
 
 
 def _changed_title_fact(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -67,14 +70,10 @@ def replace_titles(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratin
     def replace_in(table: str, rows: DataFrame) -> None:
         KeyedTable.open_or_convert(gold, table, "tconst").replace(changed_ids, rows)
 
-    rewritten, *_ = run_together(
-        gold.spark,
-        [
-            partial(_replace_final_fact, gold, changed_ids, titles, by_genre),
-            partial(replace_in, "dim_titles", title_dimension(titles)),
-            partial(replace_in, "fact_title_related", by_genre),
-        ],
-    )
+    # The final fact goes first: after a stop, the other two still show which titles it had copies of.
+    rewritten = _replace_final_fact(gold, changed_ids, titles, by_genre)
+    others = {"dim_titles": title_dimension(titles), "fact_title_related": by_genre}
+    run_together(gold.spark, [partial(replace_in, table, rows) for table, rows in others.items()])
     return rewritten
 
 

@@ -15,8 +15,11 @@ def catch_up(silver: Layer, gold: Layer, rating_updates: DataFrame, title_change
     """Apply typed updates and changes, and return the partitions of the final fact that were rewritten.
 
     Gold takes its values from the merged silver tables, not from the delivery. Deliveries can therefore
-    come in any order, and a run that stopped is simply made again. Afterwards all dimensions and facts
-    agree with each other, so the serving stage can publish them.
+    come in any order, and a run that stopped is simply made again. Afterwards the titles and their facts
+    are what a gold load would make of silver, except that genres keep their ids.
+
+    Merged silver holds each title and rating once. So the first run after a gold load also replaces the
+    titles that the star has copies of.
     """
     ratings, titles, _, changed_ids = run_together(
         silver.spark,
@@ -24,13 +27,18 @@ def catch_up(silver: Layer, gold: Layer, rating_updates: DataFrame, title_change
             lambda: merge_rating_updates(silver, rating_updates),
             lambda: merge_title_changes(silver, title_changes),
             lambda: add_new_genres(gold, title_changes),
-            lambda: _changed_ids(rating_updates, title_changes),
+            lambda: _changed_ids(gold, rating_updates, title_changes),
         ],
     )
     changed = materialize(titles.join(changed_ids, "tconst", "semi"), "changed_titles")
-    return replace_titles(gold, changed_ids, changed, ratings)
+    rewritten = replace_titles(gold, changed_ids, changed, ratings)
+    gold.note("fact_final", caught_up=True)
+    return rewritten
 
 
-def _changed_ids(rating_updates: DataFrame, title_changes: DataFrame) -> DataFrame:
+def _changed_ids(gold: Layer, rating_updates: DataFrame, title_changes: DataFrame) -> DataFrame:
     ids = usable_updates(rating_updates).select("tconst").union(title_changes.select("tconst"))
+    if not gold.descriptor("fact_final").properties.get("caught_up"):
+        for table, key in [("dim_titles", ["tconst"]), ("fact_title_related", ["tconst", "genre_id"])]:
+            ids = ids.union(gold.read(table).groupBy(*key).count().where("count > 1").select("tconst"))
     return materialize(ids.distinct(), "changed_ids")

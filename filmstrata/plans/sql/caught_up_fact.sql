@@ -1,6 +1,5 @@
-WITH changed AS (SELECT tconst FROM changes UNION SELECT tconst FROM valid_updates),
-titles_now AS (
-    SELECT * FROM (SELECT * FROM titles UNION ALL BY NAME SELECT * FROM changes) SEMI JOIN changed USING (tconst)
+WITH titles_now AS (
+    SELECT * FROM (SELECT * FROM titles UNION ALL BY NAME SELECT * FROM changes)
     QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
         AND op IS DISTINCT FROM 'delete'
 ),
@@ -10,11 +9,7 @@ ratings_now AS (
 )
 SELECT tconst, nconst, profession, nullif(genre, '') AS genre, averageRating, numVotes, primaryTitle, originalTitle,
        isAdult, endYear, runtimeMinutes, titleType, startYear
-FROM (
-    SELECT * FROM fact_final LEFT JOIN dim_genres USING (genre_id) ANTI JOIN changed USING (tconst)
-    UNION ALL BY NAME
-    SELECT * FROM (SELECT *, unnest(genres) AS genre FROM titles_now)
-    LEFT JOIN ratings_now USING (tconst)
-    LEFT JOIN fact_people_related ON people_known_for_title = tconst
-)
+FROM (SELECT *, unnest(genres) AS genre FROM titles_now)
+LEFT JOIN ratings_now USING (tconst)
+LEFT JOIN fact_people_related ON people_known_for_title = tconst
 LEFT JOIN dim_professions USING (profession_id)

@@ -118,6 +118,7 @@ TITLE_UPDATES = Feed(
     TITLE_BASICS.columns,
     {"change_id": "bigint", "op": "string", "changed_at": "timestamp", "landed_at": "timestamp"},
 )
+NAME_UPDATES = Feed("name_updates", NAME_BASICS.columns, TITLE_UPDATES.envelope)
 
 CORE_FEEDS = (TITLE_BASICS, TITLE_RATINGS, NAME_BASICS, TITLE_PRINCIPALS, TITLE_AKAS)
 FILE_FEEDS = (*CORE_FEEDS, TITLE_EPISODE, TITLE_CREW)

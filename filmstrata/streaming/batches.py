@@ -15,13 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmstrata.functions.times import period_number
 from filmstrata.operators.dedup import latest_per_key
-from filmstrata.operators.joins import narrowed
+from filmstrata.operators.joins import lookup_join, narrowed
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer, clustered
-from filmstrata.workspace import materialize, scratch_scope
+from filmstrata.workspace import scratch_scope
 
 WEEK = "week"
 BATCH = "batch_id"
+FOLDED = "folded"
 WEEK_LENGTH = timedelta(weeks=1)
 
 _FOLD_EVERY = 100
@@ -33,6 +34,11 @@ def week_of(moment: Column | str) -> Column:
     return period_number(moment, WEEK_LENGTH).cast("int")
 
 
+def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """``rows`` with the two partition columns of a table that ``fold_batches`` keeps tidy. ``FOLDED`` must lead."""
+    return rows.withColumns({FOLDED: F.lit(int(batch_id < 0)), BATCH: F.lit(batch_id).cast("long")})
+
+
 def resumable(stream: DataFrame, layer: Layer, job: str, interval: str | None) -> DataStreamWriter:
     """A writer whose progress is saved beside the layer's tables.
 
@@ -82,10 +88,10 @@ class EventLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> LoggedBatch:
         """Store the events that no earlier batch brought. Adding the last batch again changes nothing."""
-        events = batch.withColumns({WEEK: week_of(self.time_column), BATCH: F.lit(batch_id).cast("long")})
-        log = PartitionedTable.open_or_create(self.layer, self.table, events, [WEEK, BATCH])
+        events = in_batch(batch.withColumn(WEEK, week_of(self.time_column)), batch_id)
+        log = PartitionedTable.open_or_create(self.layer, self.table, events, [FOLDED, WEEK, BATCH])
         fold_batches(log, batch_id, self.fold_every)
-        weeks = [week for week, _ in log.partitions_of(events)]
+        weeks = [week for _, week, _ in log.partitions_of(events)]
         written = set()
         if weeks:
             unseen = events.dropDuplicates([self.id_column])
@@ -94,18 +100,18 @@ class EventLog:
                 seen = log.rows().where(F.col(WEEK).isin(weeks) & (F.col(BATCH) < batch_id)).select(self.id_column)
                 unseen = unseen.join(narrowed(seen, events, self.id_column), self.id_column, "anti")
             written = log.put(clustered(unseen, [WEEK]) if len(weeks) > _MAX_UNCLUSTERED_WEEKS else unseen)
-        return LoggedBatch(log.rows(), batch_id, frozenset(week for week, _ in written))
+        return LoggedBatch(log.rows().drop(FOLDED), batch_id, frozenset(week for _, week, _ in written))
 
     def rows(self) -> DataFrame:
-        return self.layer.read(self.table).drop(WEEK, BATCH)
+        return self.layer.read(self.table).drop(FOLDED, WEEK, BATCH)
 
 
 @dataclass(frozen=True)
 class SettledEvents:
     """A table of each key's last event before a horizon, which spares a job the old weeks of its log.
 
-    Once in ``renew_every`` batches, the horizon moves up to ``open_weeks`` before the batch. An event
-    from before the horizon still counts: its batch reads the whole log and builds the table again.
+    The horizon follows the batches at ``open_weeks`` and never moves back. An event from before it still
+    counts, and the old weeks are then searched for its key alone.
     """
 
     layer: Layer
@@ -113,42 +119,38 @@ class SettledEvents:
     key: Sequence[str]
     order: Sequence[str]
     open_weeks: int = 4
-    renew_every: int = _FOLD_EVERY
 
     def history(self, logged: LoggedBatch) -> DataFrame:
-        """All events from the batch's first week on, and at least each key's last one before that."""
-        stored = self.layer.descriptor(self.table)
-        horizon = stored.properties["horizon"] if stored else None
-        if logged.weeks:
-            first_week = min(logged.weeks)
-            new_horizon = first_week - self.open_weeks
-            is_outdated = horizon is not None and first_week < horizon
-            is_due = _is_turn(logged.batch_id, self.renew_every) and (horizon is None or horizon < new_horizon)
-            if is_outdated or is_due:
-                earlier = self._events(logged, None if is_outdated else horizon).where(F.col(WEEK) < new_horizon)
-                settled = materialize(latest_per_key(earlier, self.key, self.order), "settled")
-                self.layer.write(self.table, settled, properties={"horizon": new_horizon})
-                horizon = new_horizon
-        return self._events(logged, horizon)
-
-    def _events(self, logged: LoggedBatch, horizon: int | None) -> DataFrame:
-        events = logged.events.drop(BATCH)
-        if horizon is None:
-            return events
-        return events.where(F.col(WEEK) >= horizon).unionByName(self.layer.read(self.table))
-
-
-def _is_turn(batch_id: int, every: int) -> bool:
-    return batch_id > 0 and batch_id % every == 0
+        """For a batch with new events: all of each key from its first new week on, and at least the last before."""
+        events, first_week = logged.events.drop(BATCH), min(logged.weeks)
+        horizon = self._advance(events, first_week - self.open_weeks)
+        is_old, settled = F.col(WEEK) < horizon, self.layer.read(self.table)
+        if first_week < horizon:
+            late = logged.new.drop(BATCH).where(is_old)
+            keys = late.select(*self.key).distinct()
+            others = self.layer.append(self.table, latest_per_key(late, self.key, self.order))
+            of_late_keys = lookup_join(events.where(is_old), keys, self.key, "semi")
+            settled = others.join(keys, list(self.key), "anti").unionByName(of_late_keys)
+        return events.where(~is_old).unionByName(settled)
+
+    def _advance(self, events: DataFrame, horizon: int) -> int:
+        earlier = events.where(F.col(WEEK) < horizon)
+        if stored := self.layer.descriptor(self.table):
+            if (before := stored.properties["horizon"]) >= horizon:
+                return before
+            earlier = earlier.where(F.col(WEEK) >= before).unionByName(self.layer.read(self.table))
+        self.layer.write(self.table, latest_per_key(earlier, self.key, self.order), properties={"horizon": horizon})
+        return horizon
 
 
 def fold_batches(table: PartitionedTable, batch_id: int, every: int = _FOLD_EVERY) -> None:
     """Once in ``every`` batches, join the partitions of those before, so that years of them do not bury the table.
 
     Folded rows get a negative batch number, which counts as earlier than any batch and is not folded again.
+    The unfolded partitions share one folder, so a single statement empties them all.
     """
-    if not _is_turn(batch_id, every):
+    if not batch_id or batch_id % every:
         return
     loose = table.rows().where(F.col(BATCH).between(0, batch_id - 1))
     if partitions := table.partitions_of(loose):
-        table.replace(partitions, loose.withColumn(BATCH, F.lit(-batch_id)))
+        table.replace(partitions, in_batch(loose, -batch_id))

@@ -11,12 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from filmstrata.concurrency import run_together
 from filmstrata.functions.times import micros, micros_between, period_number
 from filmstrata.incremental.titles import is_delete
-from filmstrata.operators.joins import fan_out_join
+from filmstrata.operators.joins import fan_out_join, lookup_join
 from filmstrata.operators.stacking import stack
 from filmstrata.sinks.partitions import PartitionedTable
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.feeds import RATING_UPDATES
-from filmstrata.streaming.batches import BATCH, WEEK, WEEK_LENGTH, EventLog, fold_batches, start_batches, week_of
+from filmstrata.streaming.batches import (
+    BATCH,
+    FOLDED,
+    WEEK,
+    WEEK_LENGTH,
+    EventLog,
+    fold_batches,
+    in_batch,
+    start_batches,
+    week_of,
+)
 from filmstrata.streaming.ratings import update_log
 
 SESSIONS = "title_edit_sessions"
@@ -50,7 +60,7 @@ def start_edit_sessions(
 
     Changes in the same stretch of one ``gap`` always share a session and are combined before the
     shuffle, so even the busiest title sends a task only one row per stretch. They are then merged with
-    the stored sessions, which lets a late change join two of them.
+    the stored sessions of their titles, which lets a late change join two of them.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -68,10 +78,11 @@ def start_edit_sessions(
         if not logged.weeks or table.has_applied(batch_id):
             return
         within_reach = table.rows().where(F.col(WEEK) >= min(logged.weeks) - math.ceil(gap / WEEK_LENGTH))
+        reopened = lookup_join(within_reach, logged.new.select("tconst").distinct(), "tconst", "semi")
         open_for = (micros_between("first_changed_at", "last_changed_at") + micros(gap)).cast("decimal(18,0)")
         session = F.session_window("first_changed_at", F.make_interval(secs=open_for / 1_000_000))
-        sessions = _combined(stretches.unionByName(within_reach.drop(WEEK)), session)
-        table.replace(table.partitions_of(within_reach), sessions.withColumn(WEEK, week), batch_id)
+        sessions = _combined(stretches.unionByName(reopened.drop(WEEK)), session)
+        table.revise(reopened, sessions.withColumn(WEEK, week), ["tconst", "first_changed_at"], batch_id)
 
     return start_batches(changes, gold, SESSIONS, process, interval)
 
@@ -112,9 +123,9 @@ def start_ratings_after_edits(
             .unionByName(fan_out_join(slotted_changes(earlier_changes), slotted_updates(votes.new), on))
             .where(micros_between("changed_at", "exported_at").between(0, micros(within) - 1))
             .select("change_id", "update_id", "tconst", "op", "changed_at", "exported_at", "numVotes")
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .transform(in_batch, batch_id)
         )
-        table = PartitionedTable.open_or_create(gold, RATINGS_AFTER_EDITS, pairs, [BATCH])
+        table = PartitionedTable.open_or_create(gold, RATINGS_AFTER_EDITS, pairs, [FOLDED, BATCH])
         fold_batches(table, batch_id)
         table.put(pairs)
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata import filesystem
-from filmstrata.sinks.keyed import KeyedTable
 from filmstrata.sinks.tables import Layer
-from filmstrata.sources.feeds import RATING_UPDATES, TITLE_BASICS, TITLE_RATINGS, TITLE_UPDATES, Feed
-from filmstrata.streaming import edits, ratings
+from filmstrata.sources.feeds import NAME_UPDATES, RATING_UPDATES, TITLE_BASICS, TITLE_UPDATES, Feed
+from filmstrata.streaming import edits, people, ratings
 
 # Each job is named after the table that it keeps.
 STREAM_JOBS = (
@@ -17,6 +16,7 @@ STREAM_JOBS = (
     ratings.SURGES,
     edits.SESSIONS,
     edits.RATINGS_AFTER_EDITS,
+    people.PEOPLE_FACT,
 )
 
 
@@ -37,9 +37,7 @@ def start_stream_job(
         case ratings.UPDATE_LOG:
             return ratings.start_ratings_ingest(stream(RATING_UPDATES), silver, interval=interval)
         case ratings.LIVE_FACT:
-            if not KeyedTable.exists(gold, job):
-                titles, votes = silver.read(TITLE_BASICS.table), silver.read(TITLE_RATINGS.table)
-                ratings.store_live_fact(gold, titles, votes, gold.read("dim_genres"))
+            ratings.store_live_fact(silver, gold)
             return ratings.start_fact_upsert(stream(RATING_UPDATES), gold, interval=interval)
         case ratings.DAILY_ACTIVITY:
             titles = silver.read(TITLE_BASICS.table)
@@ -51,4 +49,7 @@ def start_stream_job(
         case edits.RATINGS_AFTER_EDITS:
             changes, updates = stream(TITLE_UPDATES), stream(RATING_UPDATES)
             return edits.start_ratings_after_edits(changes, updates, gold, interval=interval)
+        case people.PEOPLE_FACT:
+            people.store_people(silver, gold)
+            return people.start_people_changes(stream(NAME_UPDATES), gold, interval=interval)
     raise ValueError(f"unknown streaming job {job!r}; choose from {list(STREAM_JOBS)}")

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.layers.queries import stored_gold
+from filmstrata.operators.joins import lookup_join
+from filmstrata.sinks.keyed import BUCKET
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
-from filmstrata.sources.feeds import RATING_UPDATES, TITLE_UPDATES, Feed
-from filmstrata.streaming import edits, ratings
+from filmstrata.sources.feeds import NAME_UPDATES, RATING_UPDATES, TITLE_UPDATES, Feed
+from filmstrata.streaming import edits, people, ratings
 from filmstrata.streaming.backfill import backfill
-from filmstrata.streaming.batches import BATCH, WEEK
+from filmstrata.streaming.batches import BATCH, FOLDED, WEEK
 from filmstrata.workspace import ScratchFolder
 
 
@@ -31,9 +33,9 @@ def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_title_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fact of titles by genre with the newest rating that the stream brought."""
     extracts, gold = Extracts(spark, folder), stored_gold(spark, folder, "dim_genres")
-    ratings.store_live_fact(gold, extracts.titles, extracts.ratings, gold.read("dim_genres"))
+    ratings.store_live_fact(extracts, gold)
     _run(spark, folder, partial(ratings.start_fact_upsert, gold=gold), RATING_UPDATES)
-    return ratings.live_fact(gold).drop("exported_at")
+    return gold.read(ratings.LIVE_FACT).drop("exported_at", BUCKET)
 
 
 def stream_daily_genre_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +63,14 @@ def stream_ratings_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The rating updates that follow an edit or removal of their title within a day."""
     gold = Layer.scratch(spark, "gold")
     _run(spark, folder, partial(edits.start_ratings_after_edits, gold=gold), TITLE_UPDATES, RATING_UPDATES)
-    return gold.read(edits.RATINGS_AFTER_EDITS).drop(BATCH)
+    return gold.read(edits.RATINGS_AFTER_EDITS).drop(FOLDED, BATCH)
+
+
+def stream_people_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The people fact after all inserts, edits and deletes, with the names that its stored dimensions give."""
+    gold = Layer.scratch(spark, "gold")
+    people.store_people(Extracts(spark, folder), gold)
+    _run(spark, folder, partial(people.start_people_changes, gold=gold), NAME_UPDATES)
+    named = lookup_join(gold.read(people.PEOPLE_FACT).drop(BUCKET), gold.read(people.PEOPLE), "nconst")
+    resolved = lookup_join(named, gold.read(people.PROFESSIONS), "profession_id", "left")
+    return resolved.select("nconst", "primaryName", "people_known_for_title", "profession")

@@ -111,6 +111,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         row = (tconst, *[None] * 8) if op == "delete" else (*dice.title(tconst)[:-1], dice.items([*_GENRES, *"ZYX"]))
         return *row, change_id, op, *dice.times()
 
+    def person_change(change_id: int) -> tuple:
+        nconst, op = dice.some_id(_PERSON_IDS[::3]), dice.choice(["upsert", "upsert", "delete", "DELETE"])
+        return *((nconst, *[None] * 5) if op == "delete" else person(nconst)), change_id, op, *dice.times()
+
     linked = [(dice.some_id(_TITLE_IDS[:100], 0.1), dice.sometimes([dice.some_id(_PERSON_IDS)])) for _ in range(700)]
     sequels = [(tconst, nconst) for tconst in _TITLE_IDS[100:] for nconst in dice.sample(_PERSON_IDS[:6], 4)]
     chain = [(f"tt9{step:08d}", f"nm9{step + end:08d}") for step in range(4) for end in (0, 1)]
@@ -125,13 +129,15 @@ def odd_tables() -> dict[str, list[tuple]]:
         "rating_updates": [(*dice.rating(dice.some_id(_TITLE_IDS[::2])), n, *dice.times()) for n in range(300)],
         "title_updates": [change(number) for number in range(150)],
     }
-    return {table: dice.with_copies(rows) for table, rows in tables.items()} | {"landing_lines": _landing_lines()}
+    tables = {table: dice.with_copies(rows) for table, rows in tables.items()}
+    name_updates = dice.with_copies([person_change(number) for number in range(120)])
+    return tables | {"name_updates": name_updates, "landing_lines": _landing_lines()}
 
 
 def write_extracts(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write an extract of every feed into ``folder``; a table that is not given has no rows."""
     arrow_types = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
-    every_feed = [*feeds.FILE_FEEDS, feeds.RATING_UPDATES, feeds.TITLE_UPDATES]
+    every_feed = [*feeds.FILE_FEEDS, feeds.RATING_UPDATES, feeds.TITLE_UPDATES, feeds.NAME_UPDATES]
     columns = {feed.table: dict.fromkeys(feed.columns, "string") | dict(feed.envelope) for feed in every_feed}
     columns["landing_lines"] = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
     for table, types in columns.items():

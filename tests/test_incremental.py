@@ -11,6 +11,7 @@ from filmstrata.layers.gold import final_fact, load_gold, title_dimension
 from filmstrata.layers.queries import stored_gold, stored_silver
 from filmstrata.layers.serving import resolved_fact
 from filmstrata.plans.catch_up import catch_up
+from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
 from tests.catalogue import DELIVERY, START, write_extracts
 from tests.comparison import assert_matches_sql
@@ -39,19 +40,24 @@ def test_catching_up_in_overlapping_deliveries_of_any_order(spark, odd, layer):
 
     by_genre, links, dimension = map(layer.read, ["fact_title_related", "fact_people_related", "dim_titles"])
     assert bag(final_fact(by_genre, links, dimension)) == bag(layer.read("fact_final"))
-    assert bag(title_dimension(dimension).distinct()) == bag(title_dimension(titles))
+
+    rebuilt = Layer.scratch(spark, "gold")
+    load_gold(silver, rebuilt, ["fact_final"])
+    assert bag(resolved_fact(layer)) == bag(resolved_fact(rebuilt))
+    assert bag(title_dimension(dimension)) == bag(rebuilt.read("dim_titles"))
+    assert bag(by_genre.drop("genre_id", "bucket")) == bag(rebuilt.read("fact_title_related").drop("genre_id"))
 
 
 def test_only_partitions_of_changed_titles_are_rewritten(spark, tmp_path):
     changes = [upsert(1, "tt2", "video", "Action"), delete(2, "tt3"), delete(3, "tt8")]
     extracts = Extracts(spark, write_extracts(tmp_path, DELIVERY | {"title_updates": changes}))
     gold = stored_gold(spark, extracts.folder, "fact_final")
-    movies = gold.path("fact_final", "titleType=movie")
+    movies = gold.location("fact_final", "titleType=movie")
     before = data_files(movies)
 
     assert refresh_fact_partitions(gold, extracts.ratings, extracts.title_updates) == {("short", None), ("video", 2020)}
     assert before and data_files(movies) == before
-    assert list(local_path(gold.path("fact_final")).glob("titleType=short/*")) == []
+    assert list(local_path(gold.location("fact_final")).glob("titleType=short/*")) == []
     moved = gold.read("fact_final").where("tconst = 'tt2'").select("genre_id", "titleType", "startYear")
     assert bag(moved) == bag([(3, "video", 2020)])
 

@@ -4,15 +4,16 @@ from collections.abc import Callable
 from datetime import UTC, date, timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from filmstrata.layers.gold import genre_dimension, load_gold
+from filmstrata.layers.gold import load_gold
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
-from filmstrata.sources.feeds import RATING_UPDATES, TITLE_EPISODE, TITLE_UPDATES
-from filmstrata.streaming import batches, edits, ratings
+from filmstrata.sources.feeds import NAME_UPDATES, RATING_UPDATES, TITLE_EPISODE, TITLE_UPDATES
+from filmstrata.streaming import batches, edits, people, ratings
 from filmstrata.streaming.batches import EventLog, SettledEvents
 from filmstrata.streaming.feed_files import ingest_landed_files
 from filmstrata.streaming.live import start_stream_job
@@ -31,8 +32,8 @@ def update(update_id: int, minutes: int, votes="100", tconst="tt1", rating="8.0"
     return tconst, rating, votes, update_id, at(minutes), at(minutes + delay)
 
 
-def change(change_id: int, minutes: int, op="upsert") -> tuple:
-    return "tt1", *[None] * 8, change_id, op, at(minutes), at(minutes)
+def change(change_id: int, minutes: int, op="upsert", tconst="tt1") -> tuple:
+    return tconst, *[None] * 8, change_id, op, at(minutes), at(minutes)
 
 
 @pytest.fixture
@@ -49,13 +50,13 @@ def deliver(spark, layer, tmp_path, monkeypatch) -> Callable:
 
         return batches.start_batches(stream, output, job, process_then_stop, interval)
 
-    for module in (ratings, edits):
+    for module in (ratings, edits, people):
         monkeypatch.setattr(module, "start_batches", start_stopping_once)
-    for table in ("title_basics", "title_ratings"):
+    for table in ("title_basics", "title_ratings", "name_basics"):
         layer.write(table, extracts.read(table))
 
-    def run(job: str, updates=(), changes=()):
-        for feed, rows in [(RATING_UPDATES, updates), (TITLE_UPDATES, changes)]:
+    def run(job: str, updates=(), changes=(), names=()):
+        for feed, rows in [(RATING_UPDATES, updates), (TITLE_UPDATES, changes), (NAME_UPDATES, names)]:
             frame(spark, feed.delivered_schema, rows).write.mode("append").parquet(str(tmp_path / feed.table))
         start = partial(start_stream_job, job, str(tmp_path), layer, layer)
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
@@ -82,19 +83,23 @@ def test_an_older_update_never_overwrites_a_newer_one(deliver, layer):
     assert bag(fact.select("tconst", "genre_id", "numVotes", "update_id")) == bag(expected)
 
 
-def test_few_updates_are_visible_at_once_but_rewrite_the_fact_only_when_they_add_up(spark, layer, tmp_path):
-    extracts, landing = Extracts(spark, write_extracts(tmp_path, DELIVERY)), str(tmp_path / "landing")
-    fact = ratings.store_live_fact(layer, extracts.titles, extracts.ratings, genre_dimension(extracts.titles))
+def test_plain_sql_shows_a_one_row_batch_at_once_however_large_the_fact(spark, deliver, layer):
+    layer.write("title_basics", spark.range(5000).selectExpr("concat('tt', id) AS tconst", "array('Drama') AS genres"))
+    load_gold(layer, layer, ["dim_genres"])
+    deliver(ratings.LIVE_FACT, [update(1, 30, "300")])
+    updated = spark.sql(f"SELECT tconst, numVotes FROM {layer.sql_name(ratings.LIVE_FACT)} WHERE update_id = 1")
+    assert bag(updated) == bag([("tt1", 300)])
 
-    def live_and_written_votes(row: tuple) -> list:
-        frame(spark, RATING_UPDATES.delivered_schema, [row]).write.mode("append").parquet(landing)
-        updates = spark.readStream.schema(RATING_UPDATES.delivered_schema).parquet(landing)
-        ratings.start_fact_upsert(updates, layer, rewrite_at=0.5).awaitTermination()
-        return [rows.where("tconst = 'tt1'").first().numVotes for rows in (ratings.live_fact(layer), fact.rows())]
 
-    assert live_and_written_votes(update(1, 30, "300")) == [300, 200]
-    assert live_and_written_votes(update(2, 0, "250")) == [300, 300]
-    assert layer.read(ratings.WAITING).isEmpty()
+def test_the_live_fact_takes_the_genre_ids_of_a_new_gold_load_and_keeps_its_ratings(deliver, layer):
+    load_gold(layer, layer, ["dim_genres"])
+    deliver(ratings.LIVE_FACT, [update(1, 30, "300")])
+    titles = layer.read("title_basics").selectExpr("tconst", "coalesce(genres, array('Action')) AS genres")
+    layer.write("title_basics", titles)
+    load_gold(layer, layer, ["dim_genres"])
+    fact = deliver(ratings.LIVE_FACT, [update(2, 0, "7", "tt2")]).join(layer.read("dim_genres"), "genre_id")
+    expected = [("tt1", "Comedy", 300), ("tt1", "Drama", 300), ("tt2", "Drama", 7), ("tt3", "Action", None)]
+    assert bag(fact.select("tconst", "genre", "numVotes")) == bag(expected)
 
 
 def test_a_late_update_counts_on_its_own_day_and_its_title_once(deliver):
@@ -104,8 +109,7 @@ def test_a_late_update_counts_on_its_own_day_and_its_title_once(deliver):
     assert bag(days.select("activity_date", "genre", "updates", "titles", "mean_rating")) == bag(expected)
 
 
-def test_a_surge_is_measured_against_a_settled_update(deliver, layer, monkeypatch):
-    monkeypatch.setattr(ratings, "SettledEvents", partial(SettledEvents, renew_every=1))
+def test_a_surge_is_measured_against_a_settled_update(deliver, layer):
     deliver(ratings.SURGES, [update(1, 0, "100"), update(2, DAY, "500")])
     surges = deliver(ratings.SURGES, [update(3, 100 * DAY, "700")])
     assert bag(surges.select("update_id", "previous_votes")) == bag([(2, 100), (3, 500)])
@@ -130,6 +134,32 @@ def test_a_late_change_joins_two_sessions(deliver):
     assert sessions_after(change(4, 50), apart[0]) == [(at(80), 3, 1), (at(111), 1, 0)]
 
 
+@pytest.mark.parametrize("job", [ratings.SURGES, edits.SESSIONS])
+def test_a_late_event_leaves_the_files_of_unchanged_weeks_alone(deliver, layer, job):
+    days = {"tt1": (1, 2, 30, 60), "tt2": (10, 11, 40)}
+    updates = [update(day, day * DAY, str(1000 * day), tconst) for tconst in days for day in days[tconst]]
+    deliver(job, updates, [change(day, day * DAY, tconst=tconst) for tconst in days for day in days[tconst]])
+    before = data_files(layer.location(job))
+    deliver(job, [update(0, DAY - 5, "10")], [change(0, DAY - 5)])
+    changed = before.items() ^ data_files(layer.location(job)).items()
+    assert len(before) >= 4 and len({Path(name).parent for name, _ in changed}) == 1
+
+
+def test_people_change_with_each_batch_and_an_older_change_undoes_nothing(deliver, layer):
+    def person(change_id: int, minutes: int, nconst: str, professions: str | None) -> tuple:
+        op = "upsert" if professions else "delete"
+        return nconst, f"name {change_id}", None, None, professions, "tt1", change_id, op, at(minutes), at(minutes)
+
+    def tables_after(*changes: tuple) -> list:
+        fact = deliver(people.PEOPLE_FACT, names=changes).select("nconst", "profession_id")
+        return [sorted(rows.collect()) for rows in (fact, layer.read(people.PEOPLE).select("nconst", "primaryName"))]
+
+    first = tables_after(person(1, 50, "nm1", None), person(2, 50, "nm3", "acrobat,writer"))
+    assert first == [[("nm3", 2), ("nm3", 3)], [("nm2", "Bo"), ("nm3", "name 2")]]
+    second = tables_after(person(3, 0, "nm1", "actor"), person(4, 0, "nm3", None), person(5, 0, "nm2", "acrobat"))
+    assert second == [[("nm2", 3), ("nm3", 2), ("nm3", 3)], [("nm2", "name 5"), ("nm3", "name 2")]]
+
+
 def test_an_edit_and_an_update_are_paired_whichever_comes_first(deliver):
     deliver(edits.RATINGS_AFTER_EDITS, [update(1, DAY - 1), update(2, DAY)], [change(1, 9 * DAY)])
     pairs = deliver(
@@ -150,23 +180,27 @@ def test_folding_a_log_keeps_its_events_and_still_stops_redeliveries(spark, laye
     log = EventLog(layer, "log", "update_id", "exported_at", fold_every=3)
     for batch_id in [0, 1, 2, 3, 3]:
         batch = frame(spark, RATING_UPDATES.delivered_schema, [update(0, 0), update(batch_id, 0)])
-        assert [row.update_id for row in log.add(batch, batch_id).new.collect()] == [batch_id]
+        with mock.patch.object(spark, "sql", wraps=spark.sql) as statements:
+            assert [row.update_id for row in log.add(batch, batch_id).new.collect()] == [batch_id]
+        assert sum(call.args[0].startswith("INSERT OVERWRITE") for call in statements.call_args_list) <= 1
     assert bag(log.rows().select("update_id")) == bag(zip(range(4)))
     assert {Path(name).parent.name for name in data_files(layer.path("log"))} == {"batch_id=-3", "batch_id=3"}
 
 
 def test_old_weeks_shrink_to_their_last_event_until_one_arrives_among_them(spark, layer):
     log = EventLog(layer, "log", "update_id", "exported_at")
-    settled = SettledEvents(layer, "settled", ["tconst"], ["exported_at"], open_weeks=1, renew_every=1)
+    settled = SettledEvents(layer, "settled", ["tconst"], ["exported_at"], open_weeks=1)
 
     def history_after(batch_id: int, *days: int) -> list[int]:
-        batch = frame(spark, RATING_UPDATES.delivered_schema, [update(day, day * DAY) for day in days])
+        rows = [update(day, day * DAY, tconst=f"tt{day % 2}") for day in days]
+        batch = frame(spark, RATING_UPDATES.delivered_schema, rows)
         return sorted(row.update_id for row in settled.history(log.add(batch, batch_id)).collect())
 
-    assert history_after(0, 1, 30, 60) == [1, 30, 60]
-    assert history_after(1, 200) == [60, 200]
-    assert history_after(2, 300) == history_after(2, 300) == history_after(3, 300) == [200, 300]
-    assert history_after(4, 55) == [30, 55, 60, 200, 300]
+    assert history_after(0, 2, 3, 30, 31, 60) == [2, 3, 30, 31, 60]
+    assert history_after(1, 200) == [31, 60, 200]
+    assert history_after(2, 300) == history_after(2, 300) == [31, 200, 300]
+    assert history_after(3, 55) == history_after(3, 55) == [3, 31, 55, 200, 300]
+    assert history_after(4, 401) == [55, 300, 401]
 
 
 def test_each_landed_file_reaches_bronze_and_silver_once(spark, layer, tmp_path):
