@@ -18,7 +18,7 @@ from filmstrata.plans.refresh import STAGES, Lakehouse, layer_under, refresh
 from filmstrata.quality.audit import CHECKS, FILE_CHECKS, audit
 from filmstrata.session import ObjectStore, build_session
 from filmstrata.sinks.targets import CatalogTarget
-from filmstrata.sources.feeds import BY_TABLE, CORE_FEEDS, RATING_UPDATES, TITLE_UPDATES, Feed
+from filmstrata.sources.feeds import BY_TABLE, CORE_FEEDS, RATING_UPDATES, TITLE_RATINGS, TITLE_UPDATES, Feed
 from filmstrata.sources.lines import read_lines
 from filmstrata.streaming.feed_files import ingest_landed_files
 from filmstrata.streaming.live import STREAM_JOBS, start_stream_job
@@ -45,6 +45,10 @@ def _journal(spark: SparkSession, args: Namespace) -> Journal | None:
     return Journal.of_run(spark, args.root, args.run_id) if args.run_id else None
 
 
+def _delivered_ratings(house: Lakehouse) -> DataFrame | None:
+    return house.bronze.read(TITLE_RATINGS.table) if house.bronze.has(TITLE_RATINGS.table) else None
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -95,7 +99,8 @@ def _marts(args: Namespace) -> None:
     """Store the analytical marts from the silver tables."""
     house = _house(args)
     marts = layer_under(house.spark, args.root, args.prefix, "marts")
-    load_marts(house.silver, marts, args.only, journal=_journal(house.spark, args))
+    journal = _journal(house.spark, args)
+    load_marts(house.silver, marts, args.only, delivered_ratings=_delivered_ratings(house), journal=journal)
 
 
 def _analyses(args: Namespace) -> None:
@@ -110,7 +115,8 @@ def _check(args: Namespace) -> None:
     house = _house(args)
     checks = dict.fromkeys([*args.only, *args.fail_on])
     lines = read_lines(house.spark, house.raw_folder) if FILE_CHECKS.keys() & checks else None
-    counts = audit(lines, house.silver, layer_under(house.spark, args.root, args.prefix, "quality"), checks)
+    quality = layer_under(house.spark, args.root, args.prefix, "quality")
+    counts = audit(lines, house.silver, quality, checks, delivered_ratings=_delivered_ratings(house))
     findings = dict(counts.take(len(checks)))
     for name, count in findings.items():
         print(f"{name:32}{count}")

@@ -3,7 +3,7 @@
 None of these expressions fails on bad input, whether or not the session runs in ANSI mode.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MISSING_MARKER = "\\N"
@@ -41,6 +41,15 @@ def plain_decimal(text: Column | str, data_type: str = DECIMAL) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
 
 
+def written_decimal(rows: DataFrame, column: str) -> Column:
+    """A column as plain decimal text: the text itself, or the shortest that gives a float; null for anything else."""
+    text = F.col(column)
+    if dict(rows.dtypes)[column] != TEXT:
+        digits = F.format_string("%.50f", text.cast(TEXT).cast("double"))
+        text = F.regexp_replace(digits, r"\.?0+\z", "")
+    return F.when(text.rlike(_PLAIN_DECIMAL), F.trim(text))
+
+
 def comma_list(text: Column | str) -> Column:
     """Every item between commas, empty and repeated ones too; null for a missing list."""
     return F.split(present(text), ",")

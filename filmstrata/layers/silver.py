@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.json_text import json_strings
+from filmstrata.functions.values import plain_decimal, written_decimal
+from filmstrata.operators.dedup import one_per_id
 from filmstrata.plans.journal import Journal, run_steps
 from filmstrata.sinks.tables import Layer, Tables
 from filmstrata.sources.feeds import CORE_FEEDS, Feed
@@ -40,3 +42,12 @@ def credit_characters(credits: DataFrame) -> DataFrame:
     return played.select(
         "tconst", "ordering", "nconst", (F.col("pos") + 1).alias("character_no"), F.col("col").alias("character_name")
     ).distinct()
+
+
+def ratings_as_written(ratings: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Silver ``ratings`` with ``averageRating`` as text, with all the delivered digits unless an update changed it."""
+    text = written_decimal(delivered, "averageRating")
+    texts = delivered.select("tconst", plain_decimal("averageRating").alias("averageRating"), text.alias("written"))
+    joined = ratings.join(one_per_id(texts, "tconst"), ["tconst", "averageRating"], "left")
+    rating = F.coalesce("written", written_decimal(ratings, "averageRating"))
+    return joined.withColumn("averageRating", rating).select(*ratings.columns)

@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from filmstrata.marts import genres, people, regions, series, titles
+from filmstrata.layers.silver import ratings_as_written
+from filmstrata.marts import chart, genres, people, regions, series, titles
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.sizing import bucket_count
 from filmstrata.plans.journal import Journal, run_steps
@@ -30,7 +31,7 @@ from filmstrata.sources.feeds import (
 MARTS = {
     "title_ratings": (titles.title_ratings, [TITLE_BASICS, TITLE_RATINGS]),
     "year_trend": (titles.year_trend, [TITLE_BASICS, TITLE_RATINGS]),
-    "weighted_rating_chart": (titles.weighted_rating_chart, [TITLE_BASICS, TITLE_RATINGS]),
+    "weighted_rating_chart": (chart.weighted_rating_chart, [TITLE_BASICS, TITLE_RATINGS]),
     "title_cast": (titles.title_cast, [TITLE_BASICS, TITLE_PRINCIPALS, NAME_BASICS]),
     "title_profiles": (titles.title_profiles, [TITLE_BASICS, TITLE_PRINCIPALS, NAME_BASICS, TITLE_AKAS, TITLE_CREW]),
     "genre_summary": (genres.genre_summary, [TITLE_BASICS, TITLE_RATINGS]),
@@ -59,9 +60,14 @@ def bucketed_name(feed: Feed) -> str:
 
 
 def load_marts(
-    silver: Tables, marts: Layer, names: Collection[str] = tuple(MARTS), *, journal: Journal | None = None
+    silver: Tables,
+    marts: Layer,
+    names: Collection[str] = tuple(MARTS),
+    *,
+    delivered_ratings: DataFrame | None = None,
+    journal: Journal | None = None,
 ) -> None:
-    """Replace the chosen marts from the silver tables."""
+    """Replace the chosen marts from the silver tables. The chart takes its digits from ``delivered_ratings``."""
     if unknown := sorted(set(names) - set(MARTS)):
         raise ValueError(f"unknown marts {unknown}")
     bucketed = [feed for feed in _ONE_ROW_PER_ID if any(feed in MARTS[name][1] for name in names)]
@@ -76,7 +82,10 @@ def load_marts(
 
     def build(name: str) -> None:
         mart, feeds = MARTS[name]
-        marts.write(name, mart(*map(source, feeds)))
+        sources = {feed.table: source(feed) for feed in feeds}
+        if mart is chart.weighted_rating_chart and delivered_ratings is not None:
+            sources[TITLE_RATINGS.table] = ratings_as_written(sources[TITLE_RATINGS.table], delivered_ratings)
+        marts.write(name, mart(*sources.values()))
 
     run_steps(marts.spark, {f"marts.{bucketed_name(feed)}": partial(store_by_id, feed) for feed in bucketed}, journal)
     run_steps(marts.spark, {f"marts.{name}": partial(build, name) for name in names}, journal)

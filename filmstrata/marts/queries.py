@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.layers.reports import row_counts
-from filmstrata.marts import genres, people, regions, series, titles
+from filmstrata.marts import chart, genres, people, regions, series, titles
 from filmstrata.marts.load import MARTS, load_marts
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
@@ -37,7 +37,7 @@ def mart_top_titles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 def mart_weighted_rating_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Every rated title ranked within its type by a score that trusts few votes less."""
     extracts = Extracts(spark, folder)
-    return titles.weighted_rating_chart(extracts.titles, extracts.delivered(TITLE_RATINGS))
+    return chart.weighted_rating_chart(extracts.titles, extracts.delivered(TITLE_RATINGS))
 
 
 def mart_type_decade_genre_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +130,6 @@ def mart_frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store all marts in one run that shuffles the title and people tables once, and count their rows."""
-    marts = Layer.scratch(spark, "marts")
-    load_marts(Extracts(spark, folder), marts)
+    extracts, marts = Extracts(spark, folder), Layer.scratch(spark, "marts")
+    load_marts(extracts, marts, delivered_ratings=extracts.delivered(TITLE_RATINGS))
     return row_counts(marts, MARTS)

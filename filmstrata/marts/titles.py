@@ -1,22 +1,17 @@
-"""Marts about titles: the analytical dataset, trends, the weighted chart, casts and detail records."""
+"""Marts about titles: the analytical dataset, trends, casts and detail records."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.ratings import total_votes
-from filmstrata.functions.values import TEXT, distinct_items, or_empty, plain_decimal, plain_integer
+from filmstrata.functions.values import distinct_items, or_empty, plain_integer
 from filmstrata.marts.grain import titles_with_ratings
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
-from filmstrata.operators.ranking import SortedGroups, top_per_group
-from filmstrata.workspace import materialize
+from filmstrata.operators.ranking import top_per_group
 
 CAST_CATEGORIES = ("actor", "actress", "self")
 
-# The chart counts ratings in whole units of 10^-15, which leaves twelve digits before the point.
-_EXACT_RATING = "decimal(27,15)"
-_UNITS_PER_POINT = 10**15
-
 
 def title_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each title with its type, year, runtime, genres, rating and votes."""
@@ -43,64 +38,6 @@ def year_trend(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _units(rating: Column) -> Column:
-    """A decimal rating as a whole number. Multiplying the parts separately stays within 38 digits."""
-    whole, fraction = rating.cast("long").cast("decimal(12,0)"), (rating % 1).cast("decimal(15,15)")
-    return (whole * _UNITS_PER_POINT + (fraction * _UNITS_PER_POINT).cast("long")).cast("decimal(27,0)")
-
-
-def _exact_ratings(ratings: DataFrame) -> DataFrame:
-    """Each ``rating`` as the decimal that was written: the text itself, or the shortest one that gives the float."""
-    if dict(ratings.dtypes)["averageRating"] == TEXT:
-        ratings = ratings.where(plain_decimal("averageRating").isNotNull())
-    written = F.col("averageRating").cast(TEXT)
-    too_large = F.raise_error(F.concat(F.lit("a rating is too large to rank: "), written))
-    return ratings.where(written.isNotNull()).select(
-        "tconst",
-        F.coalesce(written.try_cast(_EXACT_RATING), too_large).alias("rating"),
-        plain_integer(F.col("numVotes").cast(TEXT)).alias("votes"),
-    )
-
-
-def weighted_rating_chart(titles: DataFrame, ratings: DataFrame, prior_votes: int = 1000) -> DataFrame:
-    """Rank the rated titles of each type by a score that adds ``prior_votes`` votes at the type's mean rating.
-
-    Scores are compared as exact fractions. ``ratings`` may therefore also be passed as delivered, which
-    keeps more digits than a float holds. Titles with the same rating and votes are ranked as one.
-    """
-    votes = _exact_ratings(ratings)
-    # The empty text never occurs as a type, so it can stand for a missing one in the joins.
-    charts = one_per_id(titles, "tconst", "titleType").fillna("", "titleType")
-    entries = materialize(charts.join(one_per_id(votes.where(F.col("votes") > 0), "tconst"), "tconst"), "chart")
-
-    cell = ["titleType", "rating", "votes"]
-    types = entries.groupBy("titleType").agg(
-        F.round(F.avg("rating"), 2).alias("type_mean"), F.count("*").alias("type_titles")
-    )
-    cells = lookup_join(entries.groupBy(*cell).count(), types, "titleType", skew=entries)
-
-    # Two different fractions with these denominators differ within their first twenty decimals.
-    top = _units(F.col("rating")) * F.col("votes") + _units(F.col("type_mean")) * prior_votes
-    bottom = (F.col("votes").cast("long") + prior_votes).cast("decimal(10,0)")
-    scored = cells.withColumns({"top": top, "bottom": bottom}).withColumns(
-        {
-            "score": F.col("top").cast("double") / F.col("bottom") / _UNITS_PER_POINT,
-            "quotient": -((F.col("top") - F.pmod("top", "bottom")) / F.col("bottom")).cast("decimal(28,0)"),
-            "remainder": -(F.pmod("top", "bottom").cast("decimal(22,12)") / F.col("bottom")),
-        }
-    )
-    scored = materialize(scored.select(*cell, "count", "score", "type_titles", "quotient", "remainder"), "scores")
-
-    best_first = ["quotient", "remainder"]
-    ties = scored.groupBy("titleType", *best_first).agg(F.sum("count").alias("tied"))
-    ranks = SortedGroups.of(ties, ["titleType"], best_first).with_columns(running={"so_far": F.col("tied")}).rows
-    ranks = ranks.select("titleType", *best_first, (F.col("so_far") - F.col("tied") + 1).alias("rnk"))
-    ranked = lookup_join(scored, ranks, ["titleType", *best_first]).select(*cell, "score", "rnk", "type_titles")
-    return lookup_join(entries, ranked, cell).select(
-        "tconst", F.nullif("titleType", F.lit("")).alias("titleType"), "score", "rnk", "type_titles"
-    )
-
-
 def title_cast(titles: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """The distinct credits of known people on known titles, with the names of both."""
     cast = credits.select("tconst", "ordering", "nconst", "category")

@@ -1,17 +1,19 @@
 """All checks that list findings, run together and stored, with a count to alert on."""
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.layers.reports import row_counts
+from filmstrata.layers.silver import ratings_as_written
 from filmstrata.operators.dedup import count_copies
 from filmstrata.plans.journal import run_steps
 from filmstrata.quality import consistency, duplicates, files, integrity
 from filmstrata.sinks.tables import Layer, Tables
-from filmstrata.sources.feeds import FILE_FEEDS
+from filmstrata.sources.feeds import FILE_FEEDS, TITLE_RATINGS
 
 SilverCheck = Callable[[Tables], DataFrame]
 
@@ -47,10 +49,32 @@ SILVER_CHECKS: dict[str, SilverCheck] = {
 CHECKS = (*FILE_CHECKS, *SILVER_CHECKS)
 
 
-def audit(lines: DataFrame | None, silver: Tables, findings: Layer, checks: Collection[str] = CHECKS) -> DataFrame:
-    """Store the findings of each check as a table, and return their numbers. Only file checks need ``lines``."""
+@dataclass(frozen=True)
+class _WithWrittenRatings:
+    silver: Tables
+    delivered: DataFrame
+
+    def read(self, table: str) -> DataFrame:
+        rows = self.silver.read(table)
+        return ratings_as_written(rows, self.delivered) if table == TITLE_RATINGS.table else rows
+
+
+def audit(
+    lines: DataFrame | None,
+    silver: Tables,
+    findings: Layer,
+    checks: Collection[str] = CHECKS,
+    *,
+    delivered_ratings: DataFrame | None = None,
+) -> DataFrame:
+    """Store the findings of each check as a table, and return their numbers.
+
+    Only file checks need ``lines``. With ``delivered_ratings``, ratings are judged by all their digits.
+    """
     if unknown := sorted(set(checks) - set(CHECKS)):
         raise ValueError(f"unknown checks {unknown}")
+    if delivered_ratings is not None:
+        silver = _WithWrittenRatings(silver, delivered_ratings)
 
     def run(name: str) -> None:
         findings.write(name, FILE_CHECKS[name](lines) if name in FILE_CHECKS else SILVER_CHECKS[name](silver))

@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.values import plain_integer
+from filmstrata.functions.values import plain_integer, written_decimal
 from filmstrata.operators.dedup import one_per_id
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.stacking import stack, value_counts
 from filmstrata.sinks.tables import Tables
 
+_ONE_TO_TEN = r"\A\+?0*(?:[1-9](?:\.[0-9]+)?|10(?:\.0+)?)\z"
+
 # For each table of ids: the tables and columns that point to it.
 _FOREIGN_KEYS = {
     ("title_basics", "tconst"): {
@@ -31,14 +33,17 @@ def _broken(rows: DataFrame, ids: Sequence[str], rules: Mapping[str, Column]) ->
 
 
 def rule_violations(titles: DataFrame, ratings: DataFrame, people: DataFrame, credits: DataFrame) -> DataFrame:
-    """Well-formed values that cannot be true, as (rule, tconst, nconst). A missing value breaks no rule."""
+    """Well-formed values that cannot be true, as (rule, tconst, nconst). A missing value breaks no rule.
+
+    Pass ``averageRating`` as the text that was written; as a float, 10.0000001 would pass for 10.
+    """
     title_rules = {
         "adult_flag": ~F.col("isAdult").isin(0, 1),
         "ends_before_start": F.col("endYear") < F.col("startYear"),
         "runtime_not_positive": plain_integer("runtimeMinutes") < 1,
     }
     rating_rules = {
-        "rating_range": ~F.col("averageRating").between(1, 10),
+        "rating_range": ~written_decimal(ratings, "averageRating").rlike(_ONE_TO_TEN),
         "votes_not_positive": F.col("numVotes") < 1,
     }
     births = one_per_id(people.dropna(subset="birthYear"), "nconst", "birthYear")

@@ -12,7 +12,7 @@ from filmstrata.quality.audit import audit
 from filmstrata.sinks.tables import Layer
 from filmstrata.sinks.targets import ParquetTarget
 from filmstrata.sources.extracts import Extracts
-from filmstrata.sources.feeds import TITLE_BASICS
+from filmstrata.sources.feeds import TITLE_BASICS, TITLE_RATINGS
 
 
 def _bronze(spark: SparkSession, folder: str) -> Layer:
@@ -58,7 +58,8 @@ def dq_valid_titles(spark: SparkSession, folder: str) -> DataFrame:
 def dq_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values that cannot be true, such as a series that ends before it starts."""
     extracts = Extracts(spark, folder)
-    return integrity.rule_violations(extracts.titles, extracts.ratings, extracts.people, extracts.credits)
+    ratings = extracts.delivered(TITLE_RATINGS)
+    return integrity.rule_violations(extracts.titles, ratings, extracts.people, extracts.credits)
 
 
 def dq_dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,4 +116,5 @@ def dq_serving_parity(spark: SparkSession, folder: str) -> DataFrame:
 def dq_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Store the findings of all checks on files and silver tables, and count them per check."""
     extracts = Extracts(spark, folder)
-    return audit(extracts.lines, extracts, Layer.scratch(spark, "quality"))
+    findings = Layer.scratch(spark, "quality")
+    return audit(extracts.lines, extracts, findings, delivered_ratings=extracts.delivered(TITLE_RATINGS))

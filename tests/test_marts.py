@@ -1,11 +1,18 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from filmstrata.definitions import definition
+from filmstrata.marts.chart import sort_key, weighted_rating_chart
 from filmstrata.marts.load import MARTS, bucketed_name, load_marts
-from filmstrata.marts.titles import title_ratings, weighted_rating_chart
+from filmstrata.marts.queries import mart_weighted_rating_chart
+from filmstrata.marts.titles import title_ratings
+from filmstrata.quality.queries import dq_rule_violations
+from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import TITLE_BASICS, TITLE_RATINGS
+from tests.catalogue import write_extracts
 from tests.comparison import assert_matches_sql
-from tests.support import frame, plan_of
+from tests.support import bag, frame, plan_of
 
 
 def test_stored_marts_match_their_sql_and_join_titles_in_place(odd, layer, large):
@@ -29,3 +36,29 @@ def test_the_chart_ties_equal_fractions_and_splits_nearly_equal_ones(spark):
     ratings = frame(spark, TITLE_RATINGS.delivered_schema, [(f"tt{n}", *rating) for n, rating in enumerate(ratings)])
     chart = weighted_rating_chart(ratings.selectExpr("tconst", "string(null) AS titleType"), ratings)
     assert [row.rnk for row in chart.orderBy("tconst").collect()] == [1, 1, 3, 4, 5]
+
+
+def rated(folder, ratings: list[str]) -> str:
+    titles = [(f"tt{n}", "movie", *[None] * 7) for n in range(len(ratings))]
+    votes = [(f"tt{n}", rating, "10") for n, rating in enumerate(ratings)]
+    return write_extracts(folder, {"title_basics": titles, "title_ratings": votes})
+
+
+def test_both_charts_rank_ratings_of_any_length(spark, layer, tmp_path):
+    ratings = ["9" * 60, "1000000000000", "7.0000000000000001", f"7.{'0' * 5000}1", "7.0", "+07.00", "-3"]
+    extracts = Extracts(spark, rated(tmp_path, ratings))
+    chart = mart_weighted_rating_chart(spark, extracts.folder)
+    assert [row.rnk for row in chart.orderBy("tconst").collect()] == [1, 2, 3, 4, 5, 5, 7]
+    load_marts(extracts, layer, ["weighted_rating_chart"], delivered_ratings=extracts.delivered(TITLE_RATINGS))
+    assert bag(layer.read("weighted_rating_chart")) == bag(chart)
+
+
+def test_a_rating_just_outside_the_scale_breaks_the_rule(spark, tmp_path):
+    folder = rated(tmp_path, ["10.0000001", "0.99999999", "-5", "11", " +010.00 ", "1", "9.999999999", "n/a"])
+    assert bag(dq_rule_violations(spark, folder)) == bag(("rating_range", f"tt{n}", None) for n in range(4))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.fractions()))
+def test_sort_keys_order_any_fractions(fractions):
+    assert sorted(fractions, key=sort_key) == sorted(fractions)
