@@ -4,26 +4,27 @@ Label propagation (Raghavan et al. 2007) finds small teams. Between its sweeps,
 titles than chance would give them are merged, which raises the modularity (Blondel et al. 2008).
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.graph.network import PERSON, TITLE, CreditNetwork, other_side, relabelled
 from filmstrata.operators.joins import lookup_join
-from filmstrata.workspace import materialize
+from filmstrata.workspace import ScratchTable, materialize
+
+MIN_GAIN = 0.02
 
-# Votes are whole numbers, so their sums do not depend on the order of the rows. A node with more
-# than _FULL_VOTES edges shares that many votes among them; otherwise one host who appears
-# everywhere would draw the whole network into a single circle.
+# Votes are whole numbers, so their sums do not depend on the order of the rows.
 _VOTE = 1_000_000
-_FULL_VOTES = 50
 
 # In a large network a single credit is already more than chance, so a merge needs this share of a circle's ties.
 _MIN_SURPLUS = 0.02
 
 
-def _tally(network: CreditNetwork, labels: DataFrame, side: str) -> DataFrame:
+def _tally(network: CreditNetwork, labels: DataFrame, side: str, full_votes: int) -> DataFrame:
     """For each node opposite ``side`` and each label among its neighbours: their votes and their number."""
-    vote = (_VOTE * _FULL_VOTES / F.greatest("degree", F.lit(_FULL_VOTES))).cast("long")
+    vote = (float(_VOTE * full_votes) / F.greatest("degree", F.lit(full_votes))).cast("long")
     target = other_side(side)
     votes = network.send(labels.select(side, "label", vote.alias("vote")), side)
     if not network.hot[target].pieces:
@@ -38,21 +39,32 @@ def _winners(tally: DataFrame, side: str) -> DataFrame:
     return chosen.select(side, "best.label", "best.agreeing", "degree")
 
 
-def _sweep(network: CreditNetwork, people: DataFrame) -> DataFrame:
+def _sweep(network: CreditNetwork, people: DataFrame, full_votes: int) -> DataFrame:
     """The titles adopt labels from their people, and the people tally those of their titles.
 
     Taking turns keeps the labels from swinging back and forth, as they would if all changed at once.
     """
-    return _tally(network, _winners(_tally(network, people, PERSON), TITLE), TITLE)
+    return _tally(network, _winners(_tally(network, people, PERSON, full_votes), TITLE), TITLE, full_votes)
 
 
-def _mergers(tally: DataFrame, people: DataFrame) -> DataFrame:
-    """For each circle that should join a larger one: the one to which its ties most exceed chance."""
+def _ties(tally: DataFrame, people: DataFrame) -> DataFrame:
+    """The credits between each circle and each other one, and within it, counted from both ends."""
     credits = lookup_join(tally.withColumnRenamed("label", "other"), people.select(PERSON, "label"), PERSON)
     ends = F.array("label", "other")
     both_ways = credits.select("agreeing", F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("label", "other"))
-    ties = materialize(both_ways.groupBy("label", "other").agg(F.sum("agreeing").alias("ties")), "ties")
+    return both_ways.groupBy("label", "other").agg(F.sum("agreeing").alias("ties"))
+
+
+def _modularity(ties: DataFrame) -> float:
+    """The share of the credits within circles, less the share that chance would put there."""
+    inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("ties")).otherwise(0))
+    circles = ties.groupBy("label").agg(inside.alias("inside"), F.sum("ties").alias("size"))
+    inside, total, squares = circles.agg(F.sum("inside"), F.sum("size"), F.sum(F.pow("size", 2))).first()
+    return inside / total - squares / total**2 if total else 0.0
 
+
+def _mergers(ties: DataFrame) -> DataFrame:
+    """For each circle that should join a larger one: the one to which its ties most exceed chance."""
     sizes = ties.groupBy("label").agg(F.sum("ties"))
     sized = lookup_join(ties, sizes.toDF("label", "size"), "label")
     sized = lookup_join(sized, sizes.toDF("other", "other_size"), "other", skew=ties)
@@ -66,21 +78,34 @@ def _mergers(tally: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def circle_labels(network: CreditNetwork, merges: int) -> DataFrame:
-    """Each person's ``label``, ``degree``, and the number of their titles ``agreeing`` with the label."""
+def circle_labels(network: CreditNetwork, min_gain: float = MIN_GAIN, full_votes: int = 50) -> DataFrame:
+    """Each person's ``label``, ``degree``, and the number of their titles ``agreeing`` with the label.
+
+    Sweeps go on until one raises the modularity by no more than ``min_gain``, and the best labels are returned.
+    A node with more than ``full_votes`` edges shares that many votes among them; otherwise one host who
+    appears everywhere would draw the whole network into a single circle.
+    """
     people = network.edges.groupBy(PERSON).agg(F.xxhash64(PERSON).alias("label"), F.count("*").alias("degree"))
-    for _ in range(merges):
-        tally = materialize(_sweep(network, people), "tally")
-        unmerged = materialize(_winners(tally, PERSON), "circles")
-        mergers = materialize(_mergers(tally, unmerged), "mergers")
+    best, best_modularity = None, -math.inf
+    while True:
+        tally = ScratchTable(_sweep(network, people, full_votes), "tally")
+        swept = materialize(_winners(tally.rows, PERSON), "circles")
+        ties = materialize(_ties(tally.rows, swept), "ties")
+        tally.discard()
+        modularity = _modularity(ties)
+        if modularity <= best_modularity + min_gain:
+            return swept if modularity > best_modularity else best
+        best, best_modularity = swept, modularity
+        mergers = materialize(_mergers(ties), "mergers")
         # The circle that one joins may itself have joined another.
-        people = relabelled(relabelled(unmerged, "label", mergers), "label", mergers, skew=unmerged)
-    return materialize(_winners(_sweep(network, people), PERSON), "circles")
+        people = relabelled(relabelled(swept, "label", mergers), "label", mergers, skew=swept)
 
 
-def people_communities(credits: DataFrame | CreditNetwork, merges: int = 2) -> DataFrame:
+def people_communities(
+    credits: DataFrame | CreditNetwork, min_gain: float = MIN_GAIN, full_votes: int = 50
+) -> DataFrame:
     """Each person's circle, named by its smallest person id, and how many of their titles belong to it."""
-    members = circle_labels(CreditNetwork.of(credits), merges)
+    members = circle_labels(CreditNetwork.of(credits), min_gain, full_votes)
     circles = members.groupBy("label").agg(F.min(PERSON).alias("community_id"), F.count("*").alias("people"))
     return lookup_join(members, circles, "label").select(
         PERSON, "community_id", "people", F.col("degree").alias("titles"), F.col("agreeing").alias("titles_inside")

@@ -22,8 +22,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     standing = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(seed), "node"), "node")
     own = arcs.groupBy("node").agg(standing.alias("standing"))
     offers = own.union(lookup_join(arcs, own, "node").select("other", "standing"))
-    picks = materialize(offers.groupBy("node").agg(F.max("standing")["node"].alias("label")), "picks")
-    return materialize(relabelled(picks, "label", picks), "leaders")
+    picks = ScratchTable(offers.groupBy("node").agg(F.max("standing")["node"].alias("label")), "picks")
+    leaders = materialize(relabelled(picks.rows, "label", picks.rows), "leaders")
+    picks.discard()
+    return leaders
 
 
 def component_labels(links: DataFrame) -> DataFrame:

@@ -1,43 +1,83 @@
 """Degrees of separation, by breadth-first search."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import run_together
 from filmstrata.graph.network import PERSON, TITLE, CreditNetwork
-from filmstrata.operators.joins import lookup_join
-from filmstrata.operators.stacking import stack
-from filmstrata.workspace import ScratchTable, materialize
+from filmstrata.operators.joins import HotKeys, lookup_join
+from filmstrata.operators.sizing import bucket_count
+from filmstrata.sinks.tables import clustered
+from filmstrata.workspace import ScratchFolder, materialize, scratch_scope
+
+
+@dataclass(frozen=True)
+class _Nodes:
+    """Stored nodes of one side, and the buckets that hold their edges."""
+
+    rows: DataFrame
+    buckets: list[int]
+
+
+@dataclass(frozen=True)
+class EdgeIndex:
+    """The edges in a folder per hash bucket of one side, so that a few nodes read a few folders."""
+
+    edges: DataFrame
+    side: str
+    bucket: Column
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, network: CreditNetwork, side: str, buckets: int) -> "EdgeIndex":
+        spark, bucket = network.edges.sparkSession, F.pmod(F.xxhash64(side), F.lit(buckets))
+        edges, folder = network.edges.withColumn("bucket", bucket), ScratchFolder(spark, "edges").path
+        clustered(edges, ["bucket"]).write.partitionBy("bucket").mode("append").parquet(folder)
+        return cls(spark.read.schema(edges.schema).parquet(folder), side, bucket, network.hot[side])
+
+    def store(self, nodes: DataFrame, folder: str) -> _Nodes:
+        seen = Observation()
+        nodes.observe(seen, F.collect_set(self.bucket).alias("buckets")).write.mode("append").parquet(folder)
+        return _Nodes(nodes.sparkSession.read.schema(nodes.schema).parquet(folder), seen.get["buckets"] or [])
+
+    def edges_of(self, nodes: _Nodes) -> DataFrame:
+        near = self.edges.where(F.col("bucket").isin(nodes.buckets))
+        return lookup_join(near, nodes.rows, self.side, skew=self.hot)
 
 
 def distances(credits: DataFrame | CreditNetwork, source: str | None = None) -> DataFrame:
     """Each person's fewest links from ``source``, and the smallest id through which they are that near.
 
     The default source is the person with the most titles. People whom no chain reaches have nulls.
-    Whenever half of the people still in play have been passed, their edges are dropped, so the thin
-    outer rings of the search read little.
+    A step reads only the buckets of its ring, so the thin outer rings of the search read little.
     """
     network = CreditNetwork.of(credits)
-    people = ScratchTable(network.edges.groupBy(PERSON).count(), "people")
+    spark, buckets = network.edges.sparkSession, bucket_count(network.edges)
+    indexes = [partial(EdgeIndex.of, network, side, buckets) for side in (PERSON, TITLE)]
+    degrees = partial(materialize, network.edges.groupBy(PERSON).count(), "people")
+    by_person, by_title, people = run_together(spark, [*indexes, degrees])
     if source is None:
-        start = people.rows.orderBy(F.desc("count"), PERSON).limit(1)
+        start = people.orderBy(F.desc("count"), PERSON).limit(1)
     else:
-        start = people.rows.where(F.col(PERSON) == source)
-    rings = [ScratchTable(start.select(PERSON, F.lit(None).cast("string").alias("via_nconst")), "ring")]
-
-    edges, in_play, first_kept = network.edges, people.count, 0
-    while rings[-1].count:
-        passed = rings[first_kept:-1]
-        if 2 * sum(ring.count for ring in passed) >= in_play:
-            behind = stack(ring.rows.select(PERSON) for ring in passed)
-            edges = materialize(lookup_join(edges, behind, PERSON, "anti", skew=network.hot[PERSON]), "edges")
-            in_play, first_kept = in_play - sum(ring.count for ring in passed), len(rings) - 1
-        frontier = lookup_join(edges, rings[-1].rows.select(PERSON), PERSON, "semi", skew=network.hot[PERSON])
-        titles = frontier.groupBy(TITLE).agg(F.min(PERSON).alias("via_nconst"))
-        neighbours = lookup_join(edges, titles, TITLE, skew=network.hot[TITLE])
-        # A neighbour of the newest ring that was seen before is in that ring or the one before it.
-        seen = stack(ring.rows.select(PERSON) for ring in rings[-2:])
-        reached = neighbours.groupBy(PERSON).agg(F.min("via_nconst").alias("via_nconst")).join(seen, PERSON, "anti")
-        rings.append(ScratchTable(reached, "ring"))
-
-    found = stack(ring.rows.withColumn("distance", F.lit(distance)) for distance, ring in enumerate(rings))
-    return people.rows.join(found, PERSON, "left").select(PERSON, "distance", "via_nconst")
+        start = people.where(F.col(PERSON) == source)
+
+    rings = ScratchFolder(spark, "rings")
+    first = start.select(PERSON, F.lit(None).cast("string").alias("via_nconst"))
+    before = ring = by_person.store(first, rings.child("distance=0"))
+    for distance in count(1):
+        if not ring.buckets:
+            break
+        with scratch_scope():
+            titles = by_person.edges_of(ring).groupBy(TITLE).agg(F.min(PERSON).alias("via_nconst"))
+            neighbours = by_title.edges_of(by_title.store(titles, ScratchFolder(spark, "titles").path))
+            # A neighbour of the newest ring that was seen before is in that ring or the one before it.
+            seen = ring.rows.union(before.rows)
+            reached = neighbours.groupBy(PERSON).agg(F.min("via_nconst").alias("via_nconst")).join(seen, PERSON, "anti")
+            before, ring = ring, by_person.store(reached, rings.child(f"distance={distance}"))
+
+    found = spark.read.schema(first.schema.toNullable().add("distance", "integer")).parquet(rings.path)
+    return people.join(found, PERSON, "left").select(PERSON, "distance", "via_nconst")

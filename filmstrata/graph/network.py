@@ -45,7 +45,7 @@ class CreditNetwork:
         per side and moves only the values after that.
         """
         hot = self.hot[side]
-        return hot.scatter(self.edges).join(hot.replicate(values).hint("shuffle_hash"), [side, SALT]).drop(SALT)
+        return hot.scatter(self.edges).join(hot.replicate(values), [side, SALT]).drop(SALT)
 
 
 def other_side(side: str) -> str:

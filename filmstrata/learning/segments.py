@@ -40,14 +40,23 @@ def genre_profiles(credits: DataFrame, titles: DataFrame, min_titles: int) -> Da
 
 
 def people_segments(
-    credits: DataFrame, titles: DataFrame, segments: int = 8, min_titles: int = 3, seed: int = 1
+    credits: DataFrame,
+    titles: DataFrame,
+    segments: int = 8,
+    min_titles: int = 3,
+    seed: int = 1,
+    tolerance: float = 2e-3,
+    max_iterations: int = 30,
 ) -> DataFrame:
-    """Each person's segment and the squared distance from their profile to the segment's mean profile."""
+    """Each person's segment and the squared distance from their profile to the segment's mean profile.
+
+    K-means stops once no centre moves by more than ``tolerance``, or after ``max_iterations``.
+    """
     stored = ScratchTable(genre_profiles(credits, titles, min_titles), "profiles")
     if not stored.count:
         return stored.rows.select("nconst", "titles", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     profiles = stored.rows.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=2e-3, seed=seed).fit(profiles)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=max_iterations, tol=tolerance, seed=seed).fit(profiles)
     assigned = model.transform(profiles)
     # The model's centres lag one step behind its last assignment, so the means are taken again.
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))

@@ -6,16 +6,13 @@ circle and once overall, and a director gets the first strangers of the first li
 A list is cut into pages of 64 people, and each title notes as one 64-bit word per page who is on it.
 OR-ing the words of a director's titles gives everyone they have met on that page, without ever
 pairing the people of a title.
-
-A title with a huge cast holds nearly all of the busiest people. Its directors use lists that put the
-members of such crowds last, so they need not read past them to find strangers.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.bits import WORD_SIZE, bit, has_bit
-from filmstrata.graph.communities import circle_labels
+from filmstrata.graph.communities import MIN_GAIN, circle_labels
 from filmstrata.graph.network import PERSON, TITLE, CreditNetwork
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ranking import number_within, top_per_group
@@ -23,8 +20,7 @@ from filmstrata.operators.stacking import stack
 from filmstrata.workspace import ScratchTable, materialize
 
 _SEARCH_GROWTH = 32
-_NO_CROWD = ""
-_LIST = ["overall", "label", "crowds_last"]
+_LIST = ["overall", "label"]
 _PAGE = [*_LIST, "page"]
 _SEARCH = [PERSON, *_LIST]
 
@@ -33,46 +29,33 @@ def _page_of(place: str) -> Column:
     return F.floor(F.col(place) / WORD_SIZE)
 
 
-def _listed(network: CreditNetwork, merges: int, crowd_size: int) -> DataFrame:
-    """Each person's ``place``, from 0, in each list, and their ``crowd``: their largest title if that is one."""
-    crowds = ScratchTable(network.edges.groupBy(TITLE).count().where(F.col("count") >= crowd_size), "crowds")
-    in_crowds = lookup_join(network.edges, crowds.rows, TITLE, skew=network.hot[TITLE])
-    largest = in_crowds.groupBy(PERSON).agg(F.max(F.struct("count", TITLE)).alias("largest"))
+def _listed(network: CreditNetwork, min_gain: float) -> DataFrame:
+    """Each person's ``place``, from 0, in the list of their circle and in the overall one."""
     entries = (
-        circle_labels(network, merges)
-        .join(largest, PERSON, "left")
+        circle_labels(network, min_gain)
         .withColumn("overall", F.explode(F.lit([False, True])))
-        .withColumn("crowds_last", F.explode(F.lit([False, True] if crowds.count else [False])))
         .select(
             PERSON,
             "overall",
             F.when(F.col("overall"), 0).otherwise(F.col("label")).alias("label"),
-            "crowds_last",
-            F.coalesce(F.col("largest")[TITLE], F.lit(_NO_CROWD)).alias("crowd"),
-            F.when(F.col("crowds_last"), F.col("largest")).alias("smaller_crowds_first"),
             (-F.col("degree")).alias("busiest_first"),
         )
     )
-    numbered = number_within(entries, _LIST, ["smaller_crowds_first", "busiest_first", PERSON], "place")
-    return materialize(numbered.select(*_SEARCH, "crowd", (F.col("place") - 1).alias("place")), "listed")
+    numbered = number_within(entries, _LIST, ["busiest_first", PERSON], "place")
+    return materialize(numbered.select(*_SEARCH, (F.col("place") - 1).alias("place")), "listed")
 
 
 def _searches(listed: DataFrame, directors: DataFrame) -> DataFrame:
-    """The two lists that each director reads, and the ``last_place`` in each that can hold a stranger."""
-    in_crowd = F.col("crowd") != _NO_CROWD
-    runs = listed.groupBy(*_LIST, "crowd").agg(F.min("place").alias("start"), F.max("place").alias("end"))
-    list_end = F.max("end").over(Window.partitionBy(*_LIST))
-    last_place = F.when(in_crowd & (F.col("end") == list_end), F.col("start") - 1).otherwise(list_end)
-    limits = runs.select(*_LIST, "crowd", last_place.alias("last_place"))
-    readers = listed.where(F.col("crowds_last") == in_crowd).join(directors, PERSON, "semi")
-    return lookup_join(readers, limits, [*_LIST, "crowd"], skew=listed).select(*_SEARCH, "last_place")
+    """The two lists that each director reads, and the ``last_place`` in each."""
+    limits = listed.groupBy(*_LIST).agg(F.max("place").alias("last_place"))
+    return lookup_join(listed.join(directors, PERSON, "semi"), limits, _LIST, skew=listed).drop("place")
 
 
 def _strangers(network: CreditNetwork, listed: DataFrame, searches: DataFrame, pages: range) -> DataFrame:
     """The places of strangers on ``pages`` of each search, as many per page as it still needs."""
     section = listed.withColumn("page", _page_of("place")).where(F.col("page").between(pages[0], pages[-1]))
     on_titles = (
-        lookup_join(network.edges, section.drop("crowd"), PERSON, skew=network.hot[PERSON])
+        lookup_join(network.edges, section, PERSON, skew=network.hot[PERSON])
         .groupBy(TITLE, *_PAGE)
         .agg(F.bit_or(bit(F.col("place"))).alias("met"))
     )
@@ -95,16 +78,15 @@ def _strangers(network: CreditNetwork, listed: DataFrame, searches: DataFrame, p
     )
 
 
-def suggest_collaborators(
-    credits: DataFrame, per_director: int = 10, merges: int = 1, crowd_size: int = 1000
-) -> DataFrame:
+def suggest_collaborators(credits: DataFrame, per_director: int = 10, min_gain: float = MIN_GAIN) -> DataFrame:
     """For each director, ``per_director`` people who share no title with them, best first.
 
     A director who has met nearly everyone is searched for further down the lists, in growing steps,
-    so they get fewer suggestions only if there are no more strangers at all.
+    so they get fewer suggestions only if there are no more strangers at all. ``min_gain`` is passed to
+    ``circle_labels``.
     """
     network = CreditNetwork.of(credits)
-    listed = _listed(network, merges, crowd_size)
+    listed = _listed(network, min_gain)
     directors = credits.where(F.col("category") == "director").select(PERSON).distinct()
     searches = _searches(listed, directors).withColumn("needed", F.lit(per_director))
 

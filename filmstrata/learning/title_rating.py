@@ -13,14 +13,17 @@ from filmstrata.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
-# The normal equations take one pass over the titles, with a matrix of this size squared per task.
-_MAX_TRAITS = 1024
+# The largest value that Spark's integer parameters take.
+_UNLIMITED = 2**31 - 1
 
 
-def predict_ratings(titles: DataFrame, ratings: DataFrame, prior_titles: int = 20) -> DataFrame:
+def predict_ratings(
+    titles: DataFrame, ratings: DataFrame, prior_titles: int = 20, tolerance: float = 1e-5
+) -> DataFrame:
     """A predicted rating for every title, with its ``subset``: train, test (held out) or unlabelled.
 
-    A trait seen on ``prior_titles`` titles gets half the weight that those titles alone suggest.
+    A trait seen on ``prior_titles`` titles gets half the weight that those titles alone suggest. Every
+    trait is kept: L-BFGS works on the sparse rows, until a step improves the loss by less than ``tolerance``.
     """
     genres = or_empty(distinct_items("genres"))
     traits = F.concat(
@@ -39,10 +42,9 @@ def predict_ratings(titles: DataFrame, ratings: DataFrame, prior_titles: int = 2
     )
     training = examples.where(F.col("subset") == "train")
     if size := training.count():
-        vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-        ridge = LinearRegression(
-            labelCol="actual_rating", solver="normal", regParam=prior_titles / size, standardization=False
-        )
+        vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_UNLIMITED)
+        ridge = LinearRegression(labelCol="actual_rating", regParam=prior_titles / size, standardization=False)
+        ridge.setParams(solver="l-bfgs", tol=tolerance, maxIter=_UNLIMITED)
         examples = Pipeline(stages=[vectorizer, ridge]).fit(training).transform(examples)
         prediction = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     else:

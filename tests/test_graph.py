@@ -1,16 +1,19 @@
 """The network analyses against plain Python on the same credits."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import count
 from random import Random
 
 import pytest
 
+from filmstrata.graph import communities
 from filmstrata.graph.communities import people_communities
 from filmstrata.graph.components import component_labels, people_components
-from filmstrata.graph.distance import distances
+from filmstrata.graph.distance import EdgeIndex, distances
 from filmstrata.graph.influence import influence_scores
-from tests.support import Network, bag, frame
+from filmstrata.graph.network import PERSON, CreditNetwork
+from tests.support import Network, bag, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +66,17 @@ def test_a_search_follows_a_thin_tail_after_the_crowd_is_passed(spark):
     assert bag(distances(credits, "nm019")) == bag(expected)
 
 
+def test_a_thin_ring_reads_one_bucket_of_the_edges(spark, odd, network, tmp_path):
+    index, person = EdgeIndex.of(CreditNetwork.of(odd.credits), PERSON, buckets=16), min(network.titles_of)
+    edges = index.edges_of(index.store(frame(spark, "nconst string", [(person,)]), str(tmp_path)))
+    assert {row.tconst for row in edges.collect()} == network.titles_of[person]
+    assert re.search(r"PartitionFilters: .*\(bucket#\w+ = \d+\)", plan_of(edges))
+
+
+def test_large_networks_are_joined_in_a_way_that_can_spill(odd, large):
+    assert "HashJoin" not in plan_of(influence_scores(odd.credits, 2))
+
+
 @pytest.mark.parametrize("iterations", [3, 10])
 def test_influence_equals_brute_force(odd, network, large, iterations):
     neighbours = {("person", p): [("title", t) for t in titles] for p, titles in network.titles_of.items()}
@@ -95,6 +109,13 @@ def test_circles_are_found_although_one_host_appears_everywhere(spark):
     assert all(name == people[0] for name, people in members.items())
 
 
+def test_sweeps_go_on_while_they_raise_the_modularity(odd, monkeypatch):
+    measures = iter([0.1, 0.2, 0.3, 0.4, 0.405, 0.9])
+    monkeypatch.setattr(communities, "_modularity", lambda ties: next(measures))
+    people_communities(odd.credits, min_gain=0.01)
+    assert list(measures) == [0.9]
+
+
 def test_most_of_the_work_in_the_sample_happens_inside_the_circles(sample):
     circle_of = {row.nconst: row.community_id for row in people_communities(sample.credits).collect()}
     inside, credits = 0, Counter()

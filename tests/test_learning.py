@@ -48,6 +48,18 @@ def test_one_training_rating_is_predicted_for_all_and_none_for_none(spark, odd,
         assert {row.predicted_rating for row in predict_ratings(odd.titles, ratings).collect()} == {expected}
 
 
+def test_a_rare_trait_counts_among_thousands(spark):
+    titles = spark.range(4002).selectExpr(
+        "concat('tt', id, 5) AS tconst",
+        "array(if(id < 4000, string(id div 2), 'Rare')) AS genres",
+        *(f"1 AS {name}" for name in ("startYear", "isAdult")),
+        *(f"'1' AS {name}" for name in ("titleType", "runtimeMinutes")),
+    )
+    ratings = spark.range(4001).selectExpr("concat('tt', id, 5) tconst", "float(if(id < 4000, 5, 10)) averageRating")
+    predicted = dict(predict_ratings(titles, ratings, prior_titles=1).select("tconst", "predicted_rating").collect())
+    assert predicted["tt40015"] > predicted["tt05"] + 0.2
+
+
 def test_suggested_genres_beat_the_commonest_genre(spark, sample, reported):
     genres = genres_of(sample)
     training = Counter(genre for tconst, own in genres.items() if tconst[-1] not in "01" for genre in own)
@@ -122,17 +134,25 @@ def test_suggestions_on_odd_rows(odd, large):
     checked_suggestions(suggest_collaborators(odd.credits), odd.credits)
 
 
-@pytest.mark.parametrize("crowd_size", [100, 1000], ids=["as crowds", "as ordinary titles"])
-def test_directors_who_have_met_nearly_everyone_get_the_last_strangers(spark, crowd_size):
+def test_directors_who_have_met_nearly_everyone_get_the_last_strangers(spark):
     casts = {"tt1": range(300), "tt2": range(250), "tt3": range(280, 400), "tt4": range(400, 404)}
     directed = {"one": ["tt1"], "most": ["tt1", "tt3"], "all": list(casts), "small": ["tt4"]}
     rows = [(tconst, f"nm{number}", "actor") for tconst, cast in casts.items() for number in cast]
     rows += [(tconst, director, "director") for director, titles in directed.items() for tconst in titles]
     credits = frame(spark, "tconst string, nconst string, category string", rows)
-    lists = checked_suggestions(suggest_collaborators(credits, crowd_size=crowd_size), credits)
+    lists = checked_suggestions(suggest_collaborators(credits), credits)
     assert [len(lists[director]) for director in directed] == [10, 5, 0, 10]
 
 
+@pytest.mark.parametrize("cast_size", [999, 1000])
+def test_the_busiest_strangers_come_first_whatever_the_size_of_their_casts(spark, cast_size):
+    rows = [(f"tt{cast}", f"nm{cast}{number:04d}", "actor") for cast in (1, 2) for number in range(cast_size)]
+    rows += [("tt1", "nm10000", "director"), *((f"tt3{number}", f"nm2{number:04d}", "actor") for number in range(10))]
+    rows += [(f"tt4{number}", f"nm0{number}", "actor") for number in range(10)]
+    found = suggest_collaborators(frame(spark, "tconst string, nconst string, category string", rows))
+    assert [row.suggested_nconst for row in sorted(found.collect())] == [f"nm2{number:04d}" for number in range(10)]
+
+
 @pytest.mark.parametrize("job", [queries.learn_people_segments, queries.learn_collaborator_suggestions])
 def test_no_credits_give_no_rows(spark, empty, job):
     assert job(spark, empty.folder).collect() == []
