@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import fan_out_join, lookup_join
+from filmstrata.operators.joins import HotKeys, fan_out_join, lookup_join
 from filmstrata.operators.ranking import number_rows
+from filmstrata.operators.sizing import fits_broadcast
 from filmstrata.plans.journal import Journal, run_steps
-from filmstrata.sinks.tables import Layer, Tables, clustered
+from filmstrata.sinks.tables import Layer, Tables
 
 FACT_PARTITIONS = ("titleType", "startYear")
 
@@ -89,18 +90,22 @@ def people_fact(people: DataFrame, professions: DataFrame, *, outer: bool = Fals
     return links.select("nconst", "people_known_for_title", "profession_id")
 
 
-def with_linked_people(title_rows: DataFrame, links: DataFrame, *, skew: DataFrame | None = None) -> DataFrame:
+def with_linked_people(
+    title_rows: DataFrame, links: DataFrame, *, skew: HotKeys | DataFrame | None = None, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Each title row once per link to its title, or once with a null person if there is none."""
     links = links.withColumnRenamed("people_known_for_title", "tconst")
-    return fan_out_join(title_rows, links, "tconst", "left", skew=skew)
+    return fan_out_join(title_rows, links, "tconst", "left", skew=skew, cluster_by=cluster_by)
 
 
-def final_fact(by_genre: DataFrame, links: DataFrame, titles: DataFrame) -> DataFrame:
+def final_fact(by_genre: DataFrame, links: DataFrame, titles: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """The wide fact of title, genre, rating, person and profession.
 
     The title's columns are joined first, so that no join runs on the rows that the links multiply.
     """
-    return with_linked_people(fan_out_join(by_genre, titles, "tconst"), links, skew=by_genre).select(
+    hot = None if fits_broadcast(titles) and fits_broadcast(links) else HotKeys.find(by_genre, "tconst")
+    described = fan_out_join(by_genre, titles, "tconst", skew=hot)
+    return with_linked_people(described, links, skew=hot, cluster_by=cluster_by).select(
         "tconst",
         "nconst",
         "profession_id",
@@ -141,7 +146,9 @@ def _recipes(outer: bool = False) -> dict[str, _Recipe]:
         "fact_title_related": _Recipe(by_genre, ["title_basics", "title_ratings"], ["dim_genres"]),
         "fact_people_related": _Recipe(links, ["name_basics"], ["dim_professions"]),
         "fact_final": _Recipe(
-            final_fact, gold=["fact_title_related", "fact_people_related", "dim_titles"], partition_by=FACT_PARTITIONS
+            partial(final_fact, cluster_by=FACT_PARTITIONS),
+            gold=["fact_title_related", "fact_people_related", "dim_titles"],
+            partition_by=FACT_PARTITIONS,
         ),
         "title_akas": _Recipe(_unchanged, ["title_akas"]),
         "title_principals": _Recipe(_unchanged, ["title_principals"]),
@@ -172,8 +179,6 @@ def load_gold(
 
     def build(table: str, recipe: _Recipe) -> None:
         rows = recipe.build(*map(silver.read, recipe.silver), *map(gold.read, recipe.gold))
-        if recipe.partition_by:
-            rows = clustered(rows, recipe.partition_by)
         gold.write(table, rows, partition_by=recipe.partition_by, properties={"outer": outer})
 
     steps = {f"gold.{table}": partial(build, table, recipe) for table, recipe in recipes.items() if table in needed}

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.concurrency import run_together
-from filmstrata.operators.sizing import fits_broadcast, input_bytes
+from filmstrata.operators.sizing import SMALL_INPUT_TASKS, fits_broadcast, fits_one_task, input_bytes
 from filmstrata.session import shuffle_tasks
+from filmstrata.sinks.tables import clustered
 from filmstrata.workspace import materialize
 
 SALT = "_salt"
 
+_RIGHT_SALT = "_right_salt"
 _PIECES_PER_TASK = 4
 _PROBE_BYTES_PER_PIECE = 32 << 10
 _BLIND_PROBE_FRACTION = 0.01
@@ -152,6 +154,40 @@ def distinct_with_totals(rows: DataFrame, on: str | Sequence[str], **totals: Col
     return rows.repartition(*on).distinct().withColumns({name: total.over(of_key) for name, total in totals.items()})
 
 
+def _join_pieces(pieces: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """Join rows that ``hot`` has replicated to the rows that it has scattered."""
+    joined = pieces.join(right.withColumn("_matched", F.lit(True)), [*on, _RIGHT_SALT], how)
+    # A key that is hot on the right has matches, so a piece of it that found none adds no row.
+    return joined.where(F.col("_matched") | (hot.piece_count == 1)).drop("_matched", _RIGHT_SALT)
+
+
+def _broadcast_fan_out(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, cluster_by: Sequence[str]
+) -> DataFrame:
+    """The left rows are dealt out before they multiply, those of a hot key once for each of its pieces."""
+    hot = HotKeys.find(right, on)
+    if not hot.pieces and not cluster_by:
+        return left.join(F.broadcast(right), on, how)
+    pieces, keys = hot.replicate(left, _RIGHT_SALT), [*(cluster_by or on), _RIGHT_SALT]
+    spread = pieces.repartition(SMALL_INPUT_TASKS, *keys) if fits_one_task(left) else clustered(pieces, keys)
+    return _join_pieces(spread, F.broadcast(hot.scatter(right, _RIGHT_SALT)), on, how, hot)
+
+
+def _shuffled_fan_out(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skew: HotKeys | DataFrame | None
+) -> DataFrame:
+    """Only hot keys are salted. All others join on the plain key, and so reuse an earlier join's shuffle."""
+    probes = [partial(_hot_keys, left, on, skew), partial(HotKeys.find, right, on)]
+    hot_left, hot_right = run_together(left.sparkSession, probes)
+    if not hot_left.pieces and not hot_right.pieces:
+        return left.join(right, on, how)
+    is_hot = (hot_left.piece_count > 1) | (hot_right.piece_count > 1)
+    pieces = hot_right.replicate(hot_left.scatter(left.where(is_hot)), _RIGHT_SALT)
+    matches = hot_right.scatter(hot_left.replicate(right.where(is_hot)), _RIGHT_SALT)
+    salted = _join_pieces(pieces, matches, [*on, SALT], how, hot_right).drop(SALT)
+    return left.where(~is_hot).join(right.where(~is_hot), on, how).unionByName(salted)
+
+
 def fan_out_join(
     left: DataFrame,
     right: DataFrame,
@@ -159,24 +195,17 @@ def fan_out_join(
     how: str = "inner",
     *,
     skew: HotKeys | DataFrame | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left join in which either side may hold very many rows of one key. ``skew`` is that of ``left``."""
+    """An inner or left join in which either side may hold very many rows of one key.
+
+    ``skew`` is that of ``left``. With ``cluster_by``, columns of ``left``, the result is ``clustered`` by them.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"a fan-out cannot be joined as {how!r}")
     on = _names(on)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), on, how)
     right = right.dropna(subset=on)
-    probes = [partial(_hot_keys, left, on, skew), partial(HotKeys.find, right, on)]
-    hot_left, hot_right = run_together(left.sparkSession, probes)
-    salts = []
-    if hot_left.pieces:
-        salts.append("_left_salt")
-        left, right = hot_left.scatter(left, salts[-1]), hot_left.replicate(right, salts[-1])
-    if not hot_right.pieces:
-        return left.join(right, [*on, *salts], how).drop(*salts)
-    salts.append("_right_salt")
-    left, right = hot_right.replicate(left, salts[-1]), hot_right.scatter(right, salts[-1])
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *salts], how)
-    # A key that is hot on the right has matches, so a piece of it that found none adds no row.
-    return joined.where(F.col("_matched") | (hot_right.piece_count == 1)).drop("_matched", *salts)
+    if fits_broadcast(right):
+        return _broadcast_fan_out(left, right, on, how, cluster_by)
+    joined = _shuffled_fan_out(left, right, on, how, skew)
+    return clustered(joined, cluster_by) if cluster_by else joined

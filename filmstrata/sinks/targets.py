@@ -41,6 +41,16 @@ class ServedTable:
         )
         return rows.select(*values)
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` sorted so that each file holds a narrow range of the sort key, and readers can skip the others.
+
+        A tie-break spreads a common value, such as null, over several files. Partition columns need no ranges.
+        """
+        order = list(dict.fromkeys([*self.partition_by, *self.sort_by]))
+        if len(order) > len(self.partition_by):
+            rows = rows.repartitionByRange(*order, F.hash(*self.columns))
+        return rows.sortWithinPartitions(*order)
+
     def verify(self, loaded: DataFrame, expected_rows: int) -> None:
         if dict(loaded.dtypes) != dict(self.columns):
             raise LoadRejected(f"{self.name}: loaded {dict(loaded.dtypes)}, declared {dict(self.columns)}")
@@ -96,9 +106,8 @@ class ParquetTarget(ServingTarget):
             # An earlier run may have stopped between recording its copy and turning the view.
             self._turn_view(table.name, served)
         idle = f"{table.name}__b" if served and served["copy"].endswith("__a") else f"{table.name}__a"
-        in_order = rows.sortWithinPartitions(*dict.fromkeys([*table.partition_by, *table.sort_by]))
         self._record(_LOADED, table.name, {})
-        table.verify(self.layer.write(idle, in_order, partition_by=table.partition_by), expected_rows)
+        table.verify(self.layer.write(idle, table.in_order(rows), partition_by=table.partition_by), expected_rows)
         self._record(_LOADED, table.name, {"copy": idle, "columns": list(table.columns)})
 
     def publish(self, table: str) -> None:

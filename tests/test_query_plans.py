@@ -1,15 +1,19 @@
 """What the jobs read and shuffle, which the results on small tables cannot show."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from filmstrata.layers import gold
-from filmstrata.layers.queries import scan_partition_pruned
+from filmstrata.layers.queries import scan_partition_pruned, serve_dim_peoples
 from filmstrata.marts import queries as marts
 from filmstrata.quality import queries as quality
 from filmstrata.sources.feeds import FILE_FEEDS
-from tests.support import plan_of
+from filmstrata.workspace import materialize
+from tests.support import configured, local_path, plan_of
 
 
 def columns_read(plan: str) -> set[frozenset[str]]:
@@ -46,3 +50,38 @@ def test_joins_on_credits_are_salted_and_never_gathered_in_one_task(spark, odd,
     plan = plan_of(job(spark, odd.folder))
     assert re.search(r"hashpartitioning\([nt]const#\d+, _salt", plan)
     assert not re.search("SinglePartition|Cartesian|Broadcast", plan)
+
+
+@pytest.fixture(scope="module")
+def star_with_a_hot_title(spark) -> list:
+    """The sources of the final fact. A third of the links lead to title 0."""
+    described = ("primaryTitle", "originalTitle", "isAdult", "endYear", "runtimeMinutes", *gold.FACT_PARTITIONS)
+    tables = [
+        ("id tconst", "genre_id", "averageRating", "numVotes"),
+        ("if(id % 3 = 0, 0, id) people_known_for_title", "nconst", "profession_id"),
+        ("id tconst", *described),
+    ]
+    rows = [spark.range(3000).selectExpr(key, *(f"id {name}" for name in others)) for key, *others in tables]
+    return [materialize(table.coalesce(1), "star") for table in rows]
+
+
+def test_a_hot_title_is_split_before_broadcast_links_multiply_it(star_with_a_hot_title):
+    fact = gold.final_fact(*star_with_a_hot_title, cluster_by=gold.FACT_PARTITIONS)
+    placed = fact.select("tconst", F.spark_partition_id()).collect()
+    assert len({task for tconst, task in placed if tconst == 0}) > 4
+    assert "rangepartitioning" not in plan_of(fact)
+
+
+def test_only_the_hot_title_is_shuffled_again_for_its_links(star_with_a_hot_title, large):
+    plan = gold.final_fact(*star_with_a_hot_title)._jdf.queryExecution().executedPlan().initialPlan()
+    others, hot = (plan.children().apply(branch).toString() for branch in (0, 1))
+    assert others.count("Exchange") == 3 and "salt" not in others
+    assert "_right_salt" in hot
+
+
+def test_served_files_hold_separate_ranges_of_their_sort_key(spark, sample):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = sorted(serve_dim_peoples(spark, sample.folder).inputFiles())
+    years = [pq.read_table(local_path(path))["birthYear"].fill_null(-(2**31)).to_pylist() for path in files]
+    assert all(max(earlier) <= min(later) for earlier, later in pairwise(years))
+    assert max(map(len, years)) < sum(map(len, years)) / 4
