@@ -3,11 +3,13 @@
 1. Documents with equal sets become one node. Nodes that share a band with another are candidates.
 2. Candidates are sorted so that likely relatives are neighbours, and cut into blocks of bounded size.
    A task links the candidates of a block, which settles most buckets.
-3. In a bucket that still holds several groups, some nodes outside its largest group visit its other blocks
+3. Shingles that no other candidate has limit a node's reach: the size of the largest set it can link with.
+   That rules out most variants of a common text that resemble each other without being near enough.
+4. In a bucket that still holds several groups, some nodes outside its largest group visit its other blocks
    and then leave the bucket. Rounds with ever more visitors follow until no such bucket is left.
 
-So any two nodes of a bucket are either compared or already connected, but pairs are never listed: a group
-of near copies costs work in proportion to its size, however large it is.
+So any two nodes of a bucket are compared, out of reach or already connected, but pairs are never listed:
+a group of near copies costs work in proportion to its size, however large it is.
 """
 
 import hashlib
@@ -17,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.graph.components import component_labels
@@ -29,6 +31,7 @@ from filmstrata.llm.arrays import (
     elements_of,
     list_column,
     offsets_of,
+    owners,
     ranges,
     row_sums,
     slices,
@@ -36,7 +39,7 @@ from filmstrata.llm.arrays import (
 from filmstrata.llm.frames import boxed, one_text_per_id, stored
 from filmstrata.llm.hyperminhash import BUCKETS, ShingleSets
 from filmstrata.operators.joins import HotKeys, lookup_join
-from filmstrata.operators.ranking import top_per_group
+from filmstrata.operators.ranking import number_rows, top_per_group
 from filmstrata.workspace import ScratchFolder, scratch_scope
 
 _SKETCH = "doc_id long, n_shingles long, content binary, registers binary, bands array<long>"
@@ -69,6 +72,14 @@ class _Matcher:
                 }
             )
 
+    def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of each slice of nodes, with the node that has one, or null if several do."""
+        for nodes in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            sets = ShingleSets.of(nodes["text"], self.shingle_words)
+            shingles, firsts, counts = np.unique(sets.hashes.view(np.int64), return_index=True, return_counts=True)
+            holders = np.asarray(nodes["node"])[owners(sets.offsets)[firsts]]
+            yield pa.record_batch({"shingle": shingles, "node": pa.array(holders, mask=counts > 1)})
+
     def _promising_pairs(self, nodes: pa.RecordBatch) -> np.ndarray:
         """Which visitors and hosts share a band and have sizes and an estimate that allow a link."""
         sizes, labels = np.asarray(nodes["n_shingles"]), np.asarray(nodes["label"])
@@ -112,32 +123,59 @@ def _in_blocks(nodes: DataFrame, order: str, name: str) -> DataFrame:
     """Cut (node, n_shingles) into blocks along ``order``. The longer the texts, the fewer share a block."""
     sizes = F.greatest(F.col("n_shingles"), F.lit(_BLOCK_SHINGLES // _BLOCK_NODES))
     capacity = F.greatest(F.floor(_BLOCK_SHINGLES / F.pow(2, F.ceil(F.log2(sizes)))), F.lit(1))
-    keys = ["capacity", order, "node"]
-    placed = nodes.withColumn("capacity", capacity).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = placed.withColumn("place", F.monotonically_increasing_id())
-    return stored(placed.select("node", F.xxhash64("capacity", F.expr("place div capacity")).alias(name)), name).rows
+    placed = number_rows(nodes.withColumn("capacity", capacity), ["capacity", order, "node"], "place", first=0)
+    return placed.select("node", F.xxhash64("capacity", F.expr("place div capacity")).alias(name))
+
+
+def _reaches(candidates: DataFrame, matcher: _Matcher) -> DataFrame:
+    """(node, n_shingles, reach): sets with ``common`` shingles link only if ``common * (1 + t) >= t * their sizes``."""
+    holders = candidates.select("node", "text").mapInArrow(matcher.holders, "shingle long, node long")
+    alone = holders.groupBy("shingle").agg(F.when(F.count("*") == 1, F.max("node")).alias("node"))
+    counted = candidates.select("node", "n_shingles").join(alone.groupBy("node").count(), "node", "left")
+    top, bottom = matcher.similarity.as_integer_ratio()
+    reach = F.expr(f"(n_shingles - coalesce(count, 0)) * {top + bottom} div {top} - n_shingles")
+    return counted.select("node", "n_shingles", reach.alias("reach"))
 
 
 def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
-    """The members of the buckets that span several groups and blocks, and whether each is outside the largest."""
+    """The members in reach of a bucket that spans several groups and blocks, and which are outside its largest."""
     labelled = members.select("bucket", "node").join(labels, "node")
+    lows, highs = ("block", "n_shingles"), ("block", "reach")
     groups = labelled.groupBy("bucket", "label").agg(
-        F.count("*").alias("nodes"), F.min("block").alias("low"), F.max("block").alias("high")
+        F.count("*").alias("nodes"),
+        *(F.min(name).alias(f"low_{name}") for name in lows),
+        *(F.max(name).alias(f"high_{name}") for name in highs),
     )
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("nodes", "label"))["label"].alias("largest"),
-        ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
+        ((F.count("*") > 1) & (F.min("low_block") < F.max("high_block"))).alias("is_open"),
+        F.min("low_n_shingles").alias("smallest"),
+        F.max("high_reach").alias("furthest"),
     )
     joined = lookup_join(labelled, buckets.where("is_open"), "bucket", skew=hot)
-    return joined.select("bucket", "node", "block", (F.col("label") != F.col("largest")).alias("is_outside"))
+    in_reach = joined.where("reach >= smallest AND n_shingles <= furthest")
+    return in_reach.select(*labelled.columns, (F.col("label") != F.col("largest")).alias("is_outside"))
 
 
 def _visits(members: DataFrame, visitors: DataFrame, parties: DataFrame, hot: HotKeys) -> DataFrame:
     """A tile for each party of visitors and each block that it shares a bucket with: the nodes that take part."""
-    guests = visitors.join(parties, "node").groupBy("bucket", "party").agg(F.collect_list("node").alias("guests"))
-    hosts = members.groupBy("bucket", "block").agg(F.collect_list("node").alias("residents"))
-    everyone = [F.array_distinct(F.flatten(F.collect_list(side))).alias(side) for side in ("guests", "residents")]
-    tiles = lookup_join(hosts, guests, "bucket", skew=hot).groupBy("party", "block").agg(*everyone)
+    listed = F.collect_list(F.struct("node", "n_shingles", "reach")).alias("nodes")
+    side = F.struct(listed, F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest"))
+    guests = visitors.join(parties, "node").groupBy("bucket", "party").agg(side.alias("in_party"))
+    hosts = members.groupBy("bucket", "block").agg(side.alias("in_block"))
+
+    def in_reach(own: Column, other: Column) -> Column:
+        return F.filter(own.nodes, lambda node: (node.reach >= other.smallest) & (node.n_shingles <= other.furthest))
+
+    in_party, in_block = F.col("in_party"), F.col("in_block")
+    sides = {"guests": in_reach(in_party, in_block).node, "residents": in_reach(in_block, in_party).node}
+    tiles = (
+        lookup_join(hosts, guests, "bucket", skew=hot)
+        .withColumns(sides)
+        .where((F.size("guests") > 0) & (F.size("residents") > 0))
+        .groupBy("party", "block")
+        .agg(*(F.array_distinct(F.flatten(F.collect_list(own))).alias(own) for own in sides))
+    )
     roles = F.transform(
         F.array_union("guests", "residents"),
         lambda node: F.struct(
@@ -152,9 +190,8 @@ def _visits(members: DataFrame, visitors: DataFrame, parties: DataFrame, hot: Ho
 def _link_nodes(nodes: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFrame:
     """(node, block, label) for the candidates among ``nodes``; connected nodes share a label."""
     entries = nodes.select(F.explode("bands").alias("bucket"), "node")
-    hot = HotKeys.find(entries, "bucket")
     shared = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
-    members = lookup_join(entries, shared.where("nodes > 1").drop("nodes"), "bucket", skew=hot)
+    members = lookup_join(entries, shared.where("nodes > 1").drop("nodes"), "bucket")
     members, sizes = stored(members, "members").rows, nodes.select("node", "n_shingles")
     homes = _in_blocks(members.groupBy("node").agg(F.min("first").alias("first")).join(sizes, "node"), "first", "block")
     candidates = homes.join(nodes.drop("content"), "node").join(texts.withColumnRenamed("doc_id", "node"), "node")
@@ -162,14 +199,14 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFr
 
     at_home = {"tile": F.col("block"), "label": F.col("node"), "visits": F.lit(True), "hosts": F.lit(True)}
     linked = _link_tiles(candidates.withColumns(at_home), matcher)
-    labels = stored(linked.select("node", "block", F.col("merged").alias("label")), "labels").rows
-    limit = _FIRST_VISITORS
+    labels = linked.select("node", "block", F.col("merged").alias("label")).join(_reaches(candidates, matcher), "node")
+    labels, hot, limit = stored(labels, "labels").rows, HotKeys.find(members, "bucket"), _FIRST_VISITORS
     while (undecided := stored(_open_members(members, labels, hot), "open_members")).count:
         outsiders = undecided.rows.where("is_outside")
         visitors = stored(top_per_group(outsiders, ["bucket"], [F.xxhash64("node"), "node"], limit), "visitors")
-        travellers = visitors.rows.select("node", "block").distinct().join(sizes, "node")
+        travellers = visitors.rows.select("node", "block", "n_shingles").distinct()
         visits = _visits(undecided.rows, visitors.rows, _in_blocks(travellers, "block", "party"), hot)
-        linked = _link_tiles(visits.join(candidates.join(labels.drop("block"), "node"), "node"), matcher)
+        linked = _link_tiles(visits.join(candidates.join(labels.select("node", "label"), "node"), "node"), matcher)
         merges = component_labels(linked.select(F.col("label").alias("a"), F.col("merged").alias("b")))
         labels = stored(relabelled(labels, "label", merges), "labels").rows
         if visitors.count == outsiders.count():
