@@ -7,48 +7,40 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.arrays import binary_column, bytes_of, elements_of, list_column, slices
+from filmstrata.llm.arrays import binary_column, bytes_of, elements_of, list_column, offsets_of, slices
+from filmstrata.llm.frames import or_empty
 from filmstrata.llm.lattice import Segmenter
 from filmstrata.llm.vocabulary import Vocabulary
 
-_SLICE_BYTES = 3 << 19
+_SPACE = ord(" ")
 
 
-def sampled_pieces(text: Column, key: Column, vocabulary: Vocabulary, *, alpha: float = 0.5) -> Column:
-    """The piece ids of ``text``, drawn with the long ``key`` as the seed; see ``encode``."""
+def _sampled(segmenter: Segmenter, vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
+    data, bounds = bytes_of(texts)
+    if vocabulary.leading_space:
+        is_filled = np.diff(bounds) > 0
+        data, bounds = np.insert(data, bounds[:-1][is_filled], _SPACE), bounds + offsets_of(is_filled)
+    return list_column(*segmenter.sample(data, bounds, seeds))
 
-    @F.arrow_udf("array<int>")
-    def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(vocabulary, alpha)
-        for texts, keys in batches:
-            seeds = np.asarray(keys).view(np.uint64)
-            for rows in slices(texts, _SLICE_BYTES):
-                yield list_column(*segmenter.sample(*bytes_of(texts[rows]), seeds[rows]))
 
-    spaced = F.when(text != "", F.concat(F.lit(" "), text)) if vocabulary.leading_space else text
-    return F.when(text.isNotNull(), sample(spaced, key))
+def _spelled(pieces: pa.Array, vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    ids, offsets = elements_of(lists)
+    known = np.where((ids >= 0) & (ids < len(pieces)), ids, len(pieces) - 1).astype(np.int32, copy=False)
+    data, bounds = bytes_of(pieces.take(known))
+    bounds = bounds[offsets]
+    if vocabulary.leading_space:
+        has_space = (np.diff(bounds) > 0) & (np.append(data, np.uint8(0))[bounds[:-1]] == _SPACE)
+        data, bounds = np.delete(data, bounds[:-1][has_space]), bounds - offsets_of(has_space)
+    return binary_column(data, bounds)
 
 
-def decoded_text(piece_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that ``piece_ids`` spell; see ``decode``."""
-
-    @F.arrow_udf("binary")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, nothing = pa.array([*vocabulary.pieces, b""], pa.large_binary()), len(vocabulary.pieces)
-        for lists in batches:
-            for rows in slices(lists):
-                ids, offsets = elements_of(lists[rows])
-                known = np.where((ids >= 0) & (ids < nothing), ids, nothing).astype(np.int32, copy=False)
-                data, bounds = bytes_of(pieces.take(known))
-                yield binary_column(data, bounds[offsets])
-
-    text = spell(piece_ids).cast("string")
-    if vocabulary.leading_space:
-        text = F.substr(text, F.when(text.startswith(" "), 2).otherwise(1))
-    return F.when(piece_ids.isNotNull(), text)
+def _piece_texts(vocabulary: Vocabulary) -> pa.Array:
+    """The text of each id, and a last, empty one for ids that the vocabulary lacks."""
+    return pa.array([*vocabulary.pieces, b""], pa.large_binary())
 
 
 def encode(
@@ -58,6 +50,7 @@ def encode(
     alpha: float = 0.5,
     key: Sequence[str] = ("doc_id",),
     seed: int = 0,
+    verify: bool = False,
 ) -> DataFrame:
     """``documents`` with the column ``piece_ids``: a segmentation of ``text``, drawn from all that it has.
 
@@ -66,11 +59,24 @@ def encode(
     the text, so reruns and retried tasks agree, and another seed gives another epoch's segmentations.
 
     Nothing is normalised or cut, and characters without a piece become byte pieces, so ``decode`` restores
-    every text. Null gives null and the empty text no ids. A null key is a key like any other, and repeated
-    rows get the same ids. Other columns stay, but an earlier ``piece_ids`` is replaced. No rows give no rows.
+    every text. With ``verify``, each task decodes what it encoded and says so in the column ``lossless``.
+
+    Null gives null and the empty text no ids. A null key is a key like any other, and repeated rows get the
+    same ids. Other columns stay, unless they have the name of a new one. No rows give no rows.
     """
-    ids = sampled_pieces(F.col("text"), F.xxhash64(F.lit(seed), *key), vocabulary, alpha=alpha)
-    return documents.withColumn("piece_ids", ids)
+
+    @F.arrow_udf("piece_ids array<int>, lossless boolean")
+    def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        segmenter, pieces = Segmenter(vocabulary, alpha), _piece_texts(vocabulary)
+        for texts, keys in batches:
+            for rows in slices(texts):
+                ids = _sampled(segmenter, vocabulary, texts[rows], np.asarray(keys[rows]).view(np.uint64))
+                restored = _spelled(pieces, vocabulary, ids) if verify else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, pc.equal(restored, texts[rows])], ["piece_ids", "lossless"])
+
+    drawn = sample(or_empty("text").cast("binary"), F.xxhash64(F.lit(seed), *key))
+    added = {"piece_ids": F.when(F.col("text").isNotNull(), drawn["piece_ids"])}
+    return documents.withColumns(added | {"lossless": drawn["lossless"]} if verify else added)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -78,4 +84,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list gives null. Control ids, null ids and ids outside the vocabulary spell nothing.
     """
-    return encoded.withColumn("decoded", decoded_text(F.col("piece_ids"), vocabulary))
+
+    @F.arrow_udf("binary")
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _piece_texts(vocabulary)
+        return (_spelled(pieces, vocabulary, lists[rows]) for lists in batches for rows in slices(lists))
+
+    return encoded.withColumn("decoded", F.when(F.col("piece_ids").isNotNull(), spell("piece_ids").cast("string")))

@@ -50,14 +50,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's sampled piece ids, and whether decoding them restores its text."""
-    vocabulary = Vocabulary.load()
-    encoded = pieces.encode(read_table(spark, folder, "documents"), vocabulary)
-    return pieces.decode(encoded, vocabulary).select(
-        "doc_id",
-        "piece_ids",
-        F.array_size("piece_ids").cast("long").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = pieces.encode(read_table(spark, folder, "documents"), Vocabulary.load(), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").cast("long").alias("n_pieces"), "lossless")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ def every_segmentation(text: bytes, ids: dict[bytes, int]) -> list[tuple]:
 def test_segmentations_are_drawn_with_their_exact_probabilities(vocabulary, segmenter):
     text, draws = " théing on it", 60_000
     ids = {piece: number for number, piece in enumerate(vocabulary.pieces) if np.isfinite(vocabulary.scores[number])}
-    weights = {path: math.exp(0.2 * vocabulary.scores[[*path]].sum()) for path in every_segmentation(text.encode(), ids)}
+    paths = every_segmentation(text.encode(), ids)
+    weights = {path: math.exp(0.2 * vocabulary.scores[[*path]].sum()) for path in paths}
     seen = Counter(sampled(segmenter, [text] * draws, np.arange(draws)))
     assert len(weights) > 100 and set(seen) <= set(weights)
     for path, weight in weights.items():
@@ -74,7 +75,8 @@ def test_the_draw_depends_on_key_and_seed_only(spark, vocabulary):
 
 
 def test_odd_rows(spark, vocabulary):
-    rows = decode(encode(odd_documents(spark), vocabulary), vocabulary).collect()
+    rows = decode(encode(odd_documents(spark), vocabulary, verify=True), vocabulary).collect()
+    assert all(row.lossless for row in rows)
     assert bag((row.doc_id, row.decoded) for row in rows) == bag(row[:2] for row in ODD_ROWS)
     assert {row.doc_id: row.piece_ids for row in rows if row.doc_id in (1, 2)} == {1: None, 2: []}
     assert len({tuple(row.piece_ids) for row in rows if row.doc_id == 5}) == 1
