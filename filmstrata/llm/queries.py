@@ -43,6 +43,11 @@ def _is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end)), ",")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document."""
     return mixing.plan_mix(read_table(spark, folder, "documents"), **MIX).decisions()
@@ -61,8 +66,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind == kind)
 
     def listed(*kinds: str) -> Column:
-        spans = F.concat(*map(of_kind, kinds))
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return _listed(F.concat(*map(of_kind, kinds)), "kind")
 
     return personal_data.sanitise(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -77,7 +81,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and language spans, from a model that has not seen a quarter of them."""
     documents = read_table(spark, folder, "documents").withColumn("held_out", _is_held_out(4))
     identifier = language.fit_identifier(documents.where("NOT held_out"))
-    return identifier.identify(documents).select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
+    spans = _listed(F.col("lang_spans"), "lang").alias("spans")
+    return identifier.identify(documents).select("doc_id", "held_out", "lang_pred", "score", spans)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +111,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to earlier passages of 20 words, and a checksum of the words that it keeps."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), window=20)
     kept = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
