@@ -34,6 +34,7 @@ from filmstrata.llm.frames import one_text_per_id, stored
 from filmstrata.llm.recompression import window_anchors
 from filmstrata.llm.words import Fingerprints, Words
 
+_STRETCH = "anchor long, content long, doc_id long, place long"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 _DIFFERING = 0
 
@@ -143,7 +144,8 @@ def remove_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = one_text_per_id(documents)
-    stretches = texts.mapInArrow(partial(_reveal, window=window), "anchor long, content long, doc_id long, place long")
+    # Where a stretch is sent depends on its batch, so a task that is run again must cut the same batches.
+    stretches = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_reveal, window=window), _STRETCH)
     of_anchor, content, place = Window.partitionBy("anchor"), F.col("content"), F.col("place")
     differ = (F.min(content).over(of_anchor) != F.max(content).over(of_anchor)) | (content == _DIFFERING)
     is_first = F.col("doc_id") == F.min("doc_id").over(of_anchor)
