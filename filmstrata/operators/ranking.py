@@ -24,12 +24,12 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rnk", rank).where(F.col("rnk") <= k)
 
 
-def _placed(rows: DataFrame, order: Sequence[str], name: str) -> ScratchTable:
+def _placed(rows: DataFrame, order: Sequence[str], name: str, then: Sequence[str] = ()) -> ScratchTable:
     """The rows sorted by many tasks, each with its range of the order and its place in it as one number.
 
     The ranges are stored, because Spark draws new bounds for every action.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order, *then)
     return ScratchTable(ranges.withColumn(name, F.monotonically_increasing_id()), "sorted")
 
 
@@ -60,8 +60,11 @@ class SortedGroups:
     openers: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "SortedGroups":
-        placed, place = _placed(rows, [*group, *order], "_place"), F.col("_place")
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], then: Sequence[str] = ()
+    ) -> "SortedGroups":
+        """``then`` breaks ties by columns that are too wide to be sampled for the bounds of the ranges."""
+        placed, place = _placed(rows, [*group, *order], "_place", then), F.col("_place")
         length = 1 + placed.count // (_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
         first_place = place - place % (1 << _PLACE_BITS) % length
         sliced = placed.rows.withColumns({"_slice": first_place, "_group": F.struct(*group)})
