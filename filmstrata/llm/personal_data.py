@@ -147,10 +147,16 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each text with its spans, and with their replacements put in. Overlapping spans hide all that they cover."""
-    earlier = Window.partitionBy("row_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("shown_from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    edit = F.struct(F.struct("start", "end", "kind", "replacement").alias("span"), "shown_from")
+    """Each text with its spans, and with their replacements put in. Overlapping spans hide all that they cover.
+
+    A term inside an entity is hidden with it, and must not leave its first letters behind.
+    """
+    is_term = F.col("kind") == TERM_KIND
+    in_order = Window.partitionBy("row_id").orderBy("start", is_term, "end", "kind")
+    hidden_before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("shown_from", F.coalesce(hidden_before, F.lit(0)))
+    spans = spans.where(~is_term | (F.col("end") > F.col("shown_from")))
+    edit = F.struct("shown_from", F.struct("start", "end", "kind", "replacement").alias("span"))
     edits = spans.groupBy("row_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("last"))
 
     def piece(edit: Column) -> Column:

@@ -61,6 +61,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, large):
         "xanadu: the QUILLFEATHER ZYX@example.org once",
         "10.0.0.1 " + "the " * 20 + "😀 Quillfeather",
         "the Quillfeather",
+        "quillfeather@example.net",
     ]
     rows = sorted(sanitise(documents(spark, texts + background), max_disclosure=0.8).collect())
     assert [row.text for row in rows] == [
@@ -68,6 +69,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, large):
         "[removed]: the qui* [email] once",
         "[ip] " + "the " * 20 + "😀 qui*",
         "the Quillfeather",
+        "[email]",
         *background,
     ]
     assert [tuple(span)[:3] for span in rows[2].spans] == [(0, 8, "ip"), (91, 103, TERM_KIND)]
