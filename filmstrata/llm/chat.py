@@ -16,6 +16,7 @@ from filmstrata.llm.frames import or_empty
 from filmstrata.operators.ranking import SortedGroups
 
 _UNKNOWN_ROLE = "?"
+_SORT_KEY_CHARS = 16
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,8 @@ def format_turns(turns: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Dat
     role, segments = F.col("role"), template.segments(F.col("role"), F.col("text"))
     unnumbered = F.col("turn").isNull().alias("unnumbered")
     rows = turns.select("conv_id", unnumbered, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    walked = SortedGroups.of(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"]).with_columns(
+    rows = rows.withColumn("opening", F.left("text", F.lit(_SORT_KEY_CHARS)))
+    walked = SortedGroups.of(rows, ["conv_id"], ["unnumbered", "turn", "role", "opening"], ["text"]).with_columns(
         running={"end": _length(segments)}, previous={"before": role}, following={"after": role}
     )
     return walked.rows.select(

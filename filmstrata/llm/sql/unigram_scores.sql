@@ -1,12 +1,14 @@
 -- The end token is a space, which no word holds. The fold is the id's CRC-32, taken bit by bit.
 WITH folded AS (
     SELECT doc_id, flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN split(doc_id::VARCHAR, '')]) steps,
-           list_reduce(steps, lambda crc, byte: xor(xor(crc, byte) >> 1, xor(crc, byte) % 2 * 3988292384), 4294967295) crc,
+           list_reduce(steps, lambda c, byte: xor(xor(c, byte) >> 1, xor(c, byte) % 2 * 3988292384), 4294967295) crc,
            xor(crc, 4294967295) % 7 = 2 AS held_out,
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ),
-tokens AS (SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || [' ']) AS token FROM folded),
+tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || [' ']) AS token FROM folded
+),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
        (SELECT sum(seen)::BIGINT FROM counts) AS train_tokens,

@@ -6,14 +6,14 @@ from dataclasses import replace
 
 import pytest
 
-from filmstrata.llm.chat import DEFAULT_TEMPLATE, format_turns, read_back, render
+from filmstrata.llm.chat import DEFAULT_TEMPLATE, Template, format_turns, read_back, render
 from filmstrata.llm.queries import conversation_digests
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from tests.support import bag, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
-TAGGED = replace(DEFAULT_TEMPLATE, turn_start="<|", after_label="|>\n", turn_end="<|end|>", controls=("<|",), escape="~")
-FRAGMENTS = ["#", "###", "### Assistant: ", "</turn>", "</turn>\n", "\\", "\\1", "0", "2", "<|end|>", "<", "|", "~", "😀"]
+TAGGED = Template(DEFAULT_TEMPLATE.roles, "<|", "|>\n", "<|end|>", controls=("<|",), escape="~")
+FRAGMENTS = ["###", "### Assistant: ", "</turn>", "</turn>\n", "\\1", "<|end|>", *"#\\02<|~😀"]
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 
@@ -22,7 +22,8 @@ def sha256(text: str) -> str:
 
 
 def test_only_what_the_assistant_says_is_under_the_mask(spark):
-    turns = frame(spark, TURNS, [(1, 2, "assistant", "Yes </turn>"), (1, 0, "system", "Be brief"), (1, 1, "user", "😀?")])
+    said = [(1, 2, "assistant", "Yes </turn>"), (1, 0, "system", "Be brief"), (1, 1, "user", "😀?")]
+    turns = frame(spark, TURNS, said)
     row = render(format_turns(turns)).first()
     assert row.text == "### System: Be brief</turn>\n### User: 😀?</turn>\n### Assistant: Yes \\2</turn>\n"
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["Yes \\2"]
