@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 from filmstrata.llm import queries
+from filmstrata.llm.__main__ import main
 from filmstrata.llm.definitions import corpus_definition
 from tests.comparison import assert_matches_sql
 from tests.llm.test_personal_data import RULES, brute_force
@@ -51,3 +52,9 @@ def test_personal_data_equals_brute_force_and_clean_documents_stay(spark, sample
         assert [row[f"n_{kind}"] for kind in RULES] == [sum(span[0] == kind for span in expected) for kind in RULES]
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
         assert expected or (row.spans, row.sanitised) == ("", row.text)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["formatted_conversations", "--tables", sample.folder, "--output", str(tmp_path / "chat")])
+    conversations = queries.read_table(spark, sample.folder, "conversations").select("conv_id").distinct()
+    assert spark.read.parquet(str(tmp_path / "chat")).where("in_order").count() == conversations.count()
