@@ -2,8 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Protocol
 
@@ -20,7 +19,7 @@ _DESCRIPTOR = "_table.json"
 _COPIES = ("a", "b")
 
 # Jobs that run side by side may be the first to read the same table.
-_reopening = threading.Lock()
+_registering = threading.Lock()
 
 
 def quoted(*names: str) -> str:
@@ -93,6 +92,7 @@ class Descriptor:
             # Otherwise Spark would give the table the partition columns of the one that it replaces.
             options.append("recursiveFileLookup 'true'")
         clauses = [f"({self.schema.toNullable().toDDL()})", f"USING parquet OPTIONS ({', '.join(options)})"]
+        clauses.append(f"COMMENT '{self.load_id}'")
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
         if self.bucket_by:
@@ -161,12 +161,11 @@ class Layer:
         return [name for name in filesystem.child_names(self.spark, self.folder) if self.descriptor(name)]
 
     def read(self, table: str) -> DataFrame:
-        name = self.sql_name(table)
-        if not self.spark.catalog.tableExists(name):
-            with _reopening:
-                if not self.spark.catalog.tableExists(name) and (stored := self.descriptor(table)):
-                    self.attach(table, self.path(table, stored.copy), stored)
-        return self.spark.table(name)
+        """The table's current rows, also if another session loaded or replaced it."""
+        with _registering:
+            if (stored := self.descriptor(table)) and self._registered_load(table) != stored.load_id:
+                self.attach(table, self.path(table, stored.copy), stored)
+        return self.spark.table(self.sql_name(table))
 
     def refresh(self, table: str) -> None:
         """Forget the table's cached file list, after files were added from outside the catalog."""
@@ -175,9 +174,10 @@ class Layer:
 
     def attach(self, table: str, path: str, descriptor: Descriptor) -> None:
         """Register Parquet files that already exist as a table of this layer, without copying them."""
-        with self._declaring(table, path, descriptor.ddl()) as draft:
-            if descriptor.partition_by:
-                self.spark.catalog.recoverPartitions(draft)
+        draft = self._draft(table, path, descriptor.ddl())
+        if descriptor.partition_by:
+            self.spark.catalog.recoverPartitions(draft)
+        self._register(table, draft)
 
     def write(
         self,
@@ -186,10 +186,14 @@ class Layer:
         *,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        in_place: bool = False,
     ) -> DataFrame:
-        """Replace the table by ``rows``, which may be read from it, and return them (partition columns last)."""
+        """Replace the table by ``rows``, which may be read from it, and return them (partition columns last).
+
+        ``in_place`` keeps no second copy, for a table that nobody reads until the write has succeeded.
+        """
         schema = _partitions_last(rows.schema, partition_by)
-        return self._store(table, rows, Descriptor(schema, partition_by, properties or {}))
+        return self._store(table, rows, Descriptor(schema, partition_by, properties or {}), in_place)
 
     def write_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
         """Like ``write``, for rows with distinct keys. Tables with the same ``buckets`` join without a shuffle."""
@@ -199,8 +203,7 @@ class Layer:
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: Any) -> None:
         """Start a new table without rows."""
         descriptor = Descriptor(_partitions_last(schema, partition_by), partition_by, properties)
-        with self._declaring(table, self.path(table, descriptor.copy), descriptor.ddl()):
-            self._describe(table, descriptor)
+        self._switch(table, self._draft(table, self.path(table, descriptor.copy), descriptor.ddl()), descriptor)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table by column name, creating it if there is none, and return all stored rows.
@@ -225,26 +228,36 @@ class Layer:
         descriptor = self.descriptor(table)
         self._describe(table, replace(descriptor, properties={**descriptor.properties, **properties}))
 
-    def _store(self, table: str, rows: DataFrame, descriptor: Descriptor) -> DataFrame:
-        if current := self.descriptor(table):
+    def _store(self, table: str, rows: DataFrame, descriptor: Descriptor, in_place: bool = False) -> DataFrame:
+        if not in_place and (current := self.descriptor(table)):
             descriptor = replace(descriptor, copy=next(copy for copy in _COPIES if copy != current.copy))
         # Inserting into a declared table registers the partitions as they are written, which saves
         # listing all of them afterwards.
-        with self._declaring(table, self.path(table, descriptor.copy), descriptor.ddl(replacing=True)) as draft:
-            rows.select(*map(quoted, descriptor.schema.names)).write.insertInto(draft, overwrite=True)
-            self._describe(table, descriptor)
+        draft = self._draft(table, self.path(table, descriptor.copy), descriptor.ddl(replacing=True))
+        rows.select(*map(quoted, descriptor.schema.names)).write.insertInto(draft, overwrite=True)
+        self._switch(table, draft, descriptor)
         return self.spark.table(self.sql_name(table))
 
+    def _registered_load(self, table: str) -> str | None:
+        catalog, name = self.spark.catalog, self.sql_name(table)
+        return catalog.getTable(name).description if catalog.tableExists(name) else None
+
     def _describe(self, table: str, descriptor: Descriptor) -> None:
         filesystem.write_marker(self.spark, self.path(table, _DESCRIPTOR), descriptor.to_json())
 
-    @contextmanager
-    def _declaring(self, table: str, path: str, ddl: str) -> Iterator[str]:
-        """Declare the table under a draft name, and give it its own once the block has succeeded."""
-        name, draft = self.sql_name(table), self.sql_name(f"{table}__loading")
+    def _draft(self, table: str, path: str, ddl: str) -> str:
+        """Declare the table under a draft name, which it keeps until it is complete."""
+        draft = self.sql_name(f"{table}__loading")
         self.create_database()
         self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
         self.spark.sql(f"CREATE TABLE {draft} {ddl} LOCATION ?", [filesystem.qualified(self.spark, path)])
-        yield draft
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        return draft
+
+    def _register(self, table: str, draft: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.sql_name(table)}")
+
+    def _switch(self, table: str, draft: str, descriptor: Descriptor) -> None:
+        with _registering:
+            self._describe(table, descriptor)
+            self._register(table, draft)

@@ -107,7 +107,8 @@ class ParquetTarget(ServingTarget):
             self._turn_view(table.name, served)
         idle = f"{table.name}__b" if served and served["copy"].endswith("__a") else f"{table.name}__a"
         self._record(_LOADED, table.name, {})
-        table.verify(self.layer.write(idle, table.in_order(rows), partition_by=table.partition_by), expected_rows)
+        loaded = self.layer.write(idle, table.in_order(rows), partition_by=table.partition_by, in_place=True)
+        table.verify(loaded, expected_rows)
         self._record(_LOADED, table.name, {"copy": idle, "columns": list(table.columns)})
 
     def publish(self, table: str) -> None:

@@ -56,6 +56,12 @@ def test_a_failed_write_leaves_the_last_good_table_or_none(spark, layer):
     assert reopened(layer).read("things").count() == 2
 
 
+def test_a_session_reads_the_load_that_another_one_made(spark, layer):
+    for size in (3, 5, 7):
+        reopened(layer).write("things", spark.range(size))
+        assert layer.read("things").count() == size
+
+
 def test_appending_matches_names_and_adds_new_columns_without_a_rewrite(spark, layer):
     layer.write("things", frame(spark, SCHEMA, ROWS[:1]), partition_by=LAYOUT)
     before = data_files(layer.location("things"))
