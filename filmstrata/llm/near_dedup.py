@@ -39,13 +39,13 @@ from filmstrata.llm.arrays import (
 from filmstrata.llm.frames import boxed, one_text_per_id, stored
 from filmstrata.llm.hyperminhash import BUCKETS, ShingleSets
 from filmstrata.operators.joins import HotKeys, lookup_join
-from filmstrata.operators.ranking import number_rows, top_per_group
+from filmstrata.operators.ranking import number_rows
 from filmstrata.workspace import ScratchFolder, scratch_scope
 
 _SKETCH = "doc_id long, n_shingles long, content binary, registers binary, bands array<long>"
 _BLOCK_NODES = 128
 _BLOCK_SHINGLES = 1 << 19
-_FIRST_VISITORS = 256
+_FIRST_VISITORS = 128
 _VISITOR_GROWTH = 16
 
 
@@ -137,8 +137,12 @@ def _reaches(candidates: DataFrame, matcher: _Matcher) -> DataFrame:
     return counted.select("node", "n_shingles", reach.alias("reach"))
 
 
-def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
-    """The members in reach of a bucket that spans several groups and blocks, and which are outside its largest."""
+def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys, visitors: int) -> DataFrame:
+    """The members in reach of a bucket that spans several groups and blocks.
+
+    Of those outside a bucket's largest group, about ``visitors`` are drawn to visit now, and the others wait.
+    A node draws the same lot in all its buckets, so that they can share its visits.
+    """
     labelled = members.select("bucket", "node").join(labels, "node")
     lows, highs = ("block", "n_shingles"), ("block", "reach")
     groups = labelled.groupBy("bucket", "label").agg(
@@ -149,16 +153,22 @@ def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFr
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("nodes", "label"))["label"].alias("largest"),
         ((F.count("*") > 1) & (F.min("low_block") < F.max("high_block"))).alias("is_open"),
+        (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
         F.min("low_n_shingles").alias("smallest"),
         F.max("high_reach").alias("furthest"),
     )
     joined = lookup_join(labelled, buckets.where("is_open"), "bucket", skew=hot)
     in_reach = joined.where("reach >= smallest AND n_shingles <= furthest")
-    return in_reach.select(*labelled.columns, (F.col("label") != F.col("largest")).alias("is_outside"))
+    is_outside = F.col("label") != F.col("largest")
+    is_drawn = (F.xxhash64("node") / 2.0**64 + 0.5) * F.col("outsiders") <= visitors
+    roles = [(is_outside & is_drawn).alias("visits"), (is_outside & ~is_drawn).alias("waits")]
+    return in_reach.select(*labelled.columns, *roles)
 
 
-def _visits(members: DataFrame, visitors: DataFrame, parties: DataFrame, hot: HotKeys) -> DataFrame:
+def _tiles(members: DataFrame, hot: HotKeys) -> DataFrame:
     """A tile for each party of visitors and each block that it shares a bucket with: the nodes that take part."""
+    visitors = members.where("visits")
+    parties = _in_blocks(visitors.select("node", "block", "n_shingles").distinct(), "block", "party")
     listed = F.collect_list(F.struct("node", "n_shingles", "reach")).alias("nodes")
     side = F.struct(listed, F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest"))
     guests = visitors.join(parties, "node").groupBy("bucket", "party").agg(side.alias("in_party"))
@@ -201,17 +211,14 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFr
     linked = _link_tiles(candidates.withColumns(at_home), matcher)
     labels = linked.select("node", "block", F.col("merged").alias("label")).join(_reaches(candidates, matcher), "node")
     labels, hot, limit = stored(labels, "labels").rows, HotKeys.find(members, "bucket"), _FIRST_VISITORS
-    while (undecided := stored(_open_members(members, labels, hot), "open_members")).count:
-        outsiders = undecided.rows.where("is_outside")
-        visitors = stored(top_per_group(outsiders, ["bucket"], [F.xxhash64("node"), "node"], limit), "visitors")
-        travellers = visitors.rows.select("node", "block", "n_shingles").distinct()
-        visits = _visits(undecided.rows, visitors.rows, _in_blocks(travellers, "block", "party"), hot)
-        linked = _link_tiles(visits.join(candidates.join(labels.select("node", "label"), "node"), "node"), matcher)
+    while (undecided := stored(_open_members(members, labels, hot, limit), "open_members")).count:
+        labelled = candidates.join(labels.select("node", "label"), "node")
+        linked = _link_tiles(_tiles(undecided.rows, hot).join(labelled, "node"), matcher)
         merges = component_labels(linked.select(F.col("label").alias("a"), F.col("merged").alias("b")))
         labels = stored(relabelled(labels, "label", merges), "labels").rows
-        if visitors.count == outsiders.count():
+        if undecided.rows.where("waits").isEmpty():
             break
-        members, limit = undecided.rows.join(visitors.rows, ["bucket", "node"], "anti"), limit * _VISITOR_GROWTH
+        members, limit = undecided.rows.where("NOT visits"), limit * _VISITOR_GROWTH
     return labels
 
 
