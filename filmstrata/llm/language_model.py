@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from filmstrata.llm import shards
 from filmstrata.llm.arrays import bytes_of, list_column, offsets_of, row_sums
 from filmstrata.llm.frames import stored
-from filmstrata.llm.shards import pack, unpack
+from filmstrata.llm.shards import by_address, each_row, look_up, pack, parcels, shard_of, unpack
 from filmstrata.llm.tokens import bigram_keys, token_blocks
 
 # A word's tokens, the mean number of tables in its restaurant, and its mean probability at the parent's tables.
@@ -32,19 +31,19 @@ _MAX_WAVES = 3
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, tokens, counts in token_blocks(batches):
+    for place, (block, tokens, counts) in enumerate(token_blocks(batches)):
         words, places = np.unique(tokens, return_inverse=True)
         packed = {"words": [pack(words)], "places": [pack(places.astype(np.int32))], "counts": [pack(counts)]}
         carried = list_column(block["carried"], np.array([0, len(block)]))
-        yield pa.record_batch(packed | {"tokens": [len(tokens)], "carried": carried})
+        yield pa.record_batch(packed | {"place": [place], "tokens": [len(tokens)], "carried": carried})
 
 
 def _ask(block: dict, shard_count: int) -> Iterator[pa.RecordBatch]:
     words = unpack(block["words"], "u8")
     bigrams = np.sort(bigram_keys(words[unpack(block["places"], "i4")]))
     bigrams = bigrams[np.append(True, bigrams[1:] != bigrams[:-1])]
-    yield shards.parcels(shards.shard_of(bigrams, shard_count), bigrams, block["address"])
-    yield shards.parcels(shard_count + shards.shard_of(words, shard_count), words, block["address"])
+    yield parcels(shard_of(bigrams, shard_count), block["address"], records=bigrams)
+    yield parcels(shard_count + shard_of(words, shard_count), block["address"], records=words)
 
 
 def _read_shard(shard: dict, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,20 +107,24 @@ class LanguageModel:
         constants, shard_count = self.constants, self.constants.shard_count
         texts = documents.select(F.struct(*carry).alias("carried"), "text")
         carried = texts.schema["carried"].dataType.toNullable()
-        schema = StructType.fromDDL("words binary, places binary, counts binary, tokens long")
+        schema = StructType.fromDDL("words binary, places binary, counts binary, place long, tokens long")
         encoded = texts.mapInArrow(_encode, schema.add("carried", ArrayType(carried)))
-        blocks = stored(encoded.withColumn("address", F.monotonically_increasing_id()), "token_blocks")
+        blocks = stored(encoded.withColumn("task", F.spark_partition_id()), "token_blocks")
+        extent = blocks.rows.agg(F.sum("tokens"), F.max("task") + 1, F.max("place") + 1).first()
+        tokens, tasks, per_task = (value or 1 for value in extent)
+        number = F.col("task") * per_task + F.col("place")
 
         # A shard answers a bounded number of tokens at a time. Waves do that and reuse the shuffle space.
-        lookups = math.ceil((blocks.rows.agg(F.sum("tokens")).first()[0] or 1) / shard_count / _TOKENS_PER_LOOKUP)
+        lookups = math.ceil(tokens / shard_count / _TOKENS_PER_LOOKUP)
         waves, scores = min(lookups, _MAX_WAVES), []
         ask, read = partial(_ask, shard_count=shard_count), partial(_read_shard, shard_count=shard_count)
         schema = StructType.fromDDL(_SCORES).add("carried", carried)
+        addresses = math.ceil(tasks * per_task / waves)
         for wave in range(waves):
-            asking = blocks.rows.where(F.pmod(F.xxhash64("address"), F.lit(waves)) == wave)
-            requests = shards.each_row(asking.select("address", "words", "places"), ask)
-            answers = shards.look_up(requests, self.table, read, copies=math.ceil(lookups / waves))
-            answered = asking.groupBy("address").cogroup(answers.groupBy("address"))
+            asking = blocks.rows.where(number % waves == wave).withColumn("address", (number / waves).cast("int"))
+            requests = each_row(asking.select("address", "words", "places"), ask)
+            answers = look_up(requests, self.table, 2 * shard_count, read, copies=math.ceil(lookups / waves))
+            answered = by_address(asking, addresses).cogroup(by_address(answers, addresses))
             scored = answered.applyInArrow(lambda block, mail: constants.score_block(block, mail), schema)
             scores.append(stored(scored, "scores").rows)
         blocks.discard()

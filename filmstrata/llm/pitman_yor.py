@@ -11,7 +11,7 @@ given which all dishes are independent. A sweep has three steps:
 2. The bigram shards reseat their dishes and report the new tables. A bigram seen once always has one table.
 3. The word shards reseat the parent, whose customers those tables are.
 
-Nothing is pruned, and the driver sees only totals.
+Nothing is pruned, and only totals are collected.
 """
 
 import math
@@ -24,15 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm import shards
 from filmstrata.llm.arrays import bytes_of, combine, row_sums, run_offsets
 from filmstrata.llm.frames import stored
 from filmstrata.llm.language_model import BIGRAM_ENTRY, WORD_ENTRY, Constants, LanguageModel
 from filmstrata.llm.seating import TableSampler
-from filmstrata.llm.shards import KEY, pack, records, unpack
+from filmstrata.llm.shards import KEY, by_address, by_key, deliver, look_up, pack, parcels, records, shard_of, unpack
 from filmstrata.llm.tokens import BLOCK_BYTES, bigram_keys, token_blocks
 
-_SIGHTING = np.dtype([("count", "u4"), ("context", "u8"), ("word", "u8")])
+_SIGHTINGS = {"counts": np.uint32, "contexts": np.uint64, "words": np.uint64}
 # A bigram that was seen more than once. Its words are places in the shard's list of ``repeat_words``.
 _REPEAT = np.dtype([("count", "i8"), ("context", "i4"), ("word", "i4")])
 # For a word: its tokens, the tables in its restaurant, and the tables that serve it in any restaurant.
@@ -42,13 +41,13 @@ _SEATING = np.dtype([("hosted", "i8"), ("served", "i8"), ("tables", "i8"), ("hos
 _DRAW = np.dtype([("rate", "f4"), ("share", "f4")])
 
 _BIGRAM_SHARD = (
-    "address long, singles binary, repeat_keys binary, repeats binary, repeat_words binary, tallies binary, dishes long"
+    "address int, singles binary, repeat_keys binary, repeats binary, repeat_words binary, tallies binary, dishes long"
 )
-_WORD_SHARD = "address long, tallies binary, seating binary, tokens long, words long, tables long"
+_WORD_SHARD = "address int, tallies binary, seating binary, tokens long, words long, tables long"
 
 
-def _row(**values: int | bytes) -> pa.Table:
-    return pa.Table.from_pylist([values])
+def _row(address: int, **values: int | bytes) -> pa.Table:
+    return pa.Table.from_pylist([{"address": np.int32(address)} | values])
 
 
 def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -63,21 +62,21 @@ def _sight_bigrams(batches: Iterator[pa.RecordBatch], shard_count: int) -> Itera
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
         firsts = order[runs[:-1]]
-        addresses, contexts = shards.shard_of(keys[firsts], shard_count), tokens[firsts - 1]
-        # Equal contexts side by side let the shuffle's compression drop them.
-        order = np.argsort(addresses << 32 | (contexts >> 32).view(np.int64))
-        sightings = records(_SIGHTING, count=np.diff(runs), context=contexts, word=tokens[firsts])
-        yield shards.parcels(addresses[order], sightings.take(order))
+        addresses, contexts = shard_of(keys[firsts], shard_count), tokens[firsts - 1]
+        # Small counts and equal contexts side by side are nearly free once the shuffle has compressed them.
+        order = np.argsort(addresses.astype(np.uint64) << 32 | contexts >> 32)
+        counts, words = np.diff(runs)[order].astype(np.uint32), tokens[firsts[order]]
+        yield parcels(addresses[order], 0, counts=counts, contexts=contexts[order], words=words)
 
 
 def _count_bigrams(mail: pa.Table) -> pa.Table:
-    sightings = bytes_of(mail["records"].combine_chunks())[0].view(_SIGHTING)
-    keys = combine(sightings["context"], sightings["word"])
+    sightings = {name: bytes_of(mail[name].combine_chunks())[0].view(kind) for name, kind in _SIGHTINGS.items()}
+    keys = combine(sightings["contexts"], sightings["words"])
     order = np.argsort(keys)
     runs = run_offsets(keys[order])
-    firsts, counts = order[runs[:-1]], row_sums(sightings["count"][order].astype(np.int64), runs)
+    firsts, counts = order[runs[:-1]], row_sums(sightings["counts"][order].astype(np.int64), runs)
     keys, is_repeat = keys[firsts], counts > 1
-    words, places = np.unique([sightings["context"][firsts], sightings["word"][firsts]], return_inverse=True)
+    words, places = np.unique([sightings["contexts"][firsts], sightings["words"][firsts]], return_inverse=True)
     contexts, dishes = places = places.reshape(2, -1)
     tallies = records(
         _TALLY,
@@ -209,33 +208,33 @@ def fit_language_model(
     texts = documents.select("text")
     (size,) = _totals(texts.select((F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")), "size")
     shard_count = max(math.ceil(size / shard_bytes), 1)
-    sightings = texts.mapInArrow(partial(_sight_bigrams, shard_count=shard_count), shards.PARCEL)
-    bigrams = stored(sightings.groupBy("address").applyInArrow(_count_bigrams, _BIGRAM_SHARD), "bigrams")
-    tallies = shards.by_key(bigrams.rows, "tallies", _TALLY, shard_count)
-    words = stored(tallies.groupBy("address").applyInArrow(_count_words, _WORD_SHARD), "words")
+    schema = "address int, sender int, counts binary, contexts binary, words binary"
+    sightings = texts.mapInArrow(partial(_sight_bigrams, shard_count=shard_count), schema)
+    bigrams = stored(by_address(sightings, shard_count).applyInArrow(_count_bigrams, _BIGRAM_SHARD), "bigrams")
+    tallies = by_key(bigrams.rows, "tallies", _TALLY, shard_count)
+    words = stored(by_address(tallies, shard_count).applyInArrow(_count_words, _WORD_SHARD), "words")
     (dishes,), (tokens, word_count) = _totals(bigrams.rows, "dishes"), _totals(words.rows, "tokens", "words")
 
     sweep = _Sweep(TableSampler(discount), discount, strength, seed, word_count, dishes, word_count)
-    requests = shards.by_key(bigrams.rows, "repeat_words", KEY, shard_count)
+    requests = by_key(bigrams.rows, "repeat_words", KEY, shard_count)
     repeats, seatings, floors = bigrams.rows.select("address", "repeats", "repeat_words"), [], []
     for number in range(burn_in + samples):
         sweep = replace(sweep, number=number, is_sample=number >= burn_in)
-        draws = shards.look_up(requests, words.rows, sweep.draw_weights)
-        schema = "address long, further binary, tallies binary, tables long"
-        seatings.append(stored(shards.deliver(draws, repeats, sweep.reseat_contexts, schema), "seating"))
+        draws = look_up(requests, words.rows, shard_count, sweep.draw_weights)
+        schema = "address int, further binary, tallies binary, tables long"
+        seatings.append(stored(deliver(draws, repeats, shard_count, sweep.reseat_contexts, schema), "seating"))
         sweep = replace(sweep, customers=dishes + _totals(seatings[-1].rows, "tables")[0])
-        tables, before = shards.by_key(seatings[-1].rows, "tallies", _TALLY, shard_count), words
-        words = stored(shards.deliver(tables, before.rows, sweep.reseat_parent, _WORD_SHARD), "words")
+        tables, before = by_key(seatings[-1].rows, "tallies", _TALLY, shard_count), words
+        words = stored(deliver(tables, before.rows, shard_count, sweep.reseat_parent, _WORD_SHARD), "words")
         before.discard()
         sweep = replace(sweep, tables=_totals(words.rows, "tables")[0])
         floors.append(sweep.floor)
 
     sampled = reduce(DataFrame.union, (seating.rows.select("address", "further") for seating in seatings[burn_in:]))
-    schema = "address long, keys binary, entries binary"
+    schema = "address int, keys binary, entries binary"
     bigram_entries = (
-        bigrams.rows.select("address", "singles", "repeat_keys", "repeats")
-        .groupBy("address")
-        .cogroup(sampled.groupBy("address"))
+        by_address(bigrams.rows.select("address", "singles", "repeat_keys", "repeats"), shard_count)
+        .cogroup(by_address(sampled, shard_count))
         .applyInArrow(lambda shard, further: _average_bigrams(shard, further, discount), schema)
     )
     word_entries = words.rows.mapInArrow(partial(_average_words, shard_count=shard_count, samples=samples), schema)

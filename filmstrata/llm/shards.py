@@ -5,19 +5,23 @@ one shard into one row, and Spark shuffles and groups those rows. Tasks first me
 the commonest key brings one record per sender.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from filmstrata.llm.arrays import binary_column, bytes_of, run_offsets
+from filmstrata.session import shuffle_tasks
 
-PARCEL = "address long, sender long, records binary"
+PARCEL = "address int, sender int, records binary"
 KEY = np.dtype([("key", "u8")])
 
 _HEADER_BYTES = 8
+# Lookups and updates move only a part of a shard, so one task takes several.
+_LIGHT_SHARDS_PER_TASK = 4
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -42,14 +46,27 @@ def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> 32) * shards >> 32).view(np.int64)
+    return ((keys >> 32) * shards >> 32).astype(np.int32)
 
 
-def parcels(addresses: np.ndarray, contents: np.ndarray, sender: int = 0) -> pa.RecordBatch:
+def parcels(addresses: np.ndarray, sender: int, **contents: np.ndarray) -> pa.RecordBatch:
     """A parcel for each run of equal ``addresses``."""
     runs = run_offsets(addresses)
-    columns = [addresses[runs[:-1]], np.full(len(runs) - 1, sender), binary_column(contents, runs)]
-    return pa.record_batch(columns, ["address", "sender", "records"])
+    labels = {"address": addresses[runs[:-1]], "sender": np.full(len(runs) - 1, sender, np.int32)}
+    return pa.record_batch(labels | {name: binary_column(values, runs) for name, values in contents.items()})
+
+
+def by_address(rows: DataFrame, addresses: int, per_task: int = 1) -> GroupedData:
+    """``rows`` grouped by address and dealt to the tasks in turn. Hashing would pile up groups this large."""
+    spark = rows.sparkSession
+    wanted = min(math.ceil(addresses / per_task), shuffle_tasks(spark))
+    tasks = min(max(wanted, spark.sparkContext.defaultParallelism), addresses)
+    return rows.repartitionById(tasks, "address").groupBy("address")
+
+
+def _together(rows: DataFrame, mail: DataFrame, addresses: int) -> PandasCogroupedOps:
+    rows, mail = (by_address(side, addresses, _LIGHT_SHARDS_PER_TASK) for side in (rows, mail))
+    return rows.cogroup(mail)
 
 
 def each_row(rows: DataFrame, send: Callable[[dict], Iterator[pa.RecordBatch]]) -> DataFrame:
@@ -68,24 +85,29 @@ def by_key(rows: DataFrame, column: str, dtype: np.dtype, shards: int) -> DataFr
 
     def send(row: dict) -> Iterator[pa.RecordBatch]:
         contents = unpack(row[column], dtype)
-        yield parcels(shard_of(contents["key"], shards), contents, row["address"])
+        yield parcels(shard_of(contents["key"], shards), row["address"], records=contents)
 
     return each_row(rows.select("address", column), send)
 
 
 def deliver(
-    mail: DataFrame, rows: DataFrame, receive: Callable[[dict, np.ndarray], pa.Table], schema: str
+    mail: DataFrame, rows: DataFrame, addresses: int, receive: Callable[[dict, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
     """``receive`` for each row, with the bytes of all parcels to its address in the order of their senders."""
 
     def open_all(row: pa.Table, received: pa.Table) -> pa.Table:
         return receive(row.to_pylist()[0], bytes_of(received.sort_by("sender")["records"].combine_chunks())[0])
 
-    return rows.groupBy("address").cogroup(mail.groupBy("address")).applyInArrow(open_all, schema)
+    return _together(rows, mail, addresses).applyInArrow(open_all, schema)
 
 
 def look_up(
-    requests: DataFrame, table: DataFrame, read: Callable[[dict], tuple[np.ndarray, np.ndarray]], *, copies: int = 1
+    requests: DataFrame,
+    table: DataFrame,
+    addresses: int,
+    read: Callable[[dict], tuple[np.ndarray, np.ndarray]],
+    *,
+    copies: int = 1,
 ) -> DataFrame:
     """Answer parcels of keys with parcels of their values, zero for an unknown key.
 
@@ -94,16 +116,18 @@ def look_up(
     """
 
     def answer(group: tuple, row: pa.Table, asked: pa.Table) -> pa.Table:
-        absent = dict.fromkeys(row.column_names) | {"address": group[0].as_py()}
-        keys, values = read(row.to_pylist()[0] if len(row) else absent)
+        address = group[0].as_py() % addresses
+        shard = row.to_pylist()[0] if len(row) else dict.fromkeys(row.column_names)
+        keys, values = read(shard | {"address": address})
         wanted, bounds = bytes_of(asked["records"].combine_chunks())
         wanted, keys = wanted.view(np.uint64), np.append(keys, np.uint64(0))
         places = np.searchsorted(keys[:-1], wanted)
         places[keys[places] != wanted] = len(values)
-        found = np.append(values, np.zeros(1, values.dtype)).take(places)
-        replies = binary_column(found, bounds // KEY.itemsize)
-        return pa.table({"address": asked["sender"], "sender": asked["address"], "records": replies})
-
-    table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    requests = requests.withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
-    return table.groupBy("address", "copy").cogroup(requests.groupBy("address", "copy")).applyInArrow(answer, PARCEL)
+        found = binary_column(np.append(values, np.zeros(1, values.dtype)).take(places), bounds // KEY.itemsize)
+        columns = [asked["sender"], np.full(len(asked), address, np.int32), found]
+        return pa.table(columns, ["address", "sender", "records"])
+
+    address, places = F.col("address"), copies * addresses
+    table = table.withColumn("address", F.explode(F.sequence(address, F.lit(places - 1), F.lit(addresses))))
+    requests = requests.withColumn("address", address + addresses * (F.col("sender") % copies))
+    return _together(table, requests, places).applyInArrow(answer, PARCEL)
