@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -20,7 +21,9 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("filmstrata tests", master="local[*]", settings=settings)
+    # Started elsewhere, the workers cannot import the library, just as on a cluster without it.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("filmstrata tests", master="local[*]", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
