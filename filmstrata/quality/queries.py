@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.functions.values import TEXT
 from filmstrata.layers.bronze import attach_extracts
 from filmstrata.layers.gold import final_fact
 from filmstrata.layers.queries import stored_gold
@@ -58,7 +59,7 @@ def dq_valid_titles(spark: SparkSession, folder: str) -> DataFrame:
 def dq_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values that cannot be true, such as a series that ends before it starts."""
     extracts = Extracts(spark, folder)
-    ratings = extracts.delivered(TITLE_RATINGS)
+    ratings = TITLE_RATINGS.with_types(averageRating=TEXT).typed(extracts.delivered(TITLE_RATINGS))
     return integrity.rule_violations(extracts.titles, ratings, extracts.people, extracts.credits)
 
 
