@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.functions.bits import bit
 from filmstrata.workspace import ScratchTable
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 21
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +42,20 @@ def one_text_per_id(documents: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
+def sifted(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be among the stored ``keys``, and those whose key is not, without a shuffle.
+
+    A Bloom filter of bounded size tells them apart. With more keys than it can hold, more rows are in doubt.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(on), F.lit(words))
+    mask = bit(F.xxhash64(on, F.lit(1))).bitwiseOR(bit(F.xxhash64(on, F.lit(2))))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)

@@ -36,7 +36,7 @@ from filmstrata.llm.arrays import (
     row_sums,
     slices,
 )
-from filmstrata.llm.frames import boxed, one_text_per_id, stored
+from filmstrata.llm.frames import boxed, one_text_per_id, sifted, stored
 from filmstrata.llm.hyperminhash import BUCKETS, ShingleSets
 from filmstrata.operators.joins import HotKeys, lookup_join
 from filmstrata.operators.ranking import number_rows
@@ -204,8 +204,9 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFr
     members = lookup_join(entries, shared.where("nodes > 1").drop("nodes"), "bucket")
     members, sizes = stored(members, "members").rows, nodes.select("node", "n_shingles")
     homes = _in_blocks(members.groupBy("node").agg(F.min("first").alias("first")).join(sizes, "node"), "first", "block")
-    candidates = homes.join(nodes.drop("content"), "node").join(texts.withColumnRenamed("doc_id", "node"), "node")
-    candidates = stored(candidates, "candidates").rows
+    sketches, _ = sifted(nodes.drop("content"), homes, "node")
+    texts, _ = sifted(texts.withColumnRenamed("doc_id", "node"), homes, "node")
+    candidates = stored(homes.join(sketches, "node").join(texts, "node"), "candidates").rows
 
     at_home = {"tile": F.col("block"), "label": F.col("node"), "visits": F.lit(True), "hosts": F.lit(True)}
     linked = _link_tiles(candidates.withColumns(at_home), matcher)
@@ -263,5 +264,6 @@ def group_near_copies(
 def drop_near_copies(documents: DataFrame, *, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The rows, with all their columns, of the documents that ``group_near_copies`` keeps."""
     groups = group_near_copies(documents, similarity=similarity, shingle_words=shingle_words)
-    rows = boxed(documents, doc_id=F.col("doc_id").cast("long"))
-    return lookup_join(rows, groups.where("NOT kept").select("doc_id"), "doc_id", "anti").select("row.*")
+    dropped = groups.where("NOT kept").select("doc_id")
+    in_doubt, clear = sifted(boxed(documents, doc_id=F.col("doc_id").cast("long")), dropped, "doc_id")
+    return clear.unionByName(lookup_join(in_doubt, dropped, "doc_id", "anti")).select("row.*")

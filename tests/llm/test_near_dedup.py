@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from filmstrata.llm import hyperminhash, near_dedup
+from filmstrata.llm import frames, hyperminhash, near_dedup
 from filmstrata.llm.arrays import offsets_of
 from filmstrata.llm.hyperminhash import ShingleSets
 from filmstrata.llm.near_dedup import drop_near_copies, group_near_copies
@@ -68,6 +68,15 @@ def test_a_tie_with_the_threshold_links(spark):
     assert bag(drop_near_copies(documents(spark, texts)).select("doc_id")) == bag([(0,), (2,), (3,)])
 
 
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_sifting_loses_no_row_however_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "_MAX_FILTER_WORDS", filter_words)
+    keys = spark.range(0, 5000, 10)
+    in_doubt, clear = map(bag, frames.sifted(spark.range(5000), keys, "id"))
+    assert in_doubt + clear == bag(spark.range(5000)) and bag(keys) <= in_doubt
+    assert filter_words == 1 or len(in_doubt) < 700
+
+
 @pytest.mark.parametrize("length", [12, 60, 3000])
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(length):
     draw, pairs = random.Random(length), 300
