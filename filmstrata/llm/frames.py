@@ -36,7 +36,10 @@ def one_text_per_id(documents: DataFrame) -> DataFrame:
 
     The ids are checked first, so that texts are shuffled only if some id does repeat.
     """
-    named = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    named = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    # Even an idle cast would keep Spark from sharing one shuffle of the texts between two joins.
+    if named.dtypes[0][1] != "bigint":
+        named = named.withColumn("doc_id", F.col("doc_id").cast("long"))
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
     return named.groupBy("doc_id").agg(F.max("text").alias("text"))

@@ -8,8 +8,9 @@ from filmstrata.llm.arrays import mix, run_offsets
 from filmstrata.llm.recompression import window_anchors
 from filmstrata.llm.substring_dedup import remove_repeats
 from filmstrata.llm.words import Fingerprints
+from filmstrata.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, random_words, words
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def brute_force(texts: dict[int, str | None], window: int) -> list[tuple]:
@@ -60,8 +61,9 @@ def test_many_windows_share_an_anchor():
 @pytest.mark.parametrize("window", [1, 12, 20])
 def test_the_removed_words_equal_brute_force(spark, large, window):
     texts = patchwork(random.Random(window))
-    found = summary(remove_repeats(documents(spark, texts), window=window))
-    assert bag(found) == bag(brute_force(dict(enumerate(texts)), window))
+    cleaned = remove_repeats(materialize(documents(spark, texts), "documents"), window=window)
+    assert bag(summary(cleaned)) == bag(brute_force(dict(enumerate(texts)), window))
+    assert "ReusedExchange" in plan_of(cleaned) or window == 1
 
 
 def test_what_is_left_keeps_its_white_space(spark):
