@@ -1,5 +1,6 @@
 """Numbering, neighbours and running totals in sort order, without sorting a whole group in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -65,7 +66,9 @@ class SortedGroups:
     ) -> "SortedGroups":
         """``then`` breaks ties by columns that are too wide to be sampled for the bounds of the ranges."""
         placed, place = _placed(rows, [*group, *order], "_place", then), F.col("_place")
-        length = 1 + placed.count // (_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
+        # One task passes the totals along a group's slices, so these should not outnumber a slice's rows.
+        slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), 1 + math.isqrt(placed.count))
+        length = 1 + placed.count // slices
         first_place = place - place % (1 << _PLACE_BITS) % length
         sliced = placed.rows.withColumns({"_slice": first_place, "_group": F.struct(*group)})
         return cls(sliced, sliced.where(place == F.col("_slice")).select("_group"))
