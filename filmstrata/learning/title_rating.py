@@ -40,11 +40,13 @@ def predict_ratings(
         .toDF("tconst", "subset", "actual_rating", "traits"),
         "examples",
     )
-    training = examples.where(F.col("subset") == "train")
-    if size := training.count():
+    # Titles with the same traits enter the least squares as one weighted row.
+    alike = examples.where(F.col("subset") == "train").groupBy("traits")
+    training = materialize(alike.agg(F.count("*").alias("titles"), F.avg("actual_rating").alias("mean")), "training")
+    if size := training.agg(F.sum("titles")).first()[0]:
         vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_UNLIMITED)
-        ridge = LinearRegression(labelCol="actual_rating", regParam=prior_titles / size, standardization=False)
-        ridge.setParams(solver="l-bfgs", tol=tolerance, maxIter=_UNLIMITED)
+        ridge = LinearRegression(labelCol="mean", weightCol="titles", regParam=prior_titles / size)
+        ridge.setParams(solver="l-bfgs", standardization=False, tol=tolerance, maxIter=_UNLIMITED)
         examples = Pipeline(stages=[vectorizer, ridge]).fit(training).transform(examples)
         prediction = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     else:
