@@ -137,13 +137,11 @@ def _revealing_terms(corpus: DataFrame, mentions: DataFrame, max_disclosure: flo
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Where the revealing terms stand. Places are worked out only for the texts that hold one."""
-    held = texts.select("row_id", F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    held = held.withColumn("term", F.lower("term"))
-    holders = lookup_join(held, revealing.select("term"), "term", "semi").select("row_id").distinct()
-    located = _matches(texts.join(holders, "row_id"), {TERM_KIND: _TERM})
+    """Where the revealing terms stand."""
+    located = _matches(texts, {TERM_KIND: _TERM})
     located = located.select("row_id", "kind", "start", "end", F.lower("value").alias("term"))
-    return lookup_join(located, revealing, "term", skew=held).drop("term")
+    unlocated = texts.select(F.explode(_terms(F.lower("text"))).alias("term"))
+    return lookup_join(located, revealing, "term", skew=unlocated).drop("term")
 
 
 def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -171,7 +169,7 @@ def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def sanitise(
-    documents: DataFrame, *, max_disclosure: float = 0.9, context_terms: int = 8, min_texts: int = 2
+    documents: DataFrame, *, max_disclosure: float = 0.9, context_terms: int = 8, min_texts: int = 1
 ) -> DataFrame:
     """For each row of (doc_id, text): ``doc_id``, the sanitised ``text`` and the ``spans`` that were hidden.
 
@@ -181,7 +179,8 @@ def sanitise(
     Near an entity are the ``context_terms`` terms on each side, up to the next match of its pattern. A term
     is revealing if it is near one entity in ``min_texts`` different texts and its disclosure is above
     ``max_disclosure``. It is cut to its first letters if those reveal no entity, and removed otherwise.
-    That happens in every text that holds an entity; all other texts stay as they are.
+    That happens in every text that holds an entity; all other texts stay as they are. Most people are named
+    only once, so by default one text is evidence enough, at the price of some harmless rare words.
 
     A null text counts as empty, and long ones are searched whole. Each row gets its own result, also if it
     is repeated or has no id. Other columns are ignored, and no rows give no rows.

@@ -63,7 +63,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, large):
         "the Quillfeather",
         "quillfeather@example.net",
     ]
-    rows = sorted(sanitise(documents(spark, texts + background), max_disclosure=0.8).collect())
+    rows = sorted(sanitise(documents(spark, texts + background), max_disclosure=0.8, min_texts=2).collect())
     assert [row.text for row in rows] == [
         "write to qui* at [email] [removed]",
         "[removed]: the qui* [email] once",
@@ -75,17 +75,22 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, large):
     assert [tuple(span)[:3] for span in rows[2].spans] == [(0, 8, "ip"), (91, 103, TERM_KIND)]
 
 
+def test_a_name_that_stands_only_beside_one_number_is_hidden_with_it(spark):
+    texts = ["Call Quillfeather on +1 (555) 010-0199 today", *["call on us today"] * 50]
+    assert min(sanitise(documents(spark, texts)).collect()).text == "Call [removed] on [phone] today"
+
+
 def test_long_runs_neither_stall_the_search_nor_overflow_the_stack(spark):
     texts = ["1" * 300_000 + " a@b.c", "x" * 300_000 + " @ 1.2.3.4", "a@b" + ".c" * 150_000, "a@b.c " * 5000]
     rows = sorted(sanitise(documents(spark, texts)).collect())
-    assert [len(row.spans) for row in rows] == [1, 1, 1, 5000]
+    assert [len(row.spans) for row in rows] == [2, 2, 1, 5000]
     assert rows[2].text == "[email]"
 
 
 def test_odd_rows(spark):
     contacts = frame(spark, "doc_id long, text string", [(None, "mail a@b.c"), (5, "mail a@b.c"), (5, "mail a@b.c")])
     sanitised = sanitise(odd_documents(spark).unionByName(contacts, allowMissingColumns=True))
-    expected = [(row[0], row[1] or "") for row in ODD_ROWS] + [(doc_id, "mail [email]") for doc_id in (None, 5, 5)]
+    expected = [(row[0], row[1] or "") for row in ODD_ROWS] + [(doc_id, "[removed] [email]") for doc_id in (None, 5, 5)]
     assert bag(sanitised.drop("spans")) == bag(expected)
     assert "Python" not in plan_of(sanitised)
 
