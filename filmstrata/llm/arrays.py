@@ -3,18 +3,21 @@
 Ragged data is kept as Arrow keeps it: one flat array, and ``offsets`` at which each row starts and the last ends.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Item = TypeVar("Item")
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _FIRST_MULTIPLIER = 0xBF58476D1CE4E5B9
 _SECOND_MULTIPLIER = 0x94D049BB133111EB
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BYTES_PER_ROW = 256
 
 
@@ -96,5 +99,23 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows with about ``size`` bytes or elements, which bounds the memory of a task. No row is cut."""
     length = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     weights = np.asarray(pc.fill_null(length(column), 0), np.int64) + _BYTES_PER_ROW
-    cuts = run_offsets(offsets_of(weights)[:-1] // size).tolist()
+    starts = offsets_of(weights)
+    cuts = run_offsets(starts[:-1] * round(starts[-1] / size) // max(starts[-1], 1)).tolist()
     return map(slice, cuts, cuts[1:])
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+
+
+def gathered(items: Iterable[Item], size_of: Callable[[Item], int], size: int) -> Iterator[list[Item]]:
+    """Consecutive ``items`` in lists that each end as soon as they reach ``size``."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size_of(item)
+        if total >= size:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.arrays import list_column, owners, row_sums, slices
+from filmstrata.llm.arrays import SLICE_BYTES, list_column, owners, row_sums, slices
 from filmstrata.llm.frames import boxed, stored
 from filmstrata.llm.letters import FEATURES, LONGEST_GRAM, NO_LETTER, SCRIPT_CODES, Spelling, script_table
 from filmstrata.llm.viterbi import best_spans
@@ -26,23 +26,34 @@ _POINTS_PER_NAT = 256
 _SMOOTHING = 0.02
 _LEAST_SCRIPT_SHARE = 0.01
 _RULED_OUT = -(1 << 28)
-_SCORES_PER_SLICE = 8 << 20
+_LANGUAGES_IN_MEMORY = 16
+_MAX_SCORED_BYTES = 4 << 20
+
+
+def _counted(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for lang, times in counts.items():
+        seen = np.flatnonzero(times).astype(np.int32)
+        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "times": times[seen]})
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each language has each n-gram in a batch. Scripts are counted as further features."""
-    script_of = script_table()
+    """How often each language has each n-gram in a task's rows. Scripts are counted as further features."""
+    script_of, counts = script_table(), {}
     for batch in batches:
-        for lang in pc.unique(batch["lang"]):
-            texts, counts = batch["text"].filter(pc.equal(batch["lang"], lang)), np.zeros(FEATURES + SCRIPT_CODES)
-            for rows in slices(texts, 4 << 20):
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            if lang not in counts and len(counts) == _LANGUAGES_IN_MEMORY:
+                yield from _counted(counts)
+                counts = {}
+            own = counts.setdefault(lang, np.zeros(FEATURES + SCRIPT_CODES, np.int64))
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            for rows in slices(texts):
                 words, times = pc.value_counts(Words.of(texts[rows]).strings()).flatten()
                 spelling = Spelling.of(words, script_of)
-                times = np.asarray(times, np.float64)[spelling.word_of]
-                counts[:FEATURES] += sum(np.bincount(grams, times, FEATURES) for grams in spelling.features)
-                counts[FEATURES:] += np.bincount(spelling.scripts, times, SCRIPT_CODES)
-            seen = np.flatnonzero(counts).astype(np.int32)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "times": counts[seen]})
+                times = np.asarray(times)[spelling.word_of]
+                for grams in spelling.features:
+                    np.add.at(own, grams, times)
+                np.add.at(own[FEATURES:], spelling.scripts, times)
+    yield from _counted(counts)
 
 
 @dataclass(frozen=True)
@@ -106,7 +117,7 @@ class LanguageIdentifier:
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             script_of = script_table()
             for texts in batches:
-                for rows in slices(texts, _SCORES_PER_SLICE // max(len(self.languages), 4)):
+                for rows in slices(texts, min(SLICE_BYTES, _MAX_SCORED_BYTES // len(self.languages))):
                     yield self._judge(texts[rows], script_of, switch_penalty)
 
         return judge(F.make_valid_utf8(text))
@@ -142,7 +153,7 @@ def fit_identifier(labelled: DataFrame, *, max_languages: int = 200) -> Language
     ``max_languages`` labels are refused, which bounds what is collected and sent to the tasks.
     """
     rows = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string")).dropna()
-    partial = rows.mapInArrow(_count_features, "lang string, feature int, times double")
+    partial = rows.mapInArrow(_count_features, "lang string, feature int, times long")
     table = stored(partial.groupBy("lang", "feature").agg(F.sum("times").alias("times")), "letter_counts")
     commonest = table.rows.groupBy("lang").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "lang")
     languages = tuple(row.lang for row in commonest.take(max_languages + 1))

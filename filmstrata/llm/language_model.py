@@ -31,10 +31,11 @@ _MAX_WAVES = 3
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for place, (block, tokens, counts) in enumerate(token_blocks(batches)):
+    for place, (block, tokens) in enumerate(token_blocks(batches)):
         words, places = np.unique(tokens, return_inverse=True)
+        counts = np.asarray(block["count"])
         packed = {"words": [pack(words)], "places": [pack(places.astype(np.int32))], "counts": [pack(counts)]}
-        carried = list_column(block["carried"], np.array([0, len(block)]))
+        carried = list_column(block["carried"].combine_chunks(), np.array([0, len(block)]))
         yield pa.record_batch(packed | {"place": [place], "tokens": [len(tokens)], "carried": carried})
 
 

@@ -6,7 +6,7 @@
 3. Shingles that no other candidate has limit a node's reach: the size of the largest set it can link with.
    That rules out most variants of a common text that resemble each other without being near enough.
 4. In a bucket that still holds several groups, some nodes outside its largest group visit its other blocks
-   and then leave the bucket. Rounds with ever more visitors follow until no such bucket is left.
+   and then leave the bucket. Passes with ever more visitors follow until no such bucket is left.
 
 So any two nodes of a bucket are compared, out of reach or already connected, but pairs are never listed:
 a group of near copies costs work in proportion to its size, however large it is.
@@ -34,7 +34,7 @@ from filmstrata.llm.arrays import (
     owners,
     ranges,
     row_sums,
-    slices,
+    text_slices,
 )
 from filmstrata.llm.frames import boxed, one_text_per_id, sifted, stored
 from filmstrata.llm.hyperminhash import BUCKETS, ShingleSets
@@ -44,7 +44,7 @@ from filmstrata.workspace import ScratchFolder, scratch_scope
 
 _SKETCH = "doc_id long, n_shingles long, content binary, registers binary, bands array<long>"
 _BLOCK_NODES = 128
-_BLOCK_SHINGLES = 1 << 19
+_BLOCK_SHINGLES = 1 << 18
 _FIRST_VISITORS = 128
 _VISITOR_GROWTH = 16
 
@@ -58,7 +58,7 @@ class _Matcher:
     band_width: int
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for documents in text_slices(batches):
             sets = ShingleSets.of(documents["text"], self.shingle_words)
             registers, rows = sets.registers(), np.arange(len(documents) + 1)
             bands = hyperminhash.band_keys(registers, self.band_width)
@@ -74,7 +74,7 @@ class _Matcher:
 
     def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The shingles of each slice of nodes, with the node that has one, or null if several do."""
-        for nodes in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for nodes in text_slices(batches):
             sets = ShingleSets.of(nodes["text"], self.shingle_words)
             shingles, firsts, counts = np.unique(sets.hashes.view(np.int64), return_index=True, return_counts=True)
             holders = np.asarray(nodes["node"])[owners(sets.offsets)[firsts]]

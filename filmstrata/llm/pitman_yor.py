@@ -29,7 +29,7 @@ from filmstrata.llm.frames import stored
 from filmstrata.llm.language_model import BIGRAM_ENTRY, WORD_ENTRY, Constants, LanguageModel
 from filmstrata.llm.seating import TableSampler
 from filmstrata.llm.shards import KEY, by_address, by_key, deliver, look_up, pack, parcels, records, shard_of, unpack
-from filmstrata.llm.tokens import BLOCK_BYTES, bigram_keys, token_blocks
+from filmstrata.llm.tokens import bigram_keys, token_blocks
 
 _SIGHTINGS = {"counts": np.uint32, "contexts": np.uint64, "words": np.uint64}
 # A bigram that was seen more than once. Its words are places in the shard's list of ``repeat_words``.
@@ -57,7 +57,7 @@ def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _sight_bigrams(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterator[pa.RecordBatch]:
-    for _, tokens, _ in token_blocks(batches):
+    for _, tokens in token_blocks(batches):
         keys = bigram_keys(tokens)
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
@@ -195,7 +195,7 @@ def fit_language_model(
     burn_in: int = 2,
     samples: int = 3,
     seed: int = 0,
-    shard_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = 8 << 20,
 ) -> LanguageModel:
     """A bigram model of every whole ``text``, averaged over the ``samples`` sweeps that follow ``burn_in``.
 

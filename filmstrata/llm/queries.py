@@ -19,6 +19,7 @@ from filmstrata.sources.extracts import Extracts
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_epochs": 2}
 COPIES = {"keep": "largest", "fold_case": True}
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CONVERSATION_DIGEST = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -34,7 +35,15 @@ _CONVERSATION_DIGEST = pa.schema(
 _DIGESTS_PER_BATCH = 4096
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size. Spark buffers each several times."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The input of a job, which is to run in small Arrow batches."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(Extracts(spark, folder).path(table))
 
 

@@ -1,6 +1,6 @@
 """Recompression (Jeż 2016) of word sequences, and the anchor that it gives every window of words.
 
-Each round replaces the runs of one symbol, and then the pairs of a left and a right symbol, by new symbols.
+Each phase replaces the runs of one symbol, and then the pairs of a left and a right symbol, by new symbols.
 A symbol is named by a hash of its parts, and a bit of its name makes it left or right, so all tasks name
 and pair alike without sharing a dictionary. Equal passages then parse alike except near their ends.
 
@@ -56,9 +56,9 @@ def compress_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndar
     return merged, formed
 
 
-def compress_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, np.ndarray]:
+def compress_pairs(symbols: Symbols, phase: int) -> tuple[Symbols, np.ndarray]:
     """The sequence with each left symbol joined to a right one after it, and the places of the new symbols."""
-    is_left = symbols.names & 1 << round_no % 64 > 0
+    is_left = symbols.names & 1 << phase % 64 > 0
     is_second = np.append(False, is_left[:-1] & ~is_left[1:])
     firsts = np.flatnonzero(~is_second)
     merged = symbols.take(firsts)
@@ -73,7 +73,7 @@ def compress_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, np.ndarray
 
 
 def interior_symbols(words: np.ndarray, window: int) -> Symbols:
-    """The symbols of all rounds whose context fits a window. Contexts grow, so the rounds end once none fits."""
+    """The symbols of all phases whose context fits a window. Contexts grow, so the phases end once none fits."""
     places = np.arange(len(words), dtype=np.int32)
     symbols, found = Symbols(words, places, places + 1, places, places + 1), []
     while not found or (symbols.highs - symbols.lows <= window).any():

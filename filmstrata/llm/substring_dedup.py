@@ -21,6 +21,7 @@ from filmstrata.llm.arrays import (
     GOLDEN,
     binary_column,
     elements_of,
+    gathered,
     list_column,
     mix,
     offsets_of,
@@ -28,7 +29,7 @@ from filmstrata.llm.arrays import (
     ranges,
     row_sums,
     run_offsets,
-    slices,
+    text_slices,
 )
 from filmstrata.llm.frames import one_text_per_id, stored
 from filmstrata.llm.recompression import window_anchors
@@ -37,10 +38,7 @@ from filmstrata.llm.words import Fingerprints, Words
 _STRETCH = "anchor long, content long, doc_id long, place long"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 _DIFFERING = 0
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+_STRETCHES_PER_BATCH = 1 << 19
 
 
 def _window_starts(words: Words, window: int) -> np.ndarray:
@@ -75,8 +73,9 @@ def _earliest(rows: np.ndarray) -> np.ndarray:
 
 def _reveal(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A batch's distinct stretches. If an anchor has several, one reports that and the others travel apart."""
-    for batch in batches:
-        anchor, content, doc_id, place = _earliest(np.hstack([_stretches(part, window) for part in _pieces([batch])]))
+    stretches = (_stretches(documents, window) for documents in text_slices(batches))
+    for batch in gathered(stretches, lambda some: some.shape[1], _STRETCHES_PER_BATCH):
+        anchor, content, doc_id, place = _earliest(np.hstack(batch))
         sizes = np.diff(run_offsets(anchor))
         anchor = np.where(ranges(0, sizes) == 0, anchor, content)
         content = np.where(np.repeat(sizes, sizes) == 1, content, _DIFFERING)
@@ -84,7 +83,7 @@ def _reveal(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 
 
 def _fingerprint_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for documents in _pieces(batches):
+    for documents in text_slices(batches):
         words = Words.of(documents["text"])
         hashes, starts = words.hashes(), _listed_windows(documents["doubtful"], words, window)
         halves = Fingerprints(hashes), Fingerprints(mix(hashes), pow(GOLDEN, 3, 1 << 64))
@@ -104,7 +103,7 @@ def _without(words: Words, firsts: np.ndarray, ends: np.ndarray, offsets: np.nda
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for documents in _pieces(batches):
+    for documents in text_slices(batches):
         words = Words.of(documents["text"])
         text_of = owners(words.offsets)
         is_repeat = np.zeros(len(text_of), bool)

@@ -8,23 +8,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from filmstrata.llm.arrays import combine, slices
+from filmstrata.llm.arrays import combine, gathered, text_slices
 from filmstrata.llm.words import Words
 
-BLOCK_BYTES = 8 << 20
-
+_BLOCK_TOKENS = 3 << 19
 _END = 0
 
 
-def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Blocks of rows, each with the tokens of its column ``text`` and their number per row."""
-    for block in (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES)):
-        tokens, counts = [], []
-        for rows in slices(block["text"]):
-            words = Words.of(block["text"][rows], fold_case=True)
-            tokens.append(np.insert(words.hashes(), words.offsets[1:], _END))
-            counts.append(words.counts + 1)
-        yield block, np.concatenate(tokens), np.concatenate(counts)
+def _tokenised(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    words = Words.of(rows["text"], fold_case=True)
+    # Taking copies the other columns, so that they do not keep the memory of the texts alive.
+    others = rows.append_column("count", pa.array(words.counts + 1)).drop_columns("text").take(np.arange(len(rows)))
+    return others, np.insert(words.hashes(), words.offsets[1:], _END)
+
+
+def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Blocks of rows and the tokens of their ``text``, in whose place each row has the ``count`` of its tokens."""
+    for block in gathered(map(_tokenised, text_slices(batches)), lambda part: len(part[1]), _BLOCK_TOKENS):
+        rows, tokens = zip(*block)
+        yield pa.Table.from_batches(rows), np.concatenate(tokens)
 
 
 def bigram_keys(tokens: np.ndarray) -> np.ndarray:

@@ -54,7 +54,7 @@ def test_components_equal_brute_force(spark):
     assert bag(found) == bag(brute_force(dict(enumerate(texts)), "0.85"))
 
 
-def test_buckets_that_span_many_blocks_and_rounds_lose_no_link(spark, large, monkeypatch):
+def test_buckets_that_span_many_blocks_and_passes_lose_no_link(spark, large, monkeypatch):
     monkeypatch.setattr(near_dedup, "_BLOCK_NODES", 4)
     monkeypatch.setattr(near_dedup, "_FIRST_VISITORS", 5)
     texts = families(random.Random(2))
