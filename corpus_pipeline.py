@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.llm import exact_dedup, language, mixing, near_dedup, pieces
-from filmstrata.llm.queries import COPIES, MIX, read_table
+from filmstrata.llm.queries import COPIES, MIX, limit_arrow_batches, read_table
 from filmstrata.llm.vocabulary import Vocabulary
 from filmstrata.workspace import ScratchFolder, scratch_scope
 
@@ -18,6 +18,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null texts and texts without a letter go. A document needs neither a label nor an id to stay.
     """
+    limit_arrow_batches(spark)
     return language.fit_identifier(docs).accepted(docs)
 
 
@@ -28,6 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at 80% of five-word shingles, and rows without words or an id."""
+    limit_arrow_batches(spark)
     return near_dedup.drop_near_copies(docs, similarity=0.8, shingle_words=5)
 
 
@@ -38,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's id, language and source with its sampled piece ids; those of a null text are null."""
+    limit_arrow_batches(spark)
     encoded = pieces.encode(docs, Vocabulary.load())
     return encoded.select("doc_id", "lang", "source", "piece_ids", F.array_size("piece_ids").alias("n_pieces"))
 
