@@ -139,7 +139,12 @@ class LanguageIdentifier:
     def accepted(
         self, documents: DataFrame, *, min_score: float = 0.3, languages: Sequence[str] | None = None
     ) -> DataFrame:
-        """The rows, unchanged, that are in one of ``languages`` (by default any) with at least ``min_score``."""
+        """The rows, unchanged, that are in one of ``languages`` (by default any) with at least ``min_score``.
+
+        If no language was learned and none is asked for, only texts without a letter are rejected.
+        """
+        if languages is None and self.languages == (UNDETERMINED,):
+            return documents.where(F.col("text").rlike(r"\p{L}"))
         wanted = [lang for lang in (self.languages if languages is None else languages) if lang != UNDETERMINED]
         judged = boxed(documents, verdict=self.verdict(F.col("text")))
         is_accepted = F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") >= min_score)

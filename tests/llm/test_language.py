@@ -67,11 +67,18 @@ def test_odd_rows(spark):
 
 
 def test_no_rows_teach_no_language(spark, identifier):
-    row = fit_identifier(no_documents(spark)).identify(documents(spark, [ENGLISH])).first()
-    assert (row.lang_pred, row.score) == ("und", 0)
+    untaught, texts = fit_identifier(no_documents(spark)), documents(spark, [ENGLISH, "123"])
+    assert bag(untaught.identify(texts).select("lang_pred", "score")) == {("und", 0): 2}
+    assert bag(untaught.accepted(texts)) == bag([(0, ENGLISH)])
     assert identifier.identify(no_documents(spark)).collect() == []
 
 
+def test_more_languages_than_a_task_holds_at_once_are_all_learned(spark):
+    labelled = [(chr(0x4E00 + number) * 5, f"lang{number}") for number in range(40)] * 2
+    rows = frame(spark, "text string, lang string", labelled).coalesce(1)
+    assert bag(fit_identifier(rows).identify(rows).select("text", "lang_pred")) == bag(labelled)
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_identifier(frame(spark, "text string, lang string", [("a", "en"), ("b", "de")]), max_languages=1)
