@@ -7,12 +7,14 @@ units between the cuts are sampled independently, and equal units share one forw
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from filmstrata.llm.arrays import GOLDEN, binary_column, bytes_of, combine, mix, offsets_of, owners, ranges
 from filmstrata.llm.vocabulary import Vocabulary
 
 # Low enough that a byte is drawn only where no ordinary piece fits.
 _BYTE_HANDICAP = 40.0
+_UNITS_PER_LATTICE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class _Lattice:
         return edges
 
     def sample(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk back from the end of each of ``units``; returns the pieces in text order, and their offsets."""
+        """Walk back from the end of each of ``units``; returns the pieces in text order, and their number per unit."""
         walkers, states = np.arange(len(units)), self.last_states[units]
         counts, steps = np.zeros(len(units), np.int64), []
         while len(walkers):
@@ -58,7 +60,7 @@ class _Lattice:
         ids = np.empty(offsets[-1], np.int32)
         for back, (walkers, pieces) in enumerate(steps, 1):
             ids[offsets[1:][walkers] - back] = pieces
-        return ids, offsets
+        return ids, counts
 
 
 class Segmenter:
@@ -135,6 +137,10 @@ class Segmenter:
         chances[offsets[unit_count + 1 :] - 1] = 1  # The last edge takes what rounding leaves over.
         return _Lattice(state_after[bounds[1:] - 1], offsets, sources, pieces, chances)
 
+    def _sample_units(self, units: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct = units.dictionary_encode()
+        return self._filter(*bytes_of(distinct.dictionary)).sample(np.asarray(distinct.indices), seeds)
+
     def sample(self, data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of the texts in ``data`` and their offsets. A text's draw depends on its seed alone."""
         if not len(data):
@@ -143,9 +149,10 @@ class Segmenter:
         is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        units = binary_column(data, cuts).dictionary_encode()
+        units = binary_column(data, cuts)
         first_units = np.searchsorted(cuts, bounds)
         counts = np.diff(first_units)
         unit_seeds = combine(np.repeat(seeds, counts), ranges(0, counts))
-        ids, offsets = self._filter(*bytes_of(units.dictionary)).sample(np.asarray(units.indices), unit_seeds)
-        return ids, offsets[first_units]
+        parts = [slice(first, first + _UNITS_PER_LATTICE) for first in range(0, len(units), _UNITS_PER_LATTICE)]
+        ids, lengths = map(np.concatenate, zip(*(self._sample_units(units[part], unit_seeds[part]) for part in parts)))
+        return ids, offsets_of(lengths)[first_units]

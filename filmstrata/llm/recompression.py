@@ -18,6 +18,7 @@ from filmstrata.llm.words import Fingerprints
 _INDEX_BITS = 32
 _TIE_BITS = 16
 _MAX_RANK = 255
+_WINDOWS_PER_SECTION = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -97,16 +98,8 @@ def _highest_offers(firsts: np.ndarray, counts: np.ndarray, offers: np.ndarray,
     return highest
 
 
-def window_anchors(words: np.ndarray, prints: Fingerprints, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window at each word: its anchor's name, and a number that tells the anchor's occurrences apart.
-
-    A window takes its longest interior symbol, but symbols of a fifth of its length are rare enough, and
-    among those the least context wins, because most windows can share it. The name covers that context.
-    A window without an interior symbol, as inside a long run, is its own anchor.
-    """
-    count = len(words) - window + 1
-    if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def _section_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    count, prints = len(words) - window + 1, Fingerprints(words)
     symbols = interior_symbols(words, window)
     names = combine(symbols.names, prints.between(symbols.lows, symbols.highs))
     length = np.minimum(symbols.ends - symbols.starts, min(window // 5 + 1, _MAX_RANK))
@@ -118,4 +111,21 @@ def window_anchors(words: np.ndarray, prints: Fingerprints, window: int) -> tupl
     chosen = (_highest_offers(firsts, lasts - firsts + 1, offers, count) % (1 << _INDEX_BITS)).astype(np.int64)
     anchors, alone = np.append(np.uint64(0), names)[chosen], np.flatnonzero(chosen == 0)
     anchors[alone], chosen[alone] = prints.between(alone, alone + window), -1 - alone
-    return anchors, chosen
+    return anchors, np.append(True, chosen[1:] != chosen[:-1])
+
+
+def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window at each word: its anchor's name, and a number that changes where another symbol takes over.
+
+    A window takes its longest interior symbol, but symbols of a fifth of its length are rare enough, and
+    among those the least context wins, because most windows can share it. The name covers that context.
+    A window without an interior symbol, as inside a long run, is its own anchor.
+
+    An anchor depends on its window alone, so a long text is parsed in overlapping sections.
+    """
+    firsts = range(0, len(words) - window + 1, _WINDOWS_PER_SECTION)
+    if not firsts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    sections = (words[first : first + _WINDOWS_PER_SECTION + window - 1] for first in firsts)
+    anchors, takes_over = map(np.concatenate, zip(*(_section_anchors(section, window) for section in sections)))
+    return anchors, np.cumsum(takes_over)

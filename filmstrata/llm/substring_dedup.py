@@ -54,12 +54,11 @@ def _listed_windows(places: pa.Array, words: Words, window: int) -> np.ndarray:
 def _stretches(documents: pa.RecordBatch, window: int) -> np.ndarray:
     words = Words.of(documents["text"])
     hashes, starts = words.hashes(), _window_starts(words, window)
-    prints = Fingerprints(hashes)
-    anchors, occurrences = window_anchors(hashes, prints, window)
+    anchors, occurrences = window_anchors(hashes, window)
     text_of = owners(words.offsets)
     runs = run_offsets(occurrences[starts], text_of[starts])
     firsts, further = starts[runs[:-1]], np.diff(runs) - 1
-    contents = prints.between(firsts, firsts + further + window)
+    contents = Fingerprints(hashes).between(firsts, firsts + further + window)
     places = (firsts - words.offsets[text_of[firsts]]) * window + further
     doc_ids = np.asarray(documents["doc_id"])[text_of[firsts]]
     return np.stack([anchors[firsts].view(np.int64), contents.view(np.int64), doc_ids, places])

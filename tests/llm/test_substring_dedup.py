@@ -7,7 +7,6 @@ import pytest
 from filmstrata.llm.arrays import mix, run_offsets
 from filmstrata.llm.recompression import window_anchors
 from filmstrata.llm.substring_dedup import remove_repeats
-from filmstrata.llm.words import Fingerprints
 from filmstrata.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, random_words, words
 from tests.support import bag, plan_of
@@ -42,20 +41,21 @@ def patchwork(draw: random.Random) -> list[str]:
 
 
 @pytest.mark.parametrize(("alphabet", "window"), [(1, 20), (2, 6), (2, 14), (3, 9), (4, 20), (1000, 20)])
-def test_equal_windows_choose_equal_anchors_wherever_they_stand(alphabet, window):
+def test_equal_windows_choose_equal_anchors_wherever_they_stand(monkeypatch, alphabet, window):
+    monkeypatch.setattr("filmstrata.llm.recompression._WINDOWS_PER_SECTION", 700)
     draw = np.random.default_rng(alphabet)
     source = draw.integers(0, alphabet, 3000)
     text = np.concatenate([source[start : start + 40] for start in draw.integers(0, 2960, 1000)])
     hashes = mix(text.astype(np.uint64) + 1)
     chosen = defaultdict(set)
-    for start, anchor in enumerate(window_anchors(hashes, Fingerprints(hashes), window)[0]):
+    for start, anchor in enumerate(window_anchors(hashes, window)[0]):
         chosen[text[start : start + window].tobytes()].add(anchor)
     assert all(len(anchors) == 1 for anchors in chosen.values())
 
 
 def test_many_windows_share_an_anchor():
     hashes = mix(np.arange(1, 50_000, dtype=np.uint64))
-    assert len(run_offsets(window_anchors(hashes, Fingerprints(hashes), 20)[1])) < len(hashes) / 6
+    assert len(run_offsets(window_anchors(hashes, 20)[1])) < len(hashes) / 6
 
 
 @pytest.mark.parametrize("window", [1, 12, 20])
