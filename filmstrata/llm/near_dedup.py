@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.graph.components import component_labels
@@ -140,8 +140,10 @@ def _reaches(candidates: DataFrame, matcher: _Matcher) -> DataFrame:
 def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys, visitors: int) -> DataFrame:
     """The members in reach of a bucket that spans several groups and blocks.
 
-    Of those outside a bucket's largest group, about ``visitors`` are drawn to visit now, and the others wait.
-    A node draws the same lot in all its buckets, so that they can share its visits.
+    Those outside a bucket's largest group visit now if they are at most ``visitors``. Otherwise about that many
+    are drawn from all its members, whose visits take in most that belong together, and the others wait.
+    A node draws one lot, at the odds of its most crowded bucket, so the many smaller buckets within a large
+    family wait too. Most of them close without a visit of their own.
     """
     labelled = members.select("bucket", "node").join(labels, "node")
     lows, highs = ("block", "n_shingles"), ("block", "reach")
@@ -153,16 +155,17 @@ def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys, visitors:
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("nodes", "label"))["label"].alias("largest"),
         ((F.count("*") > 1) & (F.min("low_block") < F.max("high_block"))).alias("is_open"),
+        F.max("nodes").alias("insiders"),
         (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
         F.min("low_n_shingles").alias("smallest"),
         F.max("high_reach").alias("furthest"),
     )
     joined = lookup_join(labelled, buckets.where("is_open"), "bucket", skew=hot)
     in_reach = joined.where("reach >= smallest AND n_shingles <= furthest")
-    is_outside = F.col("label") != F.col("largest")
-    is_drawn = (F.xxhash64("node") / 2.0**64 + 0.5) * F.col("outsiders") <= visitors
-    roles = [(is_outside & is_drawn).alias("visits"), (is_outside & ~is_drawn).alias("waits")]
-    return in_reach.select(*labelled.columns, *roles)
+    is_outside, lot = F.col("label") != F.col("largest"), F.xxhash64("node") / 2.0**64 + 0.5
+    insiders, outsiders = (F.max(name).over(Window.partitionBy("node")) for name in ("insiders", "outsiders"))
+    visits = F.when(outsiders <= visitors, is_outside).otherwise(lot * F.greatest(insiders, outsiders) <= visitors)
+    return in_reach.select(*labelled.columns, visits.alias("visits"), (is_outside & ~visits).alias("waits"))
 
 
 def _tiles(members: DataFrame, hot: HotKeys) -> DataFrame:

@@ -62,6 +62,21 @@ def test_buckets_that_span_many_blocks_and_passes_lose_no_link(spark, large, mon
     assert bag(found) == bag(brute_force(dict(enumerate(texts)), "0.85"))
 
 
+def test_a_large_family_of_variants_is_linked_with_few_visits(spark, monkeypatch):
+    draw, tiles, visits = random.Random(5), near_dedup._tiles, []
+    parent = random_words(draw, 150)
+    texts = [" ".join(edited(draw, parent, 1 + number % 3)) for number in range(4000)]
+
+    def counted_tiles(*arguments):
+        found = tiles(*arguments)
+        visits.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted_tiles)
+    assert group_near_copies(documents(spark, texts)).where("kept").count() == 1
+    assert sum(visits) < 10 * len(texts)
+
+
 def test_a_tie_with_the_threshold_links(spark):
     tied, short = random_words(random.Random(3), 104), random_words(random.Random(4), 104)
     texts = [" ".join(text) for text in (tied, tied[:84], short, short[:83])]
