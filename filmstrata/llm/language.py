@@ -86,7 +86,7 @@ class LanguageIdentifier:
         word = np.asarray(distinct.indices)
         return points.astype(np.int32).take(word, axis=0), letters.take(word), is_known.take(word)
 
-    def _judge(self, texts: pa.Array, script_of: np.ndarray, switch_penalty: float) -> pa.Array:
+    def _label(self, texts: pa.Array, script_of: np.ndarray, switch_penalty: float) -> pa.Array:
         words = Words.of(texts)
         points, letters, is_known = self._word_scores(words, script_of)
         spans, span_language = best_spans(points, words.offsets, round(switch_penalty * _POINTS_PER_NAT))
@@ -114,13 +114,13 @@ class LanguageIdentifier:
         """A struct of the three columns that ``identify`` adds."""
 
         @F.arrow_udf(_VERDICT)
-        def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             script_of = script_table()
             for texts in batches:
                 for rows in slices(texts, min(SLICE_BYTES, _MAX_SCORED_BYTES // len(self.languages))):
-                    yield self._judge(texts[rows], script_of, switch_penalty)
+                    yield self._label(texts[rows], script_of, switch_penalty)
 
-        return judge(F.make_valid_utf8(text))
+        return label(F.make_valid_utf8(text))
 
     def identify(self, documents: DataFrame, *, switch_penalty: float = 12.0) -> DataFrame:
         """``documents`` with ``lang_pred``, ``score`` and ``lang_spans``, judged from the whole ``text`` alone.
@@ -146,9 +146,9 @@ class LanguageIdentifier:
         if languages is None and self.languages == (UNDETERMINED,):
             return documents.where(F.col("text").rlike(r"\p{L}"))
         wanted = [lang for lang in (self.languages if languages is None else languages) if lang != UNDETERMINED]
-        judged = boxed(documents, verdict=self.verdict(F.col("text")))
+        labelled = boxed(documents, verdict=self.verdict(F.col("text")))
         is_accepted = F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") >= min_score)
-        return judged.where(is_accepted).select("row.*")
+        return labelled.where(is_accepted).select("row.*")
 
 
 def fit_identifier(labelled: DataFrame, *, max_languages: int = 200) -> LanguageIdentifier:
