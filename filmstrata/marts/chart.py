@@ -66,7 +66,7 @@ def _mean_rating(parts: pa.Table) -> pa.Table:
 
 def _scored(cells: DataFrame, prior_votes: int) -> DataFrame:
     @F.arrow_udf("score double, best_first binary")
-    def judge(ratings: pa.Array, votes: pa.Array, means: pa.Array) -> pa.Array:
+    def weigh(ratings: pa.Array, votes: pa.Array, means: pa.Array) -> pa.Array:
         scores = [
             (Fraction(Decimal(rating)) * own + Fraction(Decimal(mean)) * prior_votes / 100) / (own + prior_votes)
             for rating, own, mean in zip(ratings.to_pylist(), votes.to_pylist(), means.to_pylist())
@@ -75,7 +75,7 @@ def _scored(cells: DataFrame, prior_votes: int) -> DataFrame:
         keys = pa.array([sort_key(-score) for score in scores], pa.binary())
         return pa.StructArray.from_arrays([rounded, keys], ["score", "best_first"])
 
-    return cells.withColumn("judged", judge("rating", "votes", "mean")).select("*", "judged.*").drop("judged", "mean")
+    return cells.withColumn("exact", weigh("rating", "votes", "mean")).select("*", "exact.*").drop("exact", "mean")
 
 
 def weighted_rating_chart(titles: DataFrame, ratings: DataFrame, prior_votes: int = 1000) -> DataFrame:
