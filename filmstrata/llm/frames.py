@@ -12,6 +12,7 @@ from filmstrata.workspace import ScratchTable
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SECTION_CHARS = 256
 _KEYS_PER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 21
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,6 +27,23 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def excerpts(text: Column | str, spans: Column | str) -> Column:
+    """The part of ``text`` under each of the (start, end) ``spans``, in code points; empty unless start < end.
+
+    ``substr`` walks a text from its beginning, so with many spans it would cost the square of the text's length.
+    The text is therefore cut into short sections once, and each span reads only those that it touches.
+    """
+
+    def excerpt(sections: Column, span: Column) -> Column:
+        edges = (F.floor(edge / _SECTION_CHARS).cast("int") for edge in (span.start, F.greatest(span.start, span.end)))
+        touched = F.transform(F.sequence(*edges), lambda place: F.get(sections, place))
+        return F.substr(F.array_join(touched, ""), span.start % _SECTION_CHARS + 1, span.end - span.start)
+
+    # As the one item of an array, the sections are computed for the row and not again for each span.
+    once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SECTION_CHARS}}}+"), 0))
+    return F.transform(once, lambda sections: F.transform(spans, lambda span: excerpt(sections, span)))[0]
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given ``columns`` beside each whole row as the struct ``row``, where its names clash with nothing."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.llm.frames import or_empty, stored
+from filmstrata.llm.frames import excerpts, or_empty, stored
 from filmstrata.operators.joins import lookup_join
 
 TERM_KIND = "term"
@@ -157,13 +157,12 @@ def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
     edit = F.struct("shown_from", F.struct("start", "end", "kind", "replacement").alias("span"))
     edits = spans.groupBy("row_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("last"))
 
-    def piece(edit: Column) -> Column:
-        return F.concat(F.substr("text", edit.shown_from + 1, edit.span.start - edit.shown_from), edit.span.replacement)
-
-    rewritten = F.concat(F.array_join(F.transform("edits", piece), ""), F.substr("text", F.col("last") + 1))
+    gaps = F.transform("edits", lambda edit: F.struct(edit.shown_from.alias("start"), edit.span.start.alias("end")))
+    pieces = F.zip_with(excerpts("text", gaps), "edits", lambda shown, edit: F.concat(shown, edit.span.replacement))
+    rewritten = F.concat(F.array_join(pieces, ""), F.substr("text", F.col("last") + 1))
     return texts.join(edits, "row_id", "left").select(
         "doc_id",
-        F.coalesce(rewritten, "text").alias("text"),
+        F.when(F.col("edits").isNull(), F.col("text")).otherwise(rewritten).alias("text"),
         F.coalesce("edits.span", F.array().cast(_SPANS)).alias("spans"),
     )
 

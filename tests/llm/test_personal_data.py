@@ -87,6 +87,11 @@ def test_long_runs_neither_stall_the_search_nor_overflow_the_stack(spark):
     assert rows[2].text == "[email]"
 
 
+def test_a_long_list_of_addresses_is_rewritten_whole(spark):
+    addresses = " 😀 ".join(f"user{number}@example.org" for number in range(30_000))
+    assert sanitise(documents(spark, [addresses])).first().text == " 😀 ".join(["[email]"] * 30_000)
+
+
 def test_odd_rows(spark):
     contacts = frame(spark, "doc_id long, text string", [(None, "mail a@b.c"), (5, "mail a@b.c"), (5, "mail a@b.c")])
     sanitised = sanitise(odd_documents(spark).unionByName(contacts, allowMissingColumns=True))
