@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.frames import or_empty
+from filmstrata.llm.frames import excerpts, or_empty
 from filmstrata.operators.ranking import SortedGroups
 
 _UNKNOWN_ROLE = "?"
@@ -177,10 +177,9 @@ def render(formatted: DataFrame, *, part_chars: int = 1 << 18) -> DataFrame:
 def read_back(rendered: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
     """``rendered`` with what its text and spans alone say: the ``turns``, and the ``loss_texts`` under the mask."""
     pieces = F.split("text", re.escape(template.turn_end))
-    masked = F.transform("loss_spans", lambda span: F.substr("text", span.start + 1, span.end - span.start))
     return rendered.withColumns(
         {
             "turns": F.transform(F.slice(pieces, 1, F.size(pieces) - 1), template.parsed),
-            "loss_texts": F.transform(masked, template.unescaped),
+            "loss_texts": F.transform(excerpts("text", "loss_spans"), template.unescaped),
         }
     )
