@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto 2024).
 
-The candidates are cut into blocks of neighbouring ids. A block's highest and lowest value of each component
-bound what any of its vectors can score. A query visits the blocks from the highest bound down, scores each
-through its forward index, and stops when no block is left that could displace its k-th result.
+The candidates are put in an order in which similar vectors are neighbours, and each range of that order is a
+block. A block's highest and lowest value of each component bound what any of its vectors can score. A query visits
+the blocks from the highest bound down, scores each through its forward index, and stops when no block is left that
+could displace its k-th result.
 
 A task searches one segment of the blocks for one batch of the queries, so its memory is fixed, and the
 k results per query and segment are merged by a top-k that Spark applies before it shuffles.
@@ -19,6 +20,7 @@ from filmstrata.llm.arrays import elements_of, owners, ranges
 from filmstrata.operators.ranking import number_rows, top_per_group
 
 _QUERIES_IN_STEP = 256
+_POWER_STEPS = 4
 _LONG = np.iinfo(np.int64)
 
 
@@ -35,21 +37,32 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _by_similarity(vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """An order that makes the blocks' bounds tight: whole blocks are split off along the widest spread, recursively."""
+    if len(vectors) <= block_size:
+        return np.arange(len(vectors))
+    centred = vectors - vectors.mean(axis=0)
+    direction = centred[np.abs(centred).sum(axis=1).argmax()]
+    for _ in range(_POWER_STEPS):
+        along = np.einsum("vd,d->v", centred, direction / (np.abs(direction).max() or 1))
+        direction = np.einsum("vd,v->d", centred, along)
+    halves = np.split(np.argsort(along, kind="stable"), [math.ceil(len(vectors) / block_size) // 2 * block_size])
+    return np.concatenate([half[_by_similarity(vectors[half], block_size)] for half in halves])
+
+
 class BlockIndex:
-    """Vectors in the order of their ids. A result is one number that sorts by score, then by the smaller id."""
+    """Vectors in blocks of similar ones. A result is one number that sorts by score, then by the smaller id."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int, query_limit: int):
-        """``query_limit`` bounds the size of a query's components, and decides how wide the arithmetic is."""
-        padding = -len(ids) % block_size
-        self._ids = np.pad(ids, (0, padding)).reshape(-1, block_size)
-        self._tie_breaks = np.arange(self._ids.size)[::-1].reshape(-1, block_size)
-        self._is_padding = self._tie_breaks < padding
+        """``ids`` ascend. ``query_limit`` bounds a query's components, and decides how wide the arithmetic is."""
+        order = np.pad(_by_similarity(vectors, block_size), (0, -len(ids) % block_size), "edge").reshape(-1, block_size)
+        self._ids, self._tie_breaks, self._id_of_tie_break = ids[order], len(ids) - 1 - order, ids[::-1]
+        self._is_padding = np.arange(order.size).reshape(order.shape) >= len(ids)
         reach = vectors.shape[1] * magnitude(vectors) * query_limit
         self._nothing = -(reach + 1) * self._ids.size
         self._wide = np.int64 if self._nothing > _LONG.min else object
         self._narrow = np.int32 if reach < 1 << 31 else self._wide
-        vectors = np.pad(vectors, [(0, padding), (0, 0)], "edge").astype(self._narrow)
-        self._forward = vectors.reshape(*self._ids.shape, -1)
+        self._forward = vectors.astype(self._narrow)[order]
         self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)])
         self.blocks_scored = 0
 
@@ -59,7 +72,7 @@ class BlockIndex:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> pa.Table:
         queries = queries.astype(self._narrow)
         by_sign = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-        bounds = self._results(np.einsum("qd,bd->qb", by_sign, self._extremes), self._tie_breaks[:, 0])
+        bounds = self._results(np.einsum("qd,bd->qb", by_sign, self._extremes), self._tie_breaks.max(axis=1))
         best, searching = np.full((len(queries), k), self._nothing, self._wide), np.arange(len(queries))
         for next_blocks in np.argsort(bounds, axis=1).T[::-1]:
             searching = searching[bounds[searching, next_blocks[searching]] > best[searching, 0]]
@@ -74,7 +87,7 @@ class BlockIndex:
             self.blocks_scored += len(blocks)
         asked, ranks = np.nonzero(best != self._nothing)
         found = best[asked, ranks]
-        matched = self._ids.ravel()[::-1][(found % self._ids.size).astype(np.int64)]
+        matched = self._id_of_tie_break[(found % self._ids.size).astype(np.int64)]
         scores = (found // self._ids.size).astype(np.int64)
         return pa.table({"query_id": query_ids[asked], "vec_id": matched, "score": scores})
 

@@ -39,6 +39,16 @@ def test_blocks_that_cannot_reach_the_top_are_never_scored():
     assert index.blocks_scored < 2 * len(query_ids)
 
 
+def test_most_blocks_are_pruned_although_similar_vectors_have_distant_ids():
+    draw = np.random.default_rng(2)
+    vectors = draw.integers(-100, 100, (16, 16))[draw.integers(0, 16, 4001)] + draw.integers(-3, 3, (4001, 16))
+    index, query_ids = BlockIndex(np.arange(4001), vectors, 32, 103), np.arange(0, 4001, 250)
+    found = index.search(query_ids, vectors[query_ids], 5, skip_own=True)
+    expected = brute_force({n: vectors[n].tolist() for n in query_ids}, dict(enumerate(vectors.tolist())), 5)
+    assert bag(zip(*found.to_pydict().values())) == bag((query, match, score) for query, _, match, score in expected)
+    assert index.blocks_scored < len(query_ids) * len(vectors) / 32 / 4
+
+
 def test_vectors_that_are_not_finite_are_not_quantised(spark):
     embeddings = [([0.5, -0.001],), ([],), (None,), ([1.0, None],), ([math.nan],), ([-math.inf],)]
     rows = frame(spark, "embedding array<float>", embeddings).select(quantised(F.col("embedding"), 256))
