@@ -1,6 +1,8 @@
 """Exact copies, found by a 128-bit content hash and confirmed byte by byte. Uses built-in functions only.
 
-Texts are aggregated in the tasks that read them, so a text with a billion copies is shuffled once per task.
+The hashes are grouped first. Only a row that shares its hash has bytes to compare, and a Bloom filter of those
+rows' ids keeps nearly all other texts out of the shuffle. The rest are aggregated in the tasks that read them, so
+a text with a billion copies is shuffled once per task.
 """
 
 from collections.abc import Callable
@@ -9,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.frames import boxed, fold_ascii, or_empty, stored
+from filmstrata.llm.frames import boxed, fold_ascii, or_empty, sifted, stored
 from filmstrata.operators.joins import lookup_join
 
 Keep = Literal["smallest", "largest"]
@@ -26,6 +28,13 @@ def compared_text(*, fold_case: bool) -> Column:
     return fold_ascii(or_empty("text")) if fold_case else or_empty("text")
 
 
+def _shared_hashes(hashes: DataFrame, *summary: Column) -> tuple[DataFrame, DataFrame]:
+    """Of stored (doc_id, hash) rows: each hash that several have with its ``group_size``, and those rows' ids."""
+    groups = hashes.groupBy("hash").agg(F.count("*").alias("group_size"), *summary)
+    shared = stored(groups.where("group_size > 1"), "shared_hashes").rows
+    return shared, stored(lookup_join(hashes, shared, "hash", "semi").select("doc_id"), "sharing_ids").rows
+
+
 def mark_copies(
     documents: DataFrame,
     *,
@@ -37,30 +46,33 @@ def mark_copies(
     """For each row of (doc_id, text): ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Rows are grouped by ``content_hash``, and by their bytes within a hash, so a collision never merges two
-    texts. In each group the smallest id stays, or the largest. ``digest`` is taken once per distinct text,
+    texts. In each group the smallest id stays, or the largest. ``digest`` is taken of the compared text,
     for catalogues that need a checksum of their own choice.
 
     A null text equals the empty text, and length makes no difference. Repeated rows all count and get the
     same result. A row without an id stays only if no copy has one. Other columns are ignored, and no rows
     give no rows.
     """
-    texts = documents.select("doc_id", compared_text(fold_case=fold_case).alias("content"))
-    texts = texts.withColumn("hash", content_hash(F.col("content")))
-    summary = [_CHOOSE_ID[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
 
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hash", "content").agg(*summary).withColumn("digest", digest(F.col("content")))
+    def hashed(rows: DataFrame) -> DataFrame:
+        texts = rows.select("doc_id", compared_text(fold_case=fold_case).alias("content"))
+        return texts.withColumns({"hash": content_hash(F.col("content")), "digest": digest(F.col("content"))})
+
+    keep_id = _CHOOSE_ID[keep]("doc_id").alias("keep_id")
+    hashes = stored(hashed(documents).drop("content"), "content_hashes").rows
+    shared, sharing_ids = _shared_hashes(hashes, keep_id)
+    if_alone = {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))}
+    marked = lookup_join(hashes, shared, "hash", "left").withColumns(if_alone)
 
-    groups = stored(grouped(texts).drop("content"), "copy_groups").rows
-    hashes = stored(texts.drop("content"), "content_hashes").rows
-    collided = stored(groups.groupBy("hash").count().where("count > 1").select("hash"), "collisions")
+    compared = hashed(sifted(documents.select("doc_id", "text"), sharing_ids, "doc_id")[0])
+    variants = compared.select("hash", "content").distinct().groupBy("hash").count()
+    collided = stored(variants.where("count > 1").select("hash"), "collisions")
     if collided.count:
         # Where a hash stands for several texts, it takes the bytes to tell which group a row is in.
-        doubtful = stored(lookup_join(texts, collided.rows, "hash", "semi", skew=hashes), "collided").rows
-        by_bytes = lookup_join(doubtful, grouped(doubtful), ["hash", "content"]).drop("content")
-        marked = lookup_join(hashes, groups.join(collided.rows, "hash", "anti"), "hash").unionByName(by_bytes)
-    else:
-        marked = lookup_join(hashes, groups, "hash")
+        doubtful = stored(lookup_join(compared, collided.rows, "hash", "semi", skew=hashes), "collided").rows
+        groups = doubtful.groupBy("hash", "content").agg(keep_id, F.count("*").alias("group_size"))
+        by_bytes = lookup_join(doubtful, groups, ["hash", "content"]).drop("content")
+        marked = lookup_join(marked, collided.rows, "hash", "anti", skew=hashes).unionByName(by_bytes)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return marked.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
