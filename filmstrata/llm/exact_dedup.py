@@ -1,8 +1,8 @@
 """Exact copies, found by a 128-bit content hash and confirmed byte by byte. Uses built-in functions only.
 
-The hashes are grouped first. Only a row that shares its hash has bytes to compare, and a Bloom filter of those
-rows' ids keeps nearly all other texts out of the shuffle. The rest are aggregated in the tasks that read them, so
-a text with a billion copies is shuffled once per task.
+Texts are aggregated in the tasks that read them, so a text with a billion copies is shuffled once per task.
+``mark_copies`` groups the hashes first. Only a row that shares its hash has bytes to compare, and a Bloom filter of
+those rows' ids keeps the other texts out of the shuffle, as far as its bounded size allows.
 """
 
 from collections.abc import Callable
