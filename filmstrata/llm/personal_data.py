@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.llm.frames import excerpts, or_empty, stored
+from filmstrata.llm.frames import excerpts, or_empty, sifted, stored
 from filmstrata.operators.joins import lookup_join
 
 TERM_KIND = "term"
@@ -26,6 +26,9 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string>>"
 _STEM_LETTERS = 3
 _REMOVED = "[removed]"
+_SHINGLE_TERMS = 3
+_SKETCH_HASHES = 128
+_COPY_RESEMBLANCE = 0.5
 
 
 def _digits(value: Column) -> Column:
@@ -107,8 +110,32 @@ def _mentions(texts: DataFrame, context_terms: int) -> DataFrame:
     return matches.select("row_id", "kind", "start", "end", entity.alias("entity"), F.concat(*nearest).alias("context"))
 
 
-def _revealing_terms(corpus: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
-    """(term, replacement) for the terms that disclose too much of some entity."""
+def _sketches(texts: DataFrame) -> DataFrame:
+    """For each ``text_hash`` the smallest hashes of its runs of terms, most of which its near copies share."""
+    terms = texts.select("text_hash", _terms(F.lower("text")).alias("terms"))
+    shifted = (F.slice("terms", 1 + shift, F.size("terms")) for shift in range(_SHINGLE_TERMS))
+    hashes = F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle)))
+    sketch = F.slice(F.sort_array(hashes), 1, _SKETCH_HASHES)
+    return terms.select("text_hash", sketch.alias("sketch")).dropDuplicates(["text_hash"])
+
+
+def _confirmed_forms(evidence: DataFrame, texts: DataFrame) -> DataFrame:
+    """The forms seen with their entity in a text that is no exact or near copy of the ``first`` such text."""
+    sketches = stored(_sketches(texts), "sketches").rows
+    pairs = evidence.where(F.col("text_hash") != F.col("first")).groupBy("text_hash", "first")
+    pairs = stored(pairs.agg(F.collect_set("form").alias("forms")), "text_pairs").rows
+    compared = lookup_join(pairs, sketches, "text_hash")
+    compared = lookup_join(compared, sketches.toDF("first", "other"), "first", skew=pairs)
+    either = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, _SKETCH_HASHES)
+    both = F.array_intersect(either, F.array_intersect("sketch", "other"))
+    independent = compared.where(F.size(both) < _COPY_RESEMBLANCE * F.size(either))
+    return independent.select(F.explode("forms").alias("form"))
+
+
+def _revealing_terms(
+    corpus: DataFrame, with_entity: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int
+) -> DataFrame:
+    """(term, replacement, is_confirmed) for the terms that disclose too much of some entity."""
     term = F.col("term")
     both_forms = F.explode(F.array_compact(F.array(term, _stem(term)))).alias("form")
     every_term = corpus.select(F.explode(_terms("text")).alias("term"))
@@ -117,10 +144,11 @@ def _revealing_terms(corpus: DataFrame, mentions: DataFrame, max_disclosure: flo
     anywhere = counts.select(both_forms, "count").groupBy("form").agg(F.sum("count").alias("anywhere"))
 
     near = mentions.select("entity", "text_hash", F.explode(F.transform("context", F.lower)).alias("term"))
+    near = near.select("entity", "text_hash", both_forms)
+    texts = [F.count_distinct("text_hash").alias("texts"), F.min("text_hash").alias("first")]
     together = (
-        near.select("entity", "text_hash", both_forms)
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+        near.groupBy("entity", "form")
+        .agg(F.count("*").alias("together"), *texts)
         .where(F.col("texts") >= min_texts)
     )
     together = stored(together, "co_occurrences").rows
@@ -128,12 +156,22 @@ def _revealing_terms(corpus: DataFrame, mentions: DataFrame, max_disclosure: flo
     pairs = lookup_join(lookup_join(together, priors, "entity"), anywhere, "form", skew=together)
     posterior = F.least(F.col("together") / F.col("anywhere"), F.lit(1.0))
     disclosure = F.when(F.col("prior") < 1, 1 - F.ln(posterior) / F.ln("prior"))
-    risky = stored(pairs.where(disclosure > max_disclosure).select("form").distinct(), "revealing_forms").rows
+    pairs = stored(pairs.where(disclosure > max_disclosure).select("entity", "form", "first"), "revealing_pairs").rows
 
-    terms = risky.where(~F.col("form").endswith("*")).toDF("term").withColumn("form", _stem(term))
-    stems = lookup_join(terms, risky.withColumn("is_risky", F.lit(True)), "form", "left")
+    confirmed = _confirmed_forms(lookup_join(near, pairs, ["entity", "form"]), with_entity)
+    forms = pairs.select("form", F.lit(False).alias("is_confirmed")).union(confirmed.select("form", F.lit(True)))
+    risky = stored(forms.groupBy("form").agg(F.max("is_confirmed").alias("is_confirmed")), "revealing_forms").rows
+
+    terms = risky.where(~F.col("form").endswith("*")).withColumnRenamed("form", "term").withColumn("form", _stem(term))
+    stems = lookup_join(terms, risky.select("form", F.lit(True).alias("is_risky")), "form", "left")
     safe_stem = F.when(F.col("is_risky").isNull(), F.col("form"))
-    return stems.select("term", F.coalesce(safe_stem, F.lit(_REMOVED)).alias("replacement"))
+    return stems.select("term", F.coalesce(safe_stem, F.lit(_REMOVED)).alias("replacement"), "is_confirmed")
+
+
+def _texts_holding(corpus: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``text_hash`` of every text with one of the ``terms``. Only those need the costlier search for places."""
+    every_term = corpus.select("text_hash", F.explode(_terms("text")).alias("term")).withColumn("term", F.lower("term"))
+    return lookup_join(every_term, terms.select("term"), "term", "semi").select("text_hash").distinct()
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -141,7 +179,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     located = _matches(texts, {TERM_KIND: _TERM})
     located = located.select("row_id", "kind", "start", "end", F.lower("value").alias("term"))
     unlocated = texts.select(F.explode(_terms(F.lower("text"))).alias("term"))
-    return lookup_join(located, revealing, "term", skew=unlocated).drop("term")
+    return lookup_join(located, revealing.select("term", "replacement"), "term", skew=unlocated).drop("term")
 
 
 def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -178,22 +216,36 @@ def sanitise(
     Near an entity are the ``context_terms`` terms on each side, up to the next match of its pattern. A term
     is revealing if it is near one entity in ``min_texts`` different texts and its disclosure is above
     ``max_disclosure``. It is cut to its first letters if those reveal no entity, and removed otherwise.
-    That happens in every text that holds an entity; all other texts stay as they are. Most people are named
-    only once, so by default one text is evidence enough, at the price of some harmless rare words.
+
+    Every text is searched. A revealing term is confirmed once it goes with the same entity in two texts that are
+    not copies, which is that they share under half of their runs of three terms. It is then hidden everywhere,
+    also where no entity is written. Any rare word can stand beside an entity once, so an unconfirmed term is hidden
+    only in the texts that hold an entity. Most people are named only once, so by default one text is evidence
+    enough for that, at the price of some harmless rare words.
 
     A null text counts as empty, and long ones are searched whole. Each row gets its own result, also if it
     is repeated or has no id. Other columns are ignored, and no rows give no rows.
     """
-    corpus = documents.select("doc_id", or_empty("text").alias("text"))
+    corpus = documents.select("doc_id", or_empty("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     is_suspect = _may_hold_entity(F.col("text"))
     numbered = corpus.where(is_suspect).withColumn("row_id", F.monotonically_increasing_id())
-    suspects = stored(numbered.withColumn("text_hash", F.xxhash64("text")), "suspects").rows
+    suspects = stored(numbered, "suspects").rows
     mentions = _mentions(suspects, context_terms).join(suspects.select("row_id", "text_hash"), "row_id")
     mentions = stored(mentions, "mentions").rows
-    revealing = stored(_revealing_terms(corpus, mentions, max_disclosure, min_texts), "revealing_terms").rows
+    with_entity = suspects.join(mentions, "row_id", "semi")
+    revealing = _revealing_terms(corpus, with_entity, mentions, max_disclosure, min_texts)
+    revealing = stored(revealing, "revealing_terms").rows
+
+    confirmed = revealing.where("is_confirmed")
+    hits = stored(_texts_holding(corpus, confirmed), "revealing_texts").rows
+    others, untouched = sifted(corpus.where(~is_suspect), hits, "text_hash")
+    # Negative numbers keep these rows apart from the suspects.
+    others = stored(others.withColumn("row_id", -1 - F.monotonically_increasing_id()), "other_texts").rows
+    texts = suspects.unionByName(others)
+    without_entity = lookup_join(texts, hits, "text_hash", "semi").join(mentions, "row_id", "anti")
 
     label = F.concat(F.lit("["), "kind", F.lit("]"))
     entity_spans = mentions.select("row_id", "kind", "start", "end", label.alias("replacement"))
-    term_spans = _term_spans(suspects.select("row_id", "text").join(mentions, "row_id", "semi"), revealing)
-    untouched = corpus.where(~is_suspect).withColumn("spans", F.array().cast(_SPANS))
-    return _rewritten(suspects, entity_spans.unionByName(term_spans)).unionByName(untouched)
+    term_spans = _term_spans(with_entity, revealing).unionByName(_term_spans(without_entity, confirmed))
+    untouched = untouched.select("doc_id", "text", F.array().cast(_SPANS).alias("spans"))
+    return _rewritten(texts, entity_spans.unionByName(term_spans)).unionByName(untouched)

@@ -4,7 +4,7 @@ import random
 import re
 
 from filmstrata.llm.personal_data import TERM_KIND, sanitise
-from tests.llm.corpus import ODD_ROWS, documents, no_documents, odd_documents, random_words
+from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, random_words
 from tests.support import bag, frame, plan_of
 
 
@@ -68,7 +68,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, large):
         "write to qui* at [email] [removed]",
         "[removed]: the qui* [email] once",
         "[ip] " + "the " * 20 + "😀 qui*",
-        "the Quillfeather",
+        "the qui*",
         "[email]",
         *background,
     ]
@@ -80,6 +80,29 @@ def test_a_name_that_stands_only_beside_one_number_is_hidden_with_it(spark):
     assert min(sanitise(documents(spark, texts)).collect()).text == "Call [removed] on [phone] today"
 
 
+def test_a_name_confirmed_by_two_texts_is_hidden_where_no_entity_is_written(spark):
+    evidence = [(1, "call Quillfeather on zyx@example.org"), (2, "zyx@example.org today: Quillfeather")]
+    bare = [(3, "😀 QUILLFEATHER today"), (3, "😀 QUILLFEATHER today"), (None, "call Quillfeather on 1234")]
+    background = [(4, "call on us today")] * 30_000
+    sanitised = sanitise(frame(spark, "doc_id long, text string", evidence + bare + background))
+    found = sanitised.where("doc_id IS NULL OR doc_id > 2").select("doc_id", "text", "spans.start", "spans.end")
+    assert bag(found) == {
+        (3, "😀 [removed] today", (2,), (14,)): 2,
+        (None, "call [removed] on 1234", (5,), (17,)): 1,
+        (4, "call on us today", (), ()): 30_000,
+    }
+
+
+def test_exact_and_near_copies_confirm_no_term(spark):
+    draw = random.Random(3)
+    body = random_words(draw, 300, 50)
+    copies = [" ".join(words) + " Quillfeather zyx@example.org" for words in (body, body, edited(draw, body, 5))]
+    background = [" ".join(random_words(draw, 300, 50)) for _ in range(50)]
+    rows = sorted(sanitise(documents(spark, [*copies, "the Quillfeather", *background])).collect())
+    assert all(row.text.endswith(" [removed] [email]") for row in rows[:3])
+    assert [row.text for row in rows[3:]] == ["the Quillfeather", *background]
+
+
 def test_long_runs_neither_stall_the_search_nor_overflow_the_stack(spark):
     texts = ["1" * 300_000 + " a@b.c", "x" * 300_000 + " @ 1.2.3.4", "a@b" + ".c" * 150_000, "a@b.c " * 5000]
     rows = sorted(sanitise(documents(spark, texts)).collect())
