@@ -7,7 +7,8 @@ be that it is near a given entity, and ``t`` that it holds a given term. Then
 
     disclosure = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
-is the share of the entity's information that the term gives away: 1 if it stands nowhere else.
+is the share of the entity's information that the term gives away: 1 if it stands nowhere else. The same is asked
+for a random text and what it holds, which links a name in a heading to an address in the signature.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.llm.frames import excerpts, or_empty, sifted, stored
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import fan_out_join, lookup_join, narrowed
 
 TERM_KIND = "term"
 
@@ -132,34 +133,78 @@ def _confirmed_forms(evidence: DataFrame, texts: DataFrame) -> DataFrame:
     return independent.select(F.explode("forms").alias("form"))
 
 
-def _revealing_terms(
-    corpus: DataFrame, with_entity: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int
+def _disclosing(
+    sightings: DataFrame, priors: DataFrame, counts: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """(term, replacement, is_confirmed) for the terms that disclose too much of some entity."""
+    """The (entity, form) pairs among the ``sightings`` that disclose too much, each with its ``first`` text.
+
+    ``counts`` adds up to how often each form is seen in the whole corpus.
+    """
+    texts = [F.count_distinct("text_hash").alias("texts"), F.min("text_hash").alias("first")]
+    together = sightings.groupBy("entity", "form").agg(F.sum("count").alias("together"), *texts)
+    together = stored(together.where(F.col("texts") >= min_texts), "co_occurrences").rows
+    anywhere = narrowed(counts, together, "form").groupBy("form").agg(F.sum("count").alias("anywhere"))
+    pairs = lookup_join(lookup_join(together, priors, "entity"), anywhere, "form", skew=together)
+    posterior = F.least(F.col("together") / F.col("anywhere"), F.lit(1.0))
+    disclosure = F.when(F.col("prior") < 1, 1 - F.ln(posterior) / F.ln("prior"))
+    return stored(pairs.where(disclosure > max_disclosure).select("entity", "form", "first"), "revealing_pairs").rows
+
+
+def _window_statistics(corpus: DataFrame, mentions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sightings, priors and counts by place: a form is seen with the entities that it stands near."""
     term = F.col("term")
     both_forms = F.explode(F.array_compact(F.array(term, _stem(term)))).alias("form")
     every_term = corpus.select(F.explode(_terms("text")).alias("term"))
     counts = stored(every_term.groupBy(F.lower(term).alias("term")).count(), "term_counts").rows
     total = counts.agg(F.sum("count")).first()[0] or 1
-    anywhere = counts.select(both_forms, "count").groupBy("form").agg(F.sum("count").alias("anywhere"))
-
     near = mentions.select("entity", "text_hash", F.explode(F.transform("context", F.lower)).alias("term"))
-    near = near.select("entity", "text_hash", both_forms)
-    texts = [F.count_distinct("text_hash").alias("texts"), F.min("text_hash").alias("first")]
-    together = (
-        near.groupBy("entity", "form")
-        .agg(F.count("*").alias("together"), *texts)
-        .where(F.col("texts") >= min_texts)
-    )
-    together = stored(together, "co_occurrences").rows
+    sightings = near.select("entity", "text_hash", both_forms, F.lit(1).alias("count"))
     priors = mentions.groupBy("entity").agg((F.sum(F.size("context")) / total).alias("prior"))
-    pairs = lookup_join(lookup_join(together, priors, "entity"), anywhere, "form", skew=together)
-    posterior = F.least(F.col("together") / F.col("anywhere"), F.lit(1.0))
-    disclosure = F.when(F.col("prior") < 1, 1 - F.ln(posterior) / F.ln("prior"))
-    pairs = stored(pairs.where(disclosure > max_disclosure).select("entity", "form", "first"), "revealing_pairs").rows
+    return sightings, priors, counts.select(both_forms, "count")
+
+
+def _distinct_forms(texts: DataFrame, *kept: str) -> DataFrame:
+    """A row for each different term and stem of each text."""
+    terms = texts.select(*kept, F.transform(F.array_distinct(_terms("text")), F.lower).alias("terms"))
+    forms = F.array_union("terms", F.transform("terms", _stem))
+    return terms.select(*kept, F.explode(forms).alias("form")).dropna(subset="form")
+
+
+def _text_statistics(
+    corpus: DataFrame, entity_texts: DataFrame, mentions: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sightings, priors and counts by text: a form is seen with every recurring entity of its text, however far.
+
+    Entities that are in just the same texts have the same statistics, so one of them stands for all. That keeps
+    a long list of addresses from being paired with each of its words.
+    """
+    held = mentions.groupBy("entity", "text_hash").agg(F.count_distinct("row_id").alias("count"))
+    held = stored(held, "entities_by_text").rows
+    signature = F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("signature")
+    prior = (F.sum("count") / max(corpus.count(), 1)).alias("prior")
+    recurring = held.groupBy("entity").agg(signature, prior, F.count("*").alias("texts")).where("texts > 1")
+    priors = recurring.groupBy("signature").agg(F.min("entity").alias("entity"), F.min("prior").alias("prior"))
+    priors = stored(priors.drop("signature"), "text_priors").rows
+    held = stored(lookup_join(held, priors, "entity", "semi"), "recurring_entities").rows
+    forms = _distinct_forms(lookup_join(entity_texts, held.select("text_hash").distinct(), "text_hash"), "text_hash")
+    sightings = stored(fan_out_join(forms, held, "text_hash"), "text_sightings").rows
+    return sightings, priors, _distinct_forms(corpus).withColumn("count", F.lit(1))
+
 
-    confirmed = _confirmed_forms(lookup_join(near, pairs, ["entity", "form"]), with_entity)
-    forms = pairs.select("form", F.lit(False).alias("is_confirmed")).union(confirmed.select("form", F.lit(True)))
+def _revealing_terms(
+    corpus: DataFrame, with_entity: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int
+) -> DataFrame:
+    """(term, replacement, is_confirmed) for the terms that disclose too much of some entity."""
+    term, pair = F.col("term"), ["entity", "form"]
+    entity_texts = stored(with_entity.select("text_hash", "text").distinct(), "entity_texts").rows
+    near, priors, counts = _window_statistics(corpus, mentions)
+    near_pairs = _disclosing(near, priors, counts, max_disclosure, min_texts)
+    far, priors, counts = _text_statistics(corpus, entity_texts, mentions)
+    far_pairs = _disclosing(far, priors, counts, max_disclosure, max(min_texts, 2))
+
+    evidence = lookup_join(near, near_pairs, pair).unionByName(lookup_join(far, far_pairs, pair))
+    confirmed = _confirmed_forms(evidence, entity_texts)
+    forms = near_pairs.select("form", F.lit(False).alias("is_confirmed")).union(confirmed.select("form", F.lit(True)))
     risky = stored(forms.groupBy("form").agg(F.max("is_confirmed").alias("is_confirmed")), "revealing_forms").rows
 
     terms = risky.where(~F.col("form").endswith("*")).withColumnRenamed("form", "term").withColumn("form", _stem(term))
@@ -223,6 +268,9 @@ def sanitise(
     only in the texts that hold an entity. Most people are named only once, so by default one text is evidence
     enough for that, at the price of some harmless rare words.
 
+    Disclosure is also measured over whole texts, at any distance from the entity. Within a single text that cannot
+    tell a name from any other rare word, so a term found only this way counts once it is confirmed.
+
     A null text counts as empty, and long ones are searched whole. Each row gets its own result, also if it
     is repeated or has no id. Other columns are ignored, and no rows give no rows.
     """

@@ -103,6 +103,19 @@ def test_exact_and_near_copies_confirm_no_term(spark):
     assert [row.text for row in rows[3:]] == ["the Quillfeather", *background]
 
 
+def test_a_name_far_from_its_address_is_hidden(spark):
+    draw = random.Random(4)
+    bodies = [" ".join(random_words(draw, 60, 20)) for _ in range(40)]
+    letters = [f"Quillfeather\n\n{body}\n\nzyx@example.org 10.0.0.1" for body in bodies[:2]]
+    copies = [f"Xanadu {bodies[2]} {ending} 10.0.0.2" for ending in ("w1", "w2")]
+    rows = sorted(sanitise(documents(spark, letters + copies + bodies[3:])).collect())
+    assert [row.text for row in rows] == [
+        *(f"[removed]\n\n{body}\n\n[email] [ip]" for body in bodies[:2]),
+        *(copy.replace("10.0.0.2", "[ip]") for copy in copies),
+        *bodies[3:],
+    ]
+
+
 def test_long_runs_neither_stall_the_search_nor_overflow_the_stack(spark):
     texts = ["1" * 300_000 + " a@b.c", "x" * 300_000 + " @ 1.2.3.4", "a@b" + ".c" * 150_000, "a@b.c " * 5000]
     rows = sorted(sanitise(documents(spark, texts)).collect())
