@@ -2,10 +2,12 @@
 
 import gzip
 
+import pyarrow.fs
 import pytest
 
 from filmstrata.layers.raw import EmptyFeed, LeftoverParts, NoFeedFiles, feed_inventory, land_folder, land_lines
 from filmstrata.plans.refresh import Lakehouse, refresh
+from filmstrata.sinks.files import list_files
 from filmstrata.sources.delimited import HeaderError, read_delimited, read_feed
 from filmstrata.sources.feeds import TITLE_RATINGS
 from filmstrata.sources.lines import LINES_SCHEMA, read_lines
@@ -70,6 +72,21 @@ def test_empty_and_hidden_files_are_landed_listed_and_read(spark, tmp_path):
     assert bag(read_lines(spark, raw_folder)) == bag(lines)
 
 
+def test_subfolders_are_walked_by_tasks_and_only_once(spark, tmp_path, monkeypatch):
+    files = {"top": b"x", "a/b/c/deep": b"xy", "a/.hidden": b"", **{f"_drop {n}/part": b"x" * n for n in range(20)}}
+    listed_here, selector = [], pyarrow.fs.FileSelector
+
+    def recording(folder, recursive=False):
+        listed_here.append((folder, recursive))
+        return selector(folder, recursive=recursive)
+
+    monkeypatch.setattr(pyarrow.fs, "FileSelector", recording)
+    listing = list_files(spark, f"file:{written(tmp_path, files)}")
+    written(tmp_path, {"a/later": b"x"})
+    assert bag(listing) == bag((name, len(content)) for name, content in files.items())
+    assert listed_here == [(str(tmp_path), False)]
+
+
 def test_an_empty_feed_stops_the_refresh_before_bronze_changes(spark, tmp_path):
     house, delivery = Lakehouse.scratch(spark), write_delivery(tmp_path)
     refresh(house, delivery, stages=["raw", "bronze"])
