@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from filmstrata.layers.silver import ratings_as_written
 from filmstrata.marts import chart, genres, people, regions, series, titles
-from filmstrata.operators.dedup import one_per_id
-from filmstrata.operators.sizing import bucket_count
+from filmstrata.operators.sizing import bucket_count, task_count
 from filmstrata.plans.journal import Journal, run_steps
+from filmstrata.session import shuffle_tasks
 from filmstrata.sinks.tables import Layer, Tables
 from filmstrata.sources.feeds import (
     NAME_BASICS,
@@ -59,6 +59,14 @@ def bucketed_name(feed: Feed) -> str:
     return f"{feed.table}_by_id"
 
 
+def _buckets_for(table: DataFrame) -> int:
+    """A bucket is also the task that sorts whatever is joined to it, so large ones would spill.
+
+    With more buckets than shuffle tasks, however, rows that were just grouped are shuffled again to be joined.
+    """
+    return max(bucket_count(table), min(task_count(table), shuffle_tasks(table.sparkSession)))
+
+
 def load_marts(
     silver: Tables,
     marts: Layer,
@@ -71,10 +79,10 @@ def load_marts(
     if unknown := sorted(set(names) - set(MARTS)):
         raise ValueError(f"unknown marts {unknown}")
     bucketed = [feed for feed in _ONE_ROW_PER_ID if any(feed in MARTS[name][1] for name in names)]
-    buckets = max((bucket_count(silver.read(feed.table)) for feed in bucketed), default=0)
+    buckets = max((_buckets_for(silver.read(feed.table)) for feed in bucketed), default=0)
 
     def store_by_id(feed: Feed) -> None:
-        rows = one_per_id(silver.read(feed.table), *feed.columns)
+        rows = silver.read(feed.table).select(*feed.columns)
         marts.write_bucketed(bucketed_name(feed), rows, feed.id_column, buckets)
 
     def source(feed: Feed) -> DataFrame:

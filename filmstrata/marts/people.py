@@ -38,8 +38,10 @@ def profession_genre_matrix(titles: DataFrame, ratings: DataFrame, people: DataF
     cell = ["profession", "genre"]
     title_side = (
         links.select("tconst", each_profession())
-        .distinct()
+        .groupBy("tconst")
+        .agg(F.collect_set("profession").alias("professions"))
         .join(titles_with_ratings(titles, ratings, "genres"), "tconst")
+        .withColumn("profession", F.explode("professions"))
         .select("profession", each_genre(), "averageRating", "numVotes")
         .groupBy(*cell)
         .agg(F.count("*").alias("titles"), total_votes().alias("votes"), F.avg("averageRating").alias("mean_rating"))
@@ -47,8 +49,10 @@ def profession_genre_matrix(titles: DataFrame, ratings: DataFrame, people: DataF
     people_side = (
         lookup_join(links, one_per_id(titles, "tconst", "genres"), "tconst")
         .select("nconst", "primaryProfession", each_genre())
-        .distinct()
-        .select(each_profession(), "genre")
+        .groupBy("nconst", "primaryProfession")
+        .agg(F.collect_set("genre").alias("genres"))
+        .select(each_profession(), "genres")
+        .select("profession", each_genre())
         .groupBy(*cell)
         .agg(F.count("*").alias("people"))
     )

@@ -7,7 +7,7 @@ from filmstrata.functions.ratings import total_votes
 from filmstrata.functions.values import distinct_items, or_empty, plain_integer
 from filmstrata.marts.grain import titles_with_ratings
 from filmstrata.operators.dedup import one_per_id
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import SALT, HotKeys, lookup_join
 from filmstrata.operators.ranking import top_per_group
 
 CAST_CATEGORIES = ("actor", "actress", "self")
@@ -46,20 +46,34 @@ def title_cast(titles: DataFrame, credits: DataFrame, people: DataFrame) -> Data
     return cast.select("tconst", "primaryTitle", "ordering", "nconst", "primaryName", "category")
 
 
+def _leading_cast(roles: DataFrame, leads: int) -> DataFrame:
+    """The first ``leads`` people of each title, numbered as ``rnk``, with the title's ``cast_size``."""
+    hot, piece = HotKeys.find(roles, "tconst"), ["tconst", SALT]
+    gathered = hot.gather(roles.select("tconst", "nconst", "ordering"), "nconst")
+    cast = gathered.groupBy(*piece, "nconst").agg(F.min("ordering").alias("billing"))
+    cast = cast.withColumn("cast_size", F.count("*").over(Window.partitionBy(*piece)))
+    order = [F.asc_nulls_last("billing"), "nconst"]
+    leading = top_per_group(cast, piece, order, leads)
+    if hot.pieces:
+        of_pieces = F.sum(F.when(F.col("rnk") == 1, F.col("cast_size"))).over(Window.partitionBy("tconst"))
+        is_hot = hot.piece_count > 1
+        merged = top_per_group(leading.where(is_hot).withColumn("cast_size", of_pieces), ["tconst"], order, leads)
+        leading = leading.where(~is_hot).unionByName(merged)
+    return leading.select("tconst", "nconst", "rnk", "cast_size")
+
+
 def title_profiles(
     titles: DataFrame, credits: DataFrame, people: DataFrame, akas: DataFrame, crew: DataFrame, leads: int = 5
 ) -> DataFrame:
     """One nested record per title: its directors, the size and first ``leads`` of its cast, and its regions."""
     roles = credits.where(F.col("category").isin(*CAST_CATEGORIES) & F.col("nconst").isNotNull())
-    cast = roles.groupBy("tconst", "nconst").agg(F.min("ordering").alias("billing"))
-    leading = top_per_group(cast, ["tconst"], [F.asc_nulls_last("billing"), "nconst"], leads).drop("billing")
+    leading = _leading_cast(roles, max(leads, 1))
     billed = F.sort_array(F.collect_list(F.struct("rnk", F.struct("nconst", "primaryName").alias("person"))))
     details = (
         one_per_id(crew, "tconst", "directors"),
-        cast.groupBy("tconst").agg(F.count("*").alias("cast_size")),
         lookup_join(leading, one_per_id(people, "nconst", "primaryName"), "nconst", "left", skew=roles)
         .groupBy("tconst")
-        .agg(billed["person"].alias("top_cast")),
+        .agg(F.max("cast_size").alias("cast_size"), F.slice(billed["person"], 1, leads).alias("top_cast")),
         akas.groupBy(F.col("titleId").alias("tconst")).agg(F.collect_set("region").alias("regions")),
     )
     profiles = one_per_id(titles, "tconst", "primaryTitle")

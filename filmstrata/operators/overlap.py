@@ -7,16 +7,19 @@ most common items, which would pair nearly all sets, propose no pairs and are on
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.bits import bit, has_bit
-from filmstrata.operators.joins import distinct_with_totals, fan_out_join, lookup_join
+from filmstrata.operators.joins import SALT, HotKeys, distinct_with_totals, fan_out_join, lookup_join
 from filmstrata.operators.ranking import number_within, top_per_group
 from filmstrata.workspace import materialize
 
 _MEMBER = ["set_id", "item"]
 
+# Pairing this many sets through an item costs less than carrying the item along and looking it up later.
+_PAIRED_OUTRIGHT = 16
+
 
 def _frequencies(members: DataFrame) -> DataFrame:
     """How many sets hold each item, for the items that more than one set holds."""
@@ -27,6 +30,32 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
 
 
+def _with_summaries(entries: DataFrame, hot: HotKeys, most_held: int) -> DataFrame:
+    """Each entry with its set's ``size``, ``signature`` (a bit per item) and the common entries it has ``held`` back.
+
+    Ordinary sets are summarised within one shuffle. The few hot ones are aggregated where their rows lie.
+    """
+    totals = {"size": F.count("*"), "signature": F.bit_or(bit(F.hash("item")))}
+    is_hot, commonest_first = hot.piece_count > 1, [F.desc("frequency"), F.desc("item")]
+    may_be_held = (F.col("rnk") <= most_held) & (F.col("frequency") > _PAIRED_OUTRIGHT)
+    held = F.collect_list(F.when(may_be_held, F.struct("frequency", "item", "value")))
+
+    in_order = Window.partitionBy("set_id").orderBy(*commonest_first)
+    whole_set = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summarised = (
+        entries.where(~is_hot)
+        .withColumn("rnk", F.row_number().over(in_order))
+        .withColumns({name: total.over(whole_set) for name, total in (totals | {"held": held}).items()})
+        .drop("rnk")
+    )
+    if hot.pieces:
+        large = entries.where(is_hot)
+        sums = large.groupBy("set_id").agg(*(total.alias(name) for name, total in totals.items()))
+        tops = top_per_group(large, ["set_id"], commonest_first, most_held).groupBy("set_id").agg(held.alias("held"))
+        summarised = summarised.unionByName(large.join(F.broadcast(sums.join(tops, "set_id")), "set_id"))
+    return summarised.withColumn("held", F.sort_array("held"))
+
+
 def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> DataFrame:
     """Pairs of sets with ``at_least`` (two or more) items in common.
 
@@ -37,19 +66,21 @@ def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> Da
         raise ValueError("one shared item would pair all sets that hold it; ask for at least two")
     members = members.select(*_MEMBER).dropna()
     shareable = distinct_with_totals(members, "item", frequency=F.count("*")).where(F.col("frequency") > 1)
-    entries = lookup_join(shareable, values, "item", "left", skew=members)
-    entries = materialize(entries.select("set_id", F.struct("frequency", "item", "value").alias("entry")), "entries")
-
-    # A set holds back its commonest items, one fewer than a pair needs. Its signature, one bit per
-    # item, rules out most of a partner's held items without a lookup.
-    held = top_per_group(entries, ["set_id"], [F.desc("entry")], at_least - 1)
-    held = held.groupBy("set_id").agg(F.sort_array(F.collect_list("entry")).alias("held"))
-    signatures = entries.groupBy("set_id").agg(F.bit_or(bit(F.hash("entry.item"))).alias("signature"))
-    prefixes = lookup_join(entries, held.join(signatures, "set_id"), "set_id").where(F.col("entry") < F.col("held")[0])
-    prefixes = materialize(prefixes.select("set_id", "entry.item", "entry.value", "held", "signature"), "prefixes")
+    entries = materialize(lookup_join(shareable, values, "item", "left", skew=members), "entries")
+
+    # A set holds back its commonest items, at most one fewer than a pair needs.
+    hot, size = HotKeys.find(entries, "set_id"), F.col("size")
+    prefixes = (
+        _with_summaries(entries, hot, at_least - 1)
+        .where(size >= at_least)
+        .where(~F.array_contains("held.item", F.col("item")))
+        .select(*_MEMBER, "value", "held", "signature", (size - F.bit_count("signature")).alias("collisions"))
+    )
+    # Both sides of the join read the same rows and columns, so they share one shuffle.
+    prefixes = materialize(prefixes, "prefixes").dropna(subset="item")
 
     # Shared items outside the two prefixes all lie among the held items that start earlier in the order.
-    a_holds_earlier = F.col("held_a")[0] <= F.col("held_b")[0]
+    a_holds_earlier = (F.array_size("held_b") == 0) | (F.get("held_a", 0) <= F.get("held_b", 0))
 
     def either(if_a: str, if_b: str) -> Column:
         return F.when(a_holds_earlier, F.col(if_a)).otherwise(F.col(if_b))
@@ -57,28 +88,41 @@ def overlapping_sets(members: DataFrame, values: DataFrame, at_least: int) -> Da
     def may_be_shared(entry: Column) -> Column:
         return has_bit(either("signature_b", "signature_a"), F.hash(entry["item"]))
 
-    pair = ["set_id_a", "set_id_b"]
-    candidates = materialize(
+    # A shared item sets a bit of both signatures, or falls on a bit that another shared item has set.
+    common_bits = F.bit_count(F.col("signature_a").bitwiseAND(F.col("signature_b")))
+    pair, is_enough = ["set_id_a", "set_id_b"], F.col("shared") >= at_least
+    meetings = (
         fan_out_join(_side(prefixes, "a"), _side(prefixes, "b"), "item")
         .where(F.col("set_id_a") < F.col("set_id_b"))
-        .groupBy(
+        .where(common_bits + F.least("collisions_a", "collisions_b") >= at_least)
+        .select(
             *pair,
-            either("set_id_b", "set_id_a").alias("set_id"),
+            either("value_a", "value_b").alias("value"),
+            a_holds_earlier.alias("ask_b"),
             F.filter(either("held_a", "held_b"), may_be_shared).alias("open"),
         )
-        .agg(F.count("*").alias("shared"), F.min("value_a").alias("lowest"), F.max("value_a").alias("highest"))
+    )
+    candidates = materialize(
+        hot.renamed("set_id_a")
+        .gather(meetings, "set_id_b")
+        .groupBy(*pair, SALT, "ask_b", "open")
+        .agg(F.count("*").alias("shared"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .where(F.col("shared") + F.array_size("open") >= at_least),
         "candidates",
     )
-    unconfirmed = candidates.select(*pair, "set_id", F.inline("open"))
-    confirmed = lookup_join(unconfirmed, entries.select("set_id", "entry.item"), _MEMBER, "semi")
-    return (
-        candidates.select(*pair, "shared", "lowest", "highest")
+    asked = F.when(F.col("ask_b"), F.col("set_id_b")).otherwise(F.col("set_id_a"))
+    unconfirmed = candidates.select(*pair, asked.alias("set_id"), F.inline("open"))
+    common = entries.where(F.col("frequency") > _PAIRED_OUTRIGHT).select(*_MEMBER)
+    confirmed = lookup_join(unconfirmed, common, _MEMBER, "semi")
+    is_open, counts = F.array_size("open") > 0, [*pair, "shared", "lowest", "highest"]
+    completed = (
+        candidates.where(is_open)
+        .select(*counts)
         .union(confirmed.select(*pair, F.lit(1), "value", "value"))
         .groupBy(*pair)
         .agg(F.sum("shared").alias("shared"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-        .where(F.col("shared") >= at_least)
     )
+    return candidates.where(~is_open).select(*counts).union(completed.where(is_enough))
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:

@@ -57,8 +57,7 @@ def data_files(uri: str) -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
 
 
-def rows_written(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the jobs that ``work`` starts write to files."""
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -68,7 +67,17 @@ def rows_written(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).outputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_written(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts write to files."""
+    return sum(stage.outputRecords() for stage in _stages_of(spark, work))
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -7,12 +7,13 @@ from filmstrata.marts.chart import sort_key, weighted_rating_chart
 from filmstrata.marts.load import MARTS, bucketed_name, load_marts
 from filmstrata.marts.queries import mart_weighted_rating_chart
 from filmstrata.marts.titles import title_ratings
+from filmstrata.operators.sizing import input_bytes
 from filmstrata.quality.queries import dq_rule_violations
 from filmstrata.sources.extracts import Extracts
 from filmstrata.sources.feeds import TITLE_BASICS, TITLE_RATINGS
 from tests.catalogue import write_extracts
 from tests.comparison import assert_matches_sql
-from tests.support import bag, frame, plan_of
+from tests.support import bag, configured, frame, plan_of, rows_shuffled
 
 
 def test_stored_marts_match_their_sql_and_join_titles_in_place(odd, layer, large):
@@ -30,6 +31,20 @@ def test_only_the_chosen_marts_and_their_sources_are_stored(odd, layer):
         load_marts(odd, layer, ["box_office"])
 
 
+def test_copies_are_dropped_in_the_shuffle_that_fills_the_buckets(spark, layer):
+    rows = spark.range(100).union(spark.range(100))
+    assert rows_shuffled(spark, lambda: layer.write_bucketed("things", rows, "id", 4)) == 200
+    assert bag(layer.read("things")) == bag(spark.range(100))
+
+
+def test_a_bucket_holds_a_small_part_of_what_a_task_may_scan(spark, odd, layer):
+    sizes = {"spark.sql.files.maxPartitionBytes": str(input_bytes(odd.people)), "spark.sql.shuffle.partitions": "16"}
+    with configured(spark, sizes):
+        load_marts(odd, layer, ["profession_summary"])
+    assert layer.descriptor("name_basics_by_id").buckets == 16
+    assert_matches_sql(layer.read("profession_summary"), definition("marts", "profession_summary"), odd.folder)
+
+
 def test_the_chart_ties_equal_fractions_and_splits_nearly_equal_ones(spark):
     # The mean is 6, so the first two score exactly 6.1, and the next two differ by less than a double can tell.
     ratings = [("6.2", "1000"), ("6.3", "500"), ("6.1", "2147483647"), ("6.1", "2147483646"), ("5.3", "1")]
