@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.graph.network import PERSON, TITLE, CreditNetwork, other_side, relabelled
-from filmstrata.operators.joins import lookup_join
-from filmstrata.workspace import ScratchTable, materialize
+from filmstrata.graph.numbered import FEED_ID, NumberedNetwork
+from filmstrata.operators.joins import SALT, HotKeys, lookup_join
+from filmstrata.workspace import materialize
 
 MIN_GAIN = 0.02
 
@@ -22,24 +23,34 @@ _VOTE = 1_000_000
 _MIN_SURPLUS = 0.02
 
 
-def _tally(network: CreditNetwork, labels: DataFrame, side: str, full_votes: int) -> DataFrame:
-    """For each node opposite ``side`` and each label among its neighbours: their votes and their number."""
+def _tally(network: NumberedNetwork, labels: DataFrame, side: str, full_votes: int) -> DataFrame:
+    """For each piece of a node opposite ``side``: the ``best`` of its neighbours' labels, and the ``counts`` of all.
+
+    Only a hot node has several pieces, and all votes for one label go to the same piece.
+    """
     vote = (float(_VOTE * full_votes) / F.greatest("degree", F.lit(full_votes))).cast("long")
     target = other_side(side)
-    votes = network.send(labels.select(side, "label", vote.alias("vote")), side)
-    if not network.hot[target].pieces:
-        # No node has enough votes to overload a task, so counting and choosing can share one shuffle.
-        votes = votes.repartition(target)
-    return votes.groupBy(target, "label").agg(F.sum("vote").alias("votes"), F.count("*").alias("agreeing"))
+    votes = network.send(labels.select(side, "label", vote.alias("vote")), side).drop(side)
+    return (
+        network.hot[target]
+        .gather(votes, "label", network.buckets)
+        .groupBy(target, SALT, "label")
+        .agg(F.sum("vote").alias("votes"), F.count("*").alias("agreeing"))
+        .groupBy(target, SALT)
+        .agg(
+            F.max(F.struct("votes", "label", "agreeing")).alias("best"),
+            F.sum("agreeing").alias("degree"),
+            F.collect_list(F.struct(F.col("label").alias("other"), "agreeing")).alias("counts"),
+        )
+    )
 
 
 def _winners(tally: DataFrame, side: str) -> DataFrame:
-    best = F.max(F.struct("votes", "label", "agreeing")).alias("best")
-    chosen = tally.groupBy(side).agg(best, F.sum("agreeing").alias("degree"))
+    chosen = tally.groupBy(side).agg(F.max("best").alias("best"), F.sum("degree").alias("degree"))
     return chosen.select(side, "best.label", "best.agreeing", "degree")
 
 
-def _sweep(network: CreditNetwork, people: DataFrame, full_votes: int) -> DataFrame:
+def _sweep(network: NumberedNetwork, people: DataFrame, full_votes: int) -> DataFrame:
     """The titles adopt labels from their people, and the people tally those of their titles.
 
     Taking turns keeps the labels from swinging back and forth, as they would if all changed at once.
@@ -47,65 +58,80 @@ def _sweep(network: CreditNetwork, people: DataFrame, full_votes: int) -> DataFr
     return _tally(network, _winners(_tally(network, people, PERSON, full_votes), TITLE), TITLE, full_votes)
 
 
-def _ties(tally: DataFrame, people: DataFrame) -> DataFrame:
-    """The credits between each circle and each other one, and within it, counted from both ends."""
-    credits = lookup_join(tally.withColumnRenamed("label", "other"), people.select(PERSON, "label"), PERSON)
-    ends = F.array("label", "other")
-    both_ways = credits.select("agreeing", F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("label", "other"))
-    return both_ways.groupBy("label", "other").agg(F.sum("agreeing").alias("ties"))
+def _choices(tally: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The label that each person takes, and each piece's ``counts`` under the label of its person."""
+    is_hot = hot.piece_count > 1
+    whole, pieces = tally.where(~is_hot), tally.where(is_hot)
+    people, counts = whole.select(PERSON, "best.label", "best.agreeing", "degree"), whole.select("best.label", "counts")
+    if not hot.pieces:
+        return people, counts
+    busiest = materialize(_winners(pieces, PERSON), "busiest")
+    return people.union(busiest), counts.union(pieces.join(F.broadcast(busiest), PERSON).select("label", "counts"))
+
+
+def _ties(counts: DataFrame) -> DataFrame:
+    """The credits between each two circles, the smaller label first, and those within each circle."""
+    ends = F.least("label", "other").alias("label"), F.greatest("label", "other").alias("other")
+    return counts.select("label", F.inline("counts")).groupBy(*ends).agg(F.sum("agreeing").alias("ties"))
+
+
+def _sizes(ties: DataFrame) -> DataFrame:
+    """How many ends of credits lie in each circle, and how many of them belong to credits ``inside`` it."""
+    inside = F.when(F.col("label") == F.col("other"), F.col("ties")).otherwise(0)
+    ends = ties.select(F.explode(F.array("label", "other")).alias("end"), "ties", inside.alias("inside"))
+    return ends.groupBy(F.col("end").alias("label")).agg(F.sum("ties").alias("size"), F.sum("inside").alias("inside"))
 
 
-def _modularity(ties: DataFrame) -> float:
+def _modularity(sizes: DataFrame) -> float:
     """The share of the credits within circles, less the share that chance would put there."""
-    inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("ties")).otherwise(0))
-    circles = ties.groupBy("label").agg(inside.alias("inside"), F.sum("ties").alias("size"))
-    inside, total, squares = circles.agg(F.sum("inside"), F.sum("size"), F.sum(F.pow("size", 2))).first()
+    inside, total, squares = sizes.agg(F.sum("inside"), F.sum("size"), F.sum(F.pow("size", 2))).first()
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _mergers(ties: DataFrame) -> DataFrame:
+def _mergers(ties: DataFrame, sizes: DataFrame) -> DataFrame:
     """For each circle that should join a larger one: the one to which its ties most exceed chance."""
-    sizes = ties.groupBy("label").agg(F.sum("ties"))
-    sized = lookup_join(ties, sizes.toDF("label", "size"), "label")
-    sized = lookup_join(sized, sizes.toDF("other", "other_size"), "other", skew=ties)
-    by_chance = F.col("size") / ties.agg(F.sum("ties")).scalar() * F.col("other_size")
+    between, sizes = ties.where(F.col("label") != F.col("other")), sizes.select("label", "size")
+    sized = lookup_join(lookup_join(between, sizes, "label"), sizes.toDF("other", "other_size"), "other", skew=between)
+    ends = F.struct("size", "label"), F.struct(F.col("other_size").alias("size"), F.col("other").alias("label"))
+    by_chance = F.col("size") / sizes.agg(F.sum("size")).scalar() * F.col("larger.size")
     return (
-        sized.where(F.array("other_size", "other") > F.array("size", "label"))
+        sized.select("ties", F.least(*ends).alias("smaller"), F.greatest(*ends).alias("larger"))
+        .select("ties", "smaller.*", "larger")
         .withColumn("surplus", F.col("ties") - by_chance)
         .where(F.col("surplus") > _MIN_SURPLUS * F.col("size"))
         .groupBy("label")
-        .agg(F.max(F.struct("surplus", "other"))["other"].alias("other"))
+        .agg(F.max(F.struct("surplus", F.col("larger.label").alias("other")))["other"].alias("other"))
     )
 
 
-def circle_labels(network: CreditNetwork, min_gain: float = MIN_GAIN, full_votes: int = 50) -> DataFrame:
-    """Each person's ``label``, ``degree``, and the number of their titles ``agreeing`` with the label.
+def circle_labels(network: NumberedNetwork, min_gain: float = MIN_GAIN, full_votes: int = 50) -> DataFrame:
+    """Each person's ``feed_id``, ``label``, ``degree``, and the number of their titles ``agreeing`` with the label.
 
     Sweeps go on until one raises the modularity by no more than ``min_gain``, and the best labels are returned.
     A node with more than ``full_votes`` edges shares that many votes among them; otherwise one host who
     appears everywhere would draw the whole network into a single circle.
     """
-    people = network.edges.groupBy(PERSON).agg(F.xxhash64(PERSON).alias("label"), F.count("*").alias("degree"))
+    people = network.people.select(PERSON, F.col(PERSON).alias("label"), "degree")
     best, best_modularity = None, -math.inf
     while True:
-        tally = ScratchTable(_sweep(network, people, full_votes), "tally")
-        swept = materialize(_winners(tally.rows, PERSON), "circles")
-        ties = materialize(_ties(tally.rows, swept), "ties")
-        tally.discard()
-        modularity = _modularity(ties)
+        swept, counts = _choices(materialize(_sweep(network, people, full_votes), "tally"), network.hot[PERSON])
+        ties = materialize(_ties(counts), "ties")
+        sizes = materialize(_sizes(ties), "sizes")
+        modularity = _modularity(sizes)
         if modularity <= best_modularity + min_gain:
-            return swept if modularity > best_modularity else best
+            chosen = swept if modularity > best_modularity else best
+            return materialize(chosen.join(network.people.drop("degree"), PERSON), "circles")
         best, best_modularity = swept, modularity
-        mergers = materialize(_mergers(ties), "mergers")
+        mergers = materialize(_mergers(ties, sizes), "mergers")
         # The circle that one joins may itself have joined another.
-        people = relabelled(relabelled(swept, "label", mergers), "label", mergers, skew=swept)
+        people = relabelled(swept, "label", materialize(relabelled(mergers, "other", mergers), "moves"))
 
 
 def people_communities(
     credits: DataFrame | CreditNetwork, min_gain: float = MIN_GAIN, full_votes: int = 50
 ) -> DataFrame:
     """Each person's circle, named by its smallest person id, and how many of their titles belong to it."""
-    members = circle_labels(CreditNetwork.of(credits), min_gain, full_votes)
+    members = circle_labels(NumberedNetwork.of(credits), min_gain, full_votes).withColumn(PERSON, F.col(FEED_ID))
     circles = members.groupBy("label").agg(F.min(PERSON).alias("community_id"), F.count("*").alias("people"))
     return lookup_join(members, circles, "label").select(
         PERSON, "community_id", "people", F.col("degree").alias("titles"), F.col("agreeing").alias("titles_inside")

@@ -13,7 +13,7 @@ from filmstrata.graph.components import component_labels, people_components
 from filmstrata.graph.distance import EdgeIndex, distances
 from filmstrata.graph.influence import influence_scores
 from filmstrata.graph.network import PERSON, CreditNetwork
-from tests.support import Network, bag, frame, plan_of
+from tests.support import Network, bag, frame, plan_of, rows_shuffled
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,18 @@ def test_sweeps_go_on_while_they_raise_the_modularity(odd, monkeypatch):
     assert list(measures) == [0.9]
 
 
+def test_a_further_sweep_shuffles_its_votes_but_not_the_edges(spark, large, monkeypatch):
+    edges = 20_000
+    credits = spark.range(edges).selectExpr("string(id div 20) tconst", "concat(id div 400, '-', id % 20) nconst")
+
+    def shuffled(*modularities: float) -> int:
+        measures = iter(modularities)
+        monkeypatch.setattr(communities, "_modularity", lambda sizes: next(measures))
+        return rows_shuffled(spark, lambda: people_communities(credits))
+
+    assert shuffled(0.1, 0.2, 0.2) - shuffled(0.1, 0.1) < 3 * edges
+
+
 def test_most_of_the_work_in_the_sample_happens_inside_the_circles(sample):
     circle_of = {row.nconst: row.community_id for row in people_communities(sample.credits).collect()}
     inside, credits = 0, Counter()
