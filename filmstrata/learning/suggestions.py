@@ -13,98 +13,103 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.bits import WORD_SIZE, bit, has_bit
 from filmstrata.graph.communities import MIN_GAIN, circle_labels
-from filmstrata.graph.network import PERSON, TITLE, CreditNetwork
-from filmstrata.operators.joins import lookup_join
-from filmstrata.operators.ranking import number_within, top_per_group
+from filmstrata.graph.network import PERSON, TITLE
+from filmstrata.graph.numbered import FEED_ID, NumberedNetwork
+from filmstrata.operators.joins import lookup_join, narrowed
+from filmstrata.operators.ranking import number_rows, number_within, top_per_group
 from filmstrata.operators.stacking import stack
 from filmstrata.workspace import ScratchTable, materialize
 
 _SEARCH_GROWTH = 32
-_LIST = ["overall", "label"]
-_PAGE = [*_LIST, "page"]
-_SEARCH = [PERSON, *_LIST]
+
+# The label of the overall list. Circles are labelled by people's numbers, which start at 1.
+_OVERALL = 0
 
 
 def _page_of(place: str) -> Column:
     return F.floor(F.col(place) / WORD_SIZE)
 
 
-def _listed(network: CreditNetwork, min_gain: float) -> DataFrame:
-    """Each person's ``place``, from 0, in the list of their circle and in the overall one."""
-    entries = (
-        circle_labels(network, min_gain)
-        .withColumn("overall", F.explode(F.lit([False, True])))
-        .select(
-            PERSON,
-            "overall",
-            F.when(F.col("overall"), 0).otherwise(F.col("label")).alias("label"),
-            (-F.col("degree")).alias("busiest_first"),
-        )
-    )
-    numbered = number_within(entries, _LIST, ["busiest_first", PERSON], "place")
-    return materialize(numbered.select(*_SEARCH, (F.col("place") - 1).alias("place")), "listed")
-
+def _listed(network: NumberedNetwork, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """Each person's ``place``, from 0, in the list of their circle, and that in the overall one."""
+    order, columns = ["busiest_first", FEED_ID], [PERSON, FEED_ID, "label", "place"]
+    people = circle_labels(network, min_gain).select(PERSON, FEED_ID, "label", (-F.col("degree")).alias(order[0]))
+    by_circle = number_within(people, ["label"], order, "place").withColumn("place", F.col("place") - 1)
+    overall = number_rows(people.withColumn("label", F.lit(_OVERALL).cast("long")), order, "place", first=0)
+    return materialize(by_circle.select(*columns), "listed"), overall.select(*columns)
 
-def _searches(listed: DataFrame, directors: DataFrame) -> DataFrame:
-    """The two lists that each director reads, and the ``last_place`` in each."""
-    limits = listed.groupBy(*_LIST).agg(F.max("place").alias("last_place"))
-    return lookup_join(listed.join(directors, PERSON, "semi"), limits, _LIST, skew=listed).drop("place")
 
-
-def _strangers(network: CreditNetwork, listed: DataFrame, searches: DataFrame, pages: range) -> DataFrame:
-    """The places of strangers on ``pages`` of each search, as many per page as it still needs."""
-    section = listed.withColumn("page", _page_of("place")).where(F.col("page").between(pages[0], pages[-1]))
+def _strangers(network: NumberedNetwork, listed: DataFrame, searches: DataFrame, pages: range) -> DataFrame:
+    """The ``places`` of strangers on each of the ``pages`` of a search, as many per page as it still needs."""
+    section = listed.where(_page_of("place").between(pages[0], pages[-1])).select(PERSON, "label", "place")
     on_titles = (
-        lookup_join(network.edges, section, PERSON, skew=network.hot[PERSON])
-        .groupBy(TITLE, *_PAGE)
+        network.send(narrowed(section, searches, "label"), PERSON)
+        .groupBy(TITLE, "label", _page_of("place").alias("page"))
         .agg(F.bit_or(bit(F.col("place"))).alias("met"))
     )
-    own_titles = lookup_join(network.edges, searches.select(*_SEARCH), PERSON, skew=network.hot[PERSON])
+    own_titles = network.send(searches.select(PERSON, "label"), PERSON)
     met = (
-        lookup_join(own_titles, on_titles, [TITLE, *_LIST], skew=network.hot[TITLE])
-        .groupBy(PERSON, *_PAGE)
+        lookup_join(own_titles, on_titles, [TITLE, "label"], skew=network.hot[TITLE])
+        .groupBy(PERSON, "page")
         .agg(F.bit_or("met").alias("met"))
     )
     start = F.col("page") * WORD_SIZE
-    places = F.sequence(start, F.least(start + WORD_SIZE - 1, "last_place"))
+    reach = F.least(F.bit_count("met") + F.col("needed"), F.lit(WORD_SIZE))
+    places = F.sequence(start, F.least(start + reach - 1, "last_place"))
     free = F.filter(places, lambda place: ~has_bit(F.col("met"), place))
     return (
         searches.withColumn("last_page", F.least(_page_of("last_place"), F.lit(pages[-1])))
         .withColumn("page", F.explode(F.sequence(F.lit(pages[0]), "last_page")))
-        .join(met, [PERSON, *_PAGE], "left")
+        .join(met, [PERSON, "page"], "left")
         .fillna(0, "met")
         .where(F.bit_count("met") < WORD_SIZE)
-        .select(*_SEARCH, F.explode(F.slice(free, 1, F.col("needed"))).alias("place"))
+        .select(FEED_ID, "label", F.slice(free, 1, F.col("needed")).alias("places"))
     )
 
 
-def suggest_collaborators(credits: DataFrame, per_director: int = 10, min_gain: float = MIN_GAIN) -> DataFrame:
-    """For each director, ``per_director`` people who share no title with them, best first.
+def _counted(found: DataFrame) -> DataFrame:
+    return found.groupBy(FEED_ID).agg(F.sum(F.array_size("places")).alias("count"))
 
-    A director who has met nearly everyone is searched for further down the lists, in growing steps,
-    so they get fewer suggestions only if there are no more strangers at all. ``min_gain`` is passed to
-    ``circle_labels``.
-    """
-    network = CreditNetwork.of(credits)
-    listed = _listed(network, min_gain)
-    directors = credits.where(F.col("category") == "director").select(PERSON).distinct()
-    searches = _searches(listed, directors).withColumn("needed", F.lit(per_director))
 
-    found, pages = [listed.select(*_SEARCH, "place").where(F.lit(False))], range(1)
+def _search(network: NumberedNetwork, listed: DataFrame, directors: DataFrame, wanted: int) -> DataFrame:
+    """The ``places`` of at least the first ``wanted`` strangers in each director's list, or of all that it has."""
+    limits = listed.groupBy("label").agg(F.max("place").alias("last_place"))
+    searches = lookup_join(listed.join(directors, FEED_ID, "semi").drop("place"), limits, "label", skew=listed)
+    searches = searches.withColumn("needed", F.lit(wanted))
+    found, pages = [listed.select(FEED_ID, "label", F.array("place").alias("places")).where(F.lit(False))], range(1)
     while True:
         waiting = ScratchTable(searches.where((F.col("needed") > 0) & (_page_of("last_place") >= pages[0])), "searches")
         if not waiting.count:
-            break
+            return stack(found)
         found.append(materialize(_strangers(network, listed, waiting.rows, pages), "strangers"))
-        searches = waiting.rows.join(found[-1].groupBy(*_SEARCH).count(), _SEARCH, "left").select(
-            *_SEARCH, "last_place", (F.col("needed") - F.zeroifnull("count")).cast("int").alias("needed")
-        )
+        needed = (F.col("needed") - F.zeroifnull("count")).cast("int")
+        searches = waiting.rows.join(_counted(found[-1]), FEED_ID, "left").withColumn("needed", needed).drop("count")
         pages = range(pages.stop, pages.stop * _SEARCH_GROWTH)
 
-    names = listed.select(*_LIST, "place", F.col(PERSON).alias("suggested_nconst"))
+
+def suggest_collaborators(credits: DataFrame, per_director: int = 10, min_gain: float = MIN_GAIN) -> DataFrame:
+    """For each director, ``per_director`` people who share no title with them, best first.
+
+    A director who has met nearly everyone is searched for further down the lists, in growing steps,
+    so they get fewer suggestions only if there are no more strangers at all. ``min_gain`` is passed to
+    ``circle_labels``.
+    """
+    network = NumberedNetwork.of(credits)
+    by_circle, overall = _listed(network, min_gain)
+    directors = credits.where(F.col("category") == "director").select(F.col(PERSON).alias(FEED_ID))
+    directors = materialize(directors.distinct(), "directors")
+    near = _search(network, by_circle, directors, per_director)
+    short = directors.join(_counted(near).where(F.col("count") >= per_director), FEED_ID, "anti")
+    far = _search(network, overall, short, per_director)
+
+    places = near.union(far).select(F.col(FEED_ID).alias(PERSON), "label", F.explode("places").alias("place"))
+    names = by_circle.union(overall).select("label", "place", F.col(FEED_ID).alias("suggested_nconst"))
+    is_far = F.col("label") == _OVERALL
     offers = (
-        lookup_join(stack(found), names, [*_LIST, "place"])
+        lookup_join(places, names, ["label", "place"])
+        .repartition(PERSON)
         .groupBy(PERSON, "suggested_nconst")
-        .agg(F.min(F.struct("overall", "place")).alias("preference"))
+        .agg(F.min(F.when(~is_far, F.col("place"))).alias("near"), F.min(F.when(is_far, F.col("place"))).alias("far"))
     )
-    return top_per_group(offers, [PERSON], ["preference"], per_director).select(PERSON, "rnk", "suggested_nconst")
+    best = top_per_group(offers, [PERSON], [F.asc_nulls_last("near"), "far"], per_director)
+    return best.select(PERSON, "rnk", "suggested_nconst")

@@ -2,12 +2,13 @@
 
 from collections import Counter, defaultdict
 from itertools import islice
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.learning import queries
+from filmstrata.learning import queries, suggestions
 from filmstrata.learning.features import is_held_out
 from filmstrata.learning.missing_genres import predict_genres
 from filmstrata.learning.suggestions import suggest_collaborators
@@ -103,10 +104,10 @@ def test_segments_are_tight_and_their_distances_true(request, spark, tables):
     assert found.distance.sum() <= 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def checked_suggestions(suggestions, credits) -> dict[str, list[str]]:
+def checked_suggestions(found, credits) -> dict[str, list[str]]:
     """Each director's list, which must hold ten different strangers, or all if there are fewer."""
     network, lists = Network(credits), defaultdict(list)
-    for director, rank, person in sorted(suggestions.collect()):
+    for director, rank, person in sorted(found.collect()):
         lists[director].append(person)
         assert rank == len(lists[director])
     directors = {row.nconst for row in credits.where("category = 'director' AND nconst IS NOT NULL").collect()}
@@ -134,6 +135,20 @@ def test_suggestions_on_odd_rows(odd, large):
     checked_suggestions(suggest_collaborators(odd.credits), odd.credits)
 
 
+def test_the_overall_list_is_not_searched_for_directors_whose_circle_suffices(spark):
+    casts = {"1": "abcde", "2": "abcde", "3": "abcde", "4": "abcdeD", "5": "abcdeS"}
+    rows = [
+        (f"tt{circle}{title}", f"nm{circle}{person}", "director" if person == "D" else "actor")
+        for circle in range(3)
+        for title, cast in casts.items()
+        for person in cast
+    ]
+    with mock.patch.object(suggestions, "_strangers", wraps=suggestions._strangers) as searching:
+        found = suggest_collaborators(frame(spark, "tconst string, nconst string, category string", rows), 1)
+    assert bag(found) == bag((f"nm{circle}D", 1, f"nm{circle}S") for circle in range(3))
+    assert sum(call.args[2].count() for call in searching.call_args_list) == 3
+
+
 def test_directors_who_have_met_nearly_everyone_get_the_last_strangers(spark):
     casts = {"tt1": range(300), "tt2": range(250), "tt3": range(280, 400), "tt4": range(400, 404)}
     directed = {"one": ["tt1"], "most": ["tt1", "tt3"], "all": list(casts), "small": ["tt4"]}
