@@ -11,7 +11,7 @@ from filmstrata.incremental.titles import is_delete, last_changes
 from filmstrata.layers.gold import FACT_PARTITIONS, final_fact, is_outer, title_dimension, title_fact
 from filmstrata.operators.joins import narrowed
 from filmstrata.operators.ranking import number_rows
-from filmstrata.sinks.keyed import KeyedTable
+from filmstrata.sinks.keyed import merge_into, replacing
 from filmstrata.sinks.partitions import Partition, PartitionedTable
 from filmstrata.sinks.tables import Layer
 from filmstrata.workspace import materialize
@@ -68,7 +68,7 @@ def replace_titles(gold: Layer, changed_ids: DataFrame, titles: DataFrame, ratin
     by_genre = _changed_title_fact(gold, changed_ids, titles, ratings)
 
     def replace_in(table: str, rows: DataFrame) -> None:
-        KeyedTable.open_or_convert(gold, table, "tconst").replace(changed_ids, rows)
+        merge_into(gold, table, "tconst", changed_ids, replacing(changed_ids, "tconst", rows))
 
     # The final fact goes first: after a stop, the other two still show which titles it had copies of.
     rewritten = _replace_final_fact(gold, changed_ids, titles, by_genre)

@@ -1,6 +1,7 @@
 """Title changes: a change either deletes its title or replaces the title's whole row."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from filmstrata.operators.dedup import latest_per_key, one_per_id
 from filmstrata.operators.joins import lookup_join, narrowed
 from filmstrata.operators.ranking import SortedGroups
 from filmstrata.operators.stacking import stack
-from filmstrata.sinks.keyed import KeyedTable
+from filmstrata.sinks.keyed import KeyedTable, merge_into
 from filmstrata.sinks.tables import Layer
 from filmstrata.sources.feeds import TITLE_BASICS, Feed
 from filmstrata.workspace import materialize
@@ -34,14 +35,13 @@ def apply_changes(titles: DataFrame, changes: DataFrame) -> DataFrame:
     return last_changes(stack([titles, changes]).select(*columns, "op")).where(~is_delete()).drop("op")
 
 
-def _first_states(titles: DataFrame) -> DataFrame:
-    unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
-    return one_per_id(titles, "tconst").withColumns(unchanged)
+def _before_any_change(titles: DataFrame) -> DataFrame:
+    return titles.withColumns({"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")})
 
 
 def store_titles(silver: Layer, titles: DataFrame, buckets: int | None = None) -> KeyedTable:
     """Store ``titles`` as the silver table, one row per title and laid out for merges."""
-    return KeyedTable.create(silver, TITLES, _first_states(titles), "tconst", buckets)
+    return KeyedTable.create(silver, TITLES, _before_any_change(one_per_id(titles, "tconst")), "tconst", buckets)
 
 
 def merge_title_changes(silver: Layer, changes: DataFrame) -> DataFrame:
@@ -50,11 +50,12 @@ def merge_title_changes(silver: Layer, changes: DataFrame) -> DataFrame:
     Deletions are remembered in a table of their own, so an older edit that arrives in a later
     delivery does not bring a title back.
     """
-    table = KeyedTable.open_or_convert(silver, TITLES, "tconst", _first_states)
+    if not silver.has(TITLES):
+        raise ValueError(f"there is no table {silver.sql_name(TITLES)}")
     deletions = silver.append(DELETIONS, last_changes(changes.where(is_delete()).select("tconst", "op", *CHANGE_ORDER)))
     deletions = narrowed(deletions, changes, "tconst").join(changes.select("tconst").distinct(), "tconst", "semi")
-    table.merge(changes, lambda stored: apply_changes(stored, stack([changes, deletions])))
-    return table.rows()
+    changed = partial(apply_changes, changes=stack([changes, deletions]))
+    return merge_into(silver, TITLES, "tconst", changes, changed, _before_any_change).rows()
 
 
 def title_history(

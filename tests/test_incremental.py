@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from filmstrata.definitions import definition
 from filmstrata.incremental.queries import ratings_by_title_version
+from filmstrata.incremental.ratings import merge_rating_updates
 from filmstrata.incremental.star import add_new_genres, refresh_fact_partitions
+from filmstrata.incremental.titles import DELETIONS, merge_title_changes
 from filmstrata.layers.gold import final_fact, load_gold, title_dimension
 from filmstrata.layers.queries import stored_gold, stored_silver
 from filmstrata.layers.serving import resolved_fact
@@ -15,7 +17,7 @@ from filmstrata.sinks.tables import Layer
 from filmstrata.sources.extracts import Extracts
 from tests.catalogue import DELIVERY, START, write_extracts
 from tests.comparison import assert_matches_sql
-from tests.support import bag, data_files, local_path
+from tests.support import bag, data_files, local_path, rows_written
 
 
 def upsert(change_id: int, tconst: str, title_type: str, genres: str) -> tuple:
@@ -48,6 +50,15 @@ def test_catching_up_in_overlapping_deliveries_of_any_order(spark, odd, layer):
     assert bag(by_genre.drop("genre_id", "bucket")) == bag(rebuilt.read("fact_title_related").drop("genre_id"))
 
 
+def test_the_first_merge_after_a_full_load_writes_each_row_once(spark, odd, layer):
+    layer.write("title_ratings", odd.ratings)
+    written = rows_written(spark, lambda: merge_rating_updates(layer, odd.rating_updates))
+    assert written == layer.read("title_ratings").count()
+    layer.write("title_basics", odd.titles)
+    written = rows_written(spark, lambda: merge_title_changes(layer, odd.title_updates))
+    assert written == layer.read("title_basics").count() + layer.read(DELETIONS).count()
+
+
 def test_only_partitions_of_changed_titles_are_rewritten(spark, tmp_path):
     changes = [upsert(1, "tt2", "video", "Action"), delete(2, "tt3"), delete(3, "tt8")]
     extracts = Extracts(spark, write_extracts(tmp_path, DELIVERY | {"title_updates": changes}))
