@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.values import distinct_items
 from filmstrata.layers.gold import genre_dimension
-from filmstrata.operators.dedup import one_per_id
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import SALT, HotKeys, lookup_join
+from filmstrata.operators.sizing import task_count
 from filmstrata.workspace import ScratchTable
 
 
+def _credited_genres(credits: DataFrame, titles: DataFrame) -> DataFrame:
+    """The genres of each person's distinct titles, in tasks whose size does not grow with the tables."""
+    labelled = titles.select("tconst", distinct_items("genres").alias("genres")).where(F.array_size("genres") > 0)
+    work = credits.select("nconst", "tconst").dropna()
+    hot, tasks = HotKeys.find(work, "tconst"), max(task_count(work), task_count(labelled))
+    pieces = hot.replicate(labelled).repartition(tasks, *hot.piece_key).dropDuplicates(["tconst", SALT])
+    return hot.gather(work, "nconst", tasks).distinct().join(pieces, hot.piece_key).select("nconst", "genres")
+
+
 def genre_profiles(credits: DataFrame, titles: DataFrame, min_titles: int) -> DataFrame:
     """For people with ``min_titles`` titles that have genres: each genre's share, in an array by genre id."""
     genres = genre_dimension(titles)
-    labelled = titles.select("tconst", distinct_items("genres").alias("genres")).where(F.array_size("genres") > 0)
-    work = credits.select("nconst", "tconst").dropna()
     counts = (
-        lookup_join(work, one_per_id(labelled, "tconst"), "tconst", distinct=True)
+        _credited_genres(credits, titles)
         .select("nconst", F.posexplode("genres").alias("place", "genre"))
         .groupBy("nconst", "genre")
         .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("titles"))
