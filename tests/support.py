@@ -3,10 +3,11 @@
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from pathlib import Path
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,8 +67,17 @@ def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [store.lastStageAttempt(stage) for stage in stages]
+    stages = {}
+    for job in tracker.getJobIdsForGroup(group):
+        known = {}
+        for stage in tracker.getJobInfo(job).stageIds:
+            # A long session forgets skipped stages first, however recent. They wrote nothing.
+            with suppress(Py4JJavaError):
+                known[stage] = store.lastStageAttempt(stage)
+        completed = sum(stage.status().name() == "COMPLETE" for stage in known.values())
+        assert completed >= store.job(job).numCompletedStages(), "Spark forgot a stage that ran"
+        stages |= known
+    return list(stages.values())
 
 
 def rows_written(spark: SparkSession, work: Callable[[], object]) -> int:
